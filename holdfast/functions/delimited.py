@@ -48,16 +48,15 @@ class CsvFormat:
         return (quotes % 2 == 0) & ~line.rlike(_FOREIGN_CHARACTERS[self.codec])
 
     def split(self, line: Column) -> Column:
-        """The fields of a line as an array, each still in its quotes."""
+        """The fields of a line as an array, with their quoting undone."""
         mark = f"\\x{{{ord(self.delimiter):x}}}"
         field = f'((?:"{_QUOTED_TEXT}")?+[^{mark}]*+){mark}'
         quoted = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(field), 1)
-        literal = self.delimiter if self.delimiter.isalnum() else "\\" + self.delimiter
-        return F.when(line.contains('"'), quoted).otherwise(F.split(line, literal))
+        plain = F.split(line, self.delimiter if self.delimiter.isalnum() else "\\" + self.delimiter)
+        return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field: enclosing quotes removed, doubled inner quotes halved."""
+def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, f'\\A"({_QUOTED_TEXT})"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_PLAIN_WHOLE_PATTERN = r"\A([+-]?[0-9]++)(?:\.0*+)?\z"
+_PLAIN_WHOLE_PATTERN = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
 
 
 def finite(value: Column) -> Column:
@@ -37,23 +37,17 @@ def percent(part: Column, whole: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The finite double that ``text`` spells, or null if it is anything but a decimal number."""
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text))
+    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
 
 
-def parse_whole(text: Column, sql_type: str) -> Column:
-    """The integer that ``text`` spells ('30', '30.0', '3e1'); null unless it is whole and fits.
+def parse_whole(text: Column) -> Column:
+    """The bigint that ``text`` spells ('30', '30.0', '3e1'); null unless it is whole and fits.
 
     Digits never pass through a double, so 19-digit ids keep their value.
     """
-    digits = F.nullif(F.regexp_extract(text, _PLAIN_WHOLE_PATTERN, 1), F.lit(""))
-    magnitude = F.abs(text.cast("double"))
-    exact = text.try_cast("decimal(38,19)")
+    digits = F.substring_index(text, ".", 1).try_cast("bigint")
+    magnitude, exact = F.abs(text.try_cast("double")), text.try_cast("decimal(38,19)")
     scaled = F.when(magnitude == 0, 0).when(
-        magnitude.between(1, 1e19) & (exact % 1 == 0), exact.try_cast(sql_type)
+        magnitude.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint")
     )
-    return F.coalesce(digits.try_cast(sql_type), F.when(text.rlike(DECIMAL_PATTERN), scaled))
-
-
-def parse_number(text: Column, sql_type: str) -> Column:
-    """Parse ``text`` strictly as a 'double', 'int' or 'bigint'; null where it is not one."""
-    return parse_decimal(text) if sql_type == "double" else parse_whole(text, sql_type)
+    return F.when(text.rlike(_PLAIN_WHOLE_PATTERN), digits).when(text.rlike(DECIMAL_PATTERN), scaled)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import finite
 from holdfast.functions.ratios import training_ratios
 from holdfast.ml.features import ColumnRoles, FeatureState
-from holdfast.operators.sampling import SEED, TEST_SHARE, labelled, mark_balanced, split_by_key, undersample
+from holdfast.operators.sampling import SEED, TEST_SHARE, balancing_rule, labelled, split_by_key, with_draw
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,6 @@ class Holdout:
     state: FeatureState
     train: DataFrame
     test: DataFrame
-    seed: int
 
     @classmethod
     def fit(
@@ -52,9 +51,10 @@ class Holdout:
         test_share: float = TEST_SHARE,
         seed: int = SEED,
     ) -> "Holdout":
-        """Split ``customers`` by key and fit the features."""
+        """Split ``customers`` by key, store the train side with its draws, and fit on that."""
         train, test = split_labelled(customers, roles, test_share, seed)
-        return cls(FeatureState.fit(train, roles), train, test, seed)
+        drawn = with_draw(train, "balance", seed)
+        return cls(FeatureState.fit(drawn, roles), drawn, test)
 
     def _is_complete(self) -> Column:
         derived = training_ratios(self.state.spend_fill) | self.state.thresholds.flags()
@@ -66,13 +66,13 @@ class Holdout:
     def marked_rows(self) -> DataFrame:
         """All rows of both sides, with ``sampled`` true for the balanced train set."""
         complete = self._is_complete()
-        candidates = mark_balanced(self.train.where(complete), self.state.roles.label, self.seed)
-        others = self.train.where(~complete).unionByName(self.test)
-        return candidates.unionByName(others.withColumn("sampled", F.lit(False)))
+        sampled = complete & balancing_rule(self.train.where(complete), self.state.roles.label)
+        train = self.train.select(*self.test.columns, sampled.alias("sampled"))
+        return train.unionByName(self.test.withColumn("sampled", F.lit(False)))
 
     def matrices(self, balanced: bool = True) -> Matrices:
         """Both matrices; the train matrix holds the complete rows, undersampled if ``balanced``."""
         rows = self.train.where(self._is_complete())
         if balanced:
-            rows = undersample(rows, self.state.roles.label, self.seed)
+            rows = rows.where(balancing_rule(rows, self.state.roles.label))
         return Matrices(self.state, self.state.matrix(rows), self.state.matrix(self.test))

@@ -7,7 +7,7 @@ join or shuffle, so a row gets the same features alone, in a batch and in a stre
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -68,6 +68,11 @@ def engineer(
     return with_groups(customers, bins).withColumns({**ratios, **thresholds.flags()})
 
 
+def without_gaps(columns: Iterable[str]) -> Column:
+    """Features as an array. Spark's trees take no gaps, so a gap becomes 0, the train mean."""
+    return F.array(*[F.expr(f"coalesce(`{name}`, 0D)") for name in columns])
+
+
 def _fit_categories(rows: DataFrame, features: tuple[str, ...]) -> dict[str, list[str]]:
     if not features:
         return {}
@@ -143,15 +148,23 @@ class FeatureState:
         ]
         return F.array_compact(F.array(*names)).cast("array<string>").alias("active")
 
-    def feature_values(self) -> list[Column]:
-        """For prepared rows, the features as doubles under their matrix column names."""
-        values = {name: category(name) for name in self.roles.categorical}
-        flags = [(values[name] == value).cast("double").alias(column) for name, value, column in self.indicators]
-        return [*map(F.col, self.roles.numeric), *flags]
+    def _indicator_values(self) -> Column:
+        def one_hot(name: str) -> Column:
+            known = F.lit(self.categories[name]).cast("array<string>")
+            return F.transform(known, lambda value: (value == category(name)).cast("double"))
+
+        return F.concat(F.array().cast("array<double>"), *map(one_hot, self.roles.categorical))
+
+    def model_input(self) -> Column:
+        """For prepared rows, all features as one array of doubles in matrix order."""
+        return F.concat(without_gaps(self.roles.numeric), self._indicator_values())
 
     def matrix(self, customers: DataFrame) -> DataFrame:
         """Labelled customers as the key, one column per feature, and the label last."""
-        return self.for_training(customers).select(self.roles.key, *self.feature_values(), self.roles.label)
+        roles = self.roles
+        flags = [F.expr(f"get(_flags, {i}) AS `{item.column}`") for i, item in enumerate(self.indicators)]
+        prepared = self.for_training(customers).withColumn("_flags", self._indicator_values())
+        return prepared.select(roles.key, *roles.numeric, *flags, roles.label)
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """Every fitted value as a row of ``kind``, ``name`` and ``fitted_value``."""

@@ -45,7 +45,10 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest of deep Gini trees on bootstrap samples."""
+    """A random forest of deep Gini trees on bootstrap samples.
+
+    Unpruned trees grow with the data. On large tables, raise ``min_data_in_leaf`` to bound them.
+    """
 
     n_estimators: int = 100
     max_depth: int = GREATEST_DEPTH
@@ -59,6 +62,7 @@ class Forest:
         return RandomForestClassifier(
             numTrees=self.n_estimators,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_data_in_leaf,
             maxBins=self.max_bins,
@@ -79,6 +83,7 @@ class Tree:
     def estimator(self) -> DecisionTreeClassifier:
         """The configured estimator."""
         return DecisionTreeClassifier(
+            cacheNodeIds=True,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_data_in_leaf,
             maxBins=self.max_bins,

@@ -1,7 +1,7 @@
 """A trained churn model: fitted features and a classifier, saved as one Spark ML pipeline."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -9,10 +9,10 @@ from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.ml.features import FeatureState
+from holdfast.ml.features import FeatureState, without_gaps
 from holdfast.ml.learners import Learner
 from holdfast.operators.evaluation import predicted_class
 from holdfast.operators.sampling import class_sizes, class_weight
@@ -25,14 +25,9 @@ _LEAST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
-def _vector(values: Iterable[Column]) -> Column:
-    """Spark's trees take no missing values, so a missing z-score becomes 0, the train mean."""
-    return array_to_vector(F.array(*[F.coalesce(value, F.lit(0.0)) for value in values]))
-
-
 def with_vector(matrix: DataFrame, state: FeatureState) -> DataFrame:
     """Add the ``features`` vector to a matrix; the key and the label stay out of it."""
-    return matrix.withColumn("features", _vector(map(F.col, state.matrix_columns.values())))
+    return matrix.withColumn("features", array_to_vector(without_gaps(state.matrix_columns.values())))
 
 
 def training_tasks(spark: SparkSession, n_rows: int) -> int:
@@ -84,7 +79,7 @@ class FeatureStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         state = self.state()
-        return state.for_scoring(dataset).withColumn("features", _vector(state.feature_values()))
+        return state.for_scoring(dataset).withColumn("features", array_to_vector(state.model_input()))
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,14 @@
 """Stacking, selecting and cleaning customer rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from holdfast.functions.numbers import finite, nan_to_null
-from holdfast.schema import KEY, LABEL
+from holdfast.functions.numbers import finite, nan_to_null, parse_decimal, parse_whole
+from holdfast.schema import KEY, LABEL, Field
 
 
 def _floating_columns(rows: DataFrame) -> list[str]:
@@ -25,6 +25,19 @@ def with_nan_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in _floating_columns(rows)})
 
 
+def with_parsed_numbers(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Give text columns the types of their ``fields``; a bad number becomes null.
+
+    The integers share one loop. Spelled out per column, the generated code would grow too long for
+    the JVM to compile, and run many times slower.
+    """
+    wholes = [field for field in fields if field.sql_type in ("int", "bigint")]
+    parsed = F.transform(F.array(*[field.column for field in wholes]), parse_whole)
+    typed = {name: F.get("_wholes", i).try_cast(kind) for i, (name, _, kind) in enumerate(wholes)}
+    typed |= {name: parse_decimal(F.col(name)) for name, _, kind in fields if kind == "double"}
+    return texts.withColumn("_wholes", parsed).withColumns(typed).drop("_wholes")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

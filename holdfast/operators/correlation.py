@@ -1,9 +1,14 @@
-"""Pearson correlations that skip nulls pair by pair and are null for a constant column."""
+"""Pearson correlations that skip nulls pair by pair and are null for a constant column.
 
-from collections.abc import Mapping, Sequence
+Both operators summarise a few groups of rows in one pass, and then pool the groups' moments.
+"""
+
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
@@ -11,38 +16,77 @@ from holdfast.schema import LABEL
 from holdfast.sources.tables import small_table
 
 
-def _correlate(rows: DataFrame, pairs: Sequence[tuple[Column, Column]]) -> DataFrame:
-    """``n`` and ``correlation`` per pair of columns, numbered by ``pair``, in a single pass."""
-    cells = [cell for index, pair in enumerate(pairs) for cell in (F.lit(index), *pair)]
-    points = rows.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y")).na.drop()
-    # Merged variances of a constant can be a hair above zero, so the extremes decide.
-    varying = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = finite(F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
+def _pool(groups: DataFrame) -> DataFrame:
+    """``n`` and ``correlation`` per ``pair``, from the ``n``, ``covariance``, ``x`` and ``y`` of groups.
+
+    ``x`` and ``y`` are structs of ``mean``, population ``variance``, ``min`` and ``max``.
+    """
+    n, whole = F.col("n"), Window.partitionBy("pair")
+    shifts = {
+        f"d{side}": F.col(f"{side}.mean") - F.sum(n * F.col(f"{side}.mean")).over(whole) / F.sum(n).over(whole)
+        for side in "xy"
+    }
+    dx, dy = F.col("dx"), F.col("dy")
+    spread_x = F.sqrt(F.sum(n * (F.col("x.variance") + dx * dx)))
+    spread_y = F.sqrt(F.sum(n * (F.col("y.variance") + dy * dy)))
+    coefficient = finite(F.try_divide(F.sum(n * (F.col("covariance") + dx * dy)), spread_x * spread_y))
     bounded = coefficient / F.greatest(F.abs(coefficient), F.lit(1.0))
-    return points.groupBy("pair").agg(
-        F.count("*").alias("n"), F.when(varying, bounded).alias("correlation")
-    )
+    # The pooled variance of a constant can be a hair above zero, so the extremes decide.
+    varying = (F.min("x.min") < F.max("x.max")) & (F.min("y.min") < F.max("y.max"))
+    pooled = groups.withColumns(shifts).groupBy("pair")
+    return pooled.agg(F.sum(n).alias("n"), F.when(varying, bounded).alias("correlation"))
 
 
 def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The full correlation matrix in long form. One triangle is computed and then mirrored."""
-    triangle = list(combinations_with_replacement(columns, 2))
-    numbers = rows.select(*[finite(F.col(name)).alias(name) for name in columns])
-    found = _correlate(numbers, [(F.col(a), F.col(b)) for a, b in triangle])
-    cells = sorted({(i, *names) for i, pair in enumerate(triangle) for names in (pair, pair[::-1])})
-    matrix = small_table(rows.sparkSession, cells, "pair int, column_a string, column_b string")
-    return matrix.join(found, "pair", "left").drop("pair").na.fill(0, ["n"])
-
-
-def correlate_with_label(
-    rows: DataFrame, features: Mapping[str, Column], label: str = LABEL
-) -> DataFrame:
-    """Each named feature's correlation with the label, ranked from the most positive down."""
-    target = F.col(label).cast("double")
-    found = _correlate(rows, [(finite(value), target) for value in features.values()])
-    names = small_table(rows.sparkSession, enumerate(features), "pair int, feature string")
+    """The full correlation matrix of the finite values of ``columns``, in long form.
+
+    Rows are grouped by which columns they lack. A pair pools the groups that have both columns.
+    """
+    indexes = range(len(columns))
+    triangle = list(combinations_with_replacement(indexes, 2))
+    summaries = [
+        f"struct(avg(c{i}) AS mean, covar_pop(c{i}, c{i}) AS variance, min(c{i}) AS min, max(c{i}) AS max)"
+        for i in indexes
+    ]
+    groups = (
+        rows.select(*[finite(F.col(name)).alias(f"c{i}") for i, name in enumerate(columns)])
+        .groupBy(*[F.isnull(f"c{i}") for i in indexes])
+        .agg(
+            F.count("*").alias("n"),
+            F.array(*map(F.expr, summaries)).alias("summaries"),
+            F.array(*[F.expr(f"covar_pop(c{i}, c{j})") for i, j in triangle]).alias("covariances"),
+        )
+    )
+    firsts, seconds = [F.lit(list(side))[F.col("pair")] for side in zip(*triangle)]
+    by_pair = (
+        groups.select("n", "summaries", F.posexplode("covariances").alias("pair", "covariance"))
+        .where(F.col("covariance").isNotNull())
+        .withColumns({"x": F.get("summaries", firsts), "y": F.get("summaries", seconds)})
+    )
+    mirrored = {
+        (pair, columns[a], columns[b]) for pair, (i, j) in enumerate(triangle) for a, b in ((i, j), (j, i))
+    }
+    matrix = small_table(rows.sparkSession, sorted(mirrored), "pair int, column_a string, column_b string")
+    return matrix.join(_pool(by_pair), "pair", "left").drop("pair").na.fill(0, ["n"])
+
+
+def correlate_with_label(vectors: DataFrame, names: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Rank the ``names`` of the ``features`` vector by their correlation with the class label."""
+    statistics = ("mean", "variance", "min", "max")
+    summary = Summarizer.metrics(*statistics).summary(F.col("features"))
+    classes = vectors.groupBy(label).agg(F.count("*").alias("n"), summary.alias("summary"))
+    per_feature = F.arrays_zip(*[vector_to_array(F.col("summary")[name]).alias(name) for name in statistics])
+    n, target = F.col("n"), F.col(label).cast("double")
+    groups = classes.select(label, "n", F.posexplode(per_feature).alias("pair", "x")).withColumns(
+        {
+            "x": F.col("x").withField("variance", F.col("x.variance") * (n - 1) / n),
+            "y": F.struct(*[(F.lit(0.0) if name == "variance" else target).alias(name) for name in statistics]),
+            "covariance": F.lit(0.0),
+        }
+    )
+    features = small_table(vectors.sparkSession, enumerate(names), "pair int, feature string")
     one_row_per_feature = Window.orderBy(F.desc_nulls_last("correlation"), "feature")
-    return names.join(found, "pair", "left").select(
+    return features.join(_pool(groups), "pair", "left").select(
         "feature",
         F.zeroifnull("n").alias("n_rows"),
         "correlation",

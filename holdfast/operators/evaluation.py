@@ -48,10 +48,6 @@ def _cell_counts() -> list[Column]:
     ]
 
 
-def _cell_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in CELLS]
-
-
 def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp`` per group; also works on a stream."""
     return usable_scores(scored).groupBy(*by).agg(*_cell_counts())
@@ -122,45 +118,62 @@ def tracked_metrics(evaluated: DataFrame, keep: Sequence[str]) -> DataFrame:
 def score_slicer(scored: DataFrame) -> Bucketizer:
     """Cuts the score range into slices that hold about equally many of ``scored``'s rows.
 
-    The cuts come from a sample. They balance the work and have no bearing on the results.
+    Each cut is an odd-numbered slice of its own, and a score that many rows share is always a cut.
+    The cuts come from a sample: they balance the work and have no bearing on the results.
     """
     slices = min(_SLICES_PER_TASK * shuffle_partitions(scored), _MAX_SLICES)
     sample = usable_scores(scored).select("score").sample(_SLICE_SAMPLE, 0)
     cuts = sample.approxQuantile("score", [i / slices for i in range(1, slices)], 0.25 / slices)
-    splits = [-math.inf, *sorted({1.0, *[cut for cut in cuts if cut > 0]}), math.inf]
-    return Bucketizer(splits=splits, inputCol="score", outputCol="slice")
+    edges = {edge for cut in map(abs, [1.0, *cuts]) for edge in (cut, math.nextafter(cut, 2))}
+    return Bucketizer(splits=[-math.inf, *sorted(edges), math.inf], inputCol="score", outputCol="slice")
 
 
-def _merge_ranges(ranges: DataFrame, by: Sequence[str], order: str, *more: Column) -> DataFrame:
-    """Merge adjacent score ranges, each with its four counts and its ``wins``.
+def _with_lead(ranges: DataFrame, within: Sequence[str], order: str, own: Column) -> DataFrame:
+    """Add ``lead``: pairs of a leaver and a stayer in the right order, minus those in the wrong.
 
-    ``wins`` is the number of pairs of a leaver and a stayer that the scores put in the right
-    order. Merging adds the pairs whose stayer lies in a lower range.
+    A row counts its ``own`` pairs and those that it forms with lower rows. Rows of equal ``order``
+    see each other from both sides, so their pairs cancel out in a sum.
     """
-    lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    stayers_below = F.zeroifnull(F.sum(F.col("tn") + F.col("fp")).over(lower))
-    wins = F.col("wins") + (F.col("fn") + F.col("tp")).cast("double") * stayers_below
-    return ranges.withColumn("wins", wins).groupBy(*by).agg(*_cell_sums(), F.sum("wins").alias("wins"), *more)
+    leavers, stayers = F.col("leavers").cast("double"), F.col("stayers").cast("double")
+    so_far = Window.partitionBy(*within).orderBy(order)
+    lead = leavers * F.sum("stayers").over(so_far) - stayers * F.sum("leavers").over(so_far)
+    return ranges.withColumn("lead", own + lead)
 
 
 def _pairs() -> Column:
     return (F.col("fn") + F.col("tp")).cast("double") * (F.col("tn") + F.col("fp"))
 
 
-def _with_auc(merged: DataFrame) -> DataFrame:
-    return merged.withColumn("auc", F.try_divide("wins", _pairs())).drop("wins")
+def _merge_slices(slices: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Merge each group's slices, given their four counts and ``lead``, into counts and ``auc``."""
+    sized = slices.withColumns({"leavers": F.col("fn") + F.col("tp"), "stayers": F.col("tn") + F.col("fp")})
+    sums = [F.sum(name).alias(name) for name in (*CELLS, "lead")]
+    merged = _with_lead(sized, by, "slice", F.col("lead")).groupBy(*by).agg(*sums, *more)
+    return merged.withColumn("auc", F.try_divide(_pairs() + F.col("lead"), 2 * _pairs())).drop("lead")
 
 
 def evaluate(scored: DataFrame, by: Sequence[str], slicer: Bucketizer | None = None) -> DataFrame:
     """The four confusion counts and the exact ``auc`` per group; null with a single class.
 
-    Equal scores are counted before the shuffle, and a group is sorted one slice of the score range
-    at a time. So neither a huge group nor tied or crowded scores can fill a task.
+    The rows are shuffled once. A group is sorted one slice of the score range at a time, and a
+    slice of equal scores, which needs no order, is salted. So neither a huge group nor tied or
+    crowded scores can fill a task.
     """
-    slicer = slicer or score_slicer(scored)
-    ties = confusion_counts(scored, [*by, "score"]).withColumn("wins", _pairs() / 2)
-    slices = _merge_ranges(slicer.transform(ties), [*by, "slice"], "score")
-    return _with_auc(_merge_ranges(slices, by, "slice"))
+    # The absolute value puts -0.0 into the same slice as 0.0.
+    rows = usable_scores(scored).select(*by, LABEL, F.abs("score").alias("score"))
+    sliced = (slicer or score_slicer(scored)).transform(rows).withColumns(
+        {
+            "salt": F.when(F.col("slice") % 2 == 1, F.spark_partition_id()),
+            "leavers": F.col(LABEL),
+            "stayers": 1 - F.col(LABEL),
+        }
+    )
+    slices = (
+        _with_lead(sliced, [*by, "slice", "salt"], "score", F.lit(0))
+        .groupBy(*by, "slice")
+        .agg(*_cell_counts(), F.sum("lead").alias("lead"))
+    )
+    return _merge_slices(slices, by)
 
 
 def evaluate_roughly(
@@ -173,12 +186,12 @@ def evaluate_roughly(
     """
     histogram = (
         usable_scores(scored)
-        .groupBy(*by, F.floor(F.col("score") * steps).alias("step"))
+        .groupBy(*by, F.floor(F.col("score") * steps).alias("slice"))
         .agg(*_cell_counts(), (F.min("score") < F.max("score")).alias("mixed"))
-        .withColumn("wins", _pairs() / 2)
+        .withColumn("lead", F.lit(0.0))
     )
     doubt = F.sum(F.when(F.col("mixed"), _pairs() / 2).otherwise(0)).alias("doubt")
-    estimates = checkpoint(_with_auc(_merge_ranges(histogram, by, "step", doubt)))
+    estimates = checkpoint(_merge_slices(histogram, by, doubt))
     precise = F.col("doubt") <= tolerance * _pairs()
     accepted = estimates.where(precise).drop("doubt")
     group = F.struct(*by).alias("_group")

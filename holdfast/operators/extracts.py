@@ -7,8 +7,9 @@ meet in one task however large it is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.delimited import CsvFormat, unless_missing, unquote
-from holdfast.functions.numbers import INTEGER_PATTERN, parse_decimal, parse_number
+from holdfast.functions.delimited import CsvFormat, unless_missing
+from holdfast.functions.numbers import INTEGER_PATTERN, parse_decimal
+from holdfast.operators.cleaning import with_parsed_numbers
 from holdfast.operators.joins import Lookup, spread
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, KEY
 from holdfast.sources.workspace import stage
@@ -18,7 +19,7 @@ VALUE_KINDS = ("integer", "decimal", "text", "missing")
 
 
 def _headers(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    names = F.transform(csv_format.split(F.col("line_text")), unquote)
+    names = csv_format.split(F.col("line_text"))
     return lines.where(F.col("line_no") == 1).select(
         "file_name", F.col("line_text").alias("header_text"), names.alias("names")
     )
@@ -28,8 +29,8 @@ def _records(lines: DataFrame) -> DataFrame:
     return spread(lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")))
 
 
-def _null_count(columns: list[Column]) -> Column:
-    return sum(column.isNull().cast("int") for column in columns)
+def _count_values() -> Column:
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in CUSTOMER_COLUMNS))
 
 
 def scan_extracts(lines: DataFrame, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
@@ -38,39 +39,36 @@ def scan_extracts(lines: DataFrame, csv_format: CsvFormat = CsvFormat()) -> Data
     A line is 'malformed', and all its values null, if it is unreadable, has no header, has more
     fields than its header or holds a bad number. Otherwise it is 'incomplete' or 'ok'.
     """
-    places = [
-        (F.array_position("names", field.external) - 1).cast("int").alias(f"{field.column}_at")
-        for field in CUSTOMER_FIELDS
-    ]
-    layouts = _headers(lines, csv_format).select("file_name", F.size("names").alias("width"), *places)
+    expected = F.lit([field.external for field in CUSTOMER_FIELDS])
+    places = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = _headers(lines, csv_format).select(
+        "file_name", F.size("names").alias("width"), places.alias("places")
+    )
     line = F.col("line_text")
     split = Lookup.of(layouts).join(_records(lines), ["file_name"], "left")
-    split = split.withColumn("fields", csv_format.split(line))
-
-    kept = [*lines.columns, "well_formed"]
-    well_formed = csv_format.is_readable(line) & (F.size("fields") <= F.zeroifnull("width"))
-    texts = (
-        split.withColumn("well_formed", well_formed)
-        .select(*kept, *[F.get("fields", f"{name}_at").alias(name) for name in CUSTOMER_COLUMNS])
-        .select(*kept, *[unquote(F.col(name)).alias(name) for name in CUSTOMER_COLUMNS])
-        .select(*kept, *[unless_missing(F.col(name)).alias(name) for name in CUSTOMER_COLUMNS])
+    picked = split.withColumn("fields", csv_format.split(line)).select(
+        *lines.columns,
+        (csv_format.is_readable(line) & (F.size("fields") <= F.zeroifnull("width"))).alias("sound"),
+        F.transform(F.transform("places", lambda at: F.get("fields", at)), unless_missing).alias("texts"),
     )
-
-    nulls = _null_count([F.col(name) for name in CUSTOMER_COLUMNS])
-    numeric = [field for field in CUSTOMER_FIELDS if field.sql_type != "string"]
-    typed = texts.withColumns(
-        {"n_missing": nulls, **{field.column: F.trim(field.column) for field in numeric}}
-    ).withColumns({field.column: parse_number(F.col(field.column), field.sql_type) for field in numeric})
-
-    # Parsing makes a further null exactly where a number is bad.
+    texts = {
+        name: F.get("texts", i) if sql_type == "string" else F.trim(F.get("texts", i))
+        for i, (name, _, sql_type) in enumerate(CUSTOMER_FIELDS)
+    }
+    typed = with_parsed_numbers(picked.withColumns(texts), CUSTOMER_FIELDS)
+
+    # Parsing loses a value exactly where a number is bad.
+    n_values = _count_values()
     status = (
-        F.when(~F.col("well_formed") | (nulls > F.col("n_missing")), "malformed")
-        .when(F.col("n_missing") > 0, "incomplete")
+        F.when(~F.col("sound") | (n_values < F.size(F.array_compact("texts"))), "malformed")
+        .when(n_values < len(CUSTOMER_COLUMNS), "incomplete")
         .otherwise("ok")
     )
+    # Behind a generator, a later filter on the status cannot make Catalyst parse the line again.
+    judged = typed.withColumn("status", F.explode(F.array(status)))
     usable = F.col("status") != "malformed"
     values = [F.when(usable, F.col(name)).alias(name) for name in CUSTOMER_COLUMNS]
-    return typed.withColumn("status", status).select(*lines.columns, "status", *values)
+    return judged.select(*lines.columns, "status", *values)
 
 
 def set_aside(scanned: DataFrame, *statuses: str) -> DataFrame:
@@ -79,31 +77,29 @@ def set_aside(scanned: DataFrame, *statuses: str) -> DataFrame:
     return rejected.select("file_name", "line_no", "status", "line_text")
 
 
+def _kind_of(field: Column) -> Column:
+    """The place of a field's kind in ``VALUE_KINDS``."""
+    return (
+        F.when(F.trim(field).rlike(INTEGER_PATTERN), VALUE_KINDS.index("integer"))
+        .when(parse_decimal(F.trim(field)).isNotNull(), VALUE_KINDS.index("decimal"))
+        .when(unless_missing(field).isNotNull(), VALUE_KINDS.index("text"))
+        .otherwise(VALUE_KINDS.index("missing"))
+    )
+
+
 def infer_types(lines: DataFrame, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Per file and header field, count the values of each kind and name the widest kind seen."""
     headers = Lookup.of(_headers(lines, csv_format).withColumn("width", F.size("names")))
     line = F.col("line_text")
     gap = F.col("width") - F.size("fields")
     padded = F.when(gap >= 0, F.concat("fields", F.array_repeat(F.lit(""), gap)))
-    cells = (
+    counts = (
         headers.join(_records(lines), ["file_name"])
         .where((line != F.col("header_text")) & csv_format.is_readable(line))
         .withColumn("fields", csv_format.split(line))
-        .select("file_name", F.posexplode(padded).alias("place", "field"))
-        .withColumn("text", unquote(F.col("field")))
-        .withColumn("text", F.trim(unless_missing(F.col("text"))))
-    )
-    text = F.col("text")
-    kind = (
-        F.when(text.isNull(), "missing")
-        .when(text.rlike(INTEGER_PATTERN), "integer")
-        .when(parse_decimal(text).isNotNull(), "decimal")
-        .otherwise("text")
-    )
-    counts = (
-        cells.withColumn("kind", kind)
+        .select("file_name", F.posexplode(F.transform(padded, _kind_of)).alias("place", "kind"))
         .groupBy("file_name", "place")
-        .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in VALUE_KINDS])
+        .agg(*[F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate(VALUE_KINDS)])
     )
     widest = [F.when(F.col(name) > 0, name) for name in ("text", "decimal", "integer")]
     columns = headers.table.select("file_name", F.posexplode("names").alias("place", "header"))
@@ -137,7 +133,7 @@ def profile_scanned(scanned: DataFrame) -> DataFrame:
                 F.avg(number).alias("mean_value"),
             )
         )
-    one_gap = _null_count([F.col(name) for name in CUSTOMER_COLUMNS]) == 1
+    one_gap = _count_values() == len(CUSTOMER_COLUMNS) - 1
     summary = scanned.withColumn("one_gap", one_gap).agg(F.array(*profiles).alias("profiles"))
     return summary.select(F.inline("profiles"))
 

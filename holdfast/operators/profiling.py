@@ -86,10 +86,12 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
     Theta sketches depend only on the set of values, so repeats and row order change nothing.
     """
     summaries = []
-    for name in rows.columns:
-        # Sketches skip empty text, so they are given hashes.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_BITS))
+    for name, sql_type in rows.dtypes:
+        # Sketches skip empty text and know few types, so anything but a number is hashed first.
+        value = F.col(name)
+        if sql_type not in ("int", "bigint", "double"):
+            value = F.when(value.isNotNull(), F.xxhash64(value))
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_BITS))
         summaries.append(
             F.struct(
                 F.lit(name).alias("column_name"),

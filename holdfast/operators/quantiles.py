@@ -10,19 +10,23 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
+from holdfast.sources.tables import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
-CELLS_PER_DOUBLING = 128
+COARSE_BITS = 8
 CELLS_PER_ZOOM = 4096
 
 Quantiles = dict[str, list[float | None]]
+Rank = tuple[Hashable, int]
 
 
 class _Cell(NamedTuple):
@@ -33,23 +37,11 @@ class _Cell(NamedTuple):
     n: int
 
 
-class _Place(NamedTuple):
-    """A wanted value, known to be at ``rank`` among the values of ``cell``."""
-
-    cell: _Cell
-    rank: int
-
-    @property
-    def value(self) -> float | None:
-        if self.rank == 0 or self.cell.low == self.cell.high:
-            return self.cell.low
-        return self.cell.high if self.rank == self.cell.n - 1 else None
-
-
-def _locate(cells: Sequence[_Cell], rank: int) -> _Place:
+def _locate(cells: Sequence[_Cell], rank: int) -> tuple[_Cell, int]:
+    """The cell that holds ``rank``, and the rank of the same value within that cell."""
     starts = [0, *accumulate(cell.n for cell in cells)]
     index = bisect_right(starts, rank) - 1
-    return _Place(cells[index], rank - starts[index])
+    return cells[index], rank - starts[index]
 
 
 def _histograms(rows: DataFrame, series: Sequence[Column], cell: Column) -> list[list[_Cell]]:
@@ -66,6 +58,17 @@ def _histograms(rows: DataFrame, series: Sequence[Column], cell: Column) -> list
     return [sorted(found[index]) for index in range(len(series))]
 
 
+def _coarse_cell(value: Column) -> Column:
+    """Round to ``COARSE_BITS`` significant bits by Veltkamp's splitting, scaled against overflow.
+
+    Cells of constant relative width need no prior look at the range, and outliers cannot stretch
+    them.
+    """
+    scaled = value.cast("double") * 2.0**-64
+    widened = scaled * (2.0 ** (53 - COARSE_BITS) + 1)
+    return widened - (widened - scaled)
+
+
 class OrderStatistics:
     """Finds the values at given ranks of several series of ``rows`` in shared passes.
 
@@ -76,34 +79,41 @@ class OrderStatistics:
     def __init__(self, rows: DataFrame, series: Mapping[Hashable, Column]) -> None:
         self._rows = rows
         self._series = series
-        # Logarithmic cells need no prior look at the range, and outliers cannot stretch them.
-        # The offset exceeds the binary exponent of any double, which keeps the two signs apart.
-        magnitude = F.floor((F.log2(F.abs(F.col("value").cast("double"))) + 1100) * CELLS_PER_DOUBLING)
-        coarse = _histograms(rows, list(series.values()), magnitude * F.signum("value").cast("int"))
+        coarse = _histograms(rows, list(series.values()), _coarse_cell(F.col("value")))
         self._coarse = dict(zip(series, coarse))
         self.sizes = {name: sum(cell.n for cell in cells) for name, cells in self._coarse.items()}
 
-    def values_at(self, wanted: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], float]:
-        """The value of each ``(series, rank)``, where ranks count from 0 in ascending order."""
-        places = {(name, rank): _locate(self._coarse[name], rank) for name, rank in wanted}
-        while pending := {key: place for key, place in places.items() if place.value is None}:
-            finer = self._zoom({(name, place.cell) for (name, _), place in pending.items()})
-            for (name, rank), place in pending.items():
-                places[name, rank] = _locate(finer[name, place.cell], place.rank)
-        return {key: place.value for key, place in places.items()}
+    def values_at(self, wanted: Iterable[Rank], rank_error: float = 0) -> dict[Rank, float]:
+        """The value of each ``(series, rank)``, where ranks count from 0 in ascending order.
 
-    def _zoom(self, cells: set[tuple[Hashable, _Cell]]) -> dict[tuple[Hashable, _Cell], list[_Cell]]:
+        With a ``rank_error``, a value that is off by up to that share of its series will do.
+        """
+        found = {}
+        places = {(name, rank): _locate(self._coarse[name], rank) for name, rank in wanted}
+        while True:
+            for key, (cell, rank) in places.items():
+                if cell.low == cell.high or rank <= rank_error * self.sizes[key[0]]:
+                    found[key] = cell.low
+                elif rank == cell.n - 1:
+                    found[key] = cell.high
+            places = {key: place for key, place in places.items() if key not in found}
+            if not places:
+                return found
+            finer = self._zoom(list({(name, cell) for (name, _), (cell, _) in places.items()}))
+            places = {key: _locate(finer[key[0], cell], rank) for key, (cell, rank) in places.items()}
+
+    def _zoom(self, targets: list[tuple[Hashable, _Cell]]) -> dict[tuple, list[_Cell]]:
         """Cut each cell into at most ``CELLS_PER_ZOOM + 1`` occupied ones, all in one pass."""
-        targets = list(cells)
-        series, positions = [], []
+        inside, series, positions = [], [], []
         for index, (name, cell) in enumerate(targets):
-            value = self._series[name]
-            series.append(F.when(value.between(cell.low, cell.high), value))
+            inside.append(self._series[name].between(cell.low, cell.high))
+            series.append(F.when(inside[-1], self._series[name]))
             # Few values can occupy only few cells, so they are told apart at full precision.
             steps = CELLS_PER_ZOOM if cell.n > CELLS_PER_ZOOM else 2**52
             position = (F.col("value") - cell.low) / (cell.high - cell.low) * steps
             positions.append(F.when(F.col("series") == index, position))
-        return dict(zip(targets, _histograms(self._rows, series, F.floor(F.coalesce(*positions)))))
+        rows = self._rows.where(reduce(or_, inside))
+        return dict(zip(targets, _histograms(rows, series, F.floor(F.coalesce(*positions)))))
 
 
 def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Sequence[float]]) -> Quantiles:
@@ -125,21 +135,16 @@ def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Sequence[float]]) -> Q
     return {name: [found.get((name, p)) for p in wanted[name]] for name in wanted}
 
 
-def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int = 5000) -> DataFrame:
-    """Quartiles from one pass of mergeable sketches, off by about ``n / accuracy`` ranks at most."""
-    summaries = []
-    for name in columns:
-        value = finite(F.col(name))
-        estimates = F.percentile_approx(value, list(QUARTILES), accuracy)
-        summaries.append(F.struct(F.count(value).alias("n"), estimates.alias("at")).alias(name))
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(round(100 * p)).alias("pct"),
-            F.col(name)["n"].alias("n"),
-            F.col(name)["at"][index].alias("estimate"),
-        )
-        for name in columns
-        for index, p in enumerate(QUARTILES)
-    ]
-    return rows.agg(*summaries).select(F.inline(F.array(*entries)))
+def approximate_quartiles(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
+) -> DataFrame:
+    """Quartiles that are off by at most ``rank_error * n`` ranks.
+
+    The search stops as soon as that is certain, so more rows do not take more passes.
+    """
+    statistics = OrderStatistics(rows, {name: finite(F.col(name)) for name in columns})
+    sizes = statistics.sizes
+    ranks = {(name, p): (name, math.floor(p * sizes[name])) for name in columns for p in QUARTILES}
+    values = statistics.values_at([rank for rank in ranks.values() if sizes[rank[0]]], rank_error)
+    entries = [(name, round(100 * p), sizes[name], values.get(rank)) for (name, p), rank in ranks.items()]
+    return small_table(rows.sparkSession, entries, "column_name string, pct int, n bigint, estimate double")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import parse_number
 from holdfast.functions.times import utc_date
+from holdfast.operators.cleaning import with_parsed_numbers
 from holdfast.schema import ATTRIBUTE_FIELDS, ATTRIBUTES, Field
 
 BODY_ERROR = "body"
@@ -58,13 +58,7 @@ def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     texts = items.withColumns(
         {field.column: _field_text(F.col("item"), field) for field in ATTRIBUTE_FIELDS}
     )
-    typed = texts.withColumns(
-        {
-            field.column: parse_number(F.col(field.column), field.sql_type)
-            for field in ATTRIBUTE_FIELDS
-            if field.sql_type != "string"
-        }
-    )
+    typed = with_parsed_numbers(texts, ATTRIBUTE_FIELDS)
     failing = [F.when(F.col(field.column).isNull(), field.external) for field in ATTRIBUTE_FIELDS]
     errors = F.when(F.col("unreadable"), BODY_ERROR).when(
         F.col("place").isNotNull(), F.concat_ws(",", *failing)

@@ -42,7 +42,7 @@ def _side(held_out: Column) -> Column:
     return F.when(held_out, "test").otherwise("train")
 
 
-def _with_draw(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
+def with_draw(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
     """Add ``_draw``, which differs even between identical rows, and store the result.
 
     Identical rows are counted before the shuffle and numbered as they are laid out again. A row
@@ -78,28 +78,27 @@ def split_exactly(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = S
     """Add ``side``, with exactly ``test_share`` of the rows, rounded up, on the test side."""
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie strictly between 0 and 1, not {test_share}")
-    drawn = _with_draw(rows, "split", seed)
+    drawn = with_draw(rows, "split", seed)
     draws = OrderStatistics(drawn, {"all": F.col("_draw")})
     n_test = math.ceil(draws.sizes["all"] * Fraction(str(test_share)))
     last = draws.values_at([("all", n_test - 1)])["all", n_test - 1] if n_test else -1
     return drawn.withColumn("side", _side(F.col("_draw") <= last)).drop("_draw")
 
 
-def mark_balanced(rows: DataFrame, label: str = LABEL, seed: int = SEED) -> DataFrame:
-    """The labelled rows, with ``sampled`` true for the rarer class and as many of the other."""
-    drawn = _with_draw(labelled(rows, label), "balance", seed)
+def balancing_rule(drawn: DataFrame, label: str = LABEL) -> Column:
+    """For labelled rows with draws: true for the rarer class and for as many of the other."""
     draws = _draws_by_class(drawn, label)
     k = min(draws.sizes.values())
-    sampled = F.lit(False)
-    if k:
-        last = draws.values_at((c, k - 1) for c in CLASSES)
-        sampled = F.col("_draw") <= _per_class(label, {c: last[c, k - 1] for c in CLASSES})
-    return drawn.withColumn("sampled", sampled).drop("_draw")
+    if k == 0:
+        return F.lit(False)
+    last = draws.values_at((c, k - 1) for c in CLASSES)
+    return F.col("_draw") <= _per_class(label, {c: last[c, k - 1] for c in CLASSES})
 
 
 def undersample(rows: DataFrame, label: str = LABEL, seed: int = SEED) -> DataFrame:
     """Cut the larger class, without replacement, to exactly the size of the smaller."""
-    return mark_balanced(rows, label, seed).where("sampled").drop("sampled")
+    drawn = with_draw(labelled(rows, label), "balance", seed)
+    return drawn.where(balancing_rule(drawn, label)).drop("_draw")
 
 
 def undersample_roughly(
@@ -121,7 +120,7 @@ def with_folds(rows: DataFrame, folds: int = FOLDS, label: str = LABEL, seed: in
     """The labelled rows with a random ``fold`` from 0; per class, sizes differ by at most 1."""
     if folds < 2:
         raise ValueError(f"At least two folds are needed, not {folds}")
-    drawn = _with_draw(labelled(rows, label), "fold", seed)
+    drawn = with_draw(labelled(rows, label), "fold", seed)
     draws = _draws_by_class(drawn, label)
     starts = {
         c: [fold * size // folds for fold in range(1, folds) if size] for c, size in draws.sizes.items()

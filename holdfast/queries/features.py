@@ -1,10 +1,10 @@
 """Feature engineering step by step, the whole preparation, and checks on the scoring input."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.ml.datasets import Holdout, split_labelled
 from holdfast.ml.features import NUMERIC_FEATURES, FeatureState
+from holdfast.ml.model import with_vector
 from holdfast.operators import encoding, scaling
 from holdfast.operators.binning import BIN_COLUMNS, TenureBins, with_groups
 from holdfast.operators.correlation import correlate_with_label
@@ -41,7 +41,7 @@ def tenure_age_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 RATIO_FEATURES_SQL = f"""
     SELECT customer_id, log_usage_rate, spend_per_usage,
         total_spend / nullif(usage_frequency, 0) IS NULL AS imputed, payment_delay_ratio
-    FROM (SELECT *, {sql.TRAINING_RATIOS} FROM {sql.CUSTOMERS})"""
+    FROM (SELECT *, {sql.training_ratios(sql.CUSTOMERS)} FROM {sql.CUSTOMERS})"""
 
 
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def _saved_state(spark: SparkSession, data_dir: str) -> FeatureState:
 
 _FITTED_ON_TRAIN = f"""
     WITH train AS {sql.TRAIN_ROWS},
-    engineered AS (SELECT *, {sql.TRAINING_RATIOS} FROM {sql.flagged("train", "train")}),
+    engineered AS (SELECT *, {sql.training_ratios("train")} FROM {sql.flagged("train", "train")}),
     scales AS {_scales_sql("engineered", NUMERIC_FEATURES)},
     categories AS ({_categories_sql("train")})"""
 
@@ -212,6 +212,15 @@ def prepare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.select("row_id", *state.roles.numeric, state.active())
 
 
+TRAINING_FEATURES_SQL = f"""{_FITTED_ON_TRAIN}
+    SELECT customer_id, if({sql.IS_TEST}, 'test', 'train') AS side,
+        {_z_scores_sql(NUMERIC_FEATURES)}, {_ACTIVE}, churn
+    FROM (SELECT *, {sql.training_ratios("train")}
+          FROM {sql.flagged(sql.binned(sql.CUSTOMERS, "train"), "train")}),
+        scales, (SELECT list(indicator) AS indicators FROM categories)
+    WHERE churn IN (0, 1)"""
+
+
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preprocessing job, and show every labelled row as it was prepared."""
     return prepare(spark, table_path(data_dir, "customer_churn"), new_folder(spark, "prepared"))
@@ -220,5 +229,5 @@ def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model features ranked by their correlation with churn on the balanced train matrix."""
     matrices = Holdout.fit(read_customers(spark, data_dir)).matrices()
-    features = {name: F.col(column) for name, column in matrices.state.matrix_columns.items()}
-    return correlate_with_label(matrices.train, features)
+    vectors = with_vector(matrices.train, matrices.state)
+    return correlate_with_label(vectors, list(matrices.state.matrix_columns))

@@ -62,11 +62,15 @@ LOG_USAGE_RATE = """
     CASE WHEN 1 + usage_frequency / (last_interaction + 1e-6) > 0
          THEN ln(1 + usage_frequency / (last_interaction + 1e-6)) END AS log_usage_rate"""
 
-TRAINING_RATIOS = f"""{LOG_USAGE_RATE},
-    coalesce(total_spend / nullif(usage_frequency, 0),
-             median(total_spend / nullif(usage_frequency, 0)) OVER ()) AS spend_per_usage,
-    if(last_interaction = 0, 0, payment_delay / nullif(last_interaction, 0))
-        AS payment_delay_ratio"""
+
+def training_ratios(fitted_on: str) -> str:
+    """The three ratio columns, with the median spend per use of ``fitted_on`` as the fill."""
+    spend = "total_spend / nullif(usage_frequency, 0)"
+    return f"""{LOG_USAGE_RATE},
+        coalesce({spend}, (SELECT median({spend}) FROM {fitted_on})) AS spend_per_usage,
+        if(last_interaction = 0, 0, payment_delay / nullif(last_interaction, 0))
+            AS payment_delay_ratio"""
+
 
 SCORING_RATIOS = f"""{LOG_USAGE_RATE},
     if(usage_frequency > 0, total_spend / nullif(usage_frequency, 0), 0) AS spend_per_usage,
