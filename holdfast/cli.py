@@ -70,7 +70,7 @@ def _merge(spark: SparkSession, settings: Settings, folder: str, customers: str,
 @_command("load", "customers")
 def _load(spark: SparkSession, settings: Settings, customers: str):
     """Replace the customer table of the configured database."""
-    settings.required_database().load(read_as(spark, customers, "customer_churn"), ingestion.CUSTOMER_TABLE)
+    ingestion.load_customers(read_as(spark, customers, "customer_churn"), settings.required_database())
 
 
 @_command("fetch", "output")

@@ -18,7 +18,7 @@ from holdfast.operators.evaluation import predicted_class
 from holdfast.operators.sampling import class_sizes, class_weight
 from holdfast.sources.folders import child
 from holdfast.sources.tables import read_document, write_document
-from holdfast.sources.workspace import cached, shared_folder
+from holdfast.sources.workspace import shared_folder
 
 # Trees take a Spark job per level, so tiny tasks cost more to schedule than to run.
 _LEAST_ROWS_PER_TASK = 5_000
@@ -51,8 +51,7 @@ def fit_classifier(learner: Learner, vectors: DataFrame, label: str) -> Model:
         estimator.setWeightCol("weight")
     # The order within a task decides bootstrap samples, so it is fixed by the rows' content.
     dealt = rows.repartition(training_tasks(spark, sum(sizes.values())))
-    with cached(dealt.sortWithinPartitions(F.xxhash64("features", label))) as training_rows:
-        return estimator.fit(training_rows)
+    return estimator.fit(dealt.sortWithinPartitions(F.xxhash64("features", label)))
 
 
 def classify(classifier: Model, vectors: DataFrame) -> DataFrame:

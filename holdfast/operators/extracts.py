@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.delimited import CsvFormat, unless_missing
 from holdfast.functions.numbers import INTEGER_PATTERN, parse_decimal
 from holdfast.operators.cleaning import with_parsed_numbers
-from holdfast.operators.joins import Lookup, spread
+from holdfast.operators.joins import Lookup
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, KEY
 from holdfast.sources.workspace import stage
 
@@ -26,7 +26,7 @@ def _headers(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    return spread(lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")))
+    return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
 
 
 def _count_values() -> Column:

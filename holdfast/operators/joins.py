@@ -1,4 +1,4 @@
-"""Joining and spreading large tables without letting one key or one file fill a task."""
+"""Joining large tables without letting one key fill a task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,17 +20,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few files out to all cores ahead of costly per-row work.
-
-    A scan of many files is parallel already and is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(scan.inputFiles()) < cores / 2 and scan.rdd.getNumPartitions() <= cores:
-        return scan.repartition(cores)
-    return scan
-
-
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(_WORD_BYTES * (len(table.columns) + 1))
     for field in table.schema:

@@ -86,21 +86,33 @@ def _storable(result: DataFrame) -> DataFrame:
     return result.toDF(*[f"c{index}" for index in range(len(names))]).select(*columns).toDF(*names)
 
 
+def _explain_failure(what: str, error: Exception) -> str:
+    cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    first_line = cause.strip().partition("\n")[0]
+    logger.warning("%s failed: %s", what, first_line)
+    return f"{what} failed: {first_line}"
+
+
+def _write_chart(edition: Edition, name: str, result: DataFrame) -> str | None:
+    """Write a result's chart data, or say why there is none. The result stands either way."""
+    try:
+        chart = chart_data(result).select(F.lit(name).alias("report"), "*")
+        write_table(chart, edition.location("charts", name))
+    except _REPORT_FAILURES as error:
+        return _explain_failure(f"The chart of {name}", error)
+    return None
+
+
 def _run_report(edition: Edition, name: str, build: Callable[[], DataFrame], charts: bool) -> _Outcome:
     try:
         result = build()
         if result.isEmpty():
             return _Outcome(name, "empty", 0)
         stored = write_table(_storable(result), edition.location("results", name))
-        if charts:
-            chart = chart_data(stored.toDF(*result.columns))
-            write_table(chart.select(F.lit(name).alias("report"), "*"), edition.location("charts", name))
-        return _Outcome(name, "ok", stored.count())
     except _REPORT_FAILURES as error:
-        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        message = cause.strip().partition("\n")[0]
-        logger.warning("Report %s failed: %s", name, message)
-        return _Outcome(name, "error", None, message)
+        return _Outcome(name, "error", None, _explain_failure(name, error))
+    remark = _write_chart(edition, name, stored.toDF(*result.columns)) if charts else None
+    return _Outcome(name, "ok", stored.count(), remark)
 
 
 def publish_reports(

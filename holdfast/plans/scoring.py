@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.cleaning import stack
-from holdfast.operators.joins import spread
 from holdfast.operators.ranking import top_per_group
 from holdfast.operators.requests import (
     distinct_requests,
@@ -17,7 +16,7 @@ from holdfast.operators.requests import (
 from holdfast.schema import ATTRIBUTES
 from holdfast.sources.csv_files import export_csv
 from holdfast.sources.folders import child
-from holdfast.sources.tables import read_input, write_table
+from holdfast.sources.tables import read_input, spread, write_table
 from holdfast.sources.workspace import cached
 
 

@@ -13,7 +13,7 @@ from holdfast.ml.tuning import Search
 from holdfast.operators.evaluation import AUC_METRIC
 from holdfast.plans.evaluation import evaluate_saved
 from holdfast.plans.exploration import explore
-from holdfast.plans.ingestion import CUSTOMER_TABLE, clean_and_export, fetch_customers
+from holdfast.plans.ingestion import CUSTOMER_TABLE, clean_and_export, fetch_customers, load_customers
 from holdfast.plans.preparation import prepare
 from holdfast.plans.reporting import run_sql_reports, run_standard_reports
 from holdfast.plans.scoring import export_predictions
@@ -103,7 +103,7 @@ def run_study(
         if database is None:
             table = write_table(clean, customers)
         else:
-            database.load(clean, CUSTOMER_TABLE)
+            load_customers(clean, database)
             table = fetch_customers(spark, database, output)
         prepare(spark, customers, prepared)
         independent_steps = [

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.delimited import MISSING_MARKERS
+from holdfast.functions.delimited import MISSING_MARKERS, CsvFormat
 from holdfast.operators import extracts
 from holdfast.plans.ingestion import clean_and_export, merge_extracts
 from holdfast.queries.shared_sql import CUSTOMERS, DECIMAL, number
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_FIELDS
-from holdfast.sources.tables import read_customers, read_table
+from holdfast.sources.tables import read_customers, read_table, spread
 from holdfast.sources.workspace import new_folder
 
 _COLUMNS = ", ".join(CUSTOMER_COLUMNS)
@@ -50,12 +50,15 @@ SCANNED_LINES_SQL = f"""
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "extract_lines")
+    return spread(read_table(spark, data_dir, "extract_lines"))
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, data_dir: str, delimiter: str = ",", encoding: str = "ascii"
+) -> DataFrame:
     """Every record of every extract as a typed row, marked ok, incomplete or malformed."""
-    return extracts.scan_extracts(_lines(spark, data_dir)).drop("delivered_at", "line_text")
+    scanned = extracts.scan_extracts(_lines(spark, data_dir), CsvFormat(delimiter, encoding))
+    return scanned.drop("delivered_at", "line_text")
 
 
 STACKED_EXTRACTS_SQL = f"SELECT {_COLUMNS} FROM ({SCANNED_LINES_SQL}) WHERE status <> 'malformed'"

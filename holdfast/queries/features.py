@@ -1,6 +1,7 @@
 """Feature engineering step by step, the whole preparation, and checks on the scoring input."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.ml.datasets import Holdout, split_labelled
 from holdfast.ml.features import NUMERIC_FEATURES, FeatureState
@@ -11,7 +12,7 @@ from holdfast.operators.correlation import correlate_with_label
 from holdfast.operators.encoding import CATEGORICAL_FEATURES
 from holdfast.operators.imputation import with_imputed_ratios
 from holdfast.operators.segments import FLAGS, SegmentThresholds
-from holdfast.plans.preparation import prepare
+from holdfast.plans.preparation import prepare, read_prepared
 from holdfast.queries import shared_sql as sql
 from holdfast.schema import KEY, NUMERIC_ATTRIBUTES
 from holdfast.sources.tables import read_customers, read_table, table_path, write_table
@@ -226,6 +227,15 @@ def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(spark, table_path(data_dir, "customer_churn"), new_folder(spark, "prepared"))
 
 
+def processed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two written matrices read back: their side, the key, a column per feature, the label."""
+    folder = new_folder(spark, "prepared")
+    prepare(spark, table_path(data_dir, "customer_churn"), folder)
+    matrices = read_prepared(spark, folder)
+    train = matrices.train.select(F.lit("train").alias("side"), "*")
+    return train.unionByName(matrices.test.withColumn("side", F.lit("test")))
+
+
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model features ranked by their correlation with churn on the balanced train matrix."""
     matrices = Holdout.fit(read_customers(spark, data_dir)).matrices()

@@ -8,13 +8,12 @@ from holdfast.ml.learners import Boosting, Forest, Learner, Tree
 from holdfast.ml.model import ChurnModel
 from holdfast.ml.tuning import SEARCH_SPACE, FoldedMatrix, Search, loss_curve
 from holdfast.operators.evaluation import CELLS, class_report
-from holdfast.operators.joins import spread
 from holdfast.plans import scoring, training, workflows
 from holdfast.plans.evaluation import evaluate_saved
 from holdfast.plans.preparation import prepare, read_prepared
 from holdfast.sources.folders import child
 from holdfast.sources.run_store import RunStore
-from holdfast.sources.tables import read_customers, read_table, small_table, stream_table, table_path
+from holdfast.sources.tables import read_customers, read_table, small_table, spread, stream_table, table_path
 from holdfast.sources.workspace import new_folder
 from holdfast.streaming.requests import follow_scores
 

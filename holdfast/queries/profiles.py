@@ -6,12 +6,11 @@ from holdfast.functions.bins import AGE_GROUPS
 from holdfast.operators import distributions, outliers, profiling
 from holdfast.operators.binning import TenureBins
 from holdfast.operators.correlation import correlate_columns
-from holdfast.operators.joins import spread
 from holdfast.operators.quantiles import approximate_quartiles
 from holdfast.plans.exploration import explore
 from holdfast.queries.shared_sql import CUSTOMERS, binned, long_form
 from holdfast.schema import CUSTOMER_FIELDS, KEY, MEASURES, NUMERIC_ATTRIBUTES
-from holdfast.sources.tables import read_customers, table_path
+from holdfast.sources.tables import read_customers, spread, table_path
 from holdfast.sources.workspace import new_folder
 
 TABLE_PROFILE_SQL = " UNION ALL ".join(

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.joins import spread
 from holdfast.operators.requests import error_report
 from holdfast.plans.scoring import validate_requests
 from holdfast.queries.shared_sql import number
 from holdfast.schema import ATTRIBUTE_FIELDS, Field
-from holdfast.sources.tables import read_table, table_path
+from holdfast.sources.tables import read_table, spread, table_path
 from holdfast.sources.workspace import new_folder
 
 BODY_ITEMS = """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import sampling
 from holdfast.operators.cleaning import with_finite_numbers
+from holdfast.operators.sampling import SEED, TEST_SHARE
 from holdfast.queries.shared_sql import IS_TEST
 from holdfast.schema import KEY, LABEL
 from holdfast.sources.tables import read_customers
@@ -18,9 +19,11 @@ HOLDOUT_SPLIT_SQL = f"""
     SELECT customer_id, churn, if({IS_TEST}, 'test', 'train') AS side FROM customer_churn"""
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(
+    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Hold out about a fifth of the customers, the same ones in every job and rerun."""
-    return sampling.split_by_key(_labels(spark, data_dir))
+    return sampling.split_by_key(_labels(spark, data_dir), KEY, test_share, seed)
 
 
 def holdout_split_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
-    # Recording the call site of each column expression would triple the time to build a plan.
+    # Recording the call site of each column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

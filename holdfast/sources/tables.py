@@ -43,6 +43,15 @@ def read_input(spark: SparkSession, location: str, required: Iterable[str]) -> D
     return rows
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small file scan out to all cores ahead of costly per-row work.
+
+    A scan that already occupies most cores is returned as it is, so large tables are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def stream_as(
     spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

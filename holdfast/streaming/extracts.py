@@ -8,6 +8,7 @@ from holdfast.functions.delimited import CsvFormat
 from holdfast.operators.extracts import scan_extracts, set_aside
 from holdfast.schema import SCHEMAS
 from holdfast.sources.folders import child
+from holdfast.sources.tables import spread
 from holdfast.sources.workspace import cached
 from holdfast.streaming.sinks import BatchLog, StreamJob, start
 
@@ -28,7 +29,7 @@ def follow_extracts(
     malformed = BatchLog(spark, child(output, "malformed"), StructType.fromDDL(_MALFORMED_SCHEMA))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(scan_extracts(batch, csv_format)) as scanned:
+        with cached(scan_extracts(spread(batch), csv_format)) as scanned:
             clean.append(scanned.where(F.col("status") == "ok"), batch_id)
             malformed.append(set_aside(scanned, "malformed"), batch_id)
 

@@ -10,7 +10,7 @@ from tests.odd_tables import HEADER, line
 
 SETTINGS = """
 experiment = "nightly"
-query = 'SELECT "age" FROM customer_churn WHERE "customer_id" = 8'
+query = "SELECT age FROM customer_churn WHERE customer_id = 8"
 
 [csv]
 delimiter = ";"

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.ml.model import ChurnModel
-from holdfast.operators.joins import Lookup, spread
+from holdfast.operators.joins import Lookup
 from holdfast.queries import evaluation, extracts, features, profiles, reports, requests, runs, sampling
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_table, spread
 
 
 @pytest.fixture

@@ -55,6 +55,13 @@ def test_the_written_matrices_hold_the_prepared_rows(odd_job):
     assert_same_rows(matrices.test, [dense(row) for row in rows if row.side == "test"])
 
 
+def test_a_second_run_exports_the_same_matrices(spark, odd_dir, odd_job):
+    _, matrices = odd_job
+    exported = features.processed_export(spark, odd_dir)
+    assert_same_rows(exported.where("side = 'train'").drop("side"), matrices.train)
+    assert_same_rows(exported.where("side = 'test'").drop("side"), matrices.test)
+
+
 def test_label_correlations_equal_numpy_on_the_train_matrix(spark, odd_dir, odd_job):
     _, matrices = odd_job
     train = matrices.train.toPandas()

@@ -105,7 +105,7 @@ def test_a_fetch_in_ranges_loses_and_doubles_no_row(spark):
 
 def test_fetched_columns_get_the_names_of_the_library(spark, tmp_path):
     Database().load(small_table(spark, [(1, 9.5), (2, 0.5)], "CustomerID int, TotalSpend double"), "legacy")
-    query = 'SELECT * FROM legacy WHERE "TotalSpend" > 1'
+    query = "SELECT * FROM legacy WHERE TotalSpend > 1"
     fetched = fetch_customers(spark, Database(), str(tmp_path), query)
     assert [row.asDict() for row in fetched.collect()] == [{"customer_id": 1, "total_spend": 9.5}]
 
