@@ -56,7 +56,9 @@ def _command(name: str, *locations: str):
 @_command("clean", "extracts", "output")
 def _clean(spark: SparkSession, settings: Settings, folder: str, output: str):
     """Stack CSV extracts, drop incomplete rows and export the rest."""
-    return ingestion.clean_and_export(read_extract_files(spark, folder, settings.csv), output, settings.csv)
+    return ingestion.clean_and_export(
+        read_extract_files(spark, folder, settings.csv), output, settings.csv
+    )
 
 
 @_command("merge", "extracts", "customers", "output")
@@ -70,7 +72,9 @@ def _merge(spark: SparkSession, settings: Settings, folder: str, customers: str,
 @_command("load", "customers")
 def _load(spark: SparkSession, settings: Settings, customers: str):
     """Replace the customer table of the configured database."""
-    ingestion.load_customers(read_as(spark, customers, "customer_churn"), settings.required_database())
+    ingestion.load_customers(
+        read_as(spark, customers, "customer_churn"), settings.required_database()
+    )
 
 
 @_command("fetch", "output")
@@ -112,7 +116,9 @@ def _train(spark: SparkSession, settings: Settings, prepared: str, model: str, r
 
 
 @_command("evaluate", "model", "prepared", "runs", "output")
-def _evaluate(spark: SparkSession, settings: Settings, model: str, prepared: str, runs: str, output: str):
+def _evaluate(
+    spark: SparkSession, settings: Settings, model: str, prepared: str, runs: str, output: str
+):
     """Measure a saved model on the test matrix."""
     with RunStore(spark, runs).start_run("evaluation", settings.experiment) as run:
         return evaluation.evaluate_saved(spark, model, prepared, output, run)
@@ -170,14 +176,18 @@ def _record_metrics(spark: SparkSession, _: Settings, scores: str, metrics: str,
 
 
 @_command("run-all", "customers", "new_customers", "output")
-def _run_all(spark: SparkSession, settings: Settings, customers: str, new_customers: str, output: str):
+def _run_all(
+    spark: SparkSession, settings: Settings, customers: str, new_customers: str, output: str
+):
     """Report, prepare, train, evaluate and score as one tracked run."""
     choices = settings.boosting, settings.roles, settings.experiment
     return workflows.run_all(spark, customers, new_customers, output, *choices).traced_predictions()
 
 
 @_command("study", "extracts", "sql_folder", "new_customers", "output")
-def _study(spark: SparkSession, settings: Settings, folder: str, reports: str, customers: str, output: str):
+def _study(
+    spark: SparkSession, settings: Settings, folder: str, reports: str, customers: str, output: str
+):
     """Go from raw extracts to a tuned model and its scores."""
     outcome = workflows.run_study(
         read_extract_files(spark, folder, settings.csv),
@@ -211,13 +221,17 @@ def _stream_scores(spark: SparkSession, settings: Settings, model: str, log: str
 def _stream_features(spark: SparkSession, settings: Settings, state: str, log: str, output: str):
     """Keep the engineered features of requests as they arrive."""
     fitted, stream = FeatureState.load(spark, state), stream_as(spark, log, "predict_requests")
-    return requests.follow_features(stream, fitted.bins, fitted.thresholds, output, settings.every).finish()
+    return requests.follow_features(
+        stream, fitted.bins, fitted.thresholds, output, settings.every
+    ).finish()
 
 
 @_command("stream-traffic", "requests", "output")
 def _stream_traffic(spark: SparkSession, settings: Settings, log: str, output: str):
     """Keep daily request counts per caller."""
-    return requests.follow_traffic(stream_as(spark, log, "predict_requests"), output, settings.every).finish()
+    return requests.follow_traffic(
+        stream_as(spark, log, "predict_requests"), output, settings.every
+    ).finish()
 
 
 @_command("stream-rates", "customers", "output")
@@ -247,7 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, locations) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for location in locations:
-            command.add_argument(f"--{location.replace('_', '-')}", required=True, help=LOCATIONS[location])
+            command.add_argument(
+                f"--{location.replace('_', '-')}", required=True, help=LOCATIONS[location]
+            )
         command.add_argument("--settings", help="TOML file that overrides the default settings")
     return parser
 

@@ -23,7 +23,8 @@ def age_group(age: Column) -> Column:
 
 def age_band(age: Column) -> Column:
     """The coarser band of the age report, where a missing age counts as '60+'."""
-    return F.when(age < 25, "<25").when(age <= 40, "25-40").when(age <= 60, "41-60").otherwise("60+")
+    younger = F.when(age < 25, "<25").when(age <= 40, "25-40").when(age <= 60, "41-60")
+    return younger.otherwise("60+")
 
 
 def range_label(first: Column, width: int) -> Column:

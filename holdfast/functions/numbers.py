@@ -50,4 +50,6 @@ def parse_whole(text: Column) -> Column:
     scaled = F.when(magnitude == 0, 0).when(
         magnitude.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint")
     )
-    return F.when(text.rlike(_PLAIN_WHOLE_PATTERN), digits).when(text.rlike(DECIMAL_PATTERN), scaled)
+    return F.when(text.rlike(_PLAIN_WHOLE_PATTERN), digits).when(
+        text.rlike(DECIMAL_PATTERN), scaled
+    )

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import finite
 from holdfast.functions.ratios import training_ratios
 from holdfast.ml.features import ColumnRoles, FeatureState
-from holdfast.operators.sampling import SEED, TEST_SHARE, balancing_rule, labelled, split_by_key, with_draw
+from holdfast.operators.sampling import (
+    SEED,
+    TEST_SHARE,
+    balancing_rule,
+    labelled,
+    split_by_key,
+    with_draw,
+)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.ratios import RATIOS, scoring_ratios, spend_per_usage, training_ratios
 from holdfast.operators.binning import TenureBins, with_groups
-from holdfast.operators.encoding import CATEGORICAL_FEATURES, MISSING_CATEGORY, category, category_counts
+from holdfast.operators.encoding import (
+    CATEGORICAL_FEATURES,
+    MISSING_CATEGORY,
+    category,
+    category_counts,
+)
 from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.scaling import Scale, fit_scales, standardize
 from holdfast.operators.segments import FLAGS, THRESHOLD_QUANTILES, SegmentThresholds
@@ -62,7 +67,10 @@ class Indicator(NamedTuple):
 
 
 def engineer(
-    customers: DataFrame, bins: TenureBins, thresholds: SegmentThresholds, ratios: Mapping[str, Column]
+    customers: DataFrame,
+    bins: TenureBins,
+    thresholds: SegmentThresholds,
+    ratios: Mapping[str, Column],
 ) -> DataFrame:
     """Add the unscaled engineered features: two bins, three ratios and two flags."""
     return with_groups(customers, bins).withColumns({**ratios, **thresholds.flags()})
@@ -79,7 +87,9 @@ def _fit_categories(rows: DataFrame, features: tuple[str, ...]) -> dict[str, lis
     order = [F.col("category") == MISSING_CATEGORY, "category"]
     found = category_counts(rows, features).orderBy(*order).take(MAX_INDICATORS + 1)
     if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(features)} have over {MAX_INDICATORS} categories between them")
+        raise ValueError(
+            f"{', '.join(features)} have over {MAX_INDICATORS} categories between them"
+        )
     return {name: [row.category for row in found if row.feature == name] for name in features}
 
 
@@ -100,11 +110,16 @@ class FeatureState:
         wanted = {**THRESHOLD_QUANTILES, "spend_per_usage": [0.5], "tenure": [0, 1]}
         found = exact_quantiles(train.withColumn("spend_per_usage", spend_per_usage()), wanted)
         bins = TenureBins(*[None if end is None else int(end) for end in found["tenure"]])
-        state = cls(roles, bins, SegmentThresholds.from_quantiles(found), found["spend_per_usage"][0])
+        state = cls(
+            roles, bins, SegmentThresholds.from_quantiles(found), found["spend_per_usage"][0]
+        )
         rows = engineer(train, state.bins, state.thresholds, training_ratios(state.spend_fill))
         scales, categories = run_concurrently(
             train.sparkSession,
-            [lambda: fit_scales(rows, roles.numeric), lambda: _fit_categories(rows, roles.categorical)],
+            [
+                lambda: fit_scales(rows, roles.numeric),
+                lambda: _fit_categories(rows, roles.categorical),
+            ],
         )
         return replace(state, scales=scales, categories=categories)
 
@@ -115,9 +130,13 @@ class FeatureState:
         Tables ignore case in column names and restrict their characters, so an awkward or
         ambiguous name is simplified and made unique by its position.
         """
-        pairs = [(name, value) for name in self.roles.categorical for value in self.categories[name]]
+        pairs = [
+            (name, value) for name in self.roles.categorical for value in self.categories[name]
+        ]
         names = [f"{feature}_{value}" for feature, value in pairs]
-        taken = Counter(name.lower() for name in [*names, *self.roles.numeric, self.roles.key, self.roles.label])
+        taken = Counter(
+            name.lower() for name in [*names, *self.roles.numeric, self.roles.key, self.roles.label]
+        )
         indicators = []
         for position, (pair, name) in enumerate(zip(pairs, names)):
             plain = re.sub(r"[^A-Za-z0-9]+", "_", name)[:_MAX_COLUMN_NAME].rstrip("_")
@@ -138,7 +157,9 @@ class FeatureState:
 
     def for_scoring(self, customers: DataFrame) -> DataFrame:
         """Engineer and scale customers that are to be scored."""
-        return standardize(engineer(customers, self.bins, self.thresholds, scoring_ratios()), self.scales)
+        return standardize(
+            engineer(customers, self.bins, self.thresholds, scoring_ratios()), self.scales
+        )
 
     def active(self) -> Column:
         """For prepared rows, the names of the indicators that are 1."""
@@ -162,7 +183,9 @@ class FeatureState:
     def matrix(self, customers: DataFrame) -> DataFrame:
         """Labelled customers as the key, one column per feature, and the label last."""
         roles = self.roles
-        flags = [F.expr(f"get(_flags, {i}) AS `{item.column}`") for i, item in enumerate(self.indicators)]
+        flags = [
+            F.expr(f"get(_flags, {i}) AS `{item.column}`") for i, item in enumerate(self.indicators)
+        ]
         prepared = self.for_training(customers).withColumn("_flags", self._indicator_values())
         return prepared.select(roles.key, *roles.numeric, *flags, roles.label)
 
@@ -182,7 +205,9 @@ class FeatureState:
     def agrees_with(self, other: "FeatureState") -> bool:
         """Whether both states give the same features, up to the order in which sums were taken."""
         return replace(self, scales={}) == replace(other, scales={}) and all(
-            mine == theirs or None not in (mine, theirs) and math.isclose(mine, theirs, abs_tol=1e-12)
+            mine == theirs or None not in (mine, theirs) and math.isclose(
+                mine, theirs, abs_tol=1e-12
+            )
             for name, scale in self.scales.items()
             for mine, theirs in zip(scale, other.scales[name])
         )
@@ -196,7 +221,9 @@ class FeatureState:
         """Rebuild a state from ``to_document``."""
         roles = document["roles"]
         return cls(
-            ColumnRoles(roles["key"], roles["label"], tuple(roles["numeric"]), tuple(roles["categorical"])),
+            ColumnRoles(
+                roles["key"], roles["label"], tuple(roles["numeric"]), tuple(roles["categorical"])
+            ),
             TenureBins(**document["bins"]),
             SegmentThresholds(**document["thresholds"]),
             document["spend_fill"],

@@ -16,42 +16,47 @@ from holdfast.ml.features import FeatureState, without_gaps
 from holdfast.ml.learners import Learner
 from holdfast.operators.evaluation import predicted_class
 from holdfast.operators.sampling import class_sizes, class_weight
+from holdfast.schema import LABEL
 from holdfast.sources.folders import child
 from holdfast.sources.tables import read_document, write_document
-from holdfast.sources.workspace import shared_folder
+from holdfast.sources.workspace import checkpoint
 
 # Trees take a Spark job per level, so tiny tasks cost more to schedule than to run.
 _LEAST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 1_000_000
+_MOST_ROWS_PER_TASK = 250_000
 
 
 def with_vector(matrix: DataFrame, state: FeatureState) -> DataFrame:
     """Add the ``features`` vector to a matrix; the key and the label stay out of it."""
-    return matrix.withColumn("features", array_to_vector(without_gaps(state.matrix_columns.values())))
+    return matrix.withColumn(
+        "features", array_to_vector(without_gaps(state.matrix_columns.values()))
+    )
 
 
-def training_tasks(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks a fit should use: every core that can be kept busy, more if memory asks."""
-    busy = min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+def training_tasks(n_rows: int, cores: int) -> int:
+    """How many tasks a fit should use: as many cores as it can keep busy, more if memory asks."""
+    busy = min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), cores)
     return max(busy, math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
 
 
-def fit_classifier(learner: Learner, vectors: DataFrame, label: str) -> Model:
-    """Fit ``learner`` on rows with ``features`` and a label, spread evenly over the tasks."""
-    spark = vectors.sparkSession
-    # Spark ML cuts the lineage of a long fit only if the session has a checkpoint folder.
-    shared_folder(spark)
-    sizes = class_sizes(vectors, label)
+def lay_out(vectors: DataFrame, tasks: int) -> DataFrame:
+    """Deal training rows evenly over ``tasks`` and checkpoint them.
+
+    A fit runs up to a thousand jobs, and each would otherwise ship the rows' whole lineage. The
+    order within a task decides bootstrap samples, so it is fixed by the rows' content.
+    """
+    return checkpoint(vectors.repartition(tasks).sortWithinPartitions(F.xxhash64(*vectors.columns)))
+
+
+def fit_classifier(learner: Learner, rows: DataFrame, sizes: Mapping[int, int]) -> Model:
+    """Fit ``learner`` on laid-out ``features`` and labels, whose classes have the given sizes."""
     if min(sizes.values()) == 0:
-        raise ValueError(f"Training needs complete rows of both classes, but their sizes are {sizes}")
-    estimator = learner.estimator().setLabelCol(label)
-    rows = vectors.select("features", label)
+        raise ValueError(f"Training needs complete rows of both classes, but has {sizes}")
+    estimator = learner.estimator().setLabelCol(LABEL)
     if learner.is_unbalance:
-        rows = rows.withColumn("weight", class_weight(sizes, label))
+        rows = rows.withColumn("weight", class_weight(sizes))
         estimator.setWeightCol("weight")
-    # The order within a task decides bootstrap samples, so it is fixed by the rows' content.
-    dealt = rows.repartition(training_tasks(spark, sum(sizes.values())))
-    return estimator.fit(dealt.sortWithinPartitions(F.xxhash64("features", label)))
+    return estimator.fit(rows)
 
 
 def classify(classifier: Model, vectors: DataFrame) -> DataFrame:
@@ -59,7 +64,9 @@ def classify(classifier: Model, vectors: DataFrame) -> DataFrame:
     probability = vector_to_array(F.col("probability"))[1]
     kept = [name for name in vectors.columns if name != "features"]
     scored = classifier.transform(vectors).select(*kept, probability.alias("probability"))
-    return scored.select(*kept, predicted_class(F.col("probability")).alias("prediction"), "probability")
+    return scored.select(
+        *kept, predicted_class(F.col("probability")).alias("prediction"), "probability"
+    )
 
 
 class FeatureStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -78,7 +85,9 @@ class FeatureStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         state = self.state()
-        return state.for_scoring(dataset).withColumn("features", array_to_vector(state.model_input()))
+        return state.for_scoring(dataset).withColumn(
+            "features", array_to_vector(state.model_input())
+        )
 
 
 @dataclass(frozen=True)
@@ -92,8 +101,16 @@ class ChurnModel:
     @classmethod
     def fit(cls, learner: Learner, state: FeatureState, matrix: DataFrame) -> "ChurnModel":
         """Train on a matrix that ``state`` made."""
-        classifier = fit_classifier(learner, with_vector(matrix, state), state.roles.label)
-        return cls(state, classifier, {"learner": type(learner).__name__.lower(), **asdict(learner)})
+        vectors = with_vector(matrix, state).select(
+            "features", F.col(state.roles.label).alias(LABEL)
+        )
+        sizes = class_sizes(vectors)
+        cores = matrix.sparkSession.sparkContext.defaultParallelism
+        rows = lay_out(vectors, training_tasks(sum(sizes.values()), cores))
+        classifier = fit_classifier(learner, rows, sizes)
+        return cls(
+            state, classifier, {"learner": type(learner).__name__.lower(), **asdict(learner)}
+        )
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Score raw customers, in batch or as a stream, without a shuffle.

@@ -44,7 +44,9 @@ def melt_averages(result: DataFrame, label: str = LABEL) -> DataFrame:
     return rows.select(_find(columns, label).alias(label), melted)
 
 
-def _bars(rows: DataFrame, kind: str, x: Column, y: Column, series: Column | None = None) -> DataFrame:
+def _bars(
+    rows: DataFrame, kind: str, x: Column, y: Column, series: Column | None = None
+) -> DataFrame:
     series = F.lit("") if series is None else series
     bars = rows.groupBy(series.alias("series"), x.alias("x")).agg(y.cast("double").alias("y"))
     labels = [F.col(name).cast("string") for name in ("series", "x")]

@@ -17,19 +17,22 @@ from holdfast.sources.tables import small_table
 
 
 def _pool(groups: DataFrame) -> DataFrame:
-    """``n`` and ``correlation`` per ``pair``, from the ``n``, ``covariance``, ``x`` and ``y`` of groups.
+    """Pool groups of rows into ``n`` and ``correlation`` per ``pair``.
 
-    ``x`` and ``y`` are structs of ``mean``, population ``variance``, ``min`` and ``max``.
+    A group has its ``n`` and ``covariance``, and for each of ``x`` and ``y`` a struct of ``mean``,
+    population ``variance``, ``min`` and ``max``.
     """
     n, whole = F.col("n"), Window.partitionBy("pair")
     shifts = {
-        f"d{side}": F.col(f"{side}.mean") - F.sum(n * F.col(f"{side}.mean")).over(whole) / F.sum(n).over(whole)
-        for side in "xy"
+        name: mean - F.sum(n * mean).over(whole) / F.sum(n).over(whole)
+        for name, mean in {"dx": F.col("x.mean"), "dy": F.col("y.mean")}.items()
     }
     dx, dy = F.col("dx"), F.col("dy")
     spread_x = F.sqrt(F.sum(n * (F.col("x.variance") + dx * dx)))
     spread_y = F.sqrt(F.sum(n * (F.col("y.variance") + dy * dy)))
-    coefficient = finite(F.try_divide(F.sum(n * (F.col("covariance") + dx * dy)), spread_x * spread_y))
+    coefficient = finite(
+        F.try_divide(F.sum(n * (F.col("covariance") + dx * dy)), spread_x * spread_y)
+    )
     bounded = coefficient / F.greatest(F.abs(coefficient), F.lit(1.0))
     # The pooled variance of a constant can be a hair above zero, so the extremes decide.
     varying = (F.min("x.min") < F.max("x.max")) & (F.min("y.min") < F.max("y.max"))
@@ -45,7 +48,8 @@ def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     indexes = range(len(columns))
     triangle = list(combinations_with_replacement(indexes, 2))
     summaries = [
-        f"struct(avg(c{i}) AS mean, covar_pop(c{i}, c{i}) AS variance, min(c{i}) AS min, max(c{i}) AS max)"
+        f"struct(avg(c{i}) AS mean, covar_pop(c{i}, c{i}) AS variance, "
+        f"min(c{i}) AS min, max(c{i}) AS max)"
         for i in indexes
     ]
     groups = (
@@ -64,9 +68,13 @@ def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumns({"x": F.get("summaries", firsts), "y": F.get("summaries", seconds)})
     )
     mirrored = {
-        (pair, columns[a], columns[b]) for pair, (i, j) in enumerate(triangle) for a, b in ((i, j), (j, i))
+        (pair, columns[a], columns[b])
+        for pair, (i, j) in enumerate(triangle)
+        for a, b in ((i, j), (j, i))
     }
-    matrix = small_table(rows.sparkSession, sorted(mirrored), "pair int, column_a string, column_b string")
+    matrix = small_table(
+        rows.sparkSession, sorted(mirrored), "pair int, column_a string, column_b string"
+    )
     return matrix.join(_pool(by_pair), "pair", "left").drop("pair").na.fill(0, ["n"])
 
 
@@ -75,12 +83,16 @@ def correlate_with_label(vectors: DataFrame, names: Sequence[str], label: str =
     statistics = ("mean", "variance", "min", "max")
     summary = Summarizer.metrics(*statistics).summary(F.col("features"))
     classes = vectors.groupBy(label).agg(F.count("*").alias("n"), summary.alias("summary"))
-    per_feature = F.arrays_zip(*[vector_to_array(F.col("summary")[name]).alias(name) for name in statistics])
+    per_feature = F.arrays_zip(
+        *[vector_to_array(F.col("summary")[name]).alias(name) for name in statistics]
+    )
     n, target = F.col("n"), F.col(label).cast("double")
     groups = classes.select(label, "n", F.posexplode(per_feature).alias("pair", "x")).withColumns(
         {
             "x": F.col("x").withField("variance", F.col("x.variance") * (n - 1) / n),
-            "y": F.struct(*[(F.lit(0.0) if name == "variance" else target).alias(name) for name in statistics]),
+            "y": F.struct(
+                *[(F.lit(0.0) if name == "variance" else target).alias(name) for name in statistics]
+            ),
             "covariance": F.lit(0.0),
         }
     )

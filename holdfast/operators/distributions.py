@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType
 
@@ -39,7 +39,9 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
     A bin includes its lower edge, and the last also its upper. A constant column has one bin.
     """
     data_type = rows.schema[column].dataType
-    value = finite(F.col(column)) if isinstance(data_type, (FloatType, DoubleType)) else F.col(column)
+    value = F.col(column)
+    if isinstance(data_type, (FloatType, DoubleType)):
+        value = finite(value)
     least, greatest = rows.agg(F.min(value), F.max(value)).first()
     edges = []
     if least is not None:
@@ -48,8 +50,11 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
         edges = [Fraction(least) + i * width for i in range(bins + 1)]
     layout = [(i, float(edges[i - 1]), float(edges[i])) for i in range(1, len(edges))]
     bin_no = bin_number(value, [_least_value_from(edge, data_type) for edge in edges[1:-1]])
-    counts = rows.where(value.isNotNull()).groupBy(bin_no.alias("bin_no")).agg(F.count("*").alias("n"))
-    return small_table(rows.sparkSession, layout, _BIN_SCHEMA).join(counts, "bin_no", "left").na.fill(0)
+    counts = rows.where(value.isNotNull()).groupBy(bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n")
+    )
+    all_bins = small_table(rows.sparkSession, layout, _BIN_SCHEMA)
+    return all_bins.join(counts, "bin_no", "left").na.fill(0)
 
 
 def _kernel_sums(values: DataFrame, margin: float, points: int) -> DataFrame:
@@ -90,7 +95,7 @@ def _kernel_sums(values: DataFrame, margin: float, points: int) -> DataFrame:
     return grid.join(sums, ["curve", "point_no"], "left").withColumns({"x": x, "mass": mass})
 
 
-def _visible(height):
+def _visible(height: Column) -> Column:
     return F.when(height >= SMALLEST_HEIGHT, height).otherwise(0.0)
 
 
@@ -101,7 +106,7 @@ def density_by_class(
     classes: Sequence = CLASSES,
     points: int = CURVE_POINTS,
 ) -> DataFrame:
-    """The kernel density of a column within each of ``classes``, three bandwidths past its range."""
+    """The kernel density of a column in each of ``classes``, three bandwidths past its range."""
     members = rows.where(F.col(label).isin(*classes))
     values = members.select(F.col(label).alias("curve"), finite(F.col(column)).alias("value"))
     density = _visible(F.col("mass") / F.col("n")).alias("density")

@@ -23,7 +23,12 @@ AUC_METRIC = "test_auc_score"
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 # The columns of a classification report, and what the run tracker calls them.
-_TRACKED_MEASURES = {"precision": "precision", "recall": "recall", "f1": "f1-score", "support": "support"}
+_TRACKED_MEASURES = {
+    "precision": "precision",
+    "recall": "recall",
+    "f1": "f1-score",
+    "support": "support",
+}
 
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
@@ -82,8 +87,12 @@ def _class_measures(hits: Column, false_alarms: Column, misses: Column) -> list[
 
 def confusion_cells(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The four counts as four rows of ``actual``, ``predicted`` and ``n``, zeros included."""
-    cells = [part for name, classes in CELLS.items() for part in (*map(F.lit, classes), F.col(name))]
-    return counts.select(*keep, F.stack(F.lit(len(CELLS)), *cells).alias("actual", "predicted", "n"))
+    cells = [
+        part for name, classes in CELLS.items() for part in (*map(F.lit, classes), F.col(name))
+    ]
+    return counts.select(
+        *keep, F.stack(F.lit(len(CELLS)), *cells).alias("actual", "predicted", "n")
+    )
 
 
 def class_report(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -96,7 +105,10 @@ def class_report(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
         "0": [*stayers, n_stayed],
         "1": [*leavers, n_churned],
         "macro avg": [*[(a + b) / 2 for a, b in zip(stayers, leavers)], total],
-        "weighted avg": [*[share(a * n_stayed + b * n_churned, total) for a, b in zip(stayers, leavers)], total],
+        "weighted avg": [
+            *[share(a * n_stayed + b * n_churned, total) for a, b in zip(stayers, leavers)],
+            total,
+        ],
     }
     cells = [cell for label, measures in lines.items() for cell in (F.lit(label), *measures)]
     report = F.stack(F.lit(len(lines)), *cells).alias("label", *_TRACKED_MEASURES)
@@ -125,7 +137,9 @@ def score_slicer(scored: DataFrame) -> Bucketizer:
     sample = usable_scores(scored).select("score").sample(_SLICE_SAMPLE, 0)
     cuts = sample.approxQuantile("score", [i / slices for i in range(1, slices)], 0.25 / slices)
     edges = {edge for cut in map(abs, [1.0, *cuts]) for edge in (cut, math.nextafter(cut, 2))}
-    return Bucketizer(splits=[-math.inf, *sorted(edges), math.inf], inputCol="score", outputCol="slice")
+    return Bucketizer(
+        splits=[-math.inf, *sorted(edges), math.inf], inputCol="score", outputCol="slice"
+    )
 
 
 def _with_lead(ranges: DataFrame, within: Sequence[str], order: str, own: Column) -> DataFrame:
@@ -146,10 +160,14 @@ def _pairs() -> Column:
 
 def _merge_slices(slices: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """Merge each group's slices, given their four counts and ``lead``, into counts and ``auc``."""
-    sized = slices.withColumns({"leavers": F.col("fn") + F.col("tp"), "stayers": F.col("tn") + F.col("fp")})
+    sized = slices.withColumns(
+        {"leavers": F.col("fn") + F.col("tp"), "stayers": F.col("tn") + F.col("fp")}
+    )
     sums = [F.sum(name).alias(name) for name in (*CELLS, "lead")]
     merged = _with_lead(sized, by, "slice", F.col("lead")).groupBy(*by).agg(*sums, *more)
-    return merged.withColumn("auc", F.try_divide(_pairs() + F.col("lead"), 2 * _pairs())).drop("lead")
+    return merged.withColumn(
+        "auc", F.try_divide(_pairs() + F.col("lead"), 2 * _pairs())
+    ).drop("lead")
 
 
 def evaluate(scored: DataFrame, by: Sequence[str], slicer: Bucketizer | None = None) -> DataFrame:
@@ -225,7 +243,9 @@ def sweep_thresholds(scored: DataFrame, by: Sequence[str], step_pct: int = 5) ->
     levels = usable_scores(scored).groupBy(*by, LABEL, exceeded.alias("exceeded")).count()
     alerted = (F.col("exceeded") >= F.col("threshold_pct")).cast("int")
     counts = [
-        F.sum(F.when((F.col(LABEL) == actual) & (alerted == guess), F.col("count")).otherwise(0)).alias(name)
+        F.sum(
+            F.when((F.col(LABEL) == actual) & (alerted == guess), F.col("count")).otherwise(0)
+        ).alias(name)
         for name, (actual, guess) in CELLS.items()
     ]
     thresholds = F.explode(F.lit(list(range(step_pct, 100, step_pct))))

@@ -46,10 +46,11 @@ def scan_extracts(lines: DataFrame, csv_format: CsvFormat = CsvFormat()) -> Data
     )
     line = F.col("line_text")
     split = Lookup.of(layouts).join(_records(lines), ["file_name"], "left")
+    in_schema_order = F.transform("places", lambda place: F.get("fields", place))
     picked = split.withColumn("fields", csv_format.split(line)).select(
         *lines.columns,
         (csv_format.is_readable(line) & (F.size("fields") <= F.zeroifnull("width"))).alias("sound"),
-        F.transform(F.transform("places", lambda at: F.get("fields", at)), unless_missing).alias("texts"),
+        F.transform(in_schema_order, unless_missing).alias("texts"),
     )
     texts = {
         name: F.get("texts", i) if sql_type == "string" else F.trim(F.get("texts", i))

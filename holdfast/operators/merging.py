@@ -49,7 +49,9 @@ def merge_customers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         rivals.unionByName(latest.withColumn("known", F.lit(False)))
         .groupBy(KEY)
         .agg(F.max("version").alias("version"), F.bool_or("known").alias("known"))
-        .select("version.*", F.when(F.col("known"), "updated").otherwise("inserted").alias("origin"))
+        .select(
+            "version.*", F.when(F.col("known"), "updated").otherwise("inserted").alias("origin")
+        )
     )
     kept = touched.join(stored, [KEY], "left_anti").withColumn("origin", F.lit("kept"))
     return kept.unionByName(winners)

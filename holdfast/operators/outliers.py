@@ -21,7 +21,7 @@ def _box(quartiles: Sequence[float | None]) -> list[Column]:
 
 
 def box_plots(rows: DataFrame, column_quartiles: Quantiles) -> DataFrame:
-    """Per column: quartiles, whiskers (the outermost values within the fences) and outlier count."""
+    """Per column: quartiles, whiskers (the outermost values within the fences) and outliers."""
     boxes = []
     for name, quartiles in column_quartiles.items():
         low, q1, q2, q3, high = _box(quartiles)

@@ -33,22 +33,19 @@ def frequencies(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     """
     types = dict(rows.dtypes)
     slots = {kind: f"_value{i}" for i, kind in enumerate(sorted({types[name] for name in columns}))}
-    cells = F.stack(
-        F.lit(len(columns)),
-        *[
-            cell
-            for index, name in enumerate(columns)
-            for cell in (F.lit(index), *[F.col(name) if kind == types[name] else F.lit(None) for kind in slots])
-        ],
-    )
+    cells = []
+    for index, name in enumerate(columns):
+        cells.append(F.lit(index))
+        cells += [F.col(name) if kind == types[name] else F.lit(None) for kind in slots]
     counted = (
-        rows.select(*by, cells.alias("_index", *slots.values()))
+        rows.select(*by, F.stack(F.lit(len(columns)), *cells).alias("_index", *slots.values()))
         .groupBy("_index", *slots.values(), *by)
         .agg(F.count("*").alias("n"))
     )
     feature = F.lit(list(columns))[F.col("_index")].alias("feature")
-    text = F.coalesce(*[F.col(slot).cast("string") for slot in slots.values()]).alias("feature_value")
-    return counted.na.drop("all", subset=list(slots.values())).select(feature, text, *by, "n")
+    text = F.coalesce(*[F.col(slot).cast("string") for slot in slots.values()])
+    filled = counted.na.drop("all", subset=list(slots.values()))
+    return filled.select(feature, text.alias("feature_value"), *by, "n")
 
 
 def profile_columns(rows: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:
@@ -130,7 +127,9 @@ def ranked_values(customers: DataFrame, bins: TenureBins) -> DataFrame:
     """Customers per category, class and bin, ranked by frequency. Empty bins are listed with 0."""
     spark = customers.sparkSession
     counted = frequencies(with_groups(customers, bins), COUNTED_FEATURES)
-    age_bins = small_table(spark, [("age_group", name, 0) for name, _, _ in AGE_GROUPS], counted.schema)
+    age_bins = small_table(
+        spark, [("age_group", name, 0) for name, _, _ in AGE_GROUPS], counted.schema
+    )
     tenure_bins = bins.all_labels(spark).select(F.lit("tenure_group"), "tenure_group", F.lit(0))
     totals = (
         counted.union(age_bins)

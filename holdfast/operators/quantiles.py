@@ -100,7 +100,9 @@ class OrderStatistics:
             if not places:
                 return found
             finer = self._zoom(list({(name, cell) for (name, _), (cell, _) in places.items()}))
-            places = {key: _locate(finer[key[0], cell], rank) for key, (cell, rank) in places.items()}
+            places = {
+                key: _locate(finer[key[0], cell], rank) for key, (cell, rank) in places.items()
+            }
 
     def _zoom(self, targets: list[tuple[Hashable, _Cell]]) -> dict[tuple, list[_Cell]]:
         """Cut each cell into at most ``CELLS_PER_ZOOM + 1`` occupied ones, all in one pass."""
@@ -123,10 +125,15 @@ def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Sequence[float]]) -> Q
     """
     statistics = OrderStatistics(rows, {name: finite(F.col(name)) for name in wanted})
     places = {
-        (name, p): p * (size - 1) for name, size in statistics.sizes.items() if size for p in wanted[name]
+        (name, p): p * (size - 1)
+        for name, size in statistics.sizes.items()
+        if size
+        for p in wanted[name]
     }
     values = statistics.values_at(
-        (name, nearest(place)) for (name, _), place in places.items() for nearest in (math.floor, math.ceil)
+        (name, nearest(place))
+        for (name, _), place in places.items()
+        for nearest in (math.floor, math.ceil)
     )
     found = {}
     for (name, p), place in places.items():
@@ -146,5 +153,9 @@ def approximate_quartiles(
     sizes = statistics.sizes
     ranks = {(name, p): (name, math.floor(p * sizes[name])) for name in columns for p in QUARTILES}
     values = statistics.values_at([rank for rank in ranks.values() if sizes[rank[0]]], rank_error)
-    entries = [(name, round(100 * p), sizes[name], values.get(rank)) for (name, p), rank in ranks.items()]
-    return small_table(rows.sparkSession, entries, "column_name string, pct int, n bigint, estimate double")
+    entries = [
+        (name, round(100 * p), sizes[name], values.get(rank)) for (name, p), rank in ranks.items()
+    ]
+    return small_table(
+        rows.sparkSession, entries, "column_name string, pct int, n bigint, estimate double"
+    )

@@ -27,7 +27,9 @@ def with_rank(
 
     # A struct compares null keys as equal, and the constant keeps it valid without any key.
     group = F.struct(F.lit(0).alias("_all"), *within).alias("_group")
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     # Only the first group of a slice can have begun earlier: at most one row per slice remains.
     carried = (
         sliced.groupBy(group, "_slice")

@@ -24,7 +24,9 @@ def tenure_values(customers: DataFrame) -> DataFrame:
 
 def age_distribution(customers: DataFrame) -> DataFrame:
     """Customers per reporting age band."""
-    return customers.groupBy(age_band(F.col("age")).alias("age_group")).agg(F.count("*").alias("total"))
+    return customers.groupBy(age_band(F.col("age")).alias("age_group")).agg(
+        F.count("*").alias("total")
+    )
 
 
 def means_by_churn(customers: DataFrame) -> DataFrame:
@@ -45,7 +47,9 @@ def churn_rates(customers: DataFrame, by: list[str]) -> DataFrame:
 def plans_by_churn(customers: DataFrame) -> DataFrame:
     """Subscription plans ranked by their number of customers within each class."""
     counts = customers.groupBy(LABEL, "subscription_type").agg(F.count("*").alias("count_type"))
-    ranked = with_rank(counts, [LABEL], [F.desc("count_type"), F.asc_nulls_last("subscription_type")])
+    ranked = with_rank(
+        counts, [LABEL], [F.desc("count_type"), F.asc_nulls_last("subscription_type")]
+    )
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int")).orderBy(LABEL, "rank_no")
 
 

@@ -37,11 +37,13 @@ def _field_text(element: Column, field: Field) -> Column:
     text = F.try_variant_get(element, path, "string")
     if field.sql_type != "string":
         return text
-    return F.when(F.schema_of_variant(F.try_variant_get(element, path, "variant")) == "STRING", text)
+    return F.when(
+        F.schema_of_variant(F.try_variant_get(element, path, "variant")) == "STRING", text
+    )
 
 
 def distinct_requests(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each logged request once. Rows that share an id are copies, and collapse before the shuffle."""
+    """Each logged request once. Rows with one id are copies, and merge before the shuffle."""
     return log.select("request_id", *keep, "body").distinct()
 
 
@@ -54,7 +56,9 @@ def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     ids = ["request_id", *keep]
     elements = _with_elements(requests).withColumn("unreadable", F.col("elements").isNull())
-    items = elements.select(*ids, "unreadable", F.posexplode_outer("elements").alias("place", "item"))
+    items = elements.select(
+        *ids, "unreadable", F.posexplode_outer("elements").alias("place", "item")
+    )
     texts = items.withColumns(
         {field.column: _field_text(F.col("item"), field) for field in ATTRIBUTE_FIELDS}
     )

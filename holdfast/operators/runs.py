@@ -24,13 +24,17 @@ def latest_metrics(log: DataFrame) -> DataFrame:
 
     NaN counts as null. Repeating entries, or feeding the result back in, changes nothing.
     """
-    entry = F.struct("step", "logged_time", nan_to_null(F.col("metric_value")).alias("metric_value"))
+    entry = F.struct(
+        "step", "logged_time", nan_to_null(F.col("metric_value")).alias("metric_value")
+    )
     latest = log.groupBy(*METRIC_KEY).agg(F.max(entry).alias("entry"))
     return latest.select(*METRIC_KEY, "entry.metric_value", "entry.step", "entry.logged_time")
 
 
 def _entry_list(name: str, value: str) -> Column:
-    return F.sort_array(F.collect_set(F.struct(F.col(name).alias("name"), F.col(value).alias("value"))))
+    return F.sort_array(
+        F.collect_set(F.struct(F.col(name).alias("name"), F.col(value).alias("value")))
+    )
 
 
 def list_runs(
@@ -41,14 +45,18 @@ def list_runs(
     An unknown experiment has no runs.
     """
     wanted = experiments.where(F.col("experiment_name") == experiment).select("experiment_id")
-    own = _active(runs).join(wanted, "experiment_id", "left_semi").select("run_id", "start_time", "status")
+    own = _active(runs).join(wanted, "experiment_id", "left_semi").select(
+        "run_id", "start_time", "status"
+    )
     ranked = with_rank(own, [], [F.desc_nulls_last("start_time"), F.asc("run_id")])
     metric_lists = (
         latest_metrics(metrics)
         .groupBy("run_id")
         .agg(_entry_list("metric_name", "metric_value").alias("metrics"))
     )
-    param_lists = params.groupBy("run_id").agg(_entry_list("param_name", "param_value").alias("params"))
+    param_lists = params.groupBy("run_id").agg(
+        _entry_list("param_name", "param_value").alias("params")
+    )
     return (
         ranked.join(metric_lists, "run_id", "left")
         .join(param_lists, "run_id", "left")
@@ -79,7 +87,8 @@ def top_runs(
     winners = top_per_group(candidates, ["experiment_id"], [F.desc("auc"), F.asc("run_id")], top)
 
     values = [
-        F.max(F.when(F.col("param_name") == name, F.col("param_value"))).alias(name) for name in param_names
+        F.max(F.when(F.col("param_name") == name, F.col("param_value"))).alias(name)
+        for name in param_names
     ]
     children = runs.where(F.col("parent_run_id").isNotNull())
     trainings = children.join(params.groupBy("run_id").agg(*values), "run_id")

@@ -113,20 +113,27 @@ def undersample_roughly(
     if k == 0:
         return rows.where(F.lit(False))
     chance = _per_class(label, {c: k / size for c, size in sizes.items()})
-    return labelled(rows, label).where(uniform_draw(identity, "thin", seed) / float(DRAW_RANGE) <= chance)
+    return labelled(rows, label).where(
+        uniform_draw(identity, "thin", seed) / float(DRAW_RANGE) <= chance
+    )
 
 
-def with_folds(rows: DataFrame, folds: int = FOLDS, label: str = LABEL, seed: int = SEED) -> DataFrame:
+def with_folds(
+    rows: DataFrame, folds: int = FOLDS, label: str = LABEL, seed: int = SEED
+) -> DataFrame:
     """The labelled rows with a random ``fold`` from 0; per class, sizes differ by at most 1."""
     if folds < 2:
         raise ValueError(f"At least two folds are needed, not {folds}")
     drawn = with_draw(labelled(rows, label), "fold", seed)
     draws = _draws_by_class(drawn, label)
     starts = {
-        c: [fold * size // folds for fold in range(1, folds) if size] for c, size in draws.sizes.items()
+        c: [fold * size // folds for fold in range(1, folds) if size]
+        for c, size in draws.sizes.items()
     }
     edges = draws.values_at((c, rank) for c in CLASSES for rank in starts[c])
-    fold = {c: bin_number(F.col("_draw"), [edges[c, rank] for rank in starts[c]], 0) for c in CLASSES}
+    fold = {
+        c: bin_number(F.col("_draw"), [edges[c, rank] for rank in starts[c]], 0) for c in CLASSES
+    }
     return drawn.withColumn("fold", _per_class(label, fold)).drop("_draw")
 
 

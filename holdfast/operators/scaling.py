@@ -61,12 +61,13 @@ def input_shift(rows: DataFrame, scales: Mapping[str, Scale], by: str) -> DataFr
     shifts = []
     for name, scale in scales.items():
         value = finite(F.col(name))
+        in_range = value.between(F.lit(scale.least), F.lit(scale.greatest))
         shifts.append(
             F.struct(
                 F.lit(name).alias("feature"),
                 F.count(value).alias("n"),
                 scale.z_score(F.avg(value)).alias("mean_z"),
-                F.count_if(~value.between(F.lit(scale.least), F.lit(scale.greatest))).alias("n_outside"),
+                F.count_if(~in_range).alias("n_outside"),
             )
         )
     return rows.groupBy(by).agg(F.array(*shifts).alias("shifts")).select(by, F.inline("shifts"))

@@ -76,7 +76,11 @@ def riskiest_groups(
     customers: DataFrame, by: Sequence[str], top: int = 20, min_size: int = 20
 ) -> DataFrame:
     """The ``top`` groups by churn rate, among those large enough for the rate to mean something."""
-    order = [(F.col("churned") / F.col("total")).desc(), F.desc("total"), *map(F.asc_nulls_last, by)]
+    order = [
+        (F.col("churned") / F.col("total")).desc(),
+        F.desc("total"),
+        *map(F.asc_nulls_last, by),
+    ]
     groups = customers.groupBy(*by).agg(*_churn_counts()).where(F.col("total") >= min_size)
     leaders = groups.orderBy(*order).limit(top)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")

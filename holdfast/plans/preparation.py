@@ -34,7 +34,9 @@ def prepare(
     ]
     run_concurrently(spark, writes)
     prepared = state.for_training(rows)
-    return prepared.select(roles.key, "side", "sampled", *roles.numeric, state.active(), roles.label)
+    return prepared.select(
+        roles.key, "side", "sampled", *roles.numeric, state.active(), roles.label
+    )
 
 
 def read_prepared(spark: SparkSession, prepared: str) -> Matrices:

@@ -82,7 +82,9 @@ def _storable(result: DataFrame) -> DataFrame:
     columns = []
     for index, (_, sql_type) in enumerate(result.dtypes):
         column = F.col(f"c{index}")
-        columns.append(column.cast("string") if "void" in sql_type or sql_type == "interval" else column)
+        columns.append(
+            column.cast("string") if "void" in sql_type or sql_type == "interval" else column
+        )
     return result.toDF(*[f"c{index}" for index in range(len(names))]).select(*columns).toDF(*names)
 
 
@@ -103,7 +105,9 @@ def _write_chart(edition: Edition, name: str, result: DataFrame) -> str | None:
     return None
 
 
-def _run_report(edition: Edition, name: str, build: Callable[[], DataFrame], charts: bool) -> _Outcome:
+def _run_report(
+    edition: Edition, name: str, build: Callable[[], DataFrame], charts: bool
+) -> _Outcome:
     try:
         result = build()
         if result.isEmpty():
@@ -116,12 +120,17 @@ def _run_report(edition: Edition, name: str, build: Callable[[], DataFrame], cha
 
 
 def publish_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str, charts: bool = True
+    spark: SparkSession,
+    reports: Mapping[str, Callable[[], DataFrame]],
+    output: str,
+    charts: bool = True,
 ) -> Edition:
     """Run the reports side by side. One that fails is recorded and does not affect the others."""
     with VersionedFolder(spark, output).publish() as folder:
         edition = Edition(spark, folder)
-        runs = [partial(_run_report, edition, name, build, charts) for name, build in reports.items()]
+        runs = [
+            partial(_run_report, edition, name, build, charts) for name, build in reports.items()
+        ]
         status = small_table(spark, run_concurrently(spark, runs), _STATUS_SCHEMA)
         write_table(status.coalesce(1), child(folder, "status"))
     return edition

@@ -38,15 +38,19 @@ def publish_alert_list(
     top: int = 100,
     key: str = "row_id",
 ) -> DataFrame:
-    """Write ``output/alerts``: the ``top`` likeliest leavers for each value of the column ``per``."""
+    """Write ``output/alerts``: the ``top`` likeliest leavers for each value of ``per``."""
     # The group is copied because scoring scales numbers, and as a struct it joins when null too.
     rows = read_input(spark, customers, [key, per, *ATTRIBUTES]).select(
         key, F.struct(per).alias("group"), *ATTRIBUTES
     )
-    scored = ChurnModel.load(spark, model_folder).score(spread(rows)).select("group", key, "probability")
+    scored = ChurnModel.load(spark, model_folder).score(spread(rows)).select(
+        "group", key, "probability"
+    )
     leaders = top_per_group(scored, ["group"], [F.desc("probability"), F.asc(key)], top)
     sizes = rows.groupBy("group").agg(F.count("*").alias("n_customers"))
-    alerts = leaders.join(sizes, "group").select("group.*", "rank_no", key, "probability", "n_customers")
+    alerts = leaders.join(sizes, "group").select(
+        "group.*", "rank_no", key, "probability", "n_customers"
+    )
     return write_table(alerts, child(output, "alerts"))
 
 

@@ -13,7 +13,12 @@ from holdfast.ml.tuning import Search
 from holdfast.operators.evaluation import AUC_METRIC
 from holdfast.plans.evaluation import evaluate_saved
 from holdfast.plans.exploration import explore
-from holdfast.plans.ingestion import CUSTOMER_TABLE, clean_and_export, fetch_customers, load_customers
+from holdfast.plans.ingestion import (
+    CUSTOMER_TABLE,
+    clean_and_export,
+    fetch_customers,
+    load_customers,
+)
 from holdfast.plans.preparation import prepare
 from holdfast.plans.reporting import run_sql_reports, run_standard_reports
 from holdfast.plans.scoring import export_predictions
@@ -51,7 +56,9 @@ class Outcome:
 def _test_and_apply(run: Run, model_folder: str, new_customers: str, output: str) -> Outcome:
     spark = run.store.spark
     with run.child("evaluation") as step:
-        evaluate_saved(spark, model_folder, child(output, "prepared"), child(output, "evaluation"), step)
+        evaluate_saved(
+            spark, model_folder, child(output, "prepared"), child(output, "evaluation"), step
+        )
     return Outcome(run, step, export_predictions(spark, model_folder, new_customers, output))
 
 

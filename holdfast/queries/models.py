@@ -13,7 +13,14 @@ from holdfast.plans.evaluation import evaluate_saved
 from holdfast.plans.preparation import prepare, read_prepared
 from holdfast.sources.folders import child
 from holdfast.sources.run_store import RunStore
-from holdfast.sources.tables import read_customers, read_table, small_table, spread, stream_table, table_path
+from holdfast.sources.tables import (
+    read_customers,
+    read_table,
+    small_table,
+    spread,
+    stream_table,
+    table_path,
+)
 from holdfast.sources.workspace import new_folder
 from holdfast.streaming.requests import follow_scores
 
@@ -66,18 +73,22 @@ def train_tree(spark: SparkSession, data_dir: str, learner: Tree = Tree()) -> Da
     return ChurnModel.fit(learner, matrices.state, matrices.train).score_matrix(matrices.test)
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str, learner: Learner = Boosting()) -> DataFrame:
+def evaluate_saved_model(
+    spark: SparkSession, data_dir: str, learner: Learner = Boosting()
+) -> DataFrame:
     """Measure the saved model on the written test matrix: its report, counts and AUC."""
     _, folder = _run_training(spark, data_dir, learner)
     with RunStore(spark, child(folder, "runs")).start_run("evaluation") as run:
-        measures = evaluate_saved(spark, child(folder, "model"), folder, child(folder, "evaluation"), run)
-
-    def of_line(stayers: str, leavers: str):
-        label = F.col("label")
-        both = F.col(stayers) + F.col(leavers)
-        return F.when(label == "0", F.col(stayers)).when(label == "1", F.col(leavers)).otherwise(both)
-
-    predicted = [of_line("tn", "fn").alias("predicted_0"), of_line("fp", "tp").alias("predicted_1")]
+        measures = evaluate_saved(
+            spark, child(folder, "model"), folder, child(folder, "evaluation"), run
+        )
+
+    # The two averages cover both classes.
+    stayers, leavers = [(F.col("label") != other).cast("int") for other in ("1", "0")]
+    predicted = [
+        (stayers * F.col("tn") + leavers * F.col("fn")).alias("predicted_0"),
+        (stayers * F.col("fp") + leavers * F.col("tp")).alias("predicted_1"),
+    ]
     report = class_report(measures, [*CELLS, "auc"])
     return report.select("label", "support", *predicted, "precision", "recall", "f1", "auc")
 
@@ -97,13 +108,12 @@ def cross_validate(spark: SparkSession, data_dir: str, learner: Boosting = Boost
     matrices = _matrices(spark, data_dir)
     folded = FoldedMatrix(matrices.state, matrices.train)
     (trial,) = folded.cross_validate([learner])
-    n_total = sum(sum(sizes.values()) for sizes in folded.class_sizes)
     rows = [
-        (fold, n_total, sum(sizes.values()), sizes[1], trial.fold_aucs[fold], trial.mean_auc)
+        (fold, folded.n_rows, sum(sizes.values()), sizes[1], trial.fold_aucs[fold], trial.mean_auc)
         for fold, sizes in enumerate(folded.class_sizes)
     ]
-    schema = "fold int, n_total bigint, n_rows bigint, n_churned bigint, auc double, mean_auc double"
-    return small_table(spark, rows, schema)
+    counts = "fold int, n_total bigint, n_rows bigint, n_churned bigint"
+    return small_table(spark, rows, f"{counts}, auc double, mean_auc double")
 
 
 def random_search(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
@@ -131,7 +141,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str, learner: Learner = Boost
     customers = spread(read_table(spark, data_dir, "new_customers"))
     before = fitted.score(customers.withColumn("raw", F.struct("*")))
     after = loaded.score(before.select("raw.*", F.col("probability").alias("probability_before")))
-    return after.select("row_id", "probability_before", F.col("probability").alias("probability_after"))
+    return after.select(
+        "row_id", "probability_before", F.col("probability").alias("probability_after")
+    )
 
 
 def score_batch(spark: SparkSession, data_dir: str, learner: Learner = Boosting()) -> DataFrame:
@@ -141,7 +153,9 @@ def score_batch(spark: SparkSession, data_dir: str, learner: Learner = Boosting(
     return scoring.export_predictions(spark, child(folder, "model"), customers, folder)
 
 
-def score_with_features(spark: SparkSession, data_dir: str, learner: Learner = Boosting()) -> DataFrame:
+def score_with_features(
+    spark: SparkSession, data_dir: str, learner: Learner = Boosting()
+) -> DataFrame:
     """Score the new customers and keep the model's inputs, so that a prediction can be examined."""
     _, folder = _run_training(spark, data_dir, learner)
     model = ChurnModel.load(spark, child(folder, "model"))
@@ -150,7 +164,9 @@ def score_with_features(spark: SparkSession, data_dir: str, learner: Learner = B
     return scored.select("row_id", *inputs, "prediction", "probability")
 
 
-def retention_alert_list(spark: SparkSession, data_dir: str, learner: Learner = Boosting()) -> DataFrame:
+def retention_alert_list(
+    spark: SparkSession, data_dir: str, learner: Learner = Boosting()
+) -> DataFrame:
     """The hundred new customers most likely to leave, per contract length."""
     _, folder = _run_training(spark, data_dir, learner)
     customers = table_path(data_dir, "new_customers")

@@ -99,7 +99,8 @@ VALUE_COUNTS_SQL = f"""
         UNION ALL SELECT 'age_group', unnest({[name for name, _, _ in AGE_GROUPS]}), 0
         UNION ALL SELECT 'tenure_group', concat(t, ' - ', t + 11), 0 FROM (
             SELECT unnest(generate_series(min(tenure), max(tenure), 12)) AS t FROM customer_churn))
-    SELECT *, row_number() OVER (PARTITION BY feature ORDER BY n DESC, feature_value)::INT AS rank_no
+    SELECT *,
+        row_number() OVER (PARTITION BY feature ORDER BY n DESC, feature_value)::INT AS rank_no
     FROM (SELECT name AS feature, v AS feature_value, sum(n)::BIGINT AS n
           FROM entries WHERE v IS NOT NULL GROUP BY ALL)"""
 
@@ -128,8 +129,8 @@ TENURE_HISTOGRAM_SQL = """
         SELECT a, b, unnest(generate_series(1, if(a = b, 1, 30)))::INT AS bin_no
         FROM (SELECT min(tenure)::BIGINT AS a, max(tenure)::BIGINT AS b FROM customer_churn)
         WHERE a IS NOT NULL)
-    SELECT bin_no, a + (bin_no - 1) * (b - a) / 30 AS bin_low, a + bin_no * (b - a) / 30 AS bin_high,
-        count(tenure) AS n
+    SELECT bin_no, a + (bin_no - 1) * (b - a) / 30 AS bin_low,
+        a + bin_no * (b - a) / 30 AS bin_high, count(tenure) AS n
     FROM bins LEFT JOIN customer_churn
         ON bin_no = least((tenure - a) * 30 // greatest(b - a, 1) + 1, 30)
     GROUP BY ALL"""

@@ -35,9 +35,13 @@ RUN_HISTORY_SQL = f"""
         SELECT experiment_id FROM experiments WHERE experiment_name = '{DEFAULT_EXPERIMENT}')"""
 
 
-def run_history(spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+def run_history(
+    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT
+) -> DataFrame:
     """One experiment's runs, newest first, with status, latest metrics and parameters."""
-    tables = _read(spark, data_dir, "experiments", "tracked_runs", "logged_metrics", "logged_params")
+    tables = _read(
+        spark, data_dir, "experiments", "tracked_runs", "logged_metrics", "logged_params"
+    )
     return runs.list_runs(*tables, experiment)
 
 
@@ -79,7 +83,9 @@ RANKED_RUNS_SQL = f"""
 
 def rank_scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored models of each experiment ranked by AUC, beside how many leavers each catches."""
-    return runs.rank_by_auc(*_read(spark, data_dir, "holdout_scores", "tracked_runs", "experiments"))
+    return runs.rank_by_auc(
+        *_read(spark, data_dir, "holdout_scores", "tracked_runs", "experiments")
+    )
 
 
 MERGED_RUN_METRICS_SQL = f"""

@@ -40,7 +40,9 @@ class Settings:
         with open(path, "rb") as file:
             entries = tomllib.load(file)
         for name in _SECTIONS.keys() & entries.keys():
-            values = {key: tuple(v) if isinstance(v, list) else v for key, v in entries[name].items()}
+            values = {
+                key: tuple(v) if isinstance(v, list) else v for key, v in entries[name].items()
+            }
             entries[name] = _SECTIONS[name](**values)
         return cls(**entries)
 

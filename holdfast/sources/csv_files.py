@@ -52,7 +52,9 @@ def read_extract_files(
         .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
     )
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
-    return Lookup.of(shifts).join(lines, split).select("file_name", line_no, "delivered_at", "line_text")
+    return Lookup.of(shifts).join(lines, split).select(
+        "file_name", line_no, "delivered_at", "line_text"
+    )
 
 
 def stream_extract_files(

@@ -1,6 +1,7 @@
 """An experiment tracker made of append-only Parquet tables."""
 
 import hashlib
+import logging
 import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -14,6 +15,8 @@ from holdfast.schema import SCHEMAS
 from holdfast.sources.folders import child
 from holdfast.sources.tables import read_parts, small_table
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_EXPERIMENT = "retention_main"
 
 
@@ -87,6 +90,7 @@ class RunStore:
             status = "FINISHED"
         finally:
             self.append("tracked_runs", [(*opening, _now_millis(), status, "active")])
+            logger.info("Run %s (%s) is %s", run.run_id, name, status)
 
     def append(self, table: str, rows: Iterable[Sequence]) -> None:
         """Add a handful of rows to one of the store's tables, as a single file."""

@@ -81,7 +81,9 @@ def read_parts(spark: SparkSession, folder: str, schema: str | StructType) -> Da
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few literal rows as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

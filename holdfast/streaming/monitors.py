@@ -28,7 +28,9 @@ def follow_churn_rates(
 def follow_confusion(scores: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep each run's confusion counts, accuracy and recall. The state is four counts per run."""
     measures = with_rates(confusion_counts(scores, ["run_id"]))
-    return keep_current(measures.select("run_id", *CELLS, "accuracy", "recall"), ["run_id"], output, every)
+    return keep_current(
+        measures.select("run_id", *CELLS, "accuracy", "recall"), ["run_id"], output, every
+    )
 
 
 def follow_latest_metrics(log: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -37,5 +39,7 @@ def follow_latest_metrics(log: DataFrame, output: str, every: str | None = None)
     The stored table is the only state: each batch's entries compete with the stored ones.
     """
     table = VersionedTable(log.sparkSession, child(output, "table"), SCHEMAS["logged_metrics"])
-    handle_batch = fold_into(table, lambda stored, batch, _: latest_metrics(stored.unionByName(batch)))
+    handle_batch = fold_into(
+        table, lambda stored, batch, _: latest_metrics(stored.unionByName(batch))
+    )
     return StreamJob(start(log, handle_batch, output, every), table.read)

@@ -49,9 +49,13 @@ def _first_arrivals(requests: DataFrame, ledger: BatchLog, batch_id: int) -> Dat
 
 
 def _follow_records(
-    log: DataFrame, derive: Callable[[DataFrame], DataFrame], name: str, output: str, every: str | None
+    log: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    name: str,
+    output: str,
+    every: str | None,
 ) -> StreamJob:
-    """Append ``derive(valid records)`` to ``output/<name>`` and the others to ``output/rejected``."""
+    """Append ``derive(valid records)`` to ``output/<name>``, the others to ``output/rejected``."""
     spark, shape = log.sparkSession, parse_requests(log)
     ledger = _ledger(spark, output)
     results = BatchLog(spark, child(output, name), derive(valid_records(shape)).schema)
@@ -68,7 +72,9 @@ def _follow_records(
     return StreamJob(start(log, handle_batch, output, every), results.read)
 
 
-def follow_scores(log: DataFrame, model_folder: str, output: str, every: str | None = None) -> StreamJob:
+def follow_scores(
+    log: DataFrame, model_folder: str, output: str, every: str | None = None
+) -> StreamJob:
     """Score each valid record once with a saved model, into ``output/scores``."""
     model = ChurnModel.load(log.sparkSession, model_folder)
 
@@ -79,7 +85,11 @@ def follow_scores(log: DataFrame, model_folder: str, output: str, every: str | N
 
 
 def follow_features(
-    log: DataFrame, bins: TenureBins, thresholds: SegmentThresholds, output: str, every: str | None = None
+    log: DataFrame,
+    bins: TenureBins,
+    thresholds: SegmentThresholds,
+    output: str,
+    every: str | None = None,
 ) -> StreamJob:
     """Keep the unscaled engineered features of each valid record in ``output/features``."""
 

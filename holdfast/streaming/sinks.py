@@ -86,12 +86,16 @@ def fold_into(
             # A stateful stream commits its state only once the batch has been read to the end.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"{table.root} is ahead of the stream's checkpoint; use a new output")
+            raise RuntimeError(
+                f"{table.root} is ahead of the stream's checkpoint; use a new output"
+            )
 
     return handle_batch
 
 
-def keep_current(totals: DataFrame, key: Sequence[str], output: str, every: str | None) -> StreamJob:
+def keep_current(
+    totals: DataFrame, key: Sequence[str], output: str, every: str | None
+) -> StreamJob:
     """Mirror a streaming aggregate in ``output/table``, applying only the groups that changed."""
     table = VersionedTable(totals.sparkSession, child(output, "table"), totals.schema)
     handle_batch = fold_into(table, lambda stored, changed, _: upsert([stored, changed], key))

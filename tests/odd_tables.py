@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted text too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted text too, is made up for the tests."""
 
 import json
 import random
@@ -82,8 +82,14 @@ _ODD_ATTRIBUTES = [
     *[{name: None} for name in ATTRIBUTES],
     *[{"total_spend": spend} for spend in (nan, inf, -inf, 0.0, -0.0, -120.5, 4e6)],
     *[{"age": age} for age in (-1, 17, 18, 24, 25, 41, 60, 61, 65, 99, 100, 2**31 - 1)],
-    *[{"gender": text} for text in ("", "male", "MALE", "Male ", "nan", "NA", "a.b`c", "\U0001f600", "\uff21")],
-    *[{"subscription_type": text} for text in ("Pr\u00e9mium", "Pre\u0301mium", 'A, "b"', "x" * 40_000)],
+    *[
+        {"gender": text}
+        for text in ("", "male", "MALE", "Male ", "nan", "NA", "a.b`c", "\U0001f600", "\uff21")
+    ],
+    *[
+        {"subscription_type": text}
+        for text in ("Pr\u00e9mium", "Pre\u0301mium", 'A, "b"', "x" * 40_000)
+    ],
     {"tenure": -3},
     {"tenure": 129},
     {"usage_frequency": 0},
@@ -102,7 +108,12 @@ def _customers(draw):
         rows.append(customer(customer_id, int(left), **attributes))
     rows += [customer(1000 + i, i % 2, **odd) for i, odd in enumerate(_ODD_ATTRIBUTES * 2)]
     rows += [customer(7)] * 160
-    rows += [customer(8, 1), customer(8, None), customer(9, 2), customer(-5, -1, contract_length="Odd")]
+    rows += [
+        customer(8, 1),
+        customer(8, None),
+        customer(9, 2),
+        customer(-5, -1, contract_length="Odd"),
+    ]
     rows += [customer(2**63 - 1, None, contract_length="Unlabelled")]
     return rows + [customer(500, total_spend=spend) for spend in (nan, inf, None)]
 
@@ -115,9 +126,38 @@ def _new_customers(draw):
 
 
 def _extracts():
-    ages = ["30.0", " 30 ", "+30", "-0", "030", "30.", "3e1", '"30"', "4.5", "x", " ", " NA", "2147483648"]
+    ages = [
+        "30.0",
+        " 30 ",
+        "+30",
+        "-0",
+        "030",
+        "30.",
+        "3e1",
+        '"30"',
+        "4.5",
+        "x",
+        " ",
+        " NA",
+        "2147483648",
+    ]
     spends = ["1e3", ".5", "1e999", "Infinity", "1d", "0x10", "$45", "1 2", "-"]
-    genders = ["", "NA", "N/A", "NULL", "NaN", '""', '"NA"', "na", " x ", " ", '"a,""b"""', "\\", "caf\u00e9", '"open']
+    genders = [
+        "",
+        "NA",
+        "N/A",
+        "NULL",
+        "NaN",
+        '""',
+        '"NA"',
+        "na",
+        " x ",
+        " ",
+        '"a,""b"""',
+        "\\",
+        "caf\u00e9",
+        '"open',
+    ]
     odd_lines = [
         *[line(100 + i, age=text) for i, text in enumerate(ages)],
         *[line(200 + i, total_spend=text) for i, text in enumerate(spends)],
@@ -129,14 +169,22 @@ def _extracts():
         "",
         HEADER,
     ]
-    backwards = [",".join(reversed(text.split(","))) for text in (HEADER, line(1, age=51), line(5000))]
+    backwards = [
+        ",".join(reversed(text.split(","))) for text in (HEADER, line(1, age=51), line(5000))
+    ]
     long_note = '"' + 'a ""long"", long note ' * 3000 + '"'
     return [
         *extract("a.csv", [HEADER, line(1), line(1, age=41), line(2), line(7, age=70), *odd_lines]),
         *extract("b.csv", [HEADER, line(2, age=22), *[line(3)] * 40]),
         *extract("backwards.csv", backwards, day=-1),
-        *extract("notes.csv", [f'"Age",{HEADER},Notes', f"33,{line(4)},{long_note}", f"34,{line(6)}"], day=2),
-        *extract("misnamed.csv", [HEADER.replace("Age", "age").removesuffix(",Churn"), line(10)[:-2]]),
+        *extract(
+            "notes.csv",
+            [f'"Age",{HEADER},Notes', f"33,{line(4)},{long_note}", f"34,{line(6)}"],
+            day=2,
+        ),
+        *extract(
+            "misnamed.csv", [HEADER.replace("Age", "age").removesuffix(",Churn"), line(10)[:-2]]
+        ),
         *extract("header only.csv", [HEADER]),
         *extract("headless.csv", [line(11)], first_line_no=2),
     ]
@@ -157,8 +205,25 @@ def _requests(draw):
         7,
     ]
     good = json.dumps([record()])
-    bodies = [json.dumps(odd_records), None, "", "[]", " [ ] ", "null", "Age=4", '"[]"', json.dumps(record())]
-    bodies += [good[:-9], good + " x", good + good, good + "}", good.replace('"', "'"), f"\n{good}\n"]
+    bodies = [
+        json.dumps(odd_records),
+        None,
+        "",
+        "[]",
+        " [ ] ",
+        "null",
+        "Age=4",
+        '"[]"',
+        json.dumps(record()),
+    ]
+    bodies += [
+        good[:-9],
+        good + " x",
+        good + good,
+        good + "}",
+        good.replace('"', "'"),
+        f"\n{good}\n",
+    ]
     for _ in range(20):
         customers = [_random_attributes(draw) for _ in range(draw.randint(1, 4))]
         bodies.append(json.dumps([dict(zip(record(), values.values())) for values in customers]))
@@ -169,7 +234,9 @@ def _requests(draw):
 
 def _scores(draw):
     def run(run_id, n, score, label=lambda: draw.randint(0, 1)):
-        return [(run_id, draw.choice([7, draw.randint(1, 1100)]), label(), score()) for _ in range(n)]
+        return [
+            (run_id, draw.choice([7, draw.randint(1, 1100)]), label(), score()) for _ in range(n)
+        ]
 
     return [
         *run("r1", 400, draw.random),
@@ -186,7 +253,9 @@ def _scores(draw):
 
 def _tracker():
     starts = [1741064767089, 1741064767000, None, 1741064767089, 0, -1, 1741487400000, 5]
-    runs = [(f"r{i}", 1, "p1", None, at, None, "FINISHED", "active") for i, at in enumerate(starts, 1)]
+    runs = [
+        (f"r{i}", 1, "p1", None, at, None, "FINISHED", "active") for i, at in enumerate(starts, 1)
+    ]
     runs += [
         ("p1", 1, None, "full", 9, 10, "FINISHED", "active"),
         ("gone", 1, "p1", "x", 3, 4, "FINISHED", "deleted"),
@@ -194,15 +263,36 @@ def _tracker():
         ("alone", 2, "p3", "x", 3, 4, "FINISHED", "active"),
         ("orphan", 99, None, "x", 3, 4, "FINISHED", "active"),
     ]
-    aucs = {"r1": 0.9, "r2": 0.9, "r7": 0.95, "r8": 0.1, "gone": 1.0, "failed": 1.0, "alone": 0.5, "orphan": inf}
+    aucs = {
+        "r1": 0.9,
+        "r2": 0.9,
+        "r7": 0.95,
+        "r8": 0.1,
+        "gone": 1.0,
+        "failed": 1.0,
+        "alone": 0.5,
+        "orphan": inf,
+    }
     metrics = [(run_id, "test_auc_score", auc, 0, 5) for run_id, auc in aucs.items()]
     metrics += [("r3", "test_auc_score", 0.99, 0, 5), ("r3", "test_auc_score", nan, 1, 4)]
-    metrics += [("r1", "loss", value, 2, at) for value, at in [(0.1, 7), (0.3, 8), (0.2, 8), (nan, 8), (None, 8)]]
-    metrics += [("r1", "loss", 0.9, 1, 99), ("r1", "Loss", 1.0, 0, 0), ("r1", "\u00e9", None, 0, 0)] * 2
+    metrics += [
+        ("r1", "loss", value, 2, at)
+        for value, at in [(0.1, 7), (0.3, 8), (0.2, 8), (nan, 8), (None, 8)]
+    ]
+    metrics += [
+        ("r1", "loss", 0.9, 1, 99),
+        ("r1", "Loss", 1.0, 0, 0),
+        ("r1", "\u00e9", None, 0, 0),
+    ] * 2
     params = [(run_id, "learning_rate", run_id) for run_id in ("r7", "r4", "r1", "r3", "alone")]
     params += [("r7", "num_leaves", "None"), ("r7", "Notes", "")]
     experiments = [(1, "retention_main", "active", None), (2, "Retention_Main", "deleted", 5)]
-    return {"tracked_runs": runs, "logged_metrics": metrics, "logged_params": params, "experiments": experiments}
+    return {
+        "tracked_runs": runs,
+        "logged_metrics": metrics,
+        "logged_params": params,
+        "experiments": experiments,
+    }
 
 
 def odd_tables():

@@ -63,7 +63,9 @@ def test_separate_jobs_hand_over_through_their_folders(run, odd_dir, tmp_path):
     prepared, model, runs = tmp_path / "prepared", tmp_path / "model", tmp_path / "runs"
     run("prepare", customers=table_path(odd_dir, "customer_churn"), output=prepared)
     run("train", prepared=prepared, model=model, runs=runs)
-    assert "auc" in run("evaluate", model=model, prepared=prepared, runs=runs, output=tmp_path / "test")
+    assert "auc" in run(
+        "evaluate", model=model, prepared=prepared, runs=runs, output=tmp_path / "test"
+    )
     assert run("history", runs=runs).count("FINISHED") == 2
     new_customers = table_path(odd_dir, "new_customers")
     assert "probability" in run("score", model=model, new_customers=new_customers, output=tmp_path)
@@ -73,14 +75,23 @@ def test_extracts_and_reports_are_read_from_folders(spark, run, odd_dir, tmp_pat
     for folder in ("extracts", "sql"):
         (tmp_path / folder).mkdir()
     (tmp_path / "extracts" / "a.csv").write_text(f"{HEADER}\n{line(4711)}".replace(",", ";"))
-    (tmp_path / "sql" / "one customer.sql").write_text("SELECT *\nFROM customer_churn WHERE customer_id = 1;\n")
+    (tmp_path / "sql" / "one customer.sql").write_text(
+        "SELECT *\nFROM customer_churn WHERE customer_id = 1;\n"
+    )
     assert "4711" in run("clean", extracts=tmp_path / "extracts", output=tmp_path / "clean")
     customers = table_path(odd_dir, "customer_churn")
-    run("report-folder", sql_folder=tmp_path / "sql", customers=customers, output=tmp_path / "reports")
+    run(
+        "report-folder",
+        sql_folder=tmp_path / "sql",
+        customers=customers,
+        output=tmp_path / "reports",
+    )
     assert Edition.current(spark, str(tmp_path / "reports")).result("one customer.sql").count() == 1
 
 
-def test_the_configured_query_is_fetched_from_the_configured_database(spark, run, odd_dir, tmp_path):
+def test_the_configured_query_is_fetched_from_the_configured_database(
+    spark, run, odd_dir, tmp_path
+):
     run("load", customers=table_path(odd_dir, "customer_churn"))
     run("fetch", output=tmp_path)
     fetched = spark.read.parquet(str(tmp_path / "customer_churn"))

@@ -38,7 +38,14 @@ def test_percent_rounds_exact_halves_away_from_zero(spark):
 
 
 def test_whole_numbers_are_parsed_exactly(spark):
-    accepted = {"30": 30, "-30.00": -30, "+7.": 7, "4.5e1": 45, ".0": 0, f"{2**63 - 1}.0": 2**63 - 1}
+    accepted = {
+        "30": 30,
+        "-30.00": -30,
+        "+7.": 7,
+        "4.5e1": 45,
+        ".0": 0,
+        f"{2**63 - 1}.0": 2**63 - 1,
+    }
     refused = ["4.5", "", "x", " 1", "1\n", "1e-30", "1e999", str(2**63), "1.00000000000000001"]
     check(spark, parse_whole, "string", accepted | dict.fromkeys(refused))
 
@@ -66,12 +73,16 @@ def test_tenure_bins_do_not_overflow(spark):
 
 
 def test_bin_number_counts_edges_at_or_below(spark):
-    check(spark, lambda value: bin_number(value, [2, 4, 4, 9]), "int", {1: 1, 2: 2, 4: 4, 8: 4, 9: 5})
+    check(
+        spark, lambda value: bin_number(value, [2, 4, 4, 9]), "int", {1: 1, 2: 2, 4: 4, 8: 4, 9: 5}
+    )
 
 
 @pytest.mark.parametrize(("share", "seed"), [(0.2, 42), (0.5, 1)])
 def test_holdout_rule_can_be_reproduced_outside_spark(spark, share, seed):
-    digests = {key: hashlib.md5(f"split:{seed}:{key}".encode()).hexdigest() for key in range(-5, 200)}
+    digests = {
+        key: hashlib.md5(f"split:{seed}:{key}".encode()).hexdigest() for key in range(-5, 200)
+    }
     expected = {key: int(digest[:15], 16) < share * 2**60 for key, digest in digests.items()}
     check(spark, lambda key: is_held_out(key, share, seed), "bigint", expected)
 
@@ -100,7 +111,9 @@ def test_iso_text_omits_a_zero_fraction(spark):
 def test_splitting_undoes_what_a_csv_writer_does(spark, records, delimiter, quoting):
     text = io.StringIO()
     csv.writer(text, delimiter=delimiter, quoting=quoting).writerows(records)
-    assert apply(spark, CsvFormat(delimiter).split, "string", text.getvalue().splitlines()) == records
+    assert apply(
+        spark, CsvFormat(delimiter).split, "string", text.getvalue().splitlines()
+    ) == records
 
 
 def test_the_encoding_decides_which_lines_are_readable(spark):
@@ -110,7 +123,9 @@ def test_the_encoding_decides_which_lines_are_readable(spark):
         assert found == [place < readable for place in range(len(lines))]
 
 
-@pytest.mark.parametrize("arguments", [{"delimiter": '"'}, {"delimiter": "::"}, {"encoding": "utf-16"}])
+@pytest.mark.parametrize(
+    "arguments", [{"delimiter": '"'}, {"delimiter": "::"}, {"encoding": "utf-16"}]
+)
 def test_unusable_formats_are_refused(arguments):
     with pytest.raises(ValueError):
         CsvFormat(**arguments)

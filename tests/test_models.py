@@ -40,7 +40,9 @@ def auc_of(scored):
 def test_held_out_accuracy_at_the_default_settings(spark, small_dir, query, least_auc):
     scored = query(spark, small_dir).collect()
     assert_same_rows([row[:2] for row in scored], sql_rows(TEST_ROWS, small_dir))
-    assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in scored)
+    assert all(
+        0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in scored
+    )
     assert auc_of(scored) >= least_auc
 
 
@@ -78,7 +80,9 @@ def test_the_default_search_draws_sixty_distinct_settings_repeatably():
 
 def test_shared_fits_give_the_aucs_of_separate_fits(spark, prepared):
     matrices = read_prepared(spark, prepared)
-    candidates = [Boosting(n_estimators=n, num_leaves=leaves) for n, leaves in [(1, 8), (3, 10), (2, 4)]]
+    candidates = [
+        Boosting(n_estimators=n, num_leaves=leaves) for n, leaves in [(1, 8), (3, 10), (2, 4)]
+    ]
     dealt = with_folds(matrices.train, 2)
     for trial in FoldedMatrix(matrices.state, matrices.train, 2).cross_validate(candidates):
         alone = ChurnModel.fit(trial.settings, matrices.state, dealt.where("fold = 0"))
@@ -90,9 +94,14 @@ def test_tuning_ranks_the_settings_and_saves_the_best(spark, prepared, tmp_path)
     search = Search({"n_estimators": (1, 2), "num_leaves": (2, 8)}, draws=3, folds=2)
     trials = sorted(training.tune(spark, prepared, str(tmp_path), search).collect())
     assert [row.rank_no for row in trials] == [1, 2, 3]
-    assert [row.mean_auc for row in trials] == sorted((fmean(row.fold_aucs) for row in trials), reverse=True)
+    assert [row.mean_auc for row in trials] == sorted(
+        (fmean(row.fold_aucs) for row in trials), reverse=True
+    )
     best = ChurnModel.load(spark, str(tmp_path / "model"))
-    assert (best.params["num_leaves"], best.classifier.getNumTrees) == (trials[0].num_leaves, trials[0].n_estimators)
+    assert (best.params["num_leaves"], best.classifier.getNumTrees) == (
+        trials[0].num_leaves,
+        trials[0].n_estimators,
+    )
     expected = auc_of(best.score_matrix(read_prepared(spark, prepared).test).collect())
     assert [row.test_auc for row in trials] == [pytest.approx(expected), None, None]
 
@@ -109,14 +118,22 @@ def test_the_loss_curve_is_the_log_loss_of_ever_longer_models(spark, small_dir,
     curve = models.boosting_curve(spark, small_dir, Boosting(n_estimators=3)).collect()
     matrices = read_prepared(spark, prepared)
     model = ChurnModel.fit(SHORT, matrices.state, matrices.train)
-    for matrix, loss in [(matrices.train, curve[1].train_loss), (matrices.test, curve[1].test_loss)]:
-        chances = [abs(1 - row.churn - row.probability) for row in model.score_matrix(matrix).collect()]
+    for matrix, loss in [
+        (matrices.train, curve[1].train_loss),
+        (matrices.test, curve[1].test_loss),
+    ]:
+        chances = [
+            abs(1 - row.churn - row.probability) for row in model.score_matrix(matrix).collect()
+        ]
         assert loss == pytest.approx(-fmean(map(math.log, chances)))
     assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.test_loss)]
 
 
 def test_compared_models_share_one_holdout(spark, small_dir, prepared, tmp_path):
-    measures = {row.model: row for row in training.compare(spark, prepared, str(tmp_path), SHORT_CONTENDERS).collect()}
+    measures = {
+        row.model: row
+        for row in training.compare(spark, prepared, str(tmp_path), SHORT_CONTENDERS).collect()
+    }
     assert {name: row.n_rows for name, row in measures.items()} == dict.fromkeys(
         SHORT_CONTENDERS, len(sql_rows(TEST_ROWS, small_dir))
     )
@@ -129,16 +146,21 @@ def test_compared_models_share_one_holdout(spark, small_dir, prepared, tmp_path)
 
 
 def test_the_evaluation_report_follows_from_the_scores(spark, small_dir, prepared):
-    report = {row.label: row for row in models.evaluate_saved_model(spark, small_dir, SHORT).collect()}
+    report = {
+        row.label: row for row in models.evaluate_saved_model(spark, small_dir, SHORT).collect()
+    }
     matrices = read_prepared(spark, prepared)
-    scored = ChurnModel.fit(SHORT, matrices.state, matrices.train).score_matrix(matrices.test).collect()
+    model = ChurnModel.fit(SHORT, matrices.state, matrices.train)
+    scored = model.score_matrix(matrices.test).collect()
     for label, classes in {"0": [0], "1": [1], "macro avg": [0, 1], "weighted avg": [0, 1]}.items():
         guesses = [row.prediction for row in scored if row.churn in classes]
         assert report[label][1:4] == (len(guesses), guesses.count(0), guesses.count(1))
         assert report[label].auc == pytest.approx(auc_of(scored))
 
 
-def test_a_model_is_not_measured_on_differently_prepared_matrices(spark, odd_dir, model_folder, tmp_path):
+def test_a_model_is_not_measured_on_differently_prepared_matrices(
+    spark, odd_dir, model_folder, tmp_path
+):
     prepare(spark, table_path(odd_dir, "customer_churn"), str(tmp_path))
     store = RunStore(spark, str(tmp_path / "runs"))
     with pytest.raises(ValueError, match="not prepared like"), store.start_run("evaluation") as run:
@@ -154,18 +176,24 @@ def test_the_full_run_is_tracked_and_a_rerun_replaces_its_outputs(spark, odd_dir
     parents = store.runs().where(F.col("parent_run_id").isNull()).orderBy("start_time")
     assert [row.status for row in parents.collect()] == ["FAILED", "FINISHED"]
     children = store.runs().where(F.col("parent_run_id") == outcome.run.run_id)
-    params = dict(children.join(store.params(), "run_id").select("param_name", "param_value").collect())
+    params = dict(
+        children.join(store.params(), "run_id").select("param_name", "param_value").collect()
+    )
     assert params["n_estimators"] == "1"
     assert ChurnModel.load(spark, params["model_path"]).classifier.getNumTrees == 1
     assert children.join(store.metrics(), "run_id").count() == 18
     assert store.artifact(outcome.evaluation.run_id, "confusion_matrix").count() == 4
     predictions = outcome.traced_predictions()
-    expected = sql_rows(f"SELECT row_id, '{outcome.run.run_id}', 'FINISHED' FROM new_customers", odd_dir)
+    expected = sql_rows(
+        f"SELECT row_id, '{outcome.run.run_id}', 'FINISHED' FROM new_customers", odd_dir
+    )
     assert_same_rows(predictions.select("row_id", "run_id", "run_status"), expected)
 
 
 def test_the_study_goes_from_extracts_to_scores(spark, small_dir):
     search = Search({"n_estimators": (1, 2)}, folds=2)
     scored = models.extracts_to_tuned_model(spark, small_dir, search, SHORT_CONTENDERS).collect()
-    assert_same_rows([row[:1] for row in scored], sql_rows("SELECT row_id FROM new_customers", small_dir))
+    assert_same_rows(
+        [row[:1] for row in scored], sql_rows("SELECT row_id FROM new_customers", small_dir)
+    )
     assert scored[0].run_status == "FINISHED" and scored[0].test_auc > 0.6

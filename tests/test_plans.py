@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.joins import Lookup
-from holdfast.queries import evaluation, extracts, features, profiles, reports, requests, runs, sampling
+from holdfast.queries import (
+    evaluation,
+    extracts,
+    features,
+    profiles,
+    reports,
+    requests,
+    runs,
+    sampling,
+)
 from holdfast.sources.tables import read_table, spread
 
 
@@ -20,7 +29,9 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_report_reads_only_its_columns_and_aggregates_before_the_shuffle(spark, small_dir, plan_of):
+def test_a_report_reads_only_its_columns_and_aggregates_before_the_shuffle(
+    spark, small_dir, plan_of
+):
     plan = plan_of(reports.churn_by_contract(spark, small_dir))
     assert "ReadSchema: struct<contract_length:string,churn:int>" in plan
     assert plan.count("Exchange") == 1 and "partial_count" in plan
@@ -33,19 +44,28 @@ def test_unusable_scores_are_filtered_in_the_scan(spark, small_dir, plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [features.prepare_scoring, profiles.outlier_rows, sampling.holdout_split, sampling.undersample_approx],
+    [
+        features.prepare_scoring,
+        profiles.outlier_rows,
+        sampling.holdout_split,
+        sampling.undersample_approx,
+    ],
 )
 def test_applying_fitted_values_needs_no_shuffle(spark, small_dir, plan_of, query):
     assert "Exchange" not in plan_of(query(spark, small_dir))
 
 
 def test_scoring_needs_no_shuffle_and_no_python(spark, small_dir, model_folder, plan_of):
-    scored = ChurnModel.load(spark, model_folder).score(read_table(spark, small_dir, "new_customers"))
+    scored = ChurnModel.load(spark, model_folder).score(
+        read_table(spark, small_dir, "new_customers")
+    )
     assert not re.search("Exchange|Python", plan_of(scored))
 
 
 def test_the_best_runs_are_picked_before_the_shuffle(spark, small_dir, plan_of):
-    assert len(re.findall("WindowGroupLimit.*Partial", plan_of(runs.best_runs(spark, small_dir)))) == 2
+    assert len(
+        re.findall("WindowGroupLimit.*Partial", plan_of(runs.best_runs(spark, small_dir)))
+    ) == 2
 
 
 @pytest.mark.parametrize(
@@ -58,7 +78,9 @@ def test_the_best_runs_are_picked_before_the_shuffle(spark, small_dir, plan_of):
         evaluation.metrics_by_contract,
     ],
 )
-def test_heavy_queries_stay_in_code_that_the_jvm_compiles(spark, small_dir, configure, plan_of, query):
+def test_heavy_queries_stay_in_code_that_the_jvm_compiles(
+    spark, small_dir, configure, plan_of, query
+):
     configure("spark.sql.adaptive.enabled", "false")
     result = query(spark, small_dir)
     assert not re.search("Python|CartesianProduct|NestedLoop", plan_of(result))
@@ -68,7 +90,9 @@ def test_heavy_queries_stay_in_code_that_the_jvm_compiles(spark, small_dir, conf
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark):
-    rows = spark.range(0, 24_000, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"))
+    rows = spark.range(0, 24_000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id")
+    )
     lookup = Lookup.of(spark.range(24_000))
     sizes = lookup.join(rows, ["id"]).groupBy(F.spark_partition_id()).count().collect()
     assert not lookup.fits_broadcast
@@ -77,6 +101,7 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark):
 
 
 def test_a_scan_of_many_files_is_not_shuffled(spark, tmp_path):
-    spark.range(0, 1000, 1, 2 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "t"))
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    spark.range(0, 1000, 1, n_files).write.parquet(str(tmp_path / "t"))
     scan = spark.read.parquet(str(tmp_path / "t"))
     assert spread(scan) is scan

@@ -65,13 +65,18 @@ def test_a_second_run_exports_the_same_matrices(spark, odd_dir, odd_job):
 def test_label_correlations_equal_numpy_on_the_train_matrix(spark, odd_dir, odd_job):
     _, matrices = odd_job
     train = matrices.train.toPandas()
-    found = sorted(features.label_correlation(spark, odd_dir).collect(), key=lambda row: row.rank_no)
-    expected = [
-        (name, len(train), float(np.corrcoef(train[column], train.churn)[0, 1]) if train[column].nunique() > 1 else None)
-        for name, column in matrices.state.matrix_columns.items()
-    ]
+    found = sorted(
+        features.label_correlation(spark, odd_dir).collect(), key=lambda row: row.rank_no
+    )
+    expected = []
+    for name, column in matrices.state.matrix_columns.items():
+        varies = train[column].nunique() > 1
+        coefficient = float(np.corrcoef(train[column], train.churn)[0, 1]) if varies else None
+        expected.append((name, len(train), coefficient))
     assert_same_rows([row[:3] for row in found], expected)
-    assert found == sorted(found, key=lambda row: (row.correlation is None, -(row.correlation or 0), row.feature))
+    assert found == sorted(
+        found, key=lambda row: (row.correlation is None, -(row.correlation or 0), row.feature)
+    )
 
 
 def test_test_rows_inform_neither_the_state_nor_the_train_matrix(spark, odd_dir, odd_job):
@@ -86,7 +91,10 @@ def test_test_rows_inform_neither_the_state_nor_the_train_matrix(spark, odd_dir,
 
 def test_a_zero_divisor_gives_the_median_in_training_and_zero_in_scoring(spark):
     pairs = [(10.0, 1), (20.0, 1), (30.0, 1), (40.0, 0)]
-    rows = [customer(1, total_spend=spend, usage_frequency=uses, last_interaction=0) for spend, uses in pairs]
+    rows = [
+        customer(1, total_spend=spend, usage_frequency=uses, last_interaction=0)
+        for spend, uses in pairs
+    ]
     customers = small_table(spark, rows, SCHEMAS["customer_churn"])
     unscaled = replace(FeatureState.fit(customers), scales={})
     ratios = ["spend_per_usage", "payment_delay_ratio"]
@@ -96,7 +104,8 @@ def test_a_zero_divisor_gives_the_median_in_training_and_zero_in_scoring(spark):
 
 def test_a_rerun_with_other_roles_replaces_matrices_and_state(spark, odd_dir, tmp_path):
     source, output = str(tmp_path / "renamed"), str(tmp_path / "out")
-    read_customers(spark, odd_dir).withColumnsRenamed({"customer_id": "id", "churn": "left"}).write.parquet(source)
+    customers = read_customers(spark, odd_dir)
+    customers.withColumnsRenamed({"customer_id": "id", "churn": "left"}).write.parquet(source)
     prepare(spark, source, output, ColumnRoles("id", "left", ("age", "at_risk"), ("age_group",)))
     prepare(spark, source, output, ColumnRoles("id", "left", ("tenure",), ()))
     assert read_prepared(spark, output).train.columns == ["id", "tenure", "left"]

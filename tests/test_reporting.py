@@ -16,27 +16,43 @@ from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
 
 def publish(spark, files, output):
-    customers = small_table(spark, [customer(1), customer(2, 1, age=None)], SCHEMAS["customer_churn"])
-    return run_sql_reports(small_table(spark, files.items(), SCHEMAS["report_files"]), customers, str(output))
+    customers = small_table(
+        spark, [customer(1), customer(2, 1, age=None)], SCHEMAS["customer_churn"]
+    )
+    return run_sql_reports(
+        small_table(spark, files.items(), SCHEMAS["report_files"]), customers, str(output)
+    )
 
 
 def test_each_file_gets_its_own_outcome(spark, tmp_path):
     outcomes = {
-        "../a b.sql": ("-- one; two\nSELECT age FROM customer_churn WHERE gender <> ';'; -- end", "ok", 2),
+        "../a b.sql": (
+            "-- one; two\nSELECT age FROM customer_churn WHERE gender <> ';'; -- end",
+            "ok",
+            2,
+        ),
         "names.sql": ("SELECT age, Age, NULL, age + 1, 1 AS `a.b` FROM customer_churn", "ok", 2),
         "none.sql": ("SELECT * FROM customer_churn WHERE age < 0", "empty", 0),
         "null.sql": (None, "error", None),
         "comment.sql": ("-- nothing", "error", None),
         "two.sql": ("SELECT 1; SELECT 2", "error", None),
         "drop.sql": ("DROP VIEW customer_churn", "error", None),
-        "write.sql": (f"INSERT OVERWRITE DIRECTORY '{tmp_path}/x' USING csv SELECT 1", "error", None),
+        "write.sql": (
+            f"INSERT OVERWRITE DIRECTORY '{tmp_path}/x' USING csv SELECT 1",
+            "error",
+            None,
+        ),
         "unknown.sql": ("SELECT branch FROM customer_churn", "error", None),
         "late.sql": ("SELECT raise_error('no') FROM customer_churn", "error", None),
     }
     files = {name: text for name, (text, _, _) in outcomes.items()}
-    edition = publish(spark, files | {"OLD.SQL": "SELECT 1", "a.sql.bak": "SELECT 1"}, tmp_path / "out")
+    edition = publish(
+        spark, files | {"OLD.SQL": "SELECT 1", "a.sql.bak": "SELECT 1"}, tmp_path / "out"
+    )
     status = edition.status().collect()
-    assert {row.report: row[1:3] for row in status} == {name: rest[1:] for name, rest in outcomes.items()}
+    assert {row.report: row[1:3] for row in status} == {
+        name: rest[1:] for name, rest in outcomes.items()
+    }
     assert all(bool(row.message) == (row.status == "error") for row in status)
     assert_same_rows(edition.result("../a b.sql"), [(40,), (None,)])
     assert not os.path.exists(edition.location("results", "none.sql"))
@@ -69,7 +85,11 @@ def test_the_callers_own_view_survives(spark, tmp_path):
             [(0, 1.0, 2, ""), (0, 3.0, 4, ""), (1, float("nan"), 1, ""), (1, 1.0, 1, None)],
             [("metrics", "0", "AvgA", 2), ("metrics", "0", "avg(b.c)", 3)],
         ),
-        ("n int, Churn int", [(5, 0), (6, 0), (7, 1)], [("classes", "", "0", 2), ("classes", "", "1", 1)]),
+        (
+            "n int, Churn int",
+            [(5, 0), (6, 0), (7, 1)],
+            [("classes", "", "0", 2), ("classes", "", "1", 1)],
+        ),
         ("age_group string, total int", [("<25", 1), ("<25", 2)], [("ages", "", "<25", 1.5)]),
         (
             "gender string, contract_length string, churn_rate double",
@@ -78,7 +98,11 @@ def test_the_callers_own_view_survives(spark, tmp_path):
         ),
         ("gender string, churn_rate double", [("F", 10.0)], [("rates", "", "F", 10)]),
         ("tenure int, plan string", [(3, "a"), (3, "b")], [("histogram", "", "1", 2)]),
-        ("plan string, n int", [("a", 1), ("a", 1), ("A", 1)], [("counts", "", "a", 2), ("counts", "", "A", 1)]),
+        (
+            "plan string, n int",
+            [("a", 1), ("a", 1), ("A", 1)],
+            [("counts", "", "a", 2), ("counts", "", "A", 1)],
+        ),
         ("tenure int", [(None,)], []),
     ],
 )
@@ -92,7 +116,14 @@ def test_the_sample_reports_agree_with_duckdb(spark, small_dir):
     charts = reports.auto_summary(spark, small_dir).collect()
     assert {row.file_name for row in status} == set(texts)
     assert {row.status for row in status} == {"ok", "empty", "error"}
-    assert {row.kind for row in charts} == {"metrics", "classes", "ages", "rates", "histogram", "counts"}
+    assert {row.kind for row in charts} == {
+        "metrics",
+        "classes",
+        "ages",
+        "rates",
+        "histogram",
+        "counts",
+    }
     for name, n_rows in [(row.file_name, row.n_rows) for row in status if row.status != "error"]:
         result = sql_rows(texts[name], small_dir)
         complete = [row for row in result if None not in row]
@@ -107,7 +138,11 @@ def test_standard_reports_are_written_with_their_charts(spark, odd_dir, tmp_path
     assert_matches_sql(edition.result("churn_by_gender"), reports.CHURN_BY_GENDER_SQL, odd_dir)
     kinds = dict(edition.charts().select("report", "kind").collect())
     assert len(kinds) == 10
-    assert (kinds["overview"], kinds["tenure_values"], kinds["usage_by_churn"]) == ("classes", "histogram", "metrics")
+    assert (kinds["overview"], kinds["tenure_values"], kinds["usage_by_churn"]) == (
+        "classes",
+        "histogram",
+        "metrics",
+    )
 
 
 def test_nothing_is_published_if_the_table_cannot_be_loaded(spark, odd_dir, tmp_path):
@@ -126,6 +161,8 @@ def test_plans_come_sorted_by_class_and_rank(spark, odd_dir):
 
 def test_exploration_writes_each_section_as_a_table(spark, odd_dir, tmp_path):
     explore(spark, table_path(odd_dir, "customer_churn"), str(tmp_path))
-    boxes, preview = [spark.read.parquet(str(tmp_path / name)) for name in ("box_outliers", "preview")]
+    boxes, preview = [
+        spark.read.parquet(str(tmp_path / name)) for name in ("box_outliers", "preview")
+    ]
     assert_matches_sql(boxes, profiles.BOX_PLOTS_SQL, odd_dir)
     assert sorted(row.customer_id for row in preview.collect()) == [-5, 1, 2, 3, 4]

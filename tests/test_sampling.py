@@ -23,7 +23,9 @@ def rows(spark):
     return small_table(spark, distinct + odd, "customer_id bigint, churn int")
 
 
-@pytest.mark.parametrize("operator", [sampling.split_exactly, sampling.undersample, sampling.with_folds])
+@pytest.mark.parametrize(
+    "operator", [sampling.split_exactly, sampling.undersample, sampling.with_folds]
+)
 def test_results_depend_on_the_seed_but_not_on_order_or_partitions(request, rows, operator):
     expected = operator(rows).collect()
     assert Counter(operator(rows, seed=1).collect()) != Counter(expected)
@@ -35,7 +37,11 @@ def test_exact_split_keeps_all_rows_and_is_fair_to_every_subset(rows):
     split = sampling.split_exactly(rows).collect()
     assert_same_rows([row[:2] for row in split], rows)
     assert sum(row.side == "test" for row in split) == math.ceil(len(split) / 5)
-    for belongs in (lambda r: r.churn == 1, lambda r: r.customer_id == -1, lambda r: r.customer_id > 1500):
+    for belongs in (
+        lambda r: r.churn == 1,
+        lambda r: r.customer_id == -1,
+        lambda r: r.customer_id > 1500,
+    ):
         sides = [row.side for row in split if belongs(row)]
         assert abs(sides.count("test") - len(sides) / 5) <= 1 + 2.5 * math.sqrt(len(sides))
 
@@ -60,9 +66,13 @@ def test_a_class_smaller_than_the_number_of_folds_gets_one_fold_per_row(spark):
     assert len({row.fold for row in sampling.with_folds(few).collect()}) == 3
 
 
-@pytest.mark.parametrize(("query", "spread"), [(queries.undersample, 0), (queries.undersample_approx, 5)])
+@pytest.mark.parametrize(
+    ("query", "spread"), [(queries.undersample, 0), (queries.undersample_approx, 5)]
+)
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_undersampling_keeps_the_rare_class_and_invents_no_row(spark, request, tables, query, spread):
+def test_undersampling_keeps_the_rare_class_and_invents_no_row(
+    spark, request, tables, query, spread
+):
     data_dir = request.getfixturevalue(tables)
     customers = with_finite_numbers(read_customers(spark, data_dir))
     sample, k = query(spark, data_dir).collect(), min(sampling.class_sizes(customers).values())
@@ -73,7 +83,8 @@ def test_undersampling_keeps_the_rare_class_and_invents_no_row(spark, request, t
 
 
 @pytest.mark.parametrize(
-    "balance", [sampling.undersample, lambda rows: sampling.undersample_roughly(rows, [F.col("customer_id")])]
+    "balance",
+    [sampling.undersample, lambda rows: sampling.undersample_roughly(rows, [F.col("customer_id")])],
 )
 def test_equal_classes_stay_whole_and_a_lone_class_gives_nothing(spark, balance):
     even = small_table(spark, [(i, i % 2) for i in range(40)], "customer_id bigint, churn int")

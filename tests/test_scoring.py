@@ -17,12 +17,17 @@ RESULT = ["row_id", "prediction", "probability"]
 
 
 def test_a_row_scores_the_same_alone_and_in_the_export(spark, odd_dir, model_folder, tmp_path):
-    customers, model = read_table(spark, odd_dir, "new_customers"), ChurnModel.load(spark, model_folder)
+    customers = read_table(spark, odd_dir, "new_customers")
+    model = ChurnModel.load(spark, model_folder)
     for _ in range(2):
-        export = scoring.export_predictions(spark, model_folder, table_path(odd_dir, "new_customers"), str(tmp_path))
+        export = scoring.export_predictions(
+            spark, model_folder, table_path(odd_dir, "new_customers"), str(tmp_path)
+        )
     rows = export.collect()
     assert len(rows) == customers.count()
-    assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in rows)
+    assert all(
+        0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in rows
+    )
     for row in rows[::40]:
         assert model.score(customers.where(f"row_id = {row.row_id}")).select(*RESULT).first() == row
     assert next((tmp_path / "predictions").glob("*.csv")).read_text().startswith(",".join(RESULT))
@@ -37,14 +42,18 @@ def test_the_saved_pipeline_works_through_spark_ml_alone(spark, odd_dir, model_f
 
 def test_scoring_gives_the_model_its_features_in_training_order(spark, small_dir, model_folder):
     model = ChurnModel.load(spark, model_folder)
-    customers = read_customers(spark, small_dir).na.drop().where("usage_frequency > 0 AND last_interaction > 0")
+    customers = read_customers(spark, small_dir).na.drop().where(
+        "usage_frequency > 0 AND last_interaction > 0"
+    )
     as_in_training = model.score_matrix(model.state.matrix(customers))
     assert_same_rows(model.score(customers).select(*as_in_training.columns), as_in_training)
 
 
 def test_a_reloaded_model_scores_as_before(spark, odd_dir):
     rows = models.model_roundtrip(spark, odd_dir, Boosting(n_estimators=2)).collect()
-    assert_same_rows([row[:1] for row in rows], sql_rows("SELECT row_id FROM new_customers", odd_dir))
+    assert_same_rows(
+        [row[:1] for row in rows], sql_rows("SELECT row_id FROM new_customers", odd_dir)
+    )
     assert all(row.probability_before == row.probability_after for row in rows)
     assert len({row.probability_after for row in rows}) > 1
 
@@ -54,8 +63,12 @@ def test_the_features_beside_a_score_are_those_of_scoring(spark, odd_dir):
     assert_matches_sql(scored.drop("prediction", "probability"), SCORING_FEATURES_SQL, odd_dir)
 
 
-def test_the_alert_list_is_the_head_of_each_contracts_ranking(spark, odd_dir, model_folder, tmp_path):
-    scored = ChurnModel.load(spark, model_folder).score(read_table(spark, odd_dir, "new_customers")).collect()
+def test_the_alert_list_is_the_head_of_each_contracts_ranking(
+    spark, odd_dir, model_folder, tmp_path
+):
+    scored = ChurnModel.load(spark, model_folder).score(
+        read_table(spark, odd_dir, "new_customers")
+    ).collect()
     sizes, seen, expected = Counter(row.contract_length for row in scored), Counter(), []
     for row in sorted(scored, key=lambda row: (-row.probability, row.row_id)):
         group = row.contract_length
@@ -63,17 +76,22 @@ def test_the_alert_list_is_the_head_of_each_contracts_ranking(spark, odd_dir, mo
         if seen[group] <= 5:
             expected.append((group, seen[group], row.row_id, row.probability, sizes[group]))
     source = table_path(odd_dir, "new_customers")
-    assert_same_rows(scoring.publish_alert_list(spark, model_folder, source, str(tmp_path), top=5), expected)
+    assert_same_rows(
+        scoring.publish_alert_list(spark, model_folder, source, str(tmp_path), top=5), expected
+    )
 
 
 def test_requests_are_answered_whole_or_not_at_all(spark, odd_dir, model_folder, tmp_path):
     log = table_path(odd_dir, "predict_requests")
     records = scoring.validate_requests(spark, log, str(tmp_path / "validated"))
     scores = defaultdict(list)
-    for row in ChurnModel.load(spark, model_folder).score(records.where("errors = ''")).orderBy("item_no").collect():
+    scored = ChurnModel.load(spark, model_folder).score(records.where("errors = ''"))
+    for row in scored.orderBy("item_no").collect():
         scores[row.request_id].append(row.probability)
     expected = []
-    for request_id, size in sql_rows(f"SELECT DISTINCT request_id, len({BODY_ITEMS}) FROM predict_requests", odd_dir):
+    for request_id, size in sql_rows(
+        f"SELECT DISTINCT request_id, len({BODY_ITEMS}) FROM predict_requests", odd_dir
+    ):
         chances = scores[request_id]
         if size and size == len(chances):
             expected.append((request_id, "ok", size, [int(p > 0.5) for p in chances], chances))
@@ -81,4 +99,6 @@ def test_requests_are_answered_whole_or_not_at_all(spark, odd_dir, model_folder,
             expected.append((request_id, "empty" if size == 0 else "invalid", size, None, None))
     assert_same_rows(scoring.answer(spark, model_folder, log, str(tmp_path)), expected)
     reasons = spark.read.parquet(str(tmp_path / "rejected"))
-    assert_matches_sql(reasons, f"SELECT * FROM ({VALIDATED_RECORDS_SQL}) WHERE errors <> ''", odd_dir)
+    assert_matches_sql(
+        reasons, f"SELECT * FROM ({VALIDATED_RECORDS_SQL}) WHERE errors <> ''", odd_dir
+    )

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.delimited import CsvFormat
 from holdfast.operators.cleaning import stack
 from holdfast.operators.runs import list_runs
-from holdfast.plans.ingestion import clean_and_export, customer_store, fetch_customers, merge_extracts
+from holdfast.plans.ingestion import (
+    clean_and_export,
+    customer_store,
+    fetch_customers,
+    merge_extracts,
+)
 from holdfast.schema import SCHEMAS
 from holdfast.sources.csv_files import read_extract_files
 from holdfast.sources.database import Database
@@ -33,7 +38,9 @@ def test_lines_are_numbered_rightly_across_the_splits_of_a_file(spark, configure
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
     configure("spark.sql.files.maxPartitionBytes", "2000")
     found = read_extract_files(spark, str(tmp_path)).select("file_name", "line_no", "line_text")
-    expected = [(name, no, text) for name, lines in files.items() for no, text in enumerate(lines, 1)]
+    expected = [
+        (name, no, text) for name, lines in files.items() for no, text in enumerate(lines, 1)
+    ]
     assert_same_rows(found, expected)
 
 
@@ -52,7 +59,9 @@ def test_files_are_read_with_the_given_delimiter_and_encoding(spark, tmp_path, e
 
 def test_cleaning_again_replaces_the_export(spark, tmp_path):
     clean_and_export(lines_table(spark, extract("a.csv", [HEADER, line(1)])), str(tmp_path))
-    second = clean_and_export(lines_table(spark, extract("b.csv", [HEADER, line(2)])), str(tmp_path))
+    second = clean_and_export(
+        lines_table(spark, extract("b.csv", [HEADER, line(2)])), str(tmp_path)
+    )
     assert_same_rows(second, [customer(2)])
 
 
@@ -62,7 +71,11 @@ def test_an_old_file_loaded_late_or_twice_does_not_undo_a_newer_one(spark, tmp_p
     older = extract("b.csv", [HEADER, line(1, age=30), line(3)], day=1)
     merge_extracts(lines_table(spark, newer), str(tmp_path), initial)
     merged = merge_extracts(lines_table(spark, older), str(tmp_path), initial)
-    expected = [(*customer(1, age=50), "updated"), (*customer(2), "kept"), (*customer(3), "inserted")]
+    expected = [
+        (*customer(1, age=50), "updated"),
+        (*customer(2), "kept"),
+        (*customer(3), "inserted"),
+    ]
     assert_same_rows(merged, expected)
     again = merge_extracts(lines_table(spark, older, newer), str(tmp_path), initial)
     assert_same_rows(again.drop("origin"), merged.drop("origin"))
@@ -70,7 +83,10 @@ def test_an_old_file_loaded_late_or_twice_does_not_undo_a_newer_one(spark, tmp_p
 
 
 def test_tables_are_stacked_by_column_name(spark):
-    tables = [small_table(spark, [(1, 2)], "a int, b int"), small_table(spark, [(3, 4)], "c int, a int")]
+    tables = [
+        small_table(spark, [(1, 2)], "a int, b int"),
+        small_table(spark, [(3, 4)], "c int, a int"),
+    ]
     assert_same_rows(stack(tables), [(1, 2, None), (4, None, 3)])
 
 
@@ -87,15 +103,31 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
 
 
 def test_folder_names_are_harmless_and_distinct():
-    texts = ["report", "Report", "../up", "a b", "a_b", "_hidden", ".", "", "x*[y]", "k=v", "\u00e9" * 300]
+    texts = [
+        "report",
+        "Report",
+        "../up",
+        "a b",
+        "a_b",
+        "_hidden",
+        ".",
+        "",
+        "x*[y]",
+        "k=v",
+        "\u00e9" * 300,
+    ]
     names = [safe_name(text) for text in texts]
     assert len({name.lower() for name in names}) == len(texts) and names[0] == "report"
-    assert all(name[0] not in "._" and not set(name) & set("/*[= ") and len(name) < 200 for name in names)
+    assert all(
+        name[0] not in "._" and not set(name) & set("/*[= ") and len(name) < 200 for name in names
+    )
 
 
 def test_a_fetch_in_ranges_loses_and_doubles_no_row(spark):
     database = Database(connections=5)
-    rows = small_table(spark, [(key,) for key in [None, -(2**63), *[7] * 20, *range(50)]], "id bigint")
+    rows = small_table(
+        spark, [(key,) for key in [None, -(2**63), *[7] * 20, *range(50)]], "id bigint"
+    )
     database.load(rows.limit(3), "keys")
     database.load(rows, "keys")
     fetched = database.fetch(spark, "SELECT * FROM keys;")
@@ -104,7 +136,9 @@ def test_a_fetch_in_ranges_loses_and_doubles_no_row(spark):
 
 
 def test_fetched_columns_get_the_names_of_the_library(spark, tmp_path):
-    Database().load(small_table(spark, [(1, 9.5), (2, 0.5)], "CustomerID int, TotalSpend double"), "legacy")
+    Database().load(
+        small_table(spark, [(1, 9.5), (2, 0.5)], "CustomerID int, TotalSpend double"), "legacy"
+    )
     query = "SELECT * FROM legacy WHERE TotalSpend > 1"
     fetched = fetch_customers(spark, Database(), str(tmp_path), query)
     assert [row.asDict() for row in fetched.collect()] == [{"customer_id": 1, "total_spend": 9.5}]
@@ -117,7 +151,9 @@ def test_a_database_error_reaches_the_caller(spark):
 
 def test_credentials_are_not_printed():
     # The password is made up for the test.
-    assert "swordfish" not in repr(Database("jdbc:x://host?password=swordfish", {"password": "swordfish"}))
+    assert "swordfish" not in repr(
+        Database("jdbc:x://host?password=swordfish", {"password": "swordfish"})
+    )
 
 
 def test_a_run_is_recorded_with_its_children_and_their_outcome(spark, tmp_path):
@@ -132,14 +168,18 @@ def test_a_run_is_recorded_with_its_children_and_their_outcome(spark, tmp_path):
     history = list_runs(store.experiments(), store.runs(), store.metrics(), store.params(), "trial")
     assert_same_rows(
         history.drop("started"),
-        [(step.run_id, 1, "FINISHED", [("loss", 0.5)], [("depth", "None")]), (run.run_id, 2, "FAILED", [], [])],
+        [
+            (step.run_id, 1, "FINISHED", [("loss", 0.5)], [("depth", "None")]),
+            (run.run_id, 2, "FAILED", [], []),
+        ],
     )
     assert store.runs().where(F.col("run_id") == step.run_id).first().parent_run_id == run.run_id
 
 
 def test_an_experiment_is_adopted_or_created_once(spark, odd_dir, tmp_path):
     store, known = RunStore(spark, str(tmp_path)), read_table(spark, odd_dir, "experiments")
-    assert store.experiment_id("retention_main", known) == store.experiment_id("retention_main") == 1
+    assert store.experiment_id("retention_main", known) == 1
+    assert store.experiment_id("retention_main") == 1
     assert store.experiment_id("new", known) == store.experiment_id("new") != 1
     assert store.experiments().count() == 2
 

@@ -56,7 +56,8 @@ def test_summaries_of_six_known_values(spark):
     assert summary[1:] == pytest.approx((6, 19.166667, 39.625329, 1, 2.25, 3.5, 4.75, 100))
     assert box_plots(rows, fitted).first()[1:] == (2.25, 3.5, 4.75, 1, 5, 1)
     assert density_by_class(rows, "v").first().bandwidth == pytest.approx(27.691254)
-    assert {row.bin_no: row.n for row in histogram(rows, "v").collect() if row.n} == {1: 4, 2: 1, 30: 1}
+    occupied = {row.bin_no: row.n for row in histogram(rows, "v").collect() if row.n}
+    assert occupied == {1: 4, 2: 1, 30: 1}
 
 
 def test_scaling_uses_the_population_deviation_and_survives_saving(spark, tmp_path):
@@ -85,7 +86,12 @@ def test_a_constant_column_has_one_bin_no_density_and_no_correlation(spark):
     rows = small_table(spark, [(1, 0.1, i) for i in range(50)], "churn int, v double, w int")
     assert_same_rows(histogram(rows, "v"), [(1, 0.1, 0.1, 50)])
     assert density_by_class(rows, "v").isEmpty()
-    expected = [("v", "v", 50, None), ("v", "w", 50, None), ("w", "v", 50, None), ("w", "w", 50, 1.0)]
+    expected = [
+        ("v", "v", 50, None),
+        ("v", "w", 50, None),
+        ("w", "v", 50, None),
+        ("w", "w", 50, 1.0),
+    ]
     assert_same_rows(correlate_columns(rows, ["v", "w"]), expected)
 
 
@@ -110,7 +116,8 @@ def test_approximate_quartiles_keep_their_rank_error(spark, request, tables):
         values, slack = np.array(known), 0.001 * n + 1
         assert n == len(values) and (estimate is None) == (n == 0)
         if n:
-            assert (values < estimate).sum() - slack <= n * pct / 100 <= (values <= estimate).sum() + slack
+            assert (values < estimate).sum() <= n * pct / 100 + slack
+            assert (values <= estimate).sum() >= n * pct / 100 - slack
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])

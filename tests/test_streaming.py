@@ -8,7 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.binning import TenureBins
-from holdfast.operators.requests import distinct_requests, parse_requests, rejected_records, valid_records
+from holdfast.operators.requests import (
+    distinct_requests,
+    parse_requests,
+    rejected_records,
+    valid_records,
+)
 from holdfast.operators.segments import SegmentThresholds
 from holdfast.queries import streams
 from holdfast.sources.csv_files import stream_extract_files
@@ -45,7 +50,9 @@ def interrupted(spark, tmp_path, monkeypatch):
 
         for number in (0, 1):
             write_rows(tmp_path / "in" / f"{number}.parquet", table, parts[number])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="power cut"
+        ):
             for module in (sinks, extracts, monitors, requests):
                 patch.setattr(module, "start", crashing_start)
             resume()
@@ -82,7 +89,9 @@ def test_every_valid_record_gets_its_features_once(spark, interrupted, odd_dir):
 
 
 def test_stream_scores_equal_batch_scores(spark, interrupted, odd_dir, model_folder, tmp_path):
-    found = interrupted(partial(requests.follow_scores, model_folder=model_folder), "predict_requests")
+    found = interrupted(
+        partial(requests.follow_scores, model_folder=model_folder), "predict_requests"
+    )
     parsed = parse_requests(distinct_requests(read_table(spark, odd_dir, "predict_requests")))
     in_batch = ChurnModel.load(spark, model_folder).score(valid_records(parsed))
     assert_same_rows(found, in_batch.select(*found.columns))
