@@ -40,16 +40,23 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
 
 
-def parse_whole(text: Column) -> Column:
-    """The bigint that ``text`` spells ('30', '30.0', '3e1'); null unless it is whole and fits.
+def _parse_scaled_whole(text: Column) -> Column:
+    magnitude, exact = F.abs(parse_decimal(text)), text.try_cast("decimal(38,19)")
+    return F.when(magnitude == 0, 0).when(magnitude.between(1, 1e19) & (exact % 1 == 0), exact)
+
+
+def parse_whole(text: Column, sql_type: str = "bigint") -> Column:
+    """The integer that ``text`` spells ('30', '30.0', '3e1'); null unless it is whole and fits.
 
     Digits never pass through a double, so 19-digit ids keep their value.
     """
-    digits = F.substring_index(text, ".", 1).try_cast("bigint")
-    magnitude, exact = F.abs(text.try_cast("double")), text.try_cast("decimal(38,19)")
-    scaled = F.when(magnitude == 0, 0).when(
-        magnitude.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint")
-    )
-    return F.when(text.rlike(_PLAIN_WHOLE_PATTERN), digits).when(
-        text.rlike(DECIMAL_PATTERN), scaled
-    )
+    digits = F.substring_index(text, ".", 1).try_cast(sql_type)
+    # Spark generates no code for a lambda. Spelled out for many columns, the rare spellings would
+    # make the generated method too long for the JVM to compile.
+    scaled = F.get(F.transform(F.array(text), _parse_scaled_whole), 0).try_cast(sql_type)
+    return F.when(text.rlike(_PLAIN_WHOLE_PATTERN), digits).otherwise(scaled)
+
+
+def parse_number(text: Column, sql_type: str) -> Column:
+    """Parse ``text`` strictly as a 'double', 'int' or 'bigint'; null where it is not one."""
+    return parse_decimal(text) if sql_type == "double" else parse_whole(text, sql_type)

@@ -1,12 +1,14 @@
 """The settings of the three kinds of classifier, and the Spark ML estimators they stand for."""
 
-from dataclasses import dataclass
+import random
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 
 from holdfast.operators.sampling import SEED
 
 GREATEST_DEPTH = 30
+TREES_PER_GROVE = 13
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,21 @@ class Forest:
     max_bins: int = 32
     seed: int = SEED
 
+    def groves(self) -> list["Forest"]:
+        """The forest in parts of a few trees, each with a seed of its own.
+
+        Spark sends all trees under construction to every task, at every level. Since the trees are
+        independent, growing them in groves gives the same kind of forest at a fraction of the cost.
+        """
+        return [
+            replace(
+                self,
+                n_estimators=min(TREES_PER_GROVE, self.n_estimators - first_tree),
+                seed=random.Random(f"{self.seed}:{first_tree}").getrandbits(48),
+            )
+            for first_tree in range(0, self.n_estimators, TREES_PER_GROVE)
+        ]
+
     def estimator(self) -> RandomForestClassifier:
         """The configured estimator."""
         return RandomForestClassifier(

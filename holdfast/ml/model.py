@@ -1,6 +1,5 @@
 """A trained churn model: fitted features and a classifier, saved as one Spark ML pipeline."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -13,17 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ml.features import FeatureState, without_gaps
+from holdfast.ml.fitting import fit_classifier
 from holdfast.ml.learners import Learner
 from holdfast.operators.evaluation import predicted_class
-from holdfast.operators.sampling import class_sizes, class_weight
 from holdfast.schema import LABEL
 from holdfast.sources.folders import child
 from holdfast.sources.tables import read_document, write_document
-from holdfast.sources.workspace import checkpoint
-
-# Trees take a Spark job per level, so tiny tasks cost more to schedule than to run.
-_LEAST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 250_000
 
 
 def with_vector(matrix: DataFrame, state: FeatureState) -> DataFrame:
@@ -33,32 +27,6 @@ def with_vector(matrix: DataFrame, state: FeatureState) -> DataFrame:
     )
 
 
-def training_tasks(n_rows: int, cores: int) -> int:
-    """How many tasks a fit should use: as many cores as it can keep busy, more if memory asks."""
-    busy = min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), cores)
-    return max(busy, math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
-
-
-def lay_out(vectors: DataFrame, tasks: int) -> DataFrame:
-    """Deal training rows evenly over ``tasks`` and checkpoint them.
-
-    A fit runs up to a thousand jobs, and each would otherwise ship the rows' whole lineage. The
-    order within a task decides bootstrap samples, so it is fixed by the rows' content.
-    """
-    return checkpoint(vectors.repartition(tasks).sortWithinPartitions(F.xxhash64(*vectors.columns)))
-
-
-def fit_classifier(learner: Learner, rows: DataFrame, sizes: Mapping[int, int]) -> Model:
-    """Fit ``learner`` on laid-out ``features`` and labels, whose classes have the given sizes."""
-    if min(sizes.values()) == 0:
-        raise ValueError(f"Training needs complete rows of both classes, but has {sizes}")
-    estimator = learner.estimator().setLabelCol(LABEL)
-    if learner.is_unbalance:
-        rows = rows.withColumn("weight", class_weight(sizes))
-        estimator.setWeightCol("weight")
-    return estimator.fit(rows)
-
-
 def classify(classifier: Model, vectors: DataFrame) -> DataFrame:
     """Replace ``features`` by the ``prediction`` and the ``probability`` of churn."""
     probability = vector_to_array(F.col("probability"))[1]
@@ -101,16 +69,10 @@ class ChurnModel:
     @classmethod
     def fit(cls, learner: Learner, state: FeatureState, matrix: DataFrame) -> "ChurnModel":
         """Train on a matrix that ``state`` made."""
-        vectors = with_vector(matrix, state).select(
-            "features", F.col(state.roles.label).alias(LABEL)
-        )
-        sizes = class_sizes(vectors)
-        cores = matrix.sparkSession.sparkContext.defaultParallelism
-        rows = lay_out(vectors, training_tasks(sum(sizes.values()), cores))
-        classifier = fit_classifier(learner, rows, sizes)
-        return cls(
-            state, classifier, {"learner": type(learner).__name__.lower(), **asdict(learner)}
-        )
+        label = F.col(state.roles.label).alias(LABEL)
+        classifier = fit_classifier(learner, with_vector(matrix, state).select("features", label))
+        params = {"learner": type(learner).__name__.lower(), **asdict(learner)}
+        return cls(state, classifier, params)
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Score raw customers, in batch or as a stream, without a shuffle.

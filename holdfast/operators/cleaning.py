@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from holdfast.functions.numbers import finite, nan_to_null, parse_decimal, parse_whole
+from holdfast.functions.numbers import finite, nan_to_null, parse_number
 from holdfast.schema import KEY, LABEL, Field
 
 
@@ -26,16 +26,10 @@ def with_nan_as_null(rows: DataFrame) -> DataFrame:
 
 
 def with_parsed_numbers(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Give text columns the types of their ``fields``; a bad number becomes null.
-
-    The integers share one loop. Spelled out per column, the generated code would grow too long for
-    the JVM to compile, and run many times slower.
-    """
-    wholes = [field for field in fields if field.sql_type in ("int", "bigint")]
-    parsed = F.transform(F.array(*[field.column for field in wholes]), parse_whole)
-    typed = {name: F.get("_wholes", i).try_cast(kind) for i, (name, _, kind) in enumerate(wholes)}
-    typed |= {name: parse_decimal(F.col(name)) for name, _, kind in fields if kind == "double"}
-    return texts.withColumn("_wholes", parsed).withColumns(typed).drop("_wholes")
+    """Give text columns the types of their ``fields``; a bad number becomes null."""
+    return texts.withColumns(
+        {name: parse_number(F.col(name), kind) for name, _, kind in fields if kind != "string"}
+    )
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

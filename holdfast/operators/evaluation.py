@@ -165,9 +165,8 @@ def _merge_slices(slices: DataFrame, by: Sequence[str], *more: Column) -> DataFr
     )
     sums = [F.sum(name).alias(name) for name in (*CELLS, "lead")]
     merged = _with_lead(sized, by, "slice", F.col("lead")).groupBy(*by).agg(*sums, *more)
-    return merged.withColumn(
-        "auc", F.try_divide(_pairs() + F.col("lead"), 2 * _pairs())
-    ).drop("lead")
+    auc = F.try_divide(_pairs() + F.col("lead"), 2 * _pairs())
+    return merged.withColumn("auc", auc).drop("lead")
 
 
 def evaluate(scored: DataFrame, by: Sequence[str], slicer: Bucketizer | None = None) -> DataFrame:

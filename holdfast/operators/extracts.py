@@ -29,6 +29,27 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
 
 
+def _field_texts(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """The records with the text of each customer column, and whether the line is ``sound``."""
+    places = [
+        F.expr(f"int(array_position(names, '{external}') - 1) AS {name}_at")
+        for name, external, _ in CUSTOMER_FIELDS
+    ]
+    headers = _headers(lines, csv_format)
+    layouts = Lookup.of(headers.select("file_name", F.size("names").alias("width"), *places))
+    line = F.col("line_text")
+    sound = csv_format.is_readable(line) & (F.size("fields") <= F.zeroifnull("width"))
+    picked = [F.get("fields", f"{name}_at").alias(name) for name in CUSTOMER_COLUMNS]
+    numbers = [field.column for field in CUSTOMER_FIELDS if field.sql_type != "string"]
+    return (
+        layouts.join(_records(lines), ["file_name"], "left")
+        .withColumn("fields", csv_format.split(line))
+        .select(*lines.columns, sound.alias("sound"), *picked)
+        .withColumns({name: unless_missing(F.col(name)) for name in CUSTOMER_COLUMNS})
+        .withColumns({name: F.trim(name) for name in numbers})
+    )
+
+
 def _count_values() -> Column:
     return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in CUSTOMER_COLUMNS))
 
@@ -39,36 +60,18 @@ def scan_extracts(lines: DataFrame, csv_format: CsvFormat = CsvFormat()) -> Data
     A line is 'malformed', and all its values null, if it is unreadable, has no header, has more
     fields than its header or holds a bad number. Otherwise it is 'incomplete' or 'ok'.
     """
-    expected = F.lit([field.external for field in CUSTOMER_FIELDS])
-    places = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = _headers(lines, csv_format).select(
-        "file_name", F.size("names").alias("width"), places.alias("places")
-    )
-    line = F.col("line_text")
-    split = Lookup.of(layouts).join(_records(lines), ["file_name"], "left")
-    in_schema_order = F.transform("places", lambda place: F.get("fields", place))
-    picked = split.withColumn("fields", csv_format.split(line)).select(
-        *lines.columns,
-        (csv_format.is_readable(line) & (F.size("fields") <= F.zeroifnull("width"))).alias("sound"),
-        F.transform(in_schema_order, unless_missing).alias("texts"),
-    )
-    texts = {
-        name: F.get("texts", i) if sql_type == "string" else F.trim(F.get("texts", i))
-        for i, (name, _, sql_type) in enumerate(CUSTOMER_FIELDS)
-    }
-    typed = with_parsed_numbers(picked.withColumns(texts), CUSTOMER_FIELDS)
-
+    texts = _field_texts(lines, csv_format).withColumn("n_texts", _count_values())
+    typed = with_parsed_numbers(texts, CUSTOMER_FIELDS)
     # Parsing loses a value exactly where a number is bad.
-    n_values = _count_values()
     status = (
-        F.when(~F.col("sound") | (n_values < F.size(F.array_compact("texts"))), "malformed")
-        .when(n_values < len(CUSTOMER_COLUMNS), "incomplete")
+        F.when(~F.col("sound") | (_count_values() < F.col("n_texts")), "malformed")
+        .when(F.col("n_texts") < len(CUSTOMER_COLUMNS), "incomplete")
         .otherwise("ok")
     )
-    # Behind a generator, a later filter on the status cannot make Catalyst parse the line again.
-    judged = typed.withColumn("status", F.explode(F.array(status)))
     usable = F.col("status") != "malformed"
     values = [F.when(usable, F.col(name)).alias(name) for name in CUSTOMER_COLUMNS]
+    # Behind a generator, a later filter on the status cannot make Catalyst parse the line again.
+    judged = typed.withColumn("status", F.explode(F.array(status)))
     return judged.select(*lines.columns, "status", *values)
 
 

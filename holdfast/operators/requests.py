@@ -10,36 +10,42 @@ from holdfast.operators.cleaning import with_parsed_numbers
 from holdfast.schema import ATTRIBUTE_FIELDS, ATTRIBUTES, Field
 
 BODY_ERROR = "body"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RECORD_SCHEMA = ", ".join(f"{field.external} variant" for field in ATTRIBUTE_FIELDS)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+# Numbers are read as text and checked later. A variant remembers whether text was a JSON string.
+_RECORD_FIELDS = ", ".join(
+    f"{field.external}: {'variant' if field.sql_type == 'string' else 'string'}"
+    for field in ATTRIBUTE_FIELDS
+)
+_DOCUMENT = f"struct<items: array<struct<{_RECORD_FIELDS}>>, closed: boolean, unparsed: string>"
 
 
 def _with_elements(requests: DataFrame) -> DataFrame:
-    """Add ``elements``, an array of variants; null unless the whole body is one JSON array."""
+    """Add ``elements``, the raw fields of each; null unless the whole body is one JSON array.
+
+    The fast parser gives up on an array that holds anything but objects. Only such bodies are read
+    again, as variants, where an element that is no object simply becomes null.
+    """
     # Spark stops reading after the first value. Inside an object, trailing text is an error.
     wrapped = F.concat(F.lit('{"items":'), F.col("body"), F.lit(',"closed":true}'))
-    document = F.try_variant_get(
-        F.try_parse_json(wrapped), "$", "struct<items: array<variant>, closed: boolean>"
-    )
-    # Variants refuse objects that repeat a name. JSON allows them, and the last value counts.
-    texts = F.from_json(wrapped, "items array<string>, closed boolean", _STRICT_JSON)
-    second_reading = F.transform(
-        F.when(texts["closed"], texts["items"]),
-        lambda text: F.to_variant_object(F.from_json(text, _RECORD_SCHEMA, _STRICT_JSON)),
+    second_reading = F.try_variant_get(F.try_parse_json(wrapped), "$", _DOCUMENT)
+    document = F.col("document")
+    return (
+        requests.withColumn("document", F.from_json(wrapped, _DOCUMENT, _STRICT_JSON))
+        .withColumn("document", F.nvl2(document["unparsed"], second_reading, document))
+        .withColumn("elements", F.when(document["closed"], document["items"]))
     )
-    elements = F.when(F.col("document.closed"), F.col("document.items")).otherwise(second_reading)
-    return requests.withColumn("document", document).withColumn("elements", elements)
 
 
 def _field_text(element: Column, field: Field) -> Column:
     """A field of an element as text. Text attributes must be JSON strings, or they are null."""
-    path = f"$.{field.external}"
-    text = F.try_variant_get(element, path, "string")
+    value = element[field.external]
     if field.sql_type != "string":
-        return text
-    return F.when(
-        F.schema_of_variant(F.try_variant_get(element, path, "variant")) == "STRING", text
-    )
+        return value
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def distinct_requests(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,7 @@ from holdfast.sources.tables import (
     stream_table,
     table_path,
 )
-from holdfast.sources.workspace import new_folder
+from holdfast.sources.workspace import new_folder, stage
 from holdfast.streaming.requests import follow_scores
 
 # A study tries a few short ensembles; the full search is a job of its own.
@@ -62,9 +62,13 @@ def train_weighted(spark: SparkSession, data_dir: str, learner: Boosting = Boost
 
 
 def train_forest(spark: SparkSession, data_dir: str, learner: Forest = Forest()) -> DataFrame:
-    """Fit a random forest and score the held-out customers."""
+    """Fit a random forest and score the held-out customers.
+
+    The scores are stored, so that the large model is sent to the executors only once.
+    """
     matrices = _matrices(spark, data_dir)
-    return ChurnModel.fit(learner, matrices.state, matrices.train).score_matrix(matrices.test)
+    model = ChurnModel.fit(learner, matrices.state, matrices.train)
+    return stage(model.score_matrix(matrices.test), "forest-scores")
 
 
 def train_tree(spark: SparkSession, data_dir: str, learner: Tree = Tree()) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.ml.learners import Boosting, Forest, Tree
-from holdfast.ml.model import ChurnModel
+from holdfast.ml.model import ChurnModel, with_vector
 from holdfast.ml.tuning import SEARCH_SPACE, FoldedMatrix, Search
 from holdfast.operators.sampling import with_folds
 from holdfast.plans import training
@@ -65,6 +65,19 @@ def test_the_leaf_budget_limits_the_depth():
     assert Boosting(num_leaves=1000, max_depth=3).depth == 3
 
 
+def test_a_forest_pools_all_its_trees_and_survives_saving(spark, prepared, tmp_path):
+    matrices = read_prepared(spark, prepared)
+    model = ChurnModel.fit(Forest(n_estimators=15, max_depth=3), matrices.state, matrices.train)
+    trees = [tree for grove in model.classifier.stages[:-1] for tree in grove.trees]
+    features = with_vector(matrices.test, matrices.state).first().features
+    expected = fmean(tree.predictProbability(features)[1] for tree in trees)
+    assert len(trees) == 15
+    assert model.score_matrix(matrices.test).first().probability == pytest.approx(expected)
+    model.save(spark, str(tmp_path))
+    loaded = ChurnModel.load(spark, str(tmp_path))
+    assert_same_rows(loaded.score_matrix(matrices.test), model.score_matrix(matrices.test))
+
+
 def test_training_on_one_class_is_refused(spark, prepared):
     matrices = read_prepared(spark, prepared)
     with pytest.raises(ValueError, match="both classes"):
