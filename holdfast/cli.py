@@ -20,7 +20,7 @@ from holdfast.plans import (
 )
 from holdfast.session import build_session
 from holdfast.settings import Settings
-from holdfast.sources.csv_files import read_extract_files, read_report_folder, stream_extract_files
+from holdfast.sources.csv_files import read_extract_files, read_report_folder
 from holdfast.sources.run_store import RunStore
 from holdfast.sources.tables import read_as, stream_as
 from holdfast.streaming import extracts, monitors, requests
@@ -206,8 +206,8 @@ def _study(
 @_command("stream-extracts", "extracts", "output")
 def _stream_extracts(spark: SparkSession, settings: Settings, folder: str, output: str):
     """Clean CSV extracts as they land."""
-    lines = stream_extract_files(spark, folder, settings.csv)
-    return extracts.follow_extracts(lines, output, settings.every, settings.csv).finish()
+    job = extracts.follow_landing_folder(spark, folder, output, settings.every, settings.csv)
+    return job.finish()
 
 
 @_command("stream-scores", "model", "requests", "output")

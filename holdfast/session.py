@@ -1,7 +1,8 @@
 """Creating a Spark session, and running independent Spark jobs side by side in one."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,12 +10,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_CANCEL_EVERY_SECONDS = 0.2
+
 DEFAULT_SETTINGS = {
     # Recording the call site of each column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets cached results be coalesced like any others, so that they are not written as tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,14 +41,24 @@ def run_concurrently(
 ) -> list[T]:
     """Call ``actions`` in threads so that their Spark jobs overlap; return results in order.
 
-    The threads inherit the caller's job group, so cancelling it cancels them too. The first
-    failure is raised, and actions that have not started by then never do.
+    The threads inherit the caller's job group. The first failure, or an interrupt, stops the other
+    actions and is then raised.
     """
-    pool = ThreadPoolExecutor(at_once)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        for future in as_completed(futures):
-            future.result()
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    context, tag = spark.sparkContext, f"holdfast-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return action()
+
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), each) for each in actions]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        except BaseException:
+            started = [future for future in futures if not future.cancel()]
+            # An action may be between two of its jobs, so one cancellation is not enough.
+            while wait(started, _CANCEL_EVERY_SECONDS).not_done:
+                context.cancelJobsWithTag(tag)
+            raise
+    return [future.result() for future in futures]

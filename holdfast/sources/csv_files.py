@@ -15,7 +15,6 @@ _EXPORT_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def export_csv(rows: DataFrame, location: str) -> DataFrame:
@@ -28,22 +27,22 @@ def _from_uri(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def read_extract_files(
-    spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()
-) -> DataFrame:
-    """Read the files in ``folder`` in the shape of the ``extract_lines`` table.
-
-    A large file is read in splits. A line's number is its place in its split plus the sizes of
-    the splits before it, so no task sees a whole file.
-    """
-    raw = spark.read.text(folder).select(
+def _unnumbered_lines(text: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    return text.select(
         _from_uri(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         csv_format.decode(F.col("value")).alias("line_text"),
     )
-    lines = stage(raw, "extract-lines")
+
+
+def number_lines(scan: DataFrame) -> DataFrame:
+    """Give freshly scanned lines their numbers, and so the shape of the ``extract_lines`` table.
+
+    A large file is read in splits. A line's number is its place in its split plus the sizes of
+    the splits before it, so no task sees a whole file.
+    """
+    lines = stage(scan.withColumn("place", F.monotonically_increasing_id()), "extract-lines")
     split = ["file_name", "split_start"]
     lines_so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
@@ -52,27 +51,22 @@ def read_extract_files(
         .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
     )
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
-    return Lookup.of(shifts).join(lines, split).select(
-        "file_name", line_no, "delivered_at", "line_text"
-    )
+    shifted = Lookup.of(shifts).join(lines, split)
+    return shifted.select("file_name", line_no, "delivered_at", "line_text")
 
 
-def stream_extract_files(
+def read_extract_files(
     spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """Follow a landing folder as a stream in the shape of the ``extract_lines`` table.
+    """Read the files in ``folder`` in the shape of the ``extract_lines`` table."""
+    return number_lines(_unnumbered_lines(spark.read.text(folder), csv_format))
 
-    Each file is read by one task, which suits incremental drops of up to some hundred megabytes.
-    Bulk deliveries belong in ``read_extract_files``.
-    """
-    files = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_SCHEMA).load(folder)
-    lines = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.posexplode(F.split(csv_format.decode(F.col("content")), r"\r\n?|\n")),
-    )
-    line_no = (F.col("pos") + 1).cast("bigint").alias("line_no")
-    return lines.select("file_name", line_no, "delivered_at", F.col("col").alias("line_text"))
+
+def stream_extract_files(
+    spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()
+) -> DataFrame:
+    """Follow a landing folder. Each micro-batch holds whole files, ready for ``number_lines``."""
+    return _unnumbered_lines(spark.readStream.text(folder), csv_format)
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,34 @@
 """Cleaning extracts as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.delimited import CsvFormat
 from holdfast.operators.extracts import scan_extracts, set_aside
 from holdfast.schema import SCHEMAS
+from holdfast.sources.csv_files import number_lines, stream_extract_files
 from holdfast.sources.folders import child
 from holdfast.sources.tables import spread
 from holdfast.sources.workspace import cached
 from holdfast.streaming.sinks import BatchLog, StreamJob, start
 
-_CLEAN_SCHEMA = f"file_name string, line_no bigint, {SCHEMAS['customer_churn']}"
-_MALFORMED_SCHEMA = "file_name string, line_no bigint, line_text string"
+_CLEAN = f"file_name string, line_no bigint, {SCHEMAS['customer_churn']}"
+_MALFORMED = "file_name string, line_no bigint, line_text string"
+
+
+class _Cleaner:
+    """Sorts the lines of each micro-batch into the tables ``clean`` and ``malformed``."""
+
+    def __init__(self, spark: SparkSession, output: str, csv_format: CsvFormat) -> None:
+        self.csv_format = csv_format
+        self.clean = BatchLog(spark, child(output, "clean"), StructType.fromDDL(_CLEAN))
+        self.malformed = BatchLog(spark, child(output, "malformed"), StructType.fromDDL(_MALFORMED))
+
+    def append(self, lines: DataFrame, batch_id: int) -> None:
+        with cached(scan_extracts(lines, self.csv_format)) as scanned:
+            self.clean.append(scanned.where(F.col("status") == "ok"), batch_id)
+            self.malformed.append(set_aside(scanned, "malformed"), batch_id)
 
 
 def follow_extracts(
@@ -24,13 +39,26 @@ def follow_extracts(
     A file must arrive whole, with its header in the same micro-batch. Malformed lines go to
     ``output/malformed`` and do not hold back the rest of their file.
     """
-    spark = lines.sparkSession
-    clean = BatchLog(spark, child(output, "clean"), StructType.fromDDL(_CLEAN_SCHEMA))
-    malformed = BatchLog(spark, child(output, "malformed"), StructType.fromDDL(_MALFORMED_SCHEMA))
+    cleaner = _Cleaner(lines.sparkSession, output, csv_format)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        cleaner.append(spread(batch), batch_id)
+
+    return StreamJob(start(lines, handle_batch, output, every), cleaner.clean.read)
+
+
+def follow_landing_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    every: str | None = None,
+    csv_format: CsvFormat = CsvFormat(),
+) -> StreamJob:
+    """As ``follow_extracts``, for CSV files that are moved into ``folder`` once complete."""
+    cleaner = _Cleaner(spark, output, csv_format)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(scan_extracts(spread(batch), csv_format)) as scanned:
-            clean.append(scanned.where(F.col("status") == "ok"), batch_id)
-            malformed.append(set_aside(scanned, "malformed"), batch_id)
+        cleaner.append(number_lines(batch), batch_id)
 
-    return StreamJob(start(lines, handle_batch, output, every), clean.read)
+    files = stream_extract_files(spark, folder, csv_format)
+    return StreamJob(start(files, handle_batch, output, every), cleaner.clean.read)

@@ -120,7 +120,7 @@ def _customers(draw):
 
 def _new_customers(draw):
     unseen = [{"gender": "Other"}, {"contract_length": "Biennial"}, {"tenure": -4}, {"tenure": 400}]
-    changes = [*[_random_attributes(draw) for _ in range(60)], *_ODD_ATTRIBUTES, *unseen, {}, {}]
+    changes = [*[_random_attributes(draw) for _ in range(150)], *_ODD_ATTRIBUTES, *unseen, {}, {}]
     rows = [(row_id, row_id % 3, *(TYPICAL | odd).values()) for row_id, odd in enumerate(changes)]
     return [*rows, (999, 9, *[None] * len(ATTRIBUTES))]
 

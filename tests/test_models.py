@@ -203,6 +203,17 @@ def test_the_full_run_is_tracked_and_a_rerun_replaces_its_outputs(spark, odd_dir
     assert_same_rows(predictions.select("row_id", "run_id", "run_status"), expected)
 
 
+def test_all_queries_that_test_one_model_agree_on_its_auc(spark, odd_dir):
+    scored = models.train_boosted(spark, odd_dir, SHORT).collect()
+    expected = pytest.approx(auc_of(scored))
+    compared = models.compare_models(spark, odd_dir, {"tuned": SHORT}).first()
+    assert (compared.n_test, compared.auc) == (len(scored), expected)
+    assert compared.tp == sum(row.churn * row.prediction for row in scored)
+    only_choice = Search({"n_estimators": [SHORT.n_estimators]}, folds=2)
+    assert models.random_search(spark, odd_dir, only_choice).first().test_auc == expected
+    assert models.end_to_end(spark, odd_dir, SHORT).first().test_auc == expected
+
+
 def test_the_study_goes_from_extracts_to_scores(spark, small_dir):
     search = Search({"n_estimators": (1, 2)}, folds=2)
     scored = models.extracts_to_tuned_model(spark, small_dir, search, SHORT_CONTENDERS).collect()

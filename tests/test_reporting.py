@@ -1,7 +1,10 @@
 """Batches of SQL reports, their chart data, and what a rerun replaces."""
 
 import os
+from collections import defaultdict
+from statistics import fmean
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -12,7 +15,7 @@ from holdfast.queries import profiles, reports
 from holdfast.schema import SCHEMAS
 from holdfast.sources.tables import small_table, table_path
 from tests.odd_tables import customer
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, connect, sql_rows
 
 
 def publish(spark, files, output):
@@ -110,27 +113,51 @@ def test_the_columns_of_a_result_choose_its_chart(spark, schema, rows, expected)
     assert_same_rows(chart_data(small_table(spark, rows, schema)), expected)
 
 
+def brute_force_chart(names, result):
+    """The bars of a result's chart, worked out row by row."""
+    rows = [dict(zip(map(str.lower, names), row)) for row in result if None not in row]
+    first, bars = names[0].lower(), defaultdict(list)
+    for row in rows:
+        averages = [name for name in names if name.lower().startswith("avg")]
+        category = row.get("contract_length", row.get("gender"))
+        if "churn" in row and averages:
+            for name in averages:
+                bars["metrics", row["churn"], name].append(row[name.lower()])
+        elif "churn" in row:
+            bars["classes", "", row["churn"]].append(row)
+        elif "age_group" in row and "total" in row:
+            bars["ages", "", row["age_group"]].append(row["total"])
+        elif "churn_rate" in row and category is not None:
+            bars["rates", "", category].append(row["churn_rate"])
+        elif isinstance(row[first], int):
+            low, high = min(r[first] for r in rows), max(r[first] for r in rows)
+            bins = [bars["histogram", "", number] for number in range(1, 31)]
+            bins[min(30 * (row[first] - low) // (high - low), 29)].append(row)
+        else:
+            bars["counts", "", row[first]].append(row)
+    means = ("metrics", "ages", "rates")
+    return [
+        (kind, str(series), str(x), fmean(values) if kind in means else len(values))
+        for (kind, series, x), values in bars.items()
+    ]
+
+
 def test_the_sample_reports_agree_with_duckdb(spark, small_dir):
-    texts = dict(sql_rows("SELECT * FROM report_files WHERE file_name LIKE '%.sql'", small_dir))
-    status = reports.report_batch(spark, small_dir).collect()
-    charts = reports.auto_summary(spark, small_dir).collect()
-    assert {row.file_name for row in status} == set(texts)
-    assert {row.status for row in status} == {"ok", "empty", "error"}
-    assert {row.kind for row in charts} == {
-        "metrics",
-        "classes",
-        "ages",
-        "rates",
-        "histogram",
-        "counts",
-    }
-    for name, n_rows in [(row.file_name, row.n_rows) for row in status if row.status != "error"]:
-        result = sql_rows(texts[name], small_dir)
-        complete = [row for row in result if None not in row]
-        bars = [row for row in charts if row.file_name == name]
-        assert n_rows == len(result) and bool(bars) == bool(complete)
-        if bars and bars[0].kind in ("classes", "histogram", "counts"):
-            assert sum(bar.y for bar in bars) == len(complete)
+    connection, status, bars = connect(small_dir), [], []
+    for name, text in sql_rows("FROM report_files WHERE file_name LIKE '%.sql'", small_dir):
+        try:
+            names = [column[0] for column in connection.execute(f"DESCRIBE {text};").fetchall()]
+            result = connection.execute(text).fetchall() if text.strip() else None
+        except duckdb.Error:
+            result = None
+        if result is None:
+            status.append((name, "error", None))
+        else:
+            status.append((name, "ok" if result else "empty", len(result)))
+            bars += [(name, *bar) for bar in brute_force_chart(names, result)]
+    assert len({bar[1] for bar in bars}) == 6
+    assert_same_rows(reports.report_batch(spark, small_dir).drop("message"), status)
+    assert_same_rows(reports.auto_summary(spark, small_dir), bars)
 
 
 def test_standard_reports_are_written_with_their_charts(spark, odd_dir, tmp_path):

@@ -1,19 +1,44 @@
 """Applying a saved model to customers and to requests."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 
+import pytest
 from pyspark.ml import PipelineModel
 
+from holdfast.ml.datasets import Holdout
 from holdfast.ml.learners import Boosting
 from holdfast.ml.model import ChurnModel
 from holdfast.plans import scoring
 from holdfast.queries import models
 from holdfast.queries.features import SCORING_FEATURES_SQL
 from holdfast.queries.requests import BODY_ITEMS, VALIDATED_RECORDS_SQL
-from holdfast.sources.tables import read_customers, read_table, table_path
+from holdfast.schema import ATTRIBUTES, SCHEMAS
+from holdfast.sources.tables import read_customers, read_table, small_table, table_path
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
 RESULT = ["row_id", "prediction", "probability"]
+SHORT = Boosting(n_estimators=2)
+
+
+@pytest.fixture(scope="module")
+def odd_model(spark, odd_dir):
+    """The model that the scoring queries should arrive at for the odd tables."""
+    matrices = Holdout.fit(read_customers(spark, odd_dir)).matrices()
+    return ChurnModel.fit(SHORT, matrices.state, matrices.train)
+
+
+@pytest.fixture(scope="module")
+def customer_scores(spark, odd_dir, odd_model):
+    return odd_model.score(read_table(spark, odd_dir, "new_customers")).collect()
+
+
+@pytest.fixture(scope="module")
+def record_scores(spark, odd_dir, odd_model):
+    """The scores of the request records that DuckDB finds valid, in order."""
+    valid = f"SELECT * EXCLUDE (errors) FROM ({VALIDATED_RECORDS_SQL}) WHERE errors = ''"
+    records = small_table(spark, sql_rows(valid, odd_dir), SCHEMAS["new_customers"])
+    scored = odd_model.score(records.toDF("request_id", "item_no", *ATTRIBUTES))
+    return sorted(scored.select("request_id", "item_no", "prediction", "probability").collect())
 
 
 def test_a_row_scores_the_same_alone_and_in_the_export(spark, odd_dir, model_folder, tmp_path):
@@ -28,7 +53,7 @@ def test_a_row_scores_the_same_alone_and_in_the_export(spark, odd_dir, model_fol
     assert all(
         0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in rows
     )
-    for row in rows[::40]:
+    for row in rows[::70]:
         assert model.score(customers.where(f"row_id = {row.row_id}")).select(*RESULT).first() == row
     assert next((tmp_path / "predictions").glob("*.csv")).read_text().startswith(",".join(RESULT))
 
@@ -49,56 +74,52 @@ def test_scoring_gives_the_model_its_features_in_training_order(spark, small_dir
     assert_same_rows(model.score(customers).select(*as_in_training.columns), as_in_training)
 
 
-def test_a_reloaded_model_scores_as_before(spark, odd_dir):
-    rows = models.model_roundtrip(spark, odd_dir, Boosting(n_estimators=2)).collect()
-    assert_same_rows(
-        [row[:1] for row in rows], sql_rows("SELECT row_id FROM new_customers", odd_dir)
-    )
+def test_the_export_holds_the_scores_of_the_trained_model(spark, odd_dir, customer_scores):
+    expected = [[row[name] for name in RESULT] for row in customer_scores]
+    assert len({probability for *_, probability in expected}) > 1
+    assert_same_rows(models.score_batch(spark, odd_dir, SHORT), expected)
+
+
+def test_a_reloaded_model_scores_as_before(spark, odd_dir, customer_scores):
+    rows = models.model_roundtrip(spark, odd_dir, SHORT).collect()
     assert all(row.probability_before == row.probability_after for row in rows)
-    assert len({row.probability_after for row in rows}) > 1
+    expected = [(row.row_id, row.probability, row.probability) for row in customer_scores]
+    assert_same_rows(rows, expected)
 
 
 def test_the_features_beside_a_score_are_those_of_scoring(spark, odd_dir):
-    scored = models.score_with_features(spark, odd_dir, Boosting(n_estimators=1))
+    scored = models.score_with_features(spark, odd_dir, SHORT)
     assert_matches_sql(scored.drop("prediction", "probability"), SCORING_FEATURES_SQL, odd_dir)
 
 
-def test_the_alert_list_is_the_head_of_each_contracts_ranking(
-    spark, odd_dir, model_folder, tmp_path
-):
-    scored = ChurnModel.load(spark, model_folder).score(
-        read_table(spark, odd_dir, "new_customers")
-    ).collect()
-    sizes, seen, expected = Counter(row.contract_length for row in scored), Counter(), []
-    for row in sorted(scored, key=lambda row: (-row.probability, row.row_id)):
+def test_the_alert_list_is_the_head_of_each_contracts_ranking(spark, odd_dir, customer_scores):
+    sizes, seen, expected = Counter(row.contract_length for row in customer_scores), Counter(), []
+    for row in sorted(customer_scores, key=lambda row: (-row.probability, row.row_id)):
         group = row.contract_length
         seen[group] += 1
-        if seen[group] <= 5:
+        if seen[group] <= 100:
             expected.append((group, seen[group], row.row_id, row.probability, sizes[group]))
-    source = table_path(odd_dir, "new_customers")
-    assert_same_rows(
-        scoring.publish_alert_list(spark, model_folder, source, str(tmp_path), top=5), expected
-    )
+    assert len(expected) < len(customer_scores)
+    assert_same_rows(models.retention_alert_list(spark, odd_dir, SHORT), expected)
 
 
-def test_requests_are_answered_whole_or_not_at_all(spark, odd_dir, model_folder, tmp_path):
-    log = table_path(odd_dir, "predict_requests")
-    records = scoring.validate_requests(spark, log, str(tmp_path / "validated"))
-    scores = defaultdict(list)
-    scored = ChurnModel.load(spark, model_folder).score(records.where("errors = ''"))
-    for row in scored.orderBy("item_no").collect():
-        scores[row.request_id].append(row.probability)
+def test_requests_are_answered_whole_or_not_at_all(spark, odd_dir, record_scores):
+    sizes = f"SELECT DISTINCT request_id, len({BODY_ITEMS}) FROM predict_requests"
     expected = []
-    for request_id, size in sql_rows(
-        f"SELECT DISTINCT request_id, len({BODY_ITEMS}) FROM predict_requests", odd_dir
-    ):
-        chances = scores[request_id]
+    for request_id, size in sql_rows(sizes, odd_dir):
+        chances = [row.probability for row in record_scores if row.request_id == request_id]
         if size and size == len(chances):
             expected.append((request_id, "ok", size, [int(p > 0.5) for p in chances], chances))
         else:
             expected.append((request_id, "empty" if size == 0 else "invalid", size, None, None))
-    assert_same_rows(scoring.answer(spark, model_folder, log, str(tmp_path)), expected)
+    assert_same_rows(models.answer_requests(spark, odd_dir, SHORT), expected)
+
+
+def test_the_stream_scores_each_valid_record_once(spark, odd_dir, record_scores):
+    assert_same_rows(models.score_stream(spark, odd_dir, SHORT), record_scores)
+
+
+def test_the_reasons_of_refused_requests_are_kept(spark, odd_dir, model_folder, tmp_path):
+    scoring.answer(spark, model_folder, table_path(odd_dir, "predict_requests"), str(tmp_path))
     reasons = spark.read.parquet(str(tmp_path / "rejected"))
-    assert_matches_sql(
-        reasons, f"SELECT * FROM ({VALIDATED_RECORDS_SQL}) WHERE errors <> ''", odd_dir
-    )
+    assert_matches_sql(reasons, f"FROM ({VALIDATED_RECORDS_SQL}) WHERE errors <> ''", odd_dir)

@@ -1,5 +1,6 @@
 """Files, the database, versioned tables, the run store and the shared folder."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -17,7 +18,7 @@ from holdfast.plans.ingestion import (
     merge_extracts,
 )
 from holdfast.schema import SCHEMAS
-from holdfast.sources.csv_files import read_extract_files
+from holdfast.sources.csv_files import export_csv, read_extract_files
 from holdfast.sources.database import Database
 from holdfast.sources.folders import safe_name
 from holdfast.sources.run_store import RunStore
@@ -57,6 +58,13 @@ def test_files_are_read_with_the_given_delimiter_and_encoding(spark, tmp_path, e
     assert_same_rows(malformed.select("file_name", "line_no"), [("a.csv", 3)] * (2 - kept))
 
 
+def test_an_export_gives_back_every_text_unchanged(spark, tmp_path):
+    letters = ['"', ",", " ", "\\", "#", "\t", "\r", "a"]
+    texts = ["".join(word) for length in (1, 2, 3) for word in product(letters, repeat=length)]
+    rows = small_table(spark, [(text, 0.1, text) for text in texts], "a string, b double, c string")
+    assert_same_rows(export_csv(rows, str(tmp_path / "export")), rows)
+
+
 def test_cleaning_again_replaces_the_export(spark, tmp_path):
     clean_and_export(lines_table(spark, extract("a.csv", [HEADER, line(1)])), str(tmp_path))
     second = clean_and_export(

@@ -16,7 +16,6 @@ from holdfast.operators.requests import (
 )
 from holdfast.operators.segments import SegmentThresholds
 from holdfast.queries import streams
-from holdfast.sources.csv_files import stream_extract_files
 from holdfast.sources.tables import read_customers, read_table, stream_as
 from holdfast.streaming import extracts, monitors, requests, sinks
 from tests.odd_tables import HEADER, customer, line, odd_tables, write_rows
@@ -99,13 +98,13 @@ def test_stream_scores_equal_batch_scores(spark, interrupted, odd_dir, model_fol
     assert_same_rows(rejected, rejected_records(parsed))
 
 
-def test_csv_files_are_picked_up_from_a_landing_folder(spark, tmp_path):
+def test_csv_files_are_picked_up_from_a_landing_folder(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "64")
     landing = tmp_path / "landing"
     landing.mkdir()
     for name, lines in {"a 1.csv": [line(1), line(2, age="old")], "b.csv": ["", line(3)]}.items():
         (landing / name).write_text("\r\n".join([HEADER, *lines, ""]))
-        stream = stream_extract_files(spark, str(landing))
-        clean = extracts.follow_extracts(stream, str(tmp_path / "out")).finish()
+        clean = extracts.follow_landing_folder(spark, str(landing), str(tmp_path / "out")).finish()
     assert_same_rows(clean, [("a 1.csv", 2, *customer(1)), ("b.csv", 3, *customer(3))])
     malformed = spark.read.parquet(str(tmp_path / "out" / "malformed"))
     assert_same_rows(malformed.select("file_name", "line_no"), [("a 1.csv", 3)])
