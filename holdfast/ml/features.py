@@ -4,11 +4,10 @@ Everything that is learned fits into one small ``FeatureState``. Applying it is
 join or shuffle, so a row gets the same features alone, in a batch and in a stream.
 """
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -101,8 +100,8 @@ class FeatureState:
     bins: TenureBins
     thresholds: SegmentThresholds
     spend_fill: float | None
-    scales: dict[str, Scale] = field(default_factory=dict)
-    categories: dict[str, list[str]] = field(default_factory=dict)
+    scales: dict[str, Scale]
+    categories: dict[str, list[str]]
 
     @classmethod
     def fit(cls, train: DataFrame, roles: ColumnRoles = ColumnRoles()) -> "FeatureState":
@@ -110,18 +109,15 @@ class FeatureState:
         wanted = {**THRESHOLD_QUANTILES, "spend_per_usage": [0.5], "tenure": [0, 1]}
         found = exact_quantiles(train.withColumn("spend_per_usage", spend_per_usage()), wanted)
         bins = TenureBins(*[None if end is None else int(end) for end in found["tenure"]])
-        state = cls(
-            roles, bins, SegmentThresholds.from_quantiles(found), found["spend_per_usage"][0]
-        )
-        rows = engineer(train, state.bins, state.thresholds, training_ratios(state.spend_fill))
-        scales, categories = run_concurrently(
-            train.sparkSession,
-            [
-                lambda: fit_scales(rows, roles.numeric),
-                lambda: _fit_categories(rows, roles.categorical),
-            ],
-        )
-        return replace(state, scales=scales, categories=categories)
+        thresholds = SegmentThresholds.from_quantiles(found)
+        (spend_fill,) = found["spend_per_usage"]
+        rows = engineer(train, bins, thresholds, training_ratios(spend_fill))
+        remaining_fits = [
+            lambda: fit_scales(rows, roles.numeric),
+            lambda: _fit_categories(rows, roles.categorical),
+        ]
+        scales, categories = run_concurrently(train.sparkSession, remaining_fits)
+        return cls(roles, bins, thresholds, spend_fill, scales, categories)
 
     @cached_property
     def indicators(self) -> list[Indicator]:
@@ -157,9 +153,8 @@ class FeatureState:
 
     def for_scoring(self, customers: DataFrame) -> DataFrame:
         """Engineer and scale customers that are to be scored."""
-        return standardize(
-            engineer(customers, self.bins, self.thresholds, scoring_ratios()), self.scales
-        )
+        ratios = scoring_ratios()
+        return standardize(engineer(customers, self.bins, self.thresholds, ratios), self.scales)
 
     def active(self) -> Column:
         """For prepared rows, the names of the indicators that are 1."""
@@ -205,11 +200,7 @@ class FeatureState:
     def agrees_with(self, other: "FeatureState") -> bool:
         """Whether both states give the same features, up to the order in which sums were taken."""
         return replace(self, scales={}) == replace(other, scales={}) and all(
-            mine == theirs or None not in (mine, theirs) and math.isclose(
-                mine, theirs, abs_tol=1e-12
-            )
-            for name, scale in self.scales.items()
-            for mine, theirs in zip(scale, other.scales[name])
+            scale.is_close(other.scales[name]) for name, scale in self.scales.items()
         )
 
     def to_document(self) -> dict[str, Any]:

@@ -11,7 +11,8 @@ from holdfast.functions.delimited import CsvFormat, unless_missing
 from holdfast.functions.numbers import INTEGER_PATTERN, parse_decimal
 from holdfast.operators.cleaning import with_parsed_numbers
 from holdfast.operators.joins import Lookup
-from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, KEY
+from holdfast.operators.summaries import summarize
+from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_FIELDS, KEY, Field
 from holdfast.sources.workspace import stage
 
 STATUSES = ("ok", "incomplete", "malformed")
@@ -122,24 +123,22 @@ def profile_scanned(scanned: DataFrame) -> DataFrame:
     ``n_only_null`` counts the rows that cleaning loses to this column alone.
     """
     n_rows = F.count_if(F.col("status") != "malformed")
-    profiles = []
-    for field in CUSTOMER_FIELDS:
+
+    def profile(field: Field) -> dict[str, Column]:
         value = F.col(field.column)
         number = (F.lit(None) if field.sql_type == "string" else value).cast("double")
-        profiles.append(
-            F.struct(
-                F.lit(field.column).alias("column_name"),
-                n_rows.alias("n_rows"),
-                (n_rows - F.count(value)).alias("n_null"),
-                F.count_if(value.isNull() & F.col("one_gap")).alias("n_only_null"),
-                F.min(number).alias("min_value"),
-                F.max(number).alias("max_value"),
-                F.avg(number).alias("mean_value"),
-            )
-        )
+        return {
+            "column_name": F.lit(field.column),
+            "n_rows": n_rows,
+            "n_null": n_rows - F.count(value),
+            "n_only_null": F.count_if(value.isNull() & F.col("one_gap")),
+            "min_value": F.min(number),
+            "max_value": F.max(number),
+            "mean_value": F.avg(number),
+        }
+
     one_gap = _count_values() == len(CUSTOMER_COLUMNS) - 1
-    summary = scanned.withColumn("one_gap", one_gap).agg(F.array(*profiles).alias("profiles"))
-    return summary.select(F.inline("profiles"))
+    return summarize(scanned.withColumn("one_gap", one_gap), map(profile, CUSTOMER_FIELDS))
 
 
 def audit_extracts(lines: DataFrame, csv_format: CsvFormat = CsvFormat()) -> DataFrame:

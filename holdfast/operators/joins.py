@@ -59,3 +59,7 @@ class Lookup:
         left = rows.withColumn("_salt", F.spark_partition_id() % salts)
         right = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+    def prefilter(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Ahead of a later join, drop rows that have no partner, if that takes no shuffle."""
+        return self.join(rows, on, "left_semi") if self.fits_broadcast else rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
 from holdfast.operators.quantiles import Quantiles
+from holdfast.operators.summaries import summarize
 from holdfast.schema import KEY
 
 # How far the fences lie outside the box, in interquartile ranges.
@@ -22,22 +23,21 @@ def _box(quartiles: Sequence[float | None]) -> list[Column]:
 
 def box_plots(rows: DataFrame, column_quartiles: Quantiles) -> DataFrame:
     """Per column: quartiles, whiskers (the outermost values within the fences) and outliers."""
-    boxes = []
-    for name, quartiles in column_quartiles.items():
-        low, q1, q2, q3, high = _box(quartiles)
+
+    def plot(name: str) -> dict[str, Column]:
+        low, q1, q2, q3, high = _box(column_quartiles[name])
         value = finite(F.col(name))
-        boxes.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                q1.alias("q1"),
-                q2.alias("q2"),
-                q3.alias("q3"),
-                F.least(F.min(F.when(value >= low, value)), q1).alias("whisker_low"),
-                F.greatest(F.max(F.when(value <= high, value)), q3).alias("whisker_high"),
-                F.count_if(~value.between(low, high)).alias("n_outliers"),
-            )
-        )
-    return rows.agg(F.array(*boxes).alias("boxes")).select(F.inline("boxes"))
+        return {
+            "column_name": F.lit(name),
+            "q1": q1,
+            "q2": q2,
+            "q3": q3,
+            "whisker_low": F.least(F.min(F.when(value >= low, value)), q1),
+            "whisker_high": F.greatest(F.max(F.when(value <= high, value)), q3),
+            "n_outliers": F.count_if(~value.between(low, high)),
+        }
+
+    return summarize(rows, map(plot, column_quartiles))
 
 
 def outlying_values(rows: DataFrame, column_quartiles: Quantiles, key: str = KEY) -> DataFrame:

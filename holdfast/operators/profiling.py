@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.bins import AGE_GROUPS
@@ -11,6 +11,7 @@ from holdfast.operators.binning import BIN_COLUMNS, TenureBins, with_groups
 from holdfast.operators.cleaning import column_roles, with_nan_as_null
 from holdfast.operators.quantiles import QUARTILES, Quantiles, exact_quantiles
 from holdfast.operators.ranking import with_rank
+from holdfast.operators.summaries import summarize
 from holdfast.schema import ATTRIBUTES, KEY, LABEL, TEXT_ATTRIBUTES
 from holdfast.sources.tables import small_table
 
@@ -82,21 +83,16 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
 
     Theta sketches depend only on the set of values, so repeats and row order change nothing.
     """
-    summaries = []
-    for name, sql_type in rows.dtypes:
+
+    def sketch(name: str, sql_type: str) -> dict[str, Column]:
         # Sketches skip empty text and know few types, so anything but a number is hashed first.
         value = F.col(name)
         if sql_type not in ("int", "bigint", "double"):
             value = F.when(value.isNotNull(), F.xxhash64(value))
         estimate = F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_BITS))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("n_filled"),
-                estimate.alias("estimate"),
-            )
-        )
-    return with_nan_as_null(rows).agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+        return {"column_name": F.lit(name), "n_filled": F.count(name), "estimate": estimate}
+
+    return summarize(with_nan_as_null(rows), [sketch(*column) for column in rows.dtypes])
 
 
 def quartiles(rows: DataFrame, columns: Sequence[str]) -> Quantiles:
@@ -106,21 +102,20 @@ def quartiles(rows: DataFrame, columns: Sequence[str]) -> Quantiles:
 
 def describe(rows: DataFrame, column_quartiles: Quantiles) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each column's finite values."""
-    summaries = []
-    for name, values in column_quartiles.items():
+
+    def description(name: str) -> dict[str, Column]:
         value = finite(F.col(name))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(value).alias("n"),
-                F.avg(value).alias("mean_value"),
-                F.stddev_samp(value).alias("std_value"),
-                F.min(value).alias("min_value"),
-                *[F.lit(q).cast("double").alias(f"q{i}") for i, q in enumerate(values, 1)],
-                F.max(value).alias("max_value"),
-            )
-        )
-    return rows.agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+        return {
+            "column_name": F.lit(name),
+            "n": F.count(value),
+            "mean_value": F.avg(value),
+            "std_value": F.stddev_samp(value),
+            "min_value": F.min(value),
+            **{f"q{i}": F.lit(q).cast("double") for i, q in enumerate(column_quartiles[name], 1)},
+            "max_value": F.max(value),
+        }
+
+    return summarize(rows, map(description, column_quartiles))
 
 
 def ranked_values(customers: DataFrame, bins: TenureBins) -> DataFrame:

@@ -19,6 +19,10 @@ def _active(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("lifecycle_stage") == "active")
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("start_time"), F.asc("run_id")]
+
+
 def latest_metrics(log: DataFrame) -> DataFrame:
     """The last entry per run and metric: greatest step, then time, then value, with null least.
 
@@ -45,17 +49,18 @@ def list_runs(
     An unknown experiment has no runs.
     """
     wanted = experiments.where(F.col("experiment_name") == experiment).select("experiment_id")
-    own = _active(runs).join(wanted, "experiment_id", "left_semi").select(
-        "run_id", "start_time", "status"
-    )
-    ranked = with_rank(own, [], [F.desc_nulls_last("start_time"), F.asc("run_id")])
+    own = _active(runs).join(wanted, "experiment_id", "left_semi")
+    ranked = with_rank(own.select("run_id", "start_time", "status"), [], _newest_first())
+    run_ids = Lookup.of(ranked.select("run_id"))
     metric_lists = (
-        latest_metrics(metrics)
+        latest_metrics(run_ids.prefilter(metrics, ["run_id"]))
         .groupBy("run_id")
         .agg(_entry_list("metric_name", "metric_value").alias("metrics"))
     )
-    param_lists = params.groupBy("run_id").agg(
-        _entry_list("param_name", "param_value").alias("params")
+    param_lists = (
+        run_ids.prefilter(params, ["run_id"])
+        .groupBy("run_id")
+        .agg(_entry_list("param_name", "param_value").alias("params"))
     )
     return (
         ranked.join(metric_lists, "run_id", "left")
@@ -93,10 +98,9 @@ def top_runs(
     children = runs.where(F.col("parent_run_id").isNotNull())
     trainings = children.join(params.groupBy("run_id").agg(*values), "run_id")
     # A winner can be its family's latest training run itself, so the second latest is kept too.
-    newest_first = [F.desc_nulls_last("start_time"), F.asc("run_id")]
     training = F.struct(F.col("run_id").alias("training_run_id"), *param_names)
     families = (
-        top_per_group(trainings, ["parent_run_id"], newest_first, 2, "recency")
+        top_per_group(trainings, ["parent_run_id"], _newest_first(), 2, "recency")
         .groupBy("parent_run_id")
         .agg(
             F.max(F.when(F.col("recency") == 1, training)).alias("latest"),

@@ -1,5 +1,6 @@
 """Z-scores by the population deviation, which Spark ML's StandardScaler does not offer."""
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite
+from holdfast.operators.summaries import summarize
 from holdfast.sources.tables import read_document, write_document
 
 
@@ -18,6 +20,12 @@ class Scale(NamedTuple):
     least: float | None
     greatest: float | None
 
+    def is_close(self, other: "Scale") -> bool:
+        """Whether both are the same, up to the order in which their sums were taken."""
+        if None in (*self, *other):
+            return self == other
+        return all(math.isclose(mine, theirs, abs_tol=1e-12) for mine, theirs in zip(self, other))
+
     def z_score(self, value: Column) -> Column:
         """How many deviations ``value`` lies above the mean; null where that is not finite."""
         if self.mean is None or self.deviation is None:
@@ -58,16 +66,14 @@ def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
 
 def input_shift(rows: DataFrame, scales: Mapping[str, Scale], by: str) -> DataFrame:
     """Per group and fitted column: its mean z-score and how many values leave the fitted range."""
-    shifts = []
-    for name, scale in scales.items():
-        value = finite(F.col(name))
-        in_range = value.between(F.lit(scale.least), F.lit(scale.greatest))
-        shifts.append(
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.count(value).alias("n"),
-                scale.z_score(F.avg(value)).alias("mean_z"),
-                F.count_if(~in_range).alias("n_outside"),
-            )
-        )
-    return rows.groupBy(by).agg(F.array(*shifts).alias("shifts")).select(by, F.inline("shifts"))
+
+    def shift(name: str) -> dict[str, Column]:
+        value, scale = finite(F.col(name)), scales[name]
+        return {
+            "feature": F.lit(name),
+            "n": F.count(value),
+            "mean_z": scale.z_score(F.avg(value)),
+            "n_outside": F.count_if(~value.between(F.lit(scale.least), F.lit(scale.greatest))),
+        }
+
+    return summarize(rows, map(shift, scales), [by])

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.delimited import CsvFormat
 from holdfast.operators.joins import Lookup
+from holdfast.schema import SCHEMAS
+from holdfast.sources.folders import child, list_names, read_text
+from holdfast.sources.tables import small_table
 from holdfast.sources.workspace import stage
 
 # Standard CSV: quotes are doubled, and spaces belong to the value.
@@ -70,7 +73,10 @@ def stream_extract_files(
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files in ``folder`` in the shape of the ``report_files`` table."""
-    return spark.read.text(folder, wholetext=True).select(
-        _from_uri(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("sql_text")
-    )
+    """Read the '.sql' files in ``folder`` in the shape of the ``report_files`` table.
+
+    They are opened directly, since Spark's readers pass over empty files and names like '_a.sql'.
+    """
+    names = [name for name in list_names(spark, folder) if name.endswith(".sql")]
+    files = [(name, read_text(spark, child(folder, name))) for name in sorted(names)]
+    return small_table(spark, files, SCHEMAS["report_files"])

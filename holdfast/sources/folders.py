@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file, without a byte order mark."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig", "replace")
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, path = _resolve(spark, location)

@@ -16,14 +16,13 @@ from tests.odd_tables import odd_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # Tiny inputs never repay the work of the JVM's optimising compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },

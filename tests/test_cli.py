@@ -78,6 +78,7 @@ def test_extracts_and_reports_are_read_from_folders(spark, run, odd_dir, tmp_pat
     (tmp_path / "sql" / "one customer.sql").write_text(
         "SELECT *\nFROM customer_churn WHERE customer_id = 1;\n"
     )
+    (tmp_path / "sql" / "_blank.sql").touch()
     assert "4711" in run("clean", extracts=tmp_path / "extracts", output=tmp_path / "clean")
     customers = table_path(odd_dir, "customer_churn")
     run(
@@ -86,7 +87,9 @@ def test_extracts_and_reports_are_read_from_folders(spark, run, odd_dir, tmp_pat
         customers=customers,
         output=tmp_path / "reports",
     )
-    assert Edition.current(spark, str(tmp_path / "reports")).result("one customer.sql").count() == 1
+    edition = Edition.current(spark, str(tmp_path / "reports"))
+    assert edition.result("one customer.sql").count() == 1
+    assert edition.status().where("status = 'error'").first().report == "_blank.sql"
 
 
 def test_the_configured_query_is_fetched_from_the_configured_database(
