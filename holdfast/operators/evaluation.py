@@ -130,15 +130,19 @@ def tracked_metrics(evaluated: DataFrame, keep: Sequence[str]) -> DataFrame:
 def score_slicer(scored: DataFrame) -> Bucketizer:
     """Cuts the score range into slices that hold about equally many of ``scored``'s rows.
 
-    Each cut is an odd-numbered slice of its own, and a score that many rows share is always a cut.
-    The cuts come from a sample: they balance the work and have no bearing on the results.
+    It counts the cuts that a score has ``reached`` and ``passed``. They differ for a score on a
+    cut, and a score that many rows share is always one. The cuts come from a sample: they balance
+    the work and have no bearing on the results.
     """
     slices = min(_SLICES_PER_TASK * shuffle_partitions(scored), _MAX_SLICES)
     sample = usable_scores(scored).select("score").sample(_SLICE_SAMPLE, 0)
-    cuts = sample.approxQuantile("score", [i / slices for i in range(1, slices)], 0.25 / slices)
-    edges = {edge for cut in map(abs, [1.0, *cuts]) for edge in (cut, math.nextafter(cut, 2))}
+    found = sample.approxQuantile("score", [i / slices for i in range(1, slices)], 0.25 / slices)
+    cuts = sorted({1.0, *map(abs, found)})
+    just_above = [math.nextafter(cut, math.inf) for cut in cuts]
     return Bucketizer(
-        splits=[-math.inf, *sorted(edges), math.inf], inputCol="score", outputCol="slice"
+        splitsArray=[[-math.inf, *edges, math.inf] for edges in (cuts, just_above)],
+        inputCols=["score", "score"],
+        outputCols=["reached", "passed"],
     )
 
 
@@ -180,7 +184,8 @@ def evaluate(scored: DataFrame, by: Sequence[str], slicer: Bucketizer | None = N
     rows = usable_scores(scored).select(*by, LABEL, F.abs("score").alias("score"))
     sliced = (slicer or score_slicer(scored)).transform(rows).withColumns(
         {
-            "salt": F.when(F.col("slice") % 2 == 1, F.spark_partition_id()),
+            "slice": F.col("reached") + F.col("passed"),
+            "salt": F.when(F.col("reached") > F.col("passed"), F.spark_partition_id()),
             "leavers": F.col(LABEL),
             "stayers": 1 - F.col(LABEL),
         }

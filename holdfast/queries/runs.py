@@ -14,9 +14,11 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+# NaN is found by its text, since DuckDB can fold isnan() away on the word of Parquet statistics.
 LATEST_METRICS_SQL = """
-    SELECT * FROM (SELECT * REPLACE (if(isnan(metric_value), NULL, metric_value) AS metric_value)
-                   FROM logged_metrics)
+    SELECT * FROM (
+        SELECT * REPLACE (if(metric_value::VARCHAR LIKE '%nan', NULL, metric_value) AS metric_value)
+        FROM logged_metrics)
     QUALIFY row_number() OVER (PARTITION BY run_id, metric_name
         ORDER BY step DESC, logged_time DESC, metric_value DESC NULLS LAST) = 1"""
 

@@ -1,5 +1,6 @@
 """Classifier measures against known values, brute force and Spark ML's evaluator."""
 
+import math
 import random
 from collections import defaultdict
 
@@ -40,6 +41,14 @@ def test_auc_equals_the_share_of_rightly_ordered_pairs(spark, odd_dir):
     assert_same_rows(evaluate(scores, ["run_id"]).select("run_id", "auc"), expected)
 
 
+def test_heavy_ties_on_neighbouring_doubles_keep_the_auc_exact(spark):
+    draw = random.Random(4)
+    tied = [0.25, math.nextafter(0.25, 1)]
+    rows = [(draw.randint(0, 1), draw.choice([*tied, draw.random()])) for _ in range(2000)]
+    scores = small_table(spark, rows, "churn int, score double").repartition(5)
+    assert evaluate(scores, []).first().auc == pytest.approx(pairwise_auc(rows), abs=1e-12)
+
+
 def test_auc_equals_the_unbinned_evaluator_of_spark_ml(spark, small_dir):
     scores = usable_scores(read_table(spark, small_dir, "holdout_scores"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="churn", numBins=0)
