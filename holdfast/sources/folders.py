@@ -55,3 +55,16 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, path = _resolve(spark, location)
     file_system.create(path, False).close()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and host, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
