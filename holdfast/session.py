@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,8 +42,8 @@ def run_concurrently(
 ) -> list[T]:
     """Call ``actions`` in threads so that their Spark jobs overlap; return results in order.
 
-    The threads inherit the caller's job group. The first failure, or an interrupt, stops the other
-    actions and is then raised.
+    The threads inherit the caller's job group and context variables. The first failure, or an
+    interrupt, stops the other actions and is then raised.
     """
     context, tag = spark.sparkContext, f"holdfast-{uuid.uuid4().hex}"
 
@@ -51,7 +52,10 @@ def run_concurrently(
         return action()
 
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(tagged), each) for each in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), action)
+            for action in actions
+        ]
         try:
             for future in as_completed(futures):
                 future.result()

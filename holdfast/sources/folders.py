@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -68,3 +69,22 @@ def qualified(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme and host, so that it means the same on every machine."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().toString()
+
+
+class OwnFolders:
+    """The folders that this run has made, which are the only ones that the library removes."""
+
+    def __init__(self) -> None:
+        self._sessions: dict[str, SparkSession] = {}
+
+    def claim(self, spark: SparkSession, location: str) -> str:
+        """Note that ``location`` is about to be written. One that exists already is not claimed."""
+        if not exists(spark, location):
+            self._sessions[location] = spark
+        return location
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        """Remove the claimed folders that are no longer ``needed``."""
+        for location in self._sessions.keys() - set(needed):
+            file_system, path = _resolve(self._sessions.pop(location), location)
+            file_system.delete(path, True)

@@ -1,20 +1,24 @@
 """Outputs that are replaced as a whole, so that a stopped job leaves the last good one readable.
 
-Each write goes to a new numbered folder and counts only once its marker exists. Earlier versions
-stay, both for readers that are still on them and for the store's own retention rules to expire.
+Each write goes to a new numbered folder and counts only once its marker exists. A writer removes
+the versions that it made itself once ``keep`` newer ones exist, which leaves readers time to finish.
+Versions from earlier runs stay, for the store's own retention rules to expire.
 """
 
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.sources.folders import child, create_marker, exists, list_names
-from holdfast.sources.tables import small_table, write_table
+from holdfast.sources.folders import OwnFolders, child, create_marker, exists, list_names
+from holdfast.sources.tables import read_document, small_table, write_document, write_table
 
+KEEP_VERSIONS = 3
 _MARKER = "_PUBLISHED"
 
 
@@ -24,33 +28,49 @@ class VersionedFolder:
 
     spark: SparkSession
     root: str
+    keep: int = field(default=KEEP_VERSIONS, kw_only=True)
+    _own: OwnFolders = field(default_factory=OwnFolders, init=False)
+    # For each of the newest versions that this writer made, the folders that hold its data.
+    _kept: deque[set[str]] = field(default_factory=deque, init=False)
 
     def latest(self) -> int | None:
         """The number of the newest complete version."""
         for number in sorted(self._numbers(), reverse=True):
-            if exists(self.spark, child(self._path(number), _MARKER)):
+            if exists(self.spark, child(self.path(number), _MARKER)):
                 return number
         return None
 
     def current(self) -> str | None:
         """The location of the newest complete version."""
         number = self.latest()
-        return None if number is None else self._path(number)
+        return None if number is None else self.path(number)
+
+    def next_number(self) -> int:
+        """A number above those of all versions, complete or not."""
+        return max(self._numbers(), default=-1) + 1
+
+    def path(self, number: int) -> str:
+        """The location of a version."""
+        return child(self.root, f"v{number:08d}")
 
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[str]:
-        """Yield the location of the next version, which becomes current if the block succeeds."""
-        location = self._path(max(self._numbers(), default=-1) + 1 if number is None else number)
-        yield location
+    def publish(self, number: int | None = None, needs: Sequence[int] = ()) -> Iterator[str]:
+        """Yield the location of the next version, which becomes current if the block succeeds.
+
+        The earlier versions that it ``needs`` last as long as it does.
+        """
+        location = self.path(self.next_number() if number is None else number)
+        yield self._own.claim(self.spark, location)
         create_marker(self.spark, child(location, _MARKER))
+        self._kept.append({location, *map(self.path, needs)})
+        if len(self._kept) > max(self.keep, 1):
+            self._kept.popleft()
+            self._own.remove_all_but(set().union(*self._kept))
 
     def _numbers(self) -> list[int]:
         names = list_names(self.spark, self.root)
         return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)]
 
-    def _path(self, number: int) -> str:
-        return child(self.root, f"v{number:08d}")
-
 
 @dataclass(frozen=True)
 class VersionedTable(VersionedFolder):
@@ -69,3 +89,48 @@ class VersionedTable(VersionedFolder):
         """Make ``rows`` the table's content and return them as stored."""
         with self.publish(number) as location:
             return write_table(rows, location)
+
+
+@dataclass(frozen=True)
+class BucketedTable(VersionedFolder):
+    """A Parquet table in hash buckets, of which a merge rewrites only those that it touches.
+
+    Each version has a manifest that names, for every bucket, the version that holds its rows.
+    """
+
+    schema: str | StructType
+    bucket_by: Sequence[str]
+    n_buckets: int
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first write."""
+        return self._read(dict(enumerate(self._manifest())))
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], number: int
+    ) -> None:
+        """Store ``combine(stored rows, changes)`` for the buckets of ``changes`` as a version."""
+        held_in = self._manifest()
+        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(len(held_in))).alias("bucket")
+        touched = {row.bucket: held_in[row.bucket] for row in changes.select(bucket).distinct().collect()}
+        merged = combine(self._read(touched), changes).select("*", bucket).repartition("bucket")
+        held_in = [number if place in touched else held for place, held in enumerate(held_in)]
+        with self.publish(number, [held for held in held_in if held is not None]) as location:
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(child(location, "rows"))
+            write_document(self.spark, {"held_in": held_in}, child(location, "manifest"))
+
+    def _manifest(self) -> list[int | None]:
+        """A table keeps the number of buckets that it began with."""
+        if location := self.current():
+            return read_document(self.spark, child(location, "manifest"))["held_in"]
+        return [None] * self.n_buckets
+
+    def _read(self, held_in: dict[int, int | None]) -> DataFrame:
+        folders = [
+            child(self.path(version), "rows", f"bucket={bucket}")
+            for bucket, version in held_in.items()
+            if version is not None
+        ]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)

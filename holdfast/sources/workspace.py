@@ -4,14 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.folders import child
+from holdfast.sources.folders import OwnFolders, child
 from holdfast.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged: ContextVar[OwnFolders | None] = ContextVar("staged", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -40,9 +43,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staging_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for intermediate data, which an enclosing ``released_stages`` removes."""
+    folder = new_folder(spark, purpose)
+    if own := _staged.get():
+        own.claim(spark, folder)
+    return folder
+
+
+@contextmanager
+def released_stages() -> Iterator[None]:
+    """Remove what a block staged once it ends. Whatever outlives it must be written elsewhere."""
+    own = OwnFolders()
+    token = _staged.set(own)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        own.remove_all_but(())
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into Parquet, so that later passes read only the columns they need."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    return write_table(rows, staging_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
