@@ -41,8 +41,16 @@ def parse_decimal(text: Column) -> Column:
 
 
 def _parse_scaled_whole(text: Column) -> Column:
-    magnitude, exact = F.abs(parse_decimal(text)), text.try_cast("decimal(38,19)")
-    return F.when(magnitude == 0, 0).when(magnitude.between(1, 1e19) & (exact % 1 == 0), exact)
+    """The plain digits of a decimal number that is whole, found by moving its point."""
+    mantissa = F.substring_index(F.lower(text), "e", 1)
+    before_point = F.length(F.substring_index(mantissa, ".", 1))
+    signed = F.regexp_replace(F.replace(mantissa, F.lit(".")), r"(?<!0)0++\z", "")
+    digits = F.regexp_replace(signed, r"\A[+-]?0*+", "")
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"))
+    zeros = before_point + exponent - F.length(signed)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    moved = F.when(zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int"))))
+    return F.when(text.rlike(DECIMAL_PATTERN), F.when(digits == "", "0").otherwise(moved))
 
 
 def parse_whole(text: Column, sql_type: str = "bigint") -> Column:

@@ -10,42 +10,38 @@ from holdfast.operators.cleaning import with_parsed_numbers
 from holdfast.schema import ATTRIBUTE_FIELDS, ATTRIBUTES, Field
 
 BODY_ERROR = "body"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-# Numbers are read as text and checked later. A variant remembers whether text was a JSON string.
-_RECORD_FIELDS = ", ".join(
-    f"{field.external}: {'variant' if field.sql_type == 'string' else 'string'}"
-    for field in ATTRIBUTE_FIELDS
-)
-_DOCUMENT = f"struct<items: array<struct<{_RECORD_FIELDS}>>, closed: boolean, unparsed: string>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark's parser rounds numbers, and does not tell a string from other values once it is text. So
+# each string and number of a body is first rewritten as a string that begins with a tag: a tab for
+# a number, and a quote and 't' for a string, whose own opening quote takes up the backslash.
+_STRING = r'(")((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+_TAGGED = r'"\\$1t$2$3"'
+_STRING_TAG, _NUMBER_TAG = '"t', "\t"
+_RECORD = ", ".join(f"`{_STRING_TAG}{field.external}` string" for field in ATTRIBUTE_FIELDS)
 
 
 def _with_elements(requests: DataFrame) -> DataFrame:
-    """Add ``elements``, the raw fields of each; null unless the whole body is one JSON array.
+    """Add ``elements``, the tagged text of each; null unless the whole body is one JSON array.
 
-    The fast parser gives up on an array that holds anything but objects. Only such bodies are read
-    again, as variants, where an element that is no object simply becomes null.
+    Spark stops reading after the first value, so the body is parsed in a list with an end mark. No
+    body can forge that mark, as it is the only string without a tag.
     """
-    # Spark stops reading after the first value. Inside an object, trailing text is an error.
-    wrapped = F.concat(F.lit('{"items":'), F.col("body"), F.lit(',"closed":true}'))
-    second_reading = F.try_variant_get(F.try_parse_json(wrapped), "$", _DOCUMENT)
+    tagged = F.regexp_replace("body", f"{_STRING}|{_NUMBER}", _TAGGED)
+    wrapped = F.concat(F.lit("["), tagged, F.lit(',["end"]]'))
     document = F.col("document")
-    return (
-        requests.withColumn("document", F.from_json(wrapped, _DOCUMENT, _STRICT_JSON))
-        .withColumn("document", F.nvl2(document["unparsed"], second_reading, document))
-        .withColumn("elements", F.when(document["closed"], document["items"]))
-    )
+    is_one_array = F.get(document, 1) == F.array(F.lit("end"))
+    parsed = requests.withColumn("document", F.from_json(wrapped, "array<array<string>>", _STRICT_JSON))
+    return parsed.withColumn("elements", F.when(is_one_array, F.get(document, 0)))
 
 
-def _field_text(element: Column, field: Field) -> Column:
-    """A field of an element as text. Text attributes must be JSON strings, or they are null."""
-    value = element[field.external]
-    if field.sql_type != "string":
-        return value
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _field_text(record: Column, field: Field) -> Column:
+    """A field of a record without its tag; null unless it is a string, or a number where allowed."""
+    value = record[f"{_STRING_TAG}{field.external}"]
+    tags = [_STRING_TAG] if field.sql_type == "string" else [_STRING_TAG, _NUMBER_TAG]
+    untagged = [F.when(value.startswith(tag), F.substr(value, F.lit(len(tag) + 1))) for tag in tags]
+    return F.coalesce(*untagged)
 
 
 def distinct_requests(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -65,8 +61,9 @@ def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     items = elements.select(
         *ids, "unreadable", F.posexplode_outer("elements").alias("place", "item")
     )
-    texts = items.withColumns(
-        {field.column: _field_text(F.col("item"), field) for field in ATTRIBUTE_FIELDS}
+    record = F.from_json(F.when(F.col("item").startswith("{"), F.col("item")), _RECORD)
+    texts = items.withColumn("record", record).withColumns(
+        {field.column: _field_text(F.col("record"), field) for field in ATTRIBUTE_FIELDS}
     )
     typed = with_parsed_numbers(texts, ATTRIBUTE_FIELDS)
     failing = [F.when(F.col(field.column).isNull(), field.external) for field in ATTRIBUTE_FIELDS]

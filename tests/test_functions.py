@@ -44,9 +44,15 @@ def test_whole_numbers_are_parsed_exactly(spark):
         "+7.": 7,
         "4.5e1": 45,
         ".0": 0,
+        "-0e-400": 0,
+        "-1200E-2": -12,
+        "0.00307e+6": 3070,
+        f"1{'0' * 400}e-399": 10,
+        "9.223372036854775807e18": 2**63 - 1,
         f"{2**63 - 1}.0": 2**63 - 1,
     }
     refused = ["4.5", "", "x", " 1", "1\n", "1e-30", "1e999", str(2**63), "1.00000000000000001"]
+    refused += ["1e-400", "30.00000000000000000001", "1201e-2", "1e19", f"1e{'9' * 400}"]
     check(spark, parse_whole, "string", accepted | dict.fromkeys(refused))
 
 

@@ -5,11 +5,27 @@ import json
 import pytest
 
 from holdfast.operators.requests import parse_requests
-from holdfast.sources.tables import small_table
-from tests.odd_tables import record
+from holdfast.plans.scoring import answer
+from holdfast.sources.tables import small_table, stream_as
+from holdfast.streaming.requests import follow_scores
+from tests.odd_tables import START, record, write_rows
+from tests.support import assert_same_rows
 
 GOOD = json.dumps(record())
 ALL_FIELDS = ",".join(record())
+MIXED = f'[7,{GOOD},{{"n":1,"n":2}}]'
+# Bodies that are no JSON, but might become so inside a wrapper or once numbers are quoted.
+FORGED = [
+    f'[{GOOD}],"x":1',
+    f'[{GOOD}],"closed":true}} junk',
+    f'[],"items":[{GOOD}]',
+    f'[{GOOD}],["end"]] junk',
+    f"[{GOOD}],[{GOOD}]",
+    f"[{GOOD}]]",
+    f"[{GOOD}",
+    f"[{GOOD},{{1:2}}]",
+    f"[{GOOD},01]",
+]
 
 
 @pytest.mark.parametrize(
@@ -25,8 +41,26 @@ ALL_FIELDS = ",".join(record())
         (f'["", {GOOD}]', [(1, None, ALL_FIELDS), (2, 40, "")]),
         ('[7, {"items": [], "closed": true}]', [(1, None, ALL_FIELDS), (2, None, ALL_FIELDS)]),
         ("[]", [(0, None, None)]),
+        *[(body, [(0, None, "body")]) for body in FORGED],
+        (MIXED, [(1, None, ALL_FIELDS), (2, 40, ""), (3, None, ALL_FIELDS)]),
+        (f'[{GOOD}, {GOOD[:-1]}, "Gender": {{"a":1,"a":2}}}}]', [(1, 40, ""), (2, 40, "Gender")]),
+        (json.dumps([GOOD, [record()]]), [(1, None, ALL_FIELDS), (2, None, ALL_FIELDS)]),
+        (f"[{GOOD.replace('40', '1e-400')}]", [(1, None, "Age")]),
+        (f"[{GOOD.replace('40', '30.00000000000000000001')}]", [(1, None, "Age")]),
+        (json.dumps([record(Age="\t4", Gender=7)]), [(1, None, "Age,Gender")]),
+        (json.dumps([record(Gender='\\" 1,' * 50_000)]), [(1, 40, "")]),
     ],
+    ids=lambda value: value[-24:] if isinstance(value, str) else "",
 )
 def test_item_number_age_and_errors(spark, body, expected):
     parsed = parse_requests(small_table(spark, [(1, body)], "request_id bigint, body string"))
     assert parsed.select("item_no", "age", "errors").collect() == expected
+
+
+def test_answers_and_stream_scores_follow_the_parser(spark, model_folder, tmp_path):
+    rows = [(number, "app", START, body) for number, body in enumerate([MIXED, *FORGED[:3]])]
+    log = write_rows(tmp_path / "log.parquet", "predict_requests", rows)
+    answers = answer(spark, model_folder, log, str(tmp_path)).select("status", "n_customers")
+    assert_same_rows(answers, [("invalid", 3), *[("invalid", None)] * 3])
+    stream = follow_scores(stream_as(spark, log, "predict_requests"), model_folder, str(tmp_path / "s"))
+    assert_same_rows(stream.finish().select("request_id", "item_no"), [(0, 2)])
