@@ -1,5 +1,7 @@
 """The data behind a chart of any report result, chosen from the result's columns."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -14,17 +16,21 @@ _BAR_CHARTS = (
     ("rates", "contract_length", "churn_rate"),
     ("rates", "gender", "churn_rate"),
 )
+_UNGROUPABLE = re.compile(r"\b(variant|map|geometry|geography)\b")
 
 
 def _by_position(result: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """The result under neutral column names, and its columns by the names that analysts wrote.
 
-    Those may repeat or hold any character. Of a repeated name, the first column counts.
+    Those may repeat or hold any character. Of a repeated name, the first column counts. Types that
+    Spark cannot group by become text.
     """
     columns = {}
     for index, name in enumerate(result.columns):
         columns.setdefault(name, F.col(f"c{index}"))
-    return result.toDF(*[f"c{index}" for index in range(len(result.columns))]), columns
+    rows = result.toDF(*[f"c{index}" for index in range(len(result.columns))])
+    ungroupable = [name for name, sql_type in rows.dtypes if _UNGROUPABLE.search(sql_type)]
+    return rows.withColumns({name: F.col(name).cast("string") for name in ungroupable}), columns
 
 
 def _find(columns: dict[str, Column], wanted: str) -> Column | None:

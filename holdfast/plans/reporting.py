@@ -6,8 +6,7 @@ edition current, so a report that has become empty or broken leaves no stale res
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -23,8 +22,10 @@ from holdfast.plans.ingestion import CUSTOMER_TABLE
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.session import run_concurrently
 from holdfast.sources.folders import child, safe_name
+from holdfast.sources.sql import single_query, temporary_view
 from holdfast.sources.tables import read_input, read_parts, small_table, write_table
 from holdfast.sources.versions import VersionedFolder
+from holdfast.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +69,10 @@ class Edition:
         return self.spark.read.parquet(self.location("results", report))
 
     def charts(self) -> DataFrame:
-        """The chart data of all reports."""
+        """The chart data of all reports. Raises if a report has rows but its chart failed."""
+        failed = self.status().where("status = 'ok' AND message IS NOT NULL").collect()
+        if failed:
+            raise RuntimeError("; ".join(sorted(report.message for report in failed)))
         return read_parts(self.spark, child(self.folder, "charts"), _CHART_SCHEMA)
 
 
@@ -110,13 +114,15 @@ def _run_report(
 ) -> _Outcome:
     try:
         result = build()
-        if result.isEmpty():
-            return _Outcome(name, "empty", 0)
-        stored = write_table(_storable(result), edition.location("results", name))
+        # The cache lets the report run once, and yet be written only if it has rows.
+        with cached(_storable(result)) as rows:
+            if not (n_rows := rows.count()):
+                return _Outcome(name, "empty", 0)
+            stored = write_table(rows, edition.location("results", name))
     except _REPORT_FAILURES as error:
         return _Outcome(name, "error", None, _explain_failure(name, error))
     remark = _write_chart(edition, name, stored.toDF(*result.columns)) if charts else None
-    return _Outcome(name, "ok", stored.count(), remark)
+    return _Outcome(name, "ok", n_rows, remark)
 
 
 def publish_reports(
@@ -147,36 +153,12 @@ def run_standard_reports(spark: SparkSession, customers: str, output: str) -> Ed
     return publish_reports(spark, reports, output)
 
 
-def _single_query(spark: SparkSession, text: str | None) -> DataFrame:
-    if not text or text.isspace():
-        raise ValueError("The file holds no query")
-    # Spark runs a command such as DROP as soon as it sees one. DESCRIBE QUERY admits only queries.
-    spark.sql(f"DESCRIBE QUERY {text}")
-    return spark.sql(text)
-
-
-@contextmanager
-def _temporary_view(rows: DataFrame, name: str) -> Iterator[None]:
-    """Let SQL see ``rows`` as ``name``, and afterwards whatever it saw before."""
-    spark = rows.sparkSession
-    shown = spark.sql(f"SHOW VIEWS LIKE '{name}'").collect()
-    shadowed = spark.table(name) if any(view.isTemporary for view in shown) else None
-    rows.createOrReplaceTempView(name)
-    try:
-        yield
-    finally:
-        if shadowed is None:
-            spark.catalog.dropTempView(name)
-        else:
-            shadowed.createOrReplaceTempView(name)
-
-
 def run_sql_reports(
     report_files: DataFrame, customers: DataFrame, output: str, charts: bool = True
 ) -> Edition:
     """Publish the result of each '.sql' file, one Spark SQL query over ``customer_churn``."""
     spark = customers.sparkSession
     files = report_files.where(F.col("file_name").endswith(".sql")).collect()
-    reports = {file.file_name: partial(_single_query, spark, file.sql_text) for file in files}
-    with _temporary_view(customers, CUSTOMER_TABLE):
+    reports = {file.file_name: partial(single_query, spark, file.sql_text) for file in files}
+    with temporary_view(customers, CUSTOMER_TABLE):
         return publish_reports(spark, reports, output, charts)

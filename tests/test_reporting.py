@@ -193,3 +193,26 @@ def test_exploration_writes_each_section_as_a_table(spark, odd_dir, tmp_path):
     ]
     assert_matches_sql(boxes, profiles.BOX_PLOTS_SQL, odd_dir)
     assert sorted(row.customer_id for row in preview.collect()) == [-5, 1, 2, 3, 4]
+
+
+def test_a_report_runs_once_and_an_empty_one_publishes_nothing(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted", lambda value: calls.add(1) or value, "bigint")
+    files = {"a.sql": "SELECT sum(counted(id)) FROM range(5)", "b.sql": "SELECT id FROM range(0)"}
+    edition = publish(spark, files, tmp_path)
+    assert calls.value == 5
+    assert os.listdir(f"{edition.folder}/results") == os.listdir(f"{edition.folder}/charts") == ["a"]
+
+
+def test_values_that_cannot_be_grouped_are_counted_as_text(spark, tmp_path):
+    files = {"v.sql": "SELECT parse_json(concat('[', id % 2, ']')) FROM range(20000)"}
+    bars = publish(spark, files, tmp_path).charts().select("kind", "x", "y")
+    assert_same_rows(bars, [("counts", "[0]", 10_000), ("counts", "[1]", 10_000)])
+
+
+def test_a_failed_chart_reaches_whoever_asks_for_the_charts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.plans.reporting.chart_data", lambda rows: rows.select("absent"))
+    edition = publish(spark, {"a.sql": "SELECT 1"}, tmp_path)
+    assert edition.result("a.sql").count() == 1
+    with pytest.raises(RuntimeError, match="chart of a.sql"):
+        edition.charts()
