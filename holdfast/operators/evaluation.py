@@ -254,3 +254,34 @@ def sweep_thresholds(scored: DataFrame, by: Sequence[str], step_pct: int = 5) ->
     ]
     thresholds = F.explode(F.lit(list(range(step_pct, 100, step_pct))))
     return levels.withColumn("threshold_pct", thresholds).groupBy(*by, "threshold_pct").agg(*counts)
+
+
+def calibration(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per group and equal band of the score range: the mean score and the share that churned.
+
+    A band includes its upper end, and the first also 0. Empty bands are listed, with null means.
+    """
+    nearest = F.rint(F.col("score") * bands).cast("int")
+    band = F.greatest(nearest + (F.col("score") > nearest / bands).cast("int"), F.lit(1))
+    totals = F.struct(
+        F.count("*").alias("n"), F.sum(LABEL).alias("churned"), F.avg("score").alias("mean")
+    )
+    filled = usable_scores(scored).groupBy(*by, band.alias("band_no")).agg(totals.alias("totals"))
+    by_band = F.map_from_entries(F.collect_list(F.struct("band_no", "totals"))).alias("by_band")
+    every_band = F.explode(F.sequence(F.lit(1), F.lit(bands)))
+    own = F.try_element_at("by_band", F.col("band_no"))
+    return (
+        filled.groupBy(*by)
+        .agg(by_band)
+        .withColumn("band_no", every_band)
+        .select(
+            *by,
+            "band_no",
+            ((F.col("band_no") - 1) / bands).alias("band_low"),
+            (F.col("band_no") / bands).alias("band_high"),
+            F.zeroifnull(own["n"]).alias("n_rows"),
+            F.zeroifnull(own["churned"]).alias("n_churned"),
+            own["mean"].alias("mean_score"),
+            (own["churned"] / own["n"]).alias("observed_share"),
+        )
+    )

@@ -119,3 +119,19 @@ def metrics_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.with_rates(evaluated).select(
         *_RUN, "contract_length", "n_rows", "n_churned", F.col("tp").alias("n_caught"), "auc"
     )
+
+
+SCORE_BANDS_SQL = f"""
+    WITH bands AS (
+        SELECT run_id, no::INT AS band_no, (no - 1) / 10 AS band_low, no / 10 AS band_high
+        FROM (SELECT DISTINCT run_id FROM {USABLE_SCORES}), range(1, 11) AS numbers(no))
+    SELECT bands.*, count(score) AS n_rows, count(*) FILTER (churn = 1) AS n_churned,
+        avg(score) AS mean_score, avg(churn) AS observed_share
+    FROM bands LEFT JOIN {USABLE_SCORES} AS scores ON scores.run_id = bands.run_id
+        AND score <= band_high AND score > if(band_no = 1, -1, band_low)
+    GROUP BY ALL"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed churn in ten score bands, for every scored run."""
+    return evaluation.calibration(_scores(spark, data_dir), _RUN)

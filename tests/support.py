@@ -5,18 +5,15 @@ from pathlib import Path
 
 import duckdb
 
-from holdfast.schema import SCHEMAS
-
 _DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "array<string>": "VARCHAR[]"}
 
 
 def connect(data_dir):
     """A DuckDB connection with a view of each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
     return connection
 
 
