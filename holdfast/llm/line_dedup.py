@@ -17,6 +17,7 @@ documents brings back the lines that others lost because of them.
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -144,7 +145,7 @@ class LineLedger:
     def __init__(self, spark: SparkSession, folder: str, rules: LineRules = LineRules()) -> None:
         self.spark, self.rules = spark, rules
         self._versions = VersionedFolder(spark, folder)
-        self._parts: list[str] = []
+        self._parts: list[int] = []
         if current := self._versions.current():
             manifest = read_document(spark, child(current, "manifest"))
             if LineRules(**manifest["rules"]) != rules:
@@ -185,25 +186,26 @@ class LineLedger:
     def compact(self) -> None:
         """Merge all versions into one, after which the earlier ones are no longer read."""
         counts = self.counts().withColumns({"n_before": F.col("n_docs"), "age_rank": F.lit(0)})
-        with self._versions.publish() as version:
+        with self._new_version(on_top_of=[]) as version:
             write_table(_netted(self._read("references")), child(version, "references"))
             write_table(counts, child(version, "counts"))
             write_table(self._read("filters"), child(version, "filters"))
-            parts = self._describe(version, [])
-        self._parts = parts
 
     def _read(self, table: str) -> DataFrame:
         parts = self._parts[-1:] if table == "filters" else self._parts
         if not parts:
             return small_table(self.spark, [], _TABLES[table])
-        folders = [child(self._versions.root, part, table) for part in parts]
+        folders = [child(self._versions.path(part), table) for part in parts]
         return self.spark.read.schema(_TABLES[table]).parquet(*folders)
 
-    def _describe(self, version: str, earlier: list[str]) -> list[str]:
-        parts = [*earlier, version.rpartition("/")[2]]
-        manifest = {"rules": asdict(self.rules), "parts": parts}
-        write_document(self.spark, manifest, child(version, "manifest"))
-        return parts
+    @contextmanager
+    def _new_version(self, on_top_of: list[int]) -> Iterator[str]:
+        parts = [*on_top_of, self._versions.next_number()]
+        with self._versions.publish(parts[-1], needs=on_top_of) as version:
+            yield version
+            manifest = {"rules": asdict(self.rules), "parts": parts}
+            write_document(self.spark, manifest, child(version, "manifest"))
+        self._parts = parts
 
     def _latest(self, counts: DataFrame) -> DataFrame:
         merged = _newest_counts(counts) if len(self._parts) > 1 else counts
@@ -215,13 +217,11 @@ class LineLedger:
         return held.withColumn("change", F.lit(-1))
 
     def _commit(self, changes: DataFrame) -> None:
-        with self._versions.publish() as version:
+        with self._new_version(on_top_of=self._parts) as version:
             changes = write_table(changes, child(version, "references"))
             counts = self._recounted(changes).withColumn("age_rank", F.lit(len(self._parts)))
             counts = write_table(counts, child(version, "counts"))
             write_table(self._refiltered(counts), child(version, "filters"))
-            parts = self._describe(version, self._parts)
-        self._parts = parts
 
     def _recounted(self, changes: DataFrame) -> DataFrame:
         """The new counts of the keys in ``changes``."""
