@@ -211,7 +211,8 @@ class SearchIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        n_words = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n)
+        lengths = F.zip_with("lengths", "copies", lambda length, n: length.cast("bigint") * n)
+        n_words = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, n: total + n)
         totals = self.shards.agg(F.count("*"), F.sum(F.size("members")), F.sum(n_words)).first()
         n_shards, n_docs, n_words = [total or 1 for total in totals]
         blocks = self._query_blocks(queries, block_bytes)
