@@ -44,6 +44,21 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_completions(read_corpus_table(spark, data_dir, "benchmark"))
 
 
+KEPT_LINES_SQL = r"""
+    WITH lines AS (
+        SELECT doc_id, no, line, translate(trim(line, e' \t\n\r\f' || chr(11)),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+        FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS no
+              FROM (SELECT doc_id, split(coalesce(text, ''), chr(10)) AS parts FROM documents))),
+    repeated AS (
+        SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 40
+        GROUP BY key HAVING count(DISTINCT doc_id) >= 5)
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper <> doc_id) AS n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY no)
+            FILTER (keeper IS NULL OR keeper = doc_id), '')) AS kept_sha256
+    FROM lines LEFT JOIN repeated USING (key) GROUP BY doc_id"""
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its lines, how many are repeated boilerplate, and a digest of what stays."""
     cleaned = drop_repeated_lines(read_documents(spark, data_dir))
@@ -76,6 +91,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+BEST_MATCHES_SQL = r"""
+    WITH counts AS (
+        SELECT doc_id, term, count(*) AS n, sum(count(*)) OVER (PARTITION BY doc_id) AS length,
+            count(*) OVER (PARTITION BY term) AS holders
+        FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) AS term
+              FROM documents)
+        GROUP BY doc_id, term),
+    corpus AS (SELECT (SELECT count(*) FROM documents) AS n_docs, sum(n) AS n_words FROM counts),
+    scores AS (
+        SELECT q.doc_id AS query_id, d.doc_id, round(sum(
+            ln(1 + (n_docs - d.holders + 0.5) / (d.holders + 0.5)) * d.n * 2.2
+            / (d.n + 1.2 * (0.25 + 0.75 * d.length * n_docs / n_words))), 9) AS score
+        FROM counts AS q JOIN counts AS d USING (term), corpus
+        WHERE q.doc_id % 20 = 0 GROUP BY ALL)
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT
+        AS rank_no, doc_id, score
+    FROM scores QUALIFY rank_no <= 10"""
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth document as a query, the ten best of all documents by BM25."""
     docs = read_documents(spark, data_dir)
@@ -88,6 +122,18 @@ def packed_batches(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     return plan_batches(read_documents(spark, data_dir), load_tokenizer(tokenizer).count("text"))
 
 
+PAGE_RECORDS_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes,
+        array_to_string([
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+                1 + (('0x' || substr(sha1(payload), 1 + i // 4 * 5, 5))::INT >> 15 - i % 4 * 5) % 32]
+            FOR i IN range(32)], '') AS payload_digest,
+        if(page_id = latest, 'response', 'revisit') AS record_type,
+        nullif(latest, page_id) AS refers_to
+    FROM (SELECT *, max(page_id) OVER (PARTITION BY payload) AS latest
+          FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))"""
+
+
 def warc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and list the records that are read back and validated."""
     folder = new_folder(spark, "warc")

@@ -8,7 +8,7 @@ that many queries can move through the shard in step, as array operations. At ea
 1. A query whose terms' block maxima stay below its threshold skips the block unread.
 2. The cursors of rare terms lead and read their postings. Those of common terms lag and count with
    their block maxima. Documents whose sum reaches the threshold are the pivots.
-3. The lagging lists are read only for pivots, and a top-k query raises its threshold.
+3. Only queries with a pivot move their lagging cursors up, and top-k queries raise their thresholds.
 
 These steps run in single precision with a margin for rounding, and what survives is scored once
 more in double precision. The result is that of scoring every document.
@@ -87,7 +87,7 @@ class BlockMaxIndex:
     def __init__(self, postings: Sparse, block_docs: int = BLOCK_DOCS) -> None:
         self.postings, self.block_docs = postings, block_docs
         self.n_blocks = -(-postings.width // block_docs)
-        self.pivots_scored = 0
+        self.n_pivots = 0
         self._by_doc = postings.transposed()
         terms = owners(postings.sizes)
         blocks = (postings.columns // block_docs).astype(np.min_scalar_type(self.n_blocks))
@@ -138,7 +138,7 @@ class BlockMaxIndex:
             live, scores = self._lead(queries, asked[self._terms[leading]], leading, shortfall)
             pivots = scores >= shortfall[live, None].astype(np.float32)
             rows, docs = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
-            self.pivots_scored += len(rows) * len(docs)
+            self.n_pivots += np.count_nonzero(pivots)
             at, sizes = ranges(self._starts[lagging], self._sizes[lagging]), self._sizes[lagging]
             impacts = np.zeros((self.block_docs, lag_weights.shape[1]), np.float32)
             columns = np.repeat(lag_columns[self._terms[lagging]], sizes)
