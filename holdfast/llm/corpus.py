@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +42,7 @@ def held_out(modulus: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % modulus).eqNullSafe(remainder)
 
 
-def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> pa.Table:
+def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows to fit a model on, with an equal share for each label.
 
     A label with fewer rows than its share is taken whole. The draw is a hash of the row, so neither
@@ -53,8 +52,8 @@ def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> pa.Table:
     if len(sizes) > max_rows:
         raise ValueError(f"A sample of {max_rows} rows cannot cover all values of {label}")
     if not sizes:
-        return rows.limit(0).toArrow()
+        return rows.limit(0)
     rates = chain.from_iterable((value, max_rows / len(sizes) / size) for value, size in sizes)
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
     drawn = rows.where(draw <= F.create_map(*map(F.lit, rates))[F.col(label)])
-    return drawn.distinct().orderBy(draw).limit(max_rows).toArrow()
+    return drawn.distinct().orderBy(draw).limit(max_rows)

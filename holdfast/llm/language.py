@@ -28,6 +28,7 @@ from holdfast.llm.crf import ChainCrf
 from holdfast.llm.saving import read_arrays, write_arrays
 from holdfast.llm.tasks import BATCH_BYTES, Columns, map_texts, per_text
 from holdfast.llm.words import Words, places_in
+from holdfast.operators.joins import Lookup
 
 UNDETERMINED = "und"
 
@@ -105,8 +106,8 @@ def _spliced(words: Words, training: LanguageTraining) -> tuple[np.ndarray, np.n
     # A small sample is gone through more often, so that the weights get enough updates.
     epochs = max(training.epochs, min(100_000 // len(words.ids), 1000))
     positions = np.tile(np.arange(len(words.ids)), epochs)
-    cuts = (chance.random(len(positions)) < 1 / training.mean_run) | np.isin(positions, words.bounds)
-    starts, sizes = runs(np.cumsum(cuts))
+    cuts = chance.random(len(positions)) < 1 / training.mean_run
+    starts, sizes = runs(np.cumsum(cuts | np.isin(positions, words.bounds)))
     order = chance.permutation(len(starts))
     begins = np.zeros(len(positions), bool)
     begins[offsets(sizes[order])[:-1]] = chance.random(len(order)) < 0.25
@@ -123,17 +124,17 @@ def _training_runs(docs: DataFrame, training: LanguageTraining) -> pa.Table:
         sizes = np.minimum(counts, training.words_per_doc)
         draws = scramble(batch["draw"].to_numpy().view(np.uint64)).view(np.int64)
         chosen = ranges(offsets(counts)[:-1] + draws % (counts - sizes + 1), sizes)
-        lists = pa.ListArray.from_arrays(offsets(sizes), words.vocabulary.take(words.ids[kept][chosen]))
+        lists = pa.ListArray.from_arrays(
+            offsets(sizes), words.vocabulary.take(words.ids[kept][chosen])
+        )
         return {"draw": batch["draw"], "lang": batch["lang"], "text": pc.binary_join(lists, " ")}
 
     labelled = docs.where(F.col("lang").isNotNull())
     rows = labelled.select(F.xxhash64("doc_id").alias("draw"), "lang", "text")
-    keys = rows.select("draw", "lang")
-    drawn = balanced_sample(keys, "lang", training.max_docs)
-    drawn = F.broadcast(docs.sparkSession.createDataFrame(drawn, keys.schema))
+    drawn = Lookup.of(balanced_sample(rows.drop("text"), "lang", training.max_docs))
+    sample = drawn.join(rows, ["draw", "lang"], "left_semi")
     schema = "draw bigint, lang string, text string"
-    runs_of_words = map_texts(rows.join(drawn, keys.columns, "left_semi"), excerpts, schema)
-    usable = runs_of_words.where(F.col("text") != "")
+    usable = map_texts(sample, excerpts, schema).where(F.col("text") != "")
     return usable.orderBy("draw", "lang", "text").limit(training.max_docs).toArrow()
 
 
@@ -147,18 +148,24 @@ class LanguageModel:
     crf: ChainCrf
 
     @classmethod
-    def fit(cls, docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> "LanguageModel":
+    def fit(
+        cls, docs: DataFrame, training: LanguageTraining = LanguageTraining()
+    ) -> "LanguageModel":
         """Learn from ``text`` and ``lang``. Rows with a null ``lang`` or no letter are ignored."""
         sample = _training_runs(docs, training)
         languages = sorted(set(sample["lang"].to_pylist()))
         if not languages:
-            return cls([], pa.array([], pa.string()), np.zeros(0, int), ChainCrf(*np.zeros((2, 0, 0))))
+            return cls(
+                [], pa.array([], pa.string()), np.zeros(0, int), ChainCrf(*np.zeros((2, 0, 0)))
+            )
         words = Words.of(sample["text"].combine_chunks())
         labels = places_in(sample["lang"].combine_chunks(), pa.array(languages))[words.texts]
         lexicon, profiles = _learn_lexicon(words, labels, len(languages), training.lexicon_words)
         features = _word_features(words.vocabulary, lexicon, profiles)
         positions, begins = _spliced(words, training)
-        crf = ChainCrf.fit(features, words.ids[positions], labels[positions], begins, len(languages))
+        crf = ChainCrf.fit(
+            features, words.ids[positions], labels[positions], begins, len(languages)
+        )
         return cls(languages, lexicon, profiles, crf)
 
     def identify(self, text: Column | str) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.char_network import AFTER, BEFORE, WINDOW, CharNetwork
@@ -43,7 +43,8 @@ KINDS = (*RULES, LEARNED)
 
 # Candidates are values given to any name, and long strings that are not plain words.
 _CANDIDATE = re.compile(
-    r"""[:=] *["']?([A-Za-z0-9+_][A-Za-z0-9+/_.!@#$%^&*-]{5,}=*)|([A-Za-z0-9+/_.-]{12,}=*+(?!\w))"""
+    r"""[:=] *["']?([A-Za-z0-9+_][A-Za-z0-9+/_.!@#$%^&*-]{5,}=*)"""
+    r"|(?<![A-Za-z0-9+/_.-])([A-Za-z0-9+/_.-]{12,}=*)"
 )
 _NOT_A_WORD = re.compile("[0-9]|[a-z][A-Z]")
 # No rule matches and no candidate is found in a text without one of these.
@@ -118,7 +119,7 @@ def rule_labelled_findings(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("text"), extract, schema)
 
 
-def _augmented(findings: list[dict], seed: int) -> tuple[list[tuple[str, str, str]], np.ndarray]:
+def _augmented(findings: list[Row], seed: int) -> tuple[list[tuple[str, str, str]], np.ndarray]:
     """The findings, and variants that keep the network from learning only the known formats.
 
     Each secret is respelled in another key alphabet, in its own and in a stranger's context, and
@@ -172,7 +173,9 @@ class SecretScanner:
     threshold: float = 0.5
 
     @classmethod
-    def fit(cls, findings: DataFrame, training: SecretTraining = SecretTraining()) -> "SecretScanner":
+    def fit(
+        cls, findings: DataFrame, training: SecretTraining = SecretTraining()
+    ) -> "SecretScanner":
         """Learn from ``before``, ``value``, ``after`` and ``is_secret``; null labels are ignored.
 
         Without training examples of both classes there is no network, and without held-out ones it
@@ -190,7 +193,7 @@ class SecretScanner:
             F.left("after", F.lit(AFTER)).alias("after"),
             "is_secret",
         )
-        sample = balanced_sample(windows, "is_secret", training.max_findings).to_pylist()
+        sample = balanced_sample(windows, "is_secret", training.max_findings).collect()
         if len({row["is_secret"] for row in sample}) < 2:
             return cls()
         network = CharNetwork.fit(*_augmented(sample, training.seed), training.steps, training.seed)

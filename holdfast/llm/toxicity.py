@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import Sparse, runs, struct_array
+from holdfast.llm.arrays import Sparse, ranges, runs, struct_array
 from holdfast.llm.corpus import balanced_sample
 from holdfast.llm.lexicon import MAX_EDITS, MAX_TERM_LENGTH, TermTrie
 from holdfast.llm.logistic import fit_logistic, sigmoid
@@ -35,6 +35,8 @@ _STEM_LENGTHS = range(3, 9)
 # The share of its term's severity that a misspelling starts with, and the documents that is worth.
 _SEVERITY_PER_EDIT = 0.85
 _PRIOR_DOCS = 2
+# Further uses of a word or stem in one text are no new evidence.
+_USES_PER_TEXT = 3
 _N_FEATURES = 4
 
 
@@ -91,8 +93,8 @@ def _evidence(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features of each text, and its numbers of abusive and of quoted hits.
 
-    A word counts once, at its most abusive use. The features are the total of the evidence, its
-    density, and the two strongest words.
+    A word counts with its few most abusive uses, and not again when it merely repeats itself. The
+    features are the total of the evidence, its density, and the two strongest hits.
     """
     words = Words.of(texts)
     severities = lexicon.severities(words.vocabulary)
@@ -101,11 +103,13 @@ def _evidence(
     meant = context.scores(words, hits)
     n_hits, n_abusive = [np.bincount(t, minlength=len(texts)) for t in (text, text[meant >= 0.5])]
 
-    strength = severities[word] * meant
+    is_echo = (hits > words.bounds[text]) & (words.ids[hits - 1] == word)
+    strength = severities[word] * meant * ~is_echo
     order = np.lexsort([-strength, word, text])
-    once = order[runs(text[order], word[order])[0]]
-    once = once[np.lexsort([-strength[once], text[once]])]
-    text, strength = text[once], strength[once]
+    starts, sizes = runs(text[order], word[order])
+    counted = order[ranges(starts, np.minimum(sizes, _USES_PER_TEXT))]
+    counted = counted[np.lexsort([-strength[counted], text[counted]])]
+    text, strength = text[counted], strength[counted]
     starts, sizes = runs(text)
     features = np.zeros((len(texts), _N_FEATURES))
     total = np.bincount(text, strength**2, len(texts))
@@ -133,6 +137,7 @@ def _word_uses(batch: pa.RecordBatch) -> Columns:
         "before": pa.concat_arrays([words.vocabulary.take(words.ids[before]), no_context]),
         "after": pa.concat_arrays([words.vocabulary.take(words.ids[after]), no_context]),
         "clean": np.append(np.zeros(len(uses), int), clean[seen]),
+        "witness": np.append(batch["witness"].to_numpy()[texts[uses]], np.zeros(len(seen), int)),
     }
 
 
@@ -140,13 +145,31 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     """Each ``word`` with its numbers of ``toxic`` and ``clean`` documents.
 
     Toxic documents that use a word between the same neighbours count once. Otherwise the copies of
-    one toxic text would put all its rare words into the lexicon.
+    one toxic text would put all its rare words into the lexicon. Each toxic document also sets one
+    of the 64 bits of ``witnesses``, which tells a few documents from many.
     """
-    schema = "word string, before string, after string, clean bigint"
-    uses = map_texts(labelled, _word_uses, schema).where(F.length("word") <= MAX_TERM_LENGTH)
+    schema = "word string, before string, after string, clean bigint, witness bigint"
+    rows = labelled.withColumn("witness", F.expr("shiftleft(1L, pmod(hash(text), 64))"))
+    uses = map_texts(rows, _word_uses, schema).where(F.length("word") <= MAX_TERM_LENGTH)
     context = F.when(F.col("clean") == 0, F.hash("before", "after"))
     counts = [F.count_distinct(context).alias("toxic"), F.sum("clean").alias("clean")]
-    return stage(uses.groupBy("word").agg(*counts), "word-counts")
+    witnesses = F.bit_or("witness").alias("witnesses")
+    return stage(uses.groupBy("word").agg(*counts, witnesses), "word-counts")
+
+
+def _stem_counts(word_counts: DataFrame) -> DataFrame:
+    """The counts of the words that go on from each stem.
+
+    The stem's most toxic word is left out, since one word proves nothing about others. The rest are
+    scaled down if they come from only a few toxic documents.
+    """
+    stems = [F.when(F.length("word") > n, F.left("word", F.lit(n))) for n in _STEM_LENGTHS]
+    stemmed = word_counts.withColumn("word", F.explode(F.array(*stems))).dropna(subset="word")
+    toxic, n_bits = F.sum("toxic") - F.max("toxic"), F.bit_count(F.bit_or("witnesses"))
+    believed = F.when(n_bits < 32, F.try_divide(_USES_PER_TEXT * (n_bits - 1), toxic))
+    scale = F.least(believed, F.lit(1.0))
+    counts = [(scale * toxic).alias("toxic"), (scale * F.sum("clean")).alias("clean")]
+    return stemmed.groupBy("word").agg(*counts)
 
 
 def _severe(counts: DataFrame, totals: Mapping, training: ToxicityTraining) -> dict[str, float]:
@@ -171,10 +194,8 @@ def _learn_lexicon(
     counts = _word_counts(labelled)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("toxic", "clean")]
     totals = counts.agg(*sums, (F.count("*") + 1).alias("words")).first()
-    beginnings = [F.when(F.length("word") > n, F.left("word", F.lit(n))) for n in _STEM_LENGTHS]
-    stemmed = counts.withColumn("word", F.explode(F.array(*beginnings))).dropna(subset="word")
-    stems = _severe(stemmed.groupBy("word").agg(*sums), totals, training)
-    draft = Lexicon(Lexicon.of(_severe(counts, totals, training) | dict(known_terms)).terms, stems)
+    terms, stems = [_severe(each, totals, training) for each in (counts, _stem_counts(counts))]
+    draft = Lexicon(Lexicon.of(terms | dict(known_terms)).terms, stems)
     return _corrected(draft, counts, training)
 
 
@@ -243,10 +264,8 @@ class ToxicityModel:
             return _evidence(lexicon, training.context, texts)[0].tolist()
 
         sizes = dict(marks.table.groupBy("toxic").count().collect())
-        drawn = balanced_sample(marks.table, "toxic", training.max_rows)
-        examples = docs.select("doc_id", "text").join(
-            F.broadcast(docs.sparkSession.createDataFrame(drawn, marks.table.schema)), "doc_id"
-        )
+        drawn = Lookup.of(balanced_sample(marks.table, "toxic", training.max_rows))
+        examples = drawn.join(docs.select("doc_id", "text"), ["doc_id"])
         examples = examples.select("doc_id", "toxic", per_text(features, "array<double>", "text"))
         rows = examples.orderBy(1, 3).take(training.max_rows)
         return cls(lexicon, training.context, *_fit_weights(rows, sizes))
