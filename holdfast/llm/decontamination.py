@@ -5,20 +5,22 @@ by half and items are indexed in pieces of that half, so a copied piece lies who
 Block-max WAND retrieves all pieces that reach a share of the score they would give themselves. For
 those, runs of shared words decide whether the question, the answer or both have leaked.
 
-Documents are scanned where they lie. The index travels to them, in shards of bounded size.
+Documents are scanned where they lie. The index travels to them, in shards of bounded size
+that all weigh terms by the statistics of the whole benchmark.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import Sparse, offsets, owners, ranges, scramble
 from holdfast.llm.corpus import ROW_KEY, attach, original_id, row_key
-from holdfast.llm.tasks import Columns, map_texts, readable
+from holdfast.llm.tasks import Columns, map_texts, per_text, readable
 from holdfast.llm.wand import BlockMaxIndex, Bm25, Queries
 from holdfast.llm.words import Words, places_in
 from holdfast.operators.cleaning import stack
@@ -85,11 +87,13 @@ class _Document:
 class _ItemIndex:
     """A shard of the items, with the means to search a batch of documents for them."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules) -> None:
+    def __init__(self, items: pa.Table, holders: pa.Table, totals: Row, rules: LeakRules) -> None:
         self.rules, self.item_ids = rules, items["item_id"].combine_chunks()
         # Each item's question, then its answer.
         parts = pa.chunked_array([*items["question"].chunks, *items["answer"].chunks], pa.string())
-        words = Words.of(parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel()).combine_chunks())
+        words = Words.of(
+            parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel()).combine_chunks()
+        )
         self.vocabulary, self.words, self.part_bounds = words.vocabulary, words.ids, words.bounds
 
         lengths = np.diff(words.bounds[::2])
@@ -98,10 +102,13 @@ class _ItemIndex:
         item, place = owners(lengths), ranges(np.zeros_like(lengths), lengths)
         piece = offsets(pieces)[item] + place * pieces[item] // lengths[item]
         counts = Sparse.counting(words.ids, piece, len(words.vocabulary), int(pieces.sum()))
-        self.idf = rules.bm25.idf(counts.sizes, counts.width)
-        impacts = rules.bm25.impacts(counts, np.bincount(piece), len(piece) / max(counts.width, 1))
+        listed_at = places_in(self.vocabulary, holders["term"].combine_chunks())
+        self.idf = rules.bm25.idf(holders["n"].to_numpy()[listed_at], totals.n_items)
+        impacts = rules.bm25.impacts(counts, np.bincount(piece), totals.mean_piece or 1)
         own_scores = np.bincount(counts.columns, np.repeat(self.idf, counts.sizes) * impacts.values)
-        self.index = BlockMaxIndex(impacts._replace(values=impacts.values / own_scores[counts.columns]))
+        self.index = BlockMaxIndex(
+            impacts._replace(values=impacts.values / own_scores[counts.columns])
+        )
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         """The items that have leaked into the documents of ``batch``."""
@@ -149,21 +156,40 @@ class _ItemIndex:
         return *overlaps.values(), "_and_".join(leaked)
 
 
+def _word_lists(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts)
+    return pa.ListArray.from_arrays(words.bounds, words.vocabulary.take(words.ids))
+
+
+def _indexes(items: DataFrame, rules: LeakRules) -> Iterator[_ItemIndex]:
+    """The distinct items, one shard at a time."""
+    columns = ["item_id", "question", "answer"]
+    items = items.select("item_id", *map(readable, columns[1:])).toDF(*columns).distinct()
+    text = F.concat_ws(" ", "question", "answer")
+    items = stage(items.withColumn("words", per_text(_word_lists, "array<string>", text)), "items")
+    n_pieces = F.sum(F.ceil(F.size("words") / rules.piece_words))
+    totals = items.agg(
+        F.count("*").alias("n_items"),
+        F.try_divide(F.sum(F.size("words")), n_pieces).alias("mean_piece"),
+        F.sum(F.octet_length(text) + 64).alias("n_bytes"),
+    ).first()
+    term = F.explode(F.array_distinct("words")).alias("term")
+    holders = items.select(term).groupBy("term").agg(F.count("*").alias("n"))
+    n_shards = math.ceil((totals.n_bytes or 1) / INDEX_BYTES)
+    for number in range(n_shards):
+        shard = items.where(F.pmod(F.xxhash64(*columns), F.lit(n_shards)) == number)
+        own_terms = holders.join(shard.select(term).distinct(), "term").toArrow()
+        yield _ItemIndex(shard.select(columns).toArrow(), own_terms, totals, rules)
+
+
 def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    parts = [readable(name).alias(name) for name in ("question", "answer")]
-    items = items.select("item_id", *parts).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 64)).first()[0]
-    n_shards = math.ceil((n_bytes or 1) / INDEX_BYTES)
     schema = (
         f"id bigint, text_hash int, item_id {items.schema['item_id'].dataType.simpleString()}, "
         "question_overlap double, answer_overlap double, leak string"
     )
-    found = []
-    for shard in range(n_shards):
-        in_shard = F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard
-        index = _ItemIndex(items.where(in_shard).orderBy(*items.columns).toArrow(), rules)
-        found.append(stage(map_texts(docs.select(*row_key(), "text"), index.leaks, schema), "leaks"))
-    return stack(found)
+    rows = docs.select(*row_key(), "text")
+    scans = (map_texts(rows, index.leaks, schema) for index in _indexes(items, rules))
+    return stack(stage(found, "leaks") for found in scans)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
