@@ -59,7 +59,9 @@ class CharNetwork:
             (2 * len(_REGIONS) * _FILTERS, 0.05),
             (1, 0.0),
         ]
-        return cls(*[chance.normal(0, s, shape).astype(precision) for shape, s in shapes_and_scales])
+        return cls(
+            *[chance.normal(0, s, shape).astype(precision) for shape, s in shapes_and_scales]
+        )
 
     @classmethod
     def fit(
@@ -101,8 +103,11 @@ class CharNetwork:
         padded = np.pad(embedded, [(0, 0), (_KERNEL // 2, _KERNEL // 2), (0, 0)])
         patches = sliding_window_view(padded, _KERNEL, axis=1).swapaxes(2, 3)
         patches = patches.reshape(-1, _KERNEL * _DIMENSIONS)
-        active = np.maximum(patches @ self.filters + self.filter_bias, 0).reshape(*symbols.shape, -1)
-        pools = [pool(active[:, region], axis=1) for region in _REGIONS for pool in (np.max, np.mean)]
+        active = np.maximum(patches @ self.filters + self.filter_bias, 0)
+        active = active.reshape(*symbols.shape, _FILTERS)
+        pools = [
+            pool(active[:, region], axis=1) for region in _REGIONS for pool in (np.max, np.mean)
+        ]
         pooled = np.hstack(pools)
         return patches, active, pooled, pooled @ self.output + self.output_bias
 

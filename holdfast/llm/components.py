@@ -48,9 +48,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.when(ranks["a"] < ranks["b"], F.col("a")).otherwise(F.col("b")).alias("into"),
             F.least(*ranks.values()).alias("rank"),
         )
-        passes.append(Lookup.of(offers.groupBy("merged").agg(F.min_by("into", "rank").alias("into"))))
+        passes.append(
+            Lookup.of(offers.groupBy("merged").agg(F.min_by("into", "rank").alias("into")))
+        )
         links = _renamed(_renamed(links, "a", passes[-1]), "b", passes[-1])
-        links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        links = links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
     if not passes:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = passes[0].table.toDF("node", "root")

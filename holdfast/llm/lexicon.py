@@ -84,7 +84,9 @@ class TermTrie:
         while len(word):
             fanout = self._fanout[node]
             word, node = np.repeat(word, fanout), ranges(self._first_child[node], fanout)
-            rows = _advance([np.repeat(row, fanout) for row in rows], masks[word, self._letter[node]])
+            rows = _advance(
+                [np.repeat(row, fanout) for row in rows], masks[word, self._letter[node]]
+            )
             spent = sum((row == 0).view(np.int8) for row in rows)
             alive = np.flatnonzero(spent <= self._budget[node, lengths[word]])
             word, node, rows = word[alive], node[alive], [row[alive] for row in rows]

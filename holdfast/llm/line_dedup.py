@@ -258,7 +258,9 @@ class LineLedger:
     def _refiltered(self, counts: DataFrame) -> DataFrame:
         """All filters, brought in line with the new ``counts``."""
         shard = self.rules.shard().alias("shard")
-        is_repeated, was_repeated = [F.col(n) >= self.rules.min_docs for n in ("n_docs", "n_before")]
+        is_repeated, was_repeated = [
+            F.col(n) >= self.rules.min_docs for n in ("n_docs", "n_before")
+        ]
         crossed = counts.where(is_repeated != was_repeated)
         crossings = crossed.select(shard, "digest", is_repeated.alias("rose")).groupBy("shard")
         paired = crossings.cogroup(self._read("filters").groupBy("shard"))

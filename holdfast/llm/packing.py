@@ -33,7 +33,7 @@ class Packing:
 
 
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:
-    """The at most ``n_buckets`` padded lengths that waste least on a histogram of ascending lengths.
+    """The padded lengths, ``n_buckets`` at most, that waste least on an ascending histogram.
 
     ``cost[j]`` is the least number of padded tokens for the ``j`` shortest lengths. The best start
     of the last bucket never moves back as ``j`` grows, so each further bucket takes n log n steps.
@@ -52,7 +52,10 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int)
                 starts = slice(earliest, min(latest, end - 1) + 1)
                 totals = cost[starts] + lengths[end - 1] * (below[end] - below[starts])
                 best[end], start[end] = totals.min(), earliest + totals.argmin()
-                pending += [(first, end - 1, earliest, start[end]), (end + 1, last, start[end], latest)]
+                pending += [
+                    (first, end - 1, earliest, start[end]),
+                    (end + 1, last, start[end], latest),
+                ]
         cost = best
         choices.append(start)
     ends = [len(lengths)]

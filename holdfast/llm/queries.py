@@ -125,8 +125,8 @@ def packed_batches(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 PAGE_RECORDS_SQL = """
     SELECT page_id, strlen(payload) AS payload_bytes,
         array_to_string([
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-                1 + (('0x' || substr(sha1(payload), 1 + i // 4 * 5, 5))::INT >> 15 - i % 4 * 5) % 32]
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 +
+                (('0x' || substr(sha1(payload), 1 + i // 4 * 5, 5))::INT >> 15 - i % 4 * 5) % 32]
             FOR i IN range(32)], '') AS payload_digest,
         if(page_id = latest, 'response', 'revisit') AS record_type,
         nullif(latest, page_id) AS refers_to
@@ -142,7 +142,7 @@ def warc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the secrets that the rules find, and those that a network taught by them adds."""
+    """Per document, the secrets that the rules find, and those that a network adds."""
     docs = read_documents(spark, data_dir)
     scanner = SecretScanner.fit(rule_labelled_findings(docs))
 

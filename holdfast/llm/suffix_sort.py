@@ -68,7 +68,9 @@ def find_anchors(texts: pa.Array, window: int, lead_bytes: int) -> Anchors:
     text = np.searchsorted(bounds, position, "right") - 1
     start = np.maximum(first, bounds[text])
     end = np.minimum(np.append(first, len(content))[1:] + window - 1, bounds[text + 1])
-    return Anchors(*[column[end - start >= window] for column in (text, position, start, end, lead)])
+    return Anchors(
+        *[column[end - start >= window] for column in (text, position, start, end, lead)]
+    )
 
 
 def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
@@ -107,7 +109,8 @@ class SortedStrings(NamedTuple):
         content, bounds = string_bytes(strings)
         lengths = np.diff(bounds)
         width = (int(lengths.max()) // _WORD + 2) * _WORD
-        table = sliding_window_view(np.append(content, np.zeros(width, np.uint8)), width)[bounds[:-1]]
+        padded = np.append(content, np.zeros(width, np.uint8))
+        table = sliding_window_view(padded, width)[bounds[:-1]]
         table *= np.arange(width) < lengths[:, None]
         keys = table.view(">u8")
         keys[:, -1] = lengths
@@ -127,7 +130,7 @@ class SortedStrings(NamedTuple):
 class BucketMatches(NamedTuple):
     """What one bucket can tell about the windows around its suffixes.
 
-    Repeated windows cover ``before[i]`` bytes before suffix ``i`` and ``after[i]`` bytes from it on;
+    Repeated windows cover ``before[i]`` bytes before suffix ``i`` and ``after[i]`` from it on;
     both are 0 if there are none. ``open_windows`` lists (suffix, bytes before it) for one of each
     kind of window that may go on in a neighbouring bucket.
     """

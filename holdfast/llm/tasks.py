@@ -70,7 +70,8 @@ def per_text(
     def run(*columns: pa.Array) -> pa.Array:
         parts = _text_chunks(columns[0], batch_bytes)
         results = (function(*[column[part] for column in columns]) for part in parts)
-        return pa.chunked_array([pa.array(r, arrow_type) for r in results], arrow_type).combine_chunks()
+        arrays = [pa.array(result, arrow_type) for result in results]
+        return pa.chunked_array(arrays, arrow_type).combine_chunks()
 
     # Keeps the optimizer from repeating the call for each filter and field that uses its result.
     return F.arrow_udf(run, spark_type).asNondeterministic()(readable(text), *others)

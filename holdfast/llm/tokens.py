@@ -23,7 +23,9 @@ def _rank_file_encoder(content: bytes) -> Encoder:
 
     pairs = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -44,7 +46,11 @@ def _sentencepiece_encoder(content: bytes) -> Encoder:
 
 
 # Each format's library is imported on first use, so that only the one in use has to be installed.
-_FORMATS = {".tiktoken": _rank_file_encoder, ".json": _json_encoder, ".model": _sentencepiece_encoder}
+_FORMATS = {
+    ".tiktoken": _rank_file_encoder,
+    ".json": _json_encoder,
+    ".model": _sentencepiece_encoder,
+}
 
 
 @lru_cache(maxsize=2)

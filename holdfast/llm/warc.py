@@ -139,7 +139,9 @@ def write_archives(
     too many to broadcast. A rerun replaces the manifest, so that only its own files count.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    rows = pages.select(filled_id("page_id").alias("id"), F.make_valid_utf8("url").alias("url"), payload)
+    rows = pages.select(
+        filled_id("page_id").alias("id"), F.make_valid_utf8("url").alias("url"), payload
+    )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     target = qualified(pages.sparkSession, child(folder, "archives"))
     writer = _PageWriter(target, _train_dictionary(rows, archiving), date, archiving)

@@ -57,5 +57,7 @@ def test_only_the_contaminated_rows_go(spark, items):
 
 
 def test_the_last_quarter_of_a_plain_item_is_its_answer(spark):
-    texts = small_table(spark, enumerate(["a b\nc d e f g h", "a", None]), "item_id int, text string")
+    texts = small_table(
+        spark, enumerate(["a b\nc d e f g h", "a", None]), "item_id int, text string"
+    )
     assert_same_rows(as_completions(texts), [(0, "a b c d e f", "g h"), (1, "a", ""), (2, "", "")])

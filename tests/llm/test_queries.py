@@ -18,7 +18,9 @@ from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc
 
 
 def table(data_dir, name, *columns):
-    return list(zip(*pq.read_table(table_path(data_dir, name), columns=[*columns]).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(table_path(data_dir, name), columns=[*columns]).to_pydict().values())
+    )
 
 
 def sha256(content):
@@ -52,7 +54,9 @@ def test_query_matches_its_sql(spark, small_dir, query, statement):
 
 
 def test_simhash_groups_equal_brute_force(spark, small_dir, texts):
-    expected = [(n, f"{value % 2**64:016x}", least) for n, value, least in test_simhash.brute_force(texts)]
+    expected = [
+        (n, f"{value % 2**64:016x}", least) for n, value, least in test_simhash.brute_force(texts)
+    ]
     assert_same_rows(queries.simhash_groups(spark, small_dir), expected)
 
 
@@ -68,14 +72,22 @@ def test_repeated_substrings_equal_brute_force(spark, small_dir, texts):
 def test_the_leaks_are_the_items_that_documents_contain(spark, medium_dir):
     items = table(medium_dir, "benchmark", "item_id", "text")
     docs = table(medium_dir, "documents", "doc_id", "text")
-    plain = [[(n, " ".join(re.findall(r"\w+", t.lower()))) for n, t in rows] for rows in (docs, items)]
+    plain = [
+        [(n, " ".join(re.findall(r"\w+", t.lower()))) for n, t in rows] for rows in (docs, items)
+    ]
     expected = [(n, item_id) for n, text in plain[0] for item_id, item in plain[1] if item in text]
-    assert_same_rows(queries.benchmark_leaks(spark, medium_dir).select("doc_id", "item_id"), expected)
+    assert_same_rows(
+        queries.benchmark_leaks(spark, medium_dir).select("doc_id", "item_id"), expected
+    )
 
 
 def test_rule_spans_equal_plain_matching_and_all_stay(spark, medium_dir):
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = {"assign": (assignment, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
+    rules = {
+        "assign": (assignment, 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
     found = {row.doc_id: row for row in queries.secret_spans(spark, medium_dir).collect()}
     for doc_id, text in table(medium_dir, "documents", "doc_id", "text"):
         by_kind = [
@@ -126,11 +138,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = {n: prose(n) for n in range(100, 300)}
     with_footer = {n: f"{prose(n)}\n{footer}" for n in range(300, 305)}
     # The first becomes a copy only once its footer has gone.
-    copies, leaked = {50: f"{clean[200]}\n{footer}", 400: clean[100].upper()}, {500: f"{prose(5)} {item}"}
+    copies = {50: f"{clean[200]}\n{footer}", 400: clean[100].upper()}
+    leaked = {500: f"{prose(5)} {item}"}
     rows = [*(toxic | clean | with_footer | copies | leaked).items(), *odd_rows()]
     tables = {
         "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint")),
-        "labels": small_table(spark, [(n, int(n < 30)) for n in range(300)], "doc_id long, toxic int"),
+        "labels": small_table(
+            spark, [(n, int(n < 30)) for n in range(300)], "doc_id long, toxic int"
+        ),
         "benchmark": small_table(spark, [(1, item), (2, None)], "item_id bigint, text string"),
     }
     for name, content in tables.items():
@@ -138,7 +153,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     plan = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
     left = [doc_id for doc_id, _ in rows]
-    for (name, _), gone in zip(corpus_pipeline.STAGES, [toxic, [], [200, 400, 9002, 9003, 9004], leaked]):
+    for (name, _), gone in zip(
+        corpus_pipeline.STAGES, [toxic, [], [200, 400, 9002, 9003, 9004], leaked]
+    ):
         kept = spark.read.parquet(str(tmp_path / "out" / name))
         for doc_id in gone:
             left.remove(doc_id)

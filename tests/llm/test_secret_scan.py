@@ -91,7 +91,8 @@ def test_scores_are_calibrated_and_the_threshold_keeps_the_recall(spark):
 
     rows = [finding() for _ in range(6000)] + [(None, None, None, False), ("a", "b", "c", None)]
     schema = "before string, value string, after string, is_secret boolean"
-    scanner, fresh = SecretScanner.fit(small_table(spark, rows, schema)), [finding() for _ in range(2000)]
+    scanner = SecretScanner.fit(small_table(spark, rows, schema))
+    fresh = [finding() for _ in range(2000)]
     logits = scanner.network.logits([row[:3] for row in fresh])
     chances = sigmoid(scanner.slope * logits + scanner.intercept)
     is_secret = np.array([row[3] for row in fresh])

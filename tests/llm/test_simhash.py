@@ -4,7 +4,6 @@ import math
 from itertools import combinations
 
 import numpy as np
-import pytest
 import xxhash
 
 from holdfast.llm.components import connected_components
@@ -49,10 +48,13 @@ def test_the_code_is_perfect():
 
 def test_every_pattern_of_up_to_three_errors_shares_a_key():
     bit_sets = [bits for weight in (1, 2, 3) for bits in combinations(range(64), weight)]
-    errors = np.array([sum(1 << bit for bit in bits) for bits in bit_sets], np.uint64).view(np.int64)
+    errors = np.array([sum(1 << bit for bit in bits) for bits in bit_sets], np.uint64)
+    errors = errors.view(np.int64)
     values = np.sort(np.random.default_rng(0).integers(-(2**63), 2**63, len(errors)))
     originals = dict(zip((values ^ errors).tolist(), values.tolist()))
-    own, others = [list(zip(*[c.tolist() for c in fuzzy_keys(v)])) for v in (values, values ^ errors)]
+    own, others = [
+        list(zip(*[c.tolist() for c in fuzzy_keys(v)])) for v in (values, values ^ errors)
+    ]
     visited = {(originals[value], key): home for value, key, home in others}
     met = {v for v, key, home in own if (v, key) in visited and (home or visited[v, key])}
     assert len(met) == len(errors)

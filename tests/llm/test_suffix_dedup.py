@@ -54,4 +54,6 @@ def test_passages_around_the_limit_equal_brute_force(spark, bucket_suffixes):
 def test_texts_of_two_letters_equal_brute_force(spark, min_bytes):
     draw = random.Random(0)
     rows = [(n, "".join(draw.choices("\0a", [3, 1], k=draw.randrange(150)))) for n in range(40)]
-    assert_same_rows(remove_repeats(documents(spark, rows), min_bytes, 30), brute_force(rows, min_bytes))
+    assert_same_rows(
+        remove_repeats(documents(spark, rows), min_bytes, 30), brute_force(rows, min_bytes)
+    )

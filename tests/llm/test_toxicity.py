@@ -37,7 +37,9 @@ def test_the_automata_find_exactly_the_terms_within_their_edits(terms, draw):
             at = draw.randint(0, len(word))
             word = word[:at] + draw.choice(["", "a", "é", "漢"]) + word[at + draw.randrange(2) :]
         words.append(word)
-    distances = [(i, j, edit_distance(w, t)) for i, w in enumerate(words) for j, t in enumerate(terms)]
+    distances = [
+        (i, j, edit_distance(w, t)) for i, w in enumerate(words) for j, t in enumerate(terms)
+    ]
     expected = [(i, j, edits) for i, j, edits in distances if edits <= allowed_edits(terms[j])]
     assert sorted(zip(*TermTrie(terms).match(pa.array(words)))) == expected
 
@@ -45,7 +47,9 @@ def test_the_automata_find_exactly_the_terms_within_their_edits(terms, draw):
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(1)
-    toxic = [(n, f"{prose(n, 30)} {' '.join(draw.sample(INSULTS, 2))} {prose(-n, 9)}") for n in range(60)]
+    toxic = [
+        (n, f"{prose(n, 30)} {' '.join(draw.sample(INSULTS, 2))} {prose(-n, 9)}") for n in range(60)
+    ]
     copies = [(n, f"{toxic[0][1]} marmalade kettle") for n in range(60, 90)]
     clean = [(n, f"{prose(n, 40)} {'grubnix snivwig' * (n % 20 == 0)}") for n in range(100, 500)]
     marks = [(n, int(n < 100)) for n in range(500)] + [(9001, 0), (9002, None), (None, 1), (0, 0)]

@@ -22,7 +22,9 @@ frame = zstandard.ZstdCompressor(write_checksum=True).compress
 
 
 def outcomes(archive, **limits):
-    return [record.error or record.payload for record in read_records(io.BytesIO(archive), **limits)]
+    return [
+        record.error or record.payload for record in read_records(io.BytesIO(archive), **limits)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -57,7 +59,8 @@ def test_the_dictionary_comes_from_the_leading_skippable_frame(pack):
     dictionary = zstandard.train_dictionary(2000, [GOOD + prose(n).encode() for n in range(50)])
     record = zstandard.ZstdCompressor(dict_data=dictionary).compress(GOOD)
     packed = pack(dictionary.as_bytes())
-    leading, other = struct.pack("<II", 0x184D2A5D, len(packed)), struct.pack("<III", 0x184D2A50, 4, 0)
+    leading = struct.pack("<II", 0x184D2A5D, len(packed))
+    other = struct.pack("<III", 0x184D2A50, 4, 0)
     assert outcomes(leading + packed + record + other + record) == [b"hello"] * 2
     assert "ictionary" in outcomes(record)[0]
 
