@@ -8,6 +8,8 @@ All stages but the last return the columns that they were given, including extra
 table stays empty. A null text counts as an empty one and stays null.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from holdfast.llm.packing import plan_batches
 from holdfast.llm.queries import fit_toxicity, load_tokenizer, read_benchmark
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tables import read_documents
+from holdfast.session import build_session
 from holdfast.sources.folders import child
 from holdfast.sources.tables import write_table
-from holdfast.sources.workspace import new_folder
+from holdfast.sources.workspace import new_folder, released_stages
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +72,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or new_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        docs = write_table(apply(spark, docs, sf_dir), child(output, name))
+        with released_stages():
+            docs = write_table(apply(spark, docs, sf_dir), child(output, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean and pack a text corpus.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder that gets each stage's table")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output).show()
