@@ -31,7 +31,8 @@ from holdfast.sources.tables import write_table
 from holdfast.sources.workspace import new_folder, stage
 
 TOP_K = 10
-SHARD_BYTES = 16 * 2**20
+SHARD_BYTES = 8 * 2**20
+QUERY_BLOCK_BYTES = 12 * 2**20
 _SHARDS_PER_TASK = 64
 
 # A shard indexes each distinct text once, and ``members`` lists the ids of its ``copies``. For each
@@ -75,6 +76,16 @@ def _similar_first(counts: Sparse, lengths: np.ndarray) -> np.ndarray:
     return np.lexsort([-lengths, -(favourite & 63)])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """``numbers`` in as few bytes each as the largest needs, followed by that width."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    return numbers.astype(f"<u{width}").tobytes() + bytes([width])
+
+
+def _unpacked(content: bytes) -> np.ndarray:
+    return np.frombuffer(content[:-1], f"<u{content[-1]}")
+
+
 def _shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in _gathered(batches, shard_bytes):
         distinct = batch["text"].dictionary_encode()
@@ -94,9 +105,10 @@ def _shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         }
         yield {
             **{name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()},
-            "docs": [counts.columns.astype("<i4").tobytes()],
-            "counts": [counts.values.astype("<i4").tobytes()],
+            "docs": [_packed(counts.columns)],
+            "counts": [_packed(counts.values)],
         }
+        pa.default_memory_pool().release_unused()
 
 
 def _sharded(rows: DataFrame, shard_bytes: int) -> DataFrame:
@@ -110,7 +122,7 @@ class _Shard:
         members, copies, self.lengths, sizes = [
             row[name].values.to_numpy().copy() for name in ("members", "copies", "lengths", "sizes")
         ]
-        docs, counts = [np.frombuffer(row[name].as_buffer(), "<i4") for name in ("docs", "counts")]
+        docs, counts = [_unpacked(row[name].as_py()) for name in ("docs", "counts")]
         self.terms = row["terms"].values
         self.counts = Sparse(offsets(sizes), docs, counts, len(copies))
         self.members = Sparse(offsets(copies), members, members, 0)
@@ -166,15 +178,18 @@ class _Searcher:
         current = None
         for batch in batches:
             for number, holders, block_row, shard_row in zip(*batch.columns):
-                block, shard = _Shard(block_row), _Shard(shard_row)
+                block = _Shard(block_row)
                 if number.as_py() != current:
                     current, queries = number.as_py(), self._weighted(block, holders)
                 best = results.setdefault(current, _TopK(block.members, self.k))
-                index = BlockMaxIndex(self.bm25.impacts(shard.counts, shard.lengths, self.mean_length))
-                terms = places_in(block.terms, shard.terms)
-                best.add(index.contenders(queries, terms, best.scores()), shard.members)
+                self._search(_Shard(shard_row), queries, block.terms, best)
         return (best.columns() for best in results.values())
 
+    def _search(self, shard: _Shard, queries: Queries, terms: pa.Array, best: _TopK) -> None:
+        index = BlockMaxIndex(self.bm25.impacts(shard.counts, shard.lengths, self.mean_length))
+        found = index.contenders(queries, places_in(terms, shard.terms), best.scores())
+        best.add(found, shard.members)
+
     def _weighted(self, block: _Shard, holders: pa.ListScalar) -> Queries:
         idf = self.bm25.idf(holders.values.to_numpy(), self.n_docs)
         return Queries(block.counts._replace(values=np.repeat(idf, block.counts.sizes)))
@@ -201,7 +216,11 @@ class SearchIndex:
         return cls(spark.read.schema(_SHARD).parquet(folder))
 
     def search(
-        self, queries: DataFrame, k: int = TOP_K, bm25: Bm25 = Bm25(), block_bytes: int = SHARD_BYTES
+        self,
+        queries: DataFrame,
+        k: int = TOP_K,
+        bm25: Bm25 = Bm25(),
+        block_bytes: int = QUERY_BLOCK_BYTES,
     ) -> DataFrame:
         """For ``queries`` with ``query_id`` and ``text``: ``rank_no``, ``doc_id`` and ``score``.
 
@@ -218,8 +237,8 @@ class SearchIndex:
         blocks = self._query_blocks(queries, block_bytes)
         cores = queries.sparkSession.sparkContext.defaultParallelism
         series = max(n_shards / _SHARDS_PER_TASK, 2 * cores / max(blocks.rdd.getNumPartitions(), 1))
-        shards = self.shards.select(F.struct("*").alias("shard")).coalesce(math.ceil(series))
-        pairs = shards.crossJoin(blocks.hint("shuffle_replicate_nl"))
+        shards = self.shards.drop("holders").select(F.struct("*").alias("shard"))
+        pairs = shards.coalesce(math.ceil(series)).crossJoin(blocks.hint("shuffle_replicate_nl"))
         found = map_partitions(
             pairs.select("number", "corpus_holders", "block", "shard"),
             _Searcher(bm25, n_docs, n_words / n_docs, k),
@@ -239,7 +258,7 @@ class SearchIndex:
         n_bytes = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
         # A little room keeps most partitions from spilling into a second, tiny block.
         dealt = rows.repartition(math.ceil(1.1 * n_bytes / block_bytes))
-        blocks = _sharded(dealt, block_bytes).select(F.struct("*").alias("block"))
+        blocks = _sharded(dealt, block_bytes).drop("holders").select(F.struct("*").alias("block"))
         blocks = stage(blocks.withColumn("number", F.monotonically_increasing_id()), "query-blocks")
         frequencies = self.shards.select(F.inline(F.arrays_zip("terms", "holders")))
         frequencies = frequencies.groupBy("terms").agg(F.sum("holders").alias("n"))

@@ -8,7 +8,7 @@ that many queries can move through the shard in step, as array operations. At ea
 1. A query whose terms' block maxima stay below its threshold skips the block unread.
 2. The cursors of rare terms lead and read their postings. Those of common terms lag and count with
    their block maxima. Documents whose sum reaches the threshold are the pivots.
-3. Only queries with a pivot move their lagging cursors up, and top-k queries raise their thresholds.
+3. Only queries with a pivot move their lagging cursors up, and top-k thresholds rise.
 
 These steps run in single precision with a margin for rounding, and what survives is scored once
 more in double precision. The result is that of scoring every document.
@@ -28,8 +28,8 @@ SCORE_DECIMALS = 9
 # A term lags if it joins this share of all pairs of a query and a document: from there on, a
 # matrix product costs less than following its postings.
 _COMMON_SHARE = 0.002
-_MAX_LAGGING_CELLS = 2**23
-_PRODUCTS_AT_ONCE = 2**21
+_MAX_LAGGING_CELLS = 2**22
+_PRODUCTS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -89,9 +89,9 @@ class BlockMaxIndex:
         self.n_blocks = -(-postings.width // block_docs)
         self.n_pivots = 0
         self._by_doc = postings.transposed()
-        terms = owners(postings.sizes)
+        terms = owners(postings.sizes).astype(np.int32)
         blocks = (postings.columns // block_docs).astype(np.min_scalar_type(self.n_blocks))
-        starts, sizes = runs(terms, blocks)
+        starts, sizes = [column.astype(np.int32) for column in runs(terms, blocks)]
         maxima = np.maximum.reduceat(postings.values, starts)
         order = np.argsort(blocks[starts], kind="stable")
         # One entry for each term in each block, ordered by block.
@@ -105,7 +105,7 @@ class BlockMaxIndex:
         return exact.take(exact.score >= threshold)
 
     def contenders(self, queries: Queries, terms: np.ndarray, best: np.ndarray) -> Hits:
-        """All pairs that can enter or tie the top k, given each query's ``best`` k scores so far."""
+        """All pairs that can enter or tie the top k, given each query's ``best`` k scores."""
         best, k = best.copy(), best.shape[1]
         thresholds, found = best.min(axis=1), []
         for hits in self._walk(queries, terms, thresholds):
@@ -172,7 +172,9 @@ class BlockMaxIndex:
         """The queries whose leading maxima cover their ``shortfall``, and their leading scores."""
         at, askers = queries.by_term.entries(query_terms)
         query, weight = queries.by_term.columns[at].astype(np.intp), queries.by_term.values[at]
-        bounds = np.bincount(query, weight * np.repeat(self._maxima[entries], askers), queries.count)
+        bounds = np.bincount(
+            query, weight * np.repeat(self._maxima[entries], askers), queries.count
+        )
         is_live = bounds >= shortfall
         live, wanted = np.flatnonzero(is_live), np.flatnonzero(is_live[query])
         first_cells = ((np.cumsum(is_live) - 1) * self.block_docs)[query[wanted]]
