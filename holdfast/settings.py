@@ -11,12 +11,14 @@ from holdfast.plans.ingestion import ALL_CUSTOMERS
 from holdfast.plans.training import CONTENDERS
 from holdfast.sources.database import Database
 from holdfast.sources.run_store import DEFAULT_EXPERIMENT
+from holdfast.streaming.sinks import Pace
 
 _SECTIONS = {
     "csv": CsvFormat,
     "roles": ColumnRoles,
     "boosting": Boosting,
     "search": Search,
+    "streams": Pace,
     "database": Database,
 }
 
@@ -27,11 +29,11 @@ class Settings:
 
     experiment: str = DEFAULT_EXPERIMENT
     query: str = ALL_CUSTOMERS
-    every: str | None = None
     csv: CsvFormat = field(default_factory=CsvFormat)
     roles: ColumnRoles = field(default_factory=ColumnRoles)
     boosting: Boosting = field(default_factory=Boosting)
     search: Search = field(default_factory=Search)
+    streams: Pace = field(default_factory=Pace)
     database: Database | None = None
 
     @classmethod

@@ -2,11 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.functions.delimited import CsvFormat
 from holdfast.operators.joins import Lookup
 from holdfast.schema import SCHEMAS
-from holdfast.sources.folders import child, list_names, read_text
+from holdfast.sources.folders import child, list_names, read_text, write_bytes
 from holdfast.sources.tables import small_table
 from holdfast.sources.workspace import stage
 
@@ -23,7 +24,12 @@ _EXPORT_OPTIONS = {
 def export_csv(rows: DataFrame, location: str) -> DataFrame:
     """Write ``rows`` as CSV files with a header, one record per line; return them as read back."""
     rows.write.mode("overwrite").options(**_EXPORT_OPTIONS).csv(location)
-    return rows.sparkSession.read.schema(rows.schema).options(**_EXPORT_OPTIONS).csv(location)
+    return read_export(rows.sparkSession, location, rows.schema)
+
+
+def read_export(spark: SparkSession, location: str, schema: str | StructType) -> DataFrame:
+    """Read what ``export_csv`` wrote."""
+    return spark.read.schema(schema).options(**_EXPORT_OPTIONS).csv(location)
 
 
 def _from_uri(name: Column) -> Column:
@@ -66,10 +72,11 @@ def read_extract_files(
 
 
 def stream_extract_files(
-    spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()
+    spark: SparkSession, folder: str, csv_format: CsvFormat, files_per_batch: int
 ) -> DataFrame:
     """Follow a landing folder. Each micro-batch holds whole files, ready for ``number_lines``."""
-    return _unnumbered_lines(spark.readStream.text(folder), csv_format)
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return _unnumbered_lines(text, csv_format)
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +87,11 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     names = [name for name in list_names(spark, folder) if name.endswith(".sql")]
     files = [(name, read_text(spark, child(folder, name))) for name in sorted(names)]
     return small_table(spark, files, SCHEMAS["report_files"])
+
+
+def write_report_folder(report_files: DataFrame, folder: str) -> None:
+    """Lay a ``report_files`` table out as files in a new ``folder``; null gives an empty one."""
+    for name, text in report_files.select("file_name", "sql_text").toLocalIterator():
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"{name!r} cannot be the name of a file")
+        write_bytes(report_files.sparkSession, child(folder, name), (text or "").encode())

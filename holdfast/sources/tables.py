@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from holdfast.schema import SCHEMAS
 from holdfast.sources.folders import child, exists
 
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder, as one Parquet file or a folder of them."""
@@ -53,12 +55,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def stream_as(
-    spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, location: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow ``location``, a folder or a single file, as a stream of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(re.sub(r"\.parquet/?$", ".{parquet}", location))
 

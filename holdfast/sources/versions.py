@@ -1,7 +1,7 @@
 """Outputs that are replaced as a whole, so that a stopped job leaves the last good one readable.
 
 Each write goes to a new numbered folder and counts only once its marker exists. A writer removes
-the versions that it made itself once ``keep`` newer ones exist, which leaves readers time to finish.
+the versions that it made itself once ``keep`` newer ones exist, so readers have time to finish.
 Versions from earlier runs stay, for the store's own retention rules to expire.
 """
 
@@ -112,7 +112,9 @@ class BucketedTable(VersionedFolder):
         """Store ``combine(stored rows, changes)`` for the buckets of ``changes`` as a version."""
         held_in = self._manifest()
         bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(len(held_in))).alias("bucket")
-        touched = {row.bucket: held_in[row.bucket] for row in changes.select(bucket).distinct().collect()}
+        touched = {
+            row.bucket: held_in[row.bucket] for row in changes.select(bucket).distinct().collect()
+        }
         merged = combine(self._read(touched), changes).select("*", bucket).repartition("bucket")
         held_in = [number if place in touched else held for place, held in enumerate(held_in)]
         with self.publish(number, [held for held in held_in if held is not None]) as location:

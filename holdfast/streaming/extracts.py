@@ -11,7 +11,7 @@ from holdfast.sources.csv_files import number_lines, stream_extract_files
 from holdfast.sources.folders import child
 from holdfast.sources.tables import spread
 from holdfast.sources.workspace import cached
-from holdfast.streaming.sinks import BatchLog, StreamJob, start
+from holdfast.streaming.sinks import BatchLog, Pace, StreamJob, start
 
 _CLEAN = f"file_name string, line_no bigint, {SCHEMAS['customer_churn']}"
 _MALFORMED = "file_name string, line_no bigint, line_text string"
@@ -32,7 +32,7 @@ class _Cleaner:
 
 
 def follow_extracts(
-    lines: DataFrame, output: str, every: str | None = None, csv_format: CsvFormat = CsvFormat()
+    lines: DataFrame, output: str, pace: Pace = Pace(), csv_format: CsvFormat = CsvFormat()
 ) -> StreamJob:
     """Append the complete rows of each arriving file to ``output/clean``, exactly once.
 
@@ -44,14 +44,14 @@ def follow_extracts(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         cleaner.append(spread(batch), batch_id)
 
-    return StreamJob(start(lines, handle_batch, output, every), cleaner.clean.read)
+    return StreamJob(start(lines, handle_batch, output, pace), cleaner.clean.read)
 
 
 def follow_landing_folder(
     spark: SparkSession,
     folder: str,
     output: str,
-    every: str | None = None,
+    pace: Pace = Pace(),
     csv_format: CsvFormat = CsvFormat(),
 ) -> StreamJob:
     """As ``follow_extracts``, for CSV files that are moved into ``folder`` once complete."""
@@ -60,5 +60,5 @@ def follow_landing_folder(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         cleaner.append(number_lines(batch), batch_id)
 
-    files = stream_extract_files(spark, folder, csv_format)
-    return StreamJob(start(files, handle_batch, output, every), cleaner.clean.read)
+    files = stream_extract_files(spark, folder, csv_format, pace.files_per_batch)
+    return StreamJob(start(files, handle_batch, output, pace), cleaner.clean.read)

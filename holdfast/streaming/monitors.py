@@ -7,39 +7,36 @@ from pyspark.sql import DataFrame
 from holdfast.operators.evaluation import CELLS, confusion_counts, with_rates
 from holdfast.operators.reports import churn_rates
 from holdfast.operators.runs import latest_metrics
-from holdfast.schema import LABEL, SCHEMAS, TEXT_ATTRIBUTES
-from holdfast.sources.folders import child
-from holdfast.sources.versions import VersionedTable
-from holdfast.streaming.sinks import StreamJob, fold_into, keep_current, start
+from holdfast.schema import LABEL, TEXT_ATTRIBUTES
+from holdfast.streaming.sinks import Pace, StreamJob, keep_current, merge_into, start
 
 
 def follow_churn_rates(
     customers: DataFrame,
     output: str,
-    every: str | None = None,
+    pace: Pace = Pace(),
     dimensions: Sequence[str] = TEXT_ATTRIBUTES,
 ) -> StreamJob:
     """Keep the churn rate per category of each dimension. The state is two counts per category."""
     key = ["dimension", "category"]
     rates = churn_rates(customers.unpivot([LABEL], list(dimensions), *key), key)
-    return keep_current(rates, key, output, every)
+    return keep_current(rates, key, output, pace)
 
 
-def follow_confusion(scores: DataFrame, output: str, every: str | None = None) -> StreamJob:
+def follow_confusion(scores: DataFrame, output: str, pace: Pace = Pace()) -> StreamJob:
     """Keep each run's confusion counts, accuracy and recall. The state is four counts per run."""
     measures = with_rates(confusion_counts(scores, ["run_id"]))
     return keep_current(
-        measures.select("run_id", *CELLS, "accuracy", "recall"), ["run_id"], output, every
+        measures.select("run_id", *CELLS, "accuracy", "recall"), ["run_id"], output, pace
     )
 
 
-def follow_latest_metrics(log: DataFrame, output: str, every: str | None = None) -> StreamJob:
+def follow_latest_metrics(log: DataFrame, output: str, pace: Pace = Pace()) -> StreamJob:
     """Keep the latest entry of every run metric, however late or often entries arrive.
 
-    The stored table is the only state: each batch's entries compete with the stored ones.
+    The stored table is the only state: each batch's entries compete with the stored ones of the
+    buckets that its runs fall into.
     """
-    table = VersionedTable(log.sparkSession, child(output, "table"), SCHEMAS["logged_metrics"])
-    handle_batch = fold_into(
-        table, lambda stored, batch, _: latest_metrics(stored.unionByName(batch))
-    )
-    return StreamJob(start(log, handle_batch, output, every), table.read)
+    table = pace.table(latest_metrics(log), ["run_id"], output)
+    handle_batch = merge_into(table, lambda stored, new: latest_metrics(stored.unionByName(new)))
+    return StreamJob(start(log, handle_batch, output, pace), table.read)

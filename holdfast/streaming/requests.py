@@ -7,8 +7,6 @@ ever clear a deduplicating state store. The ids seen so far are kept in a Parque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from holdfast.functions.ratios import RATIOS, scoring_ratios
 from holdfast.ml.features import engineer
@@ -26,26 +24,14 @@ from holdfast.operators.segments import FLAGS, SegmentThresholds
 from holdfast.sources.folders import child
 from holdfast.sources.versions import VersionedTable
 from holdfast.sources.workspace import cached
-from holdfast.streaming.sinks import BatchLog, StreamJob, fold_into, start
+from holdfast.streaming.ledger import IdLedger
+from holdfast.streaming.sinks import BatchLog, Pace, StreamJob, fold_into, start
 
 _RECORD_KEY = ("request_id", "item_no")
 
 
-def _ledger(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, child(output, "seen_requests"), StructType.fromDDL("request_id bigint"))
-
-
-def _first_arrivals(requests: DataFrame, ledger: BatchLog, batch_id: int) -> DataFrame:
-    """Those of a batch's distinct ``requests`` that no earlier batch had; they enter the ledger.
-
-    Only the batch's range of ids is looked up, so Parquet statistics skip most of a long history.
-    """
-    if batch_id > 0:
-        low, high = requests.agg(F.min("request_id"), F.max("request_id")).first()
-        seen = ledger.read(before=batch_id).where(F.col("request_id").between(low, high))
-        requests = requests.join(seen, "request_id", "left_anti")
-    ledger.append(requests, batch_id)
-    return requests
+def _ledger(spark: SparkSession, output: str) -> IdLedger:
+    return IdLedger(spark, child(output, "seen_requests"), "request_id")
 
 
 def _follow_records(
@@ -53,7 +39,7 @@ def _follow_records(
     derive: Callable[[DataFrame], DataFrame],
     name: str,
     output: str,
-    every: str | None,
+    pace: Pace,
 ) -> StreamJob:
     """Append ``derive(valid records)`` to ``output/<name>``, the others to ``output/rejected``."""
     spark, shape = log.sparkSession, parse_requests(log)
@@ -64,16 +50,16 @@ def _follow_records(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with (
             cached(distinct_requests(batch)) as requests,
-            cached(parse_requests(_first_arrivals(requests, ledger, batch_id))) as parsed,
+            cached(parse_requests(ledger.admit(requests, batch_id))) as parsed,
         ):
             results.append(derive(valid_records(parsed)), batch_id)
             rejected.append(rejected_records(parsed), batch_id)
 
-    return StreamJob(start(log, handle_batch, output, every), results.read)
+    return StreamJob(start(log, handle_batch, output, pace), results.read)
 
 
 def follow_scores(
-    log: DataFrame, model_folder: str, output: str, every: str | None = None
+    log: DataFrame, model_folder: str, output: str, pace: Pace = Pace()
 ) -> StreamJob:
     """Score each valid record once with a saved model, into ``output/scores``."""
     model = ChurnModel.load(log.sparkSession, model_folder)
@@ -81,7 +67,7 @@ def follow_scores(
     def scores(records: DataFrame) -> DataFrame:
         return model.score(records).select(*_RECORD_KEY, "prediction", "probability")
 
-    return _follow_records(log, scores, "scores", output, every)
+    return _follow_records(log, scores, "scores", output, pace)
 
 
 def follow_features(
@@ -89,7 +75,7 @@ def follow_features(
     bins: TenureBins,
     thresholds: SegmentThresholds,
     output: str,
-    every: str | None = None,
+    pace: Pace = Pace(),
 ) -> StreamJob:
     """Keep the unscaled engineered features of each valid record in ``output/features``."""
 
@@ -97,21 +83,22 @@ def follow_features(
         engineered = engineer(records, bins, thresholds, scoring_ratios())
         return engineered.select(*_RECORD_KEY, *BIN_COLUMNS, *RATIOS, *FLAGS)
 
-    return _follow_records(log, features, "features", output, every)
+    return _follow_records(log, features, "features", output, pace)
 
 
-def follow_traffic(log: DataFrame, output: str, every: str | None = None) -> StreamJob:
+def follow_traffic(log: DataFrame, output: str, pace: Pace = Pace()) -> StreamJob:
     """Keep the numbers of requests and of customers in them, per caller and UTC day."""
     spark = log.sparkSession
     ledger = _ledger(spark, output)
-    table = VersionedTable(spark, child(output, "table"), sum_traffic(request_traffic(log)).schema)
+    schema = sum_traffic(request_traffic(log)).schema
+    table = VersionedTable(spark, child(output, "table"), schema, keep=pace.keep_versions)
 
     def add(stored: DataFrame, requests: DataFrame, batch_id: int) -> DataFrame:
-        fresh = _first_arrivals(requests, ledger, batch_id)
+        fresh = ledger.admit(requests, batch_id)
         return sum_traffic(stored.unionByName(fresh.select(*stored.columns)))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(request_traffic(batch).distinct()) as requests:
             fold_into(table, add)(requests, batch_id)
 
-    return StreamJob(start(log, handle_batch, output, every), table.read)
+    return StreamJob(start(log, handle_batch, output, pace), table.read)

@@ -10,8 +10,33 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from holdfast.operators.merging import upsert
 from holdfast.sources.folders import child, exists
-from holdfast.sources.tables import small_table, write_table
-from holdfast.sources.versions import VersionedTable
+from holdfast.sources.tables import FILES_PER_BATCH, small_table, write_table
+from holdfast.sources.versions import KEEP_VERSIONS, BucketedTable, VersionedFolder, VersionedTable
+from holdfast.sources.workspace import cached, released_stages
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is cut into micro-batches, and how its running table is stored.
+
+    With ``every``, such as '1 minute', the stream keeps running. Without, it works off what has
+    arrived and ends. Either way a batch takes at most ``files_per_batch`` files. A new table gets
+    ``buckets`` buckets, each of which should fit one task, and its last ``keep_versions`` stay.
+    """
+
+    every: str | None = None
+    files_per_batch: int = FILES_PER_BATCH
+    buckets: int = 32
+    keep_versions: int = KEEP_VERSIONS
+
+    def table(self, shape: DataFrame, bucket_by: Sequence[str], output: str) -> BucketedTable:
+        """The running table in ``output``, with the columns of ``shape``."""
+        location = shape.sparkSession, child(output, "table")
+        return BucketedTable(
+            *location, shape.schema, bucket_by, self.buckets, keep=self.keep_versions
+        )
 
 
 @dataclass(frozen=True)
@@ -32,19 +57,23 @@ class StreamJob:
 
 def start(
     stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
+    handle_batch: BatchHandler,
     output: str,
-    every: str | None,
+    pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``handle_batch`` on each micro-batch, resuming from ``output/checkpoint``.
 
-    With ``every``, such as '1 minute', the stream keeps running. Without, it works off what has
-    arrived and ends.
+    Whatever a batch stages is removed when it is done.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", child(output, "checkpoint")).start()
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with released_stages():
+            handle_batch(batch, batch_id)
+
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle_and_release).outputMode(output_mode)
+    return writer.trigger(**trigger).start(checkpointLocation=child(output, "checkpoint"))
 
 
 @dataclass(frozen=True)
@@ -70,18 +99,13 @@ class BatchLog:
         return rows.drop("micro_batch")
 
 
-def fold_into(
-    table: VersionedTable, merge: Callable[[DataFrame, DataFrame, int], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler that stores ``merge(stored rows, batch, batch id)`` exactly once per batch.
-
-    A version bears its batch's number, so a batch that is replayed after a stop is recognised.
-    """
+def _once_per_batch(table: VersionedFolder, publish: BatchHandler) -> BatchHandler:
+    """A version bears its batch's number, so a batch replayed after a stop is recognised."""
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         latest = table.latest()
         if latest is None or latest < batch_id:
-            table.replace(merge(table.read(), batch, batch_id), batch_id)
+            publish(batch, batch_id)
         elif latest == batch_id:
             # A stateful stream commits its state only once the batch has been read to the end.
             batch.write.format("noop").mode("append").save()
@@ -93,10 +117,31 @@ def fold_into(
     return handle_batch
 
 
-def keep_current(
-    totals: DataFrame, key: Sequence[str], output: str, every: str | None
-) -> StreamJob:
+def fold_into(
+    table: VersionedTable, merge: Callable[[DataFrame, DataFrame, int], DataFrame]
+) -> BatchHandler:
+    """A batch handler that stores ``merge(stored rows, batch, batch id)`` in a small table."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.replace(merge(table.read(), batch, batch_id), batch_id)
+
+    return _once_per_batch(table, publish)
+
+
+def merge_into(
+    table: BucketedTable, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> BatchHandler:
+    """A batch handler that stores ``combine(stored rows, batch)`` in the buckets it touches."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            table.merge(batch, combine, batch_id)
+
+    return _once_per_batch(table, publish)
+
+
+def keep_current(totals: DataFrame, key: Sequence[str], output: str, pace: Pace) -> StreamJob:
     """Mirror a streaming aggregate in ``output/table``, applying only the groups that changed."""
-    table = VersionedTable(totals.sparkSession, child(output, "table"), totals.schema)
-    handle_batch = fold_into(table, lambda stored, changed, _: upsert([stored, changed], key))
-    return StreamJob(start(totals, handle_batch, output, every, "update"), table.read)
+    table = pace.table(totals, key, output)
+    handle_batch = merge_into(table, lambda stored, changed: upsert([stored, changed], key))
+    return StreamJob(start(totals, handle_batch, output, pace, "update"), table.read)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.binning import TenureBins
+from holdfast.operators.merging import upsert
 from holdfast.operators.requests import (
     distinct_requests,
     parse_requests,
@@ -16,8 +17,13 @@ from holdfast.operators.requests import (
 )
 from holdfast.operators.segments import SegmentThresholds
 from holdfast.queries import streams
-from holdfast.sources.tables import read_customers, read_table, stream_as
+from holdfast.session import run_concurrently
+from holdfast.sources.folders import exists
+from holdfast.sources.tables import read_customers, read_table, small_table, stream_as
+from holdfast.sources.versions import BucketedTable
+from holdfast.sources.workspace import released_stages, stage
 from holdfast.streaming import extracts, monitors, requests, sinks
+from holdfast.streaming.ledger import IdLedger, occupied_ranges
 from tests.odd_tables import HEADER, customer, line, odd_tables, write_rows
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -108,3 +114,44 @@ def test_csv_files_are_picked_up_from_a_landing_folder(spark, configure, tmp_pat
     assert_same_rows(clean, [("a 1.csv", 2, *customer(1)), ("b.csv", 3, *customer(3))])
     malformed = spark.read.parquet(str(tmp_path / "out" / "malformed"))
     assert_same_rows(malformed.select("file_name", "line_no"), [("a 1.csv", 3)])
+
+
+def test_a_merge_rewrites_only_its_buckets_and_old_versions_expire(spark, tmp_path):
+    schema = "key int, value int"
+
+    def merge(table, rows, number):
+        table.merge(small_table(spark, rows, schema), lambda *both: upsert(both, ["key"]), number)
+
+    earlier_run, table = [
+        BucketedTable(spark, str(tmp_path), schema, ["key"], 4, keep=2) for _ in "ab"
+    ]
+    merge(earlier_run, [(0, 0)], 0)
+    merge(table, [(key, 1) for key in range(20)], 1)
+    for number in range(2, 8):
+        merge(table, [(0, number)], number)
+    buckets = {int(v.name[1:]): len(list(v.glob("rows/bucket=*"))) for v in tmp_path.glob("v*")}
+    assert buckets == {0: 1, 1: 4, 6: 1, 7: 1}
+    assert_same_rows(table.read(), [(0, 7), *[(key, 1) for key in range(1, 20)]])
+
+
+def test_the_ledger_stays_in_few_folders_and_knows_late_ids(spark, tmp_path):
+    ledger = IdLedger(spark, str(tmp_path), "id")
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8):
+        new = [(-batch - 1,), (1000 * batch,)]
+        rows = small_table(spark, new + [(1000 * old,) for old in range(batch)], "id bigint")
+        assert_same_rows(ledger.admit(rows, batch), new)
+        assert len(list(tmp_path.iterdir())) <= 1 + batch.bit_count()
+
+
+def test_a_late_id_does_not_widen_the_lookup(spark):
+    ids = [-(2**40), *range(10**6, 10**6 + 50)]
+    ranges = occupied_ranges(small_table(spark, zip(ids), "id bigint"), "id")
+    assert ranges == [(ids[0], ids[0]), (ids[1], ids[-1])]
+
+
+def test_staged_data_is_released_after_its_block(spark):
+    lasting = stage(spark.range(3), "lasting")
+    with released_stages():
+        (passing,) = run_concurrently(spark, [lambda: stage(spark.range(3), "passing")])
+        files = passing.inputFiles()
+    assert lasting.count() == 3 and not any(exists(spark, file) for file in files)
