@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.ml.features import FeatureState
+from holdfast.ml.model import ChurnModel
 from holdfast.operators.runs import list_runs
 from holdfast.plans import (
     evaluation,
@@ -21,13 +22,16 @@ from holdfast.plans import (
 from holdfast.session import build_session
 from holdfast.settings import Settings
 from holdfast.sources.csv_files import read_extract_files, read_report_folder
+from holdfast.sources.folders import child
 from holdfast.sources.run_store import RunStore
-from holdfast.sources.tables import read_as, stream_as
+from holdfast.sources.tables import read_as, stream_as, write_table
 from holdfast.streaming import extracts, monitors, requests
 
 LOCATIONS = {
     "customers": "Parquet table of labelled customers",
+    "earlier_run": "id of the run to compare with",
     "extracts": "folder of raw CSV extracts",
+    "later_run": "id of the run to compare",
     "metrics": "Parquet log of run metrics",
     "model": "folder of the saved model",
     "new_customers": "Parquet table of the customers to score, keyed by row_id",
@@ -142,6 +146,18 @@ def _score(spark: SparkSession, _: Settings, model: str, customers: str, output:
     return scoring.export_predictions(spark, model, customers, output)
 
 
+@_command("explain", "model", "new_customers", "output")
+def _explain(spark: SparkSession, _: Settings, model: str, customers: str, output: str):
+    """Split each new customer's log odds of churn among the features."""
+    return scoring.explain_predictions(spark, model, customers, output)
+
+
+@_command("importance", "model")
+def _importance(spark: SparkSession, _: Settings, model: str):
+    """Show the features that contribute most to a boosted model."""
+    return ChurnModel.load(spark, model).importance(spark).orderBy("rank_no")
+
+
 @_command("alerts", "model", "new_customers", "output")
 def _alerts(spark: SparkSession, _: Settings, model: str, customers: str, output: str):
     """List the likeliest leavers per contract length."""
@@ -181,7 +197,34 @@ def _run_all(
 ):
     """Report, prepare, train, evaluate and score as one tracked run."""
     choices = settings.boosting, settings.roles, settings.experiment
-    return workflows.run_all(spark, customers, new_customers, output, *choices).traced_predictions()
+    locations = customers, new_customers, output
+    return workflows.run_all(spark, *locations, *choices, query=settings.query).traced_predictions()
+
+
+@_command("run-query", "sql_folder", "new_customers", "output")
+def _run_query(spark: SparkSession, settings: Settings, folder: str, customers: str, output: str):
+    """Like run-all, from the configured database and with the reports of a SQL folder."""
+    choices = settings.boosting, settings.roles, settings.experiment
+    locations = settings.required_database(), customers, output
+    outcome = workflows.run_all(spark, *locations, *choices, None, settings.query, folder)
+    return outcome.traced_predictions()
+
+
+@_command("retrain", "prepared", "new_customers", "runs", "output")
+def _retrain(
+    spark: SparkSession, settings: Settings, prepared: str, customers: str, runs: str, output: str
+):
+    """Train and score as a tracked run that keeps its model and predictions."""
+    store, choices = RunStore(spark, runs), (settings.boosting, settings.experiment)
+    run = workflows.retrain(store, prepared, customers, output, *choices)
+    return workflows.kept_predictions(store, run.run_id)
+
+
+@_command("changes", "runs", "earlier_run", "later_run", "output")
+def _changes(spark: SparkSession, _: Settings, runs: str, earlier: str, later: str, output: str):
+    """Show whose alert was raised or cleared between two runs."""
+    changes = workflows.changed_alerts(RunStore(spark, runs), earlier, later)
+    return write_table(changes, child(output, "changes"))
 
 
 @_command("study", "extracts", "sql_folder", "new_customers", "output")
@@ -203,26 +246,31 @@ def _study(
     return outcome.traced_predictions()
 
 
+def _stream(spark: SparkSession, settings: Settings, location: str, table: str) -> DataFrame:
+    return stream_as(spark, location, table, settings.streams.files_per_batch)
+
+
 @_command("stream-extracts", "extracts", "output")
 def _stream_extracts(spark: SparkSession, settings: Settings, folder: str, output: str):
     """Clean CSV extracts as they land."""
-    job = extracts.follow_landing_folder(spark, folder, output, settings.every, settings.csv)
+    job = extracts.follow_landing_folder(spark, folder, output, settings.streams, settings.csv)
     return job.finish()
 
 
 @_command("stream-scores", "model", "requests", "output")
 def _stream_scores(spark: SparkSession, settings: Settings, model: str, log: str, output: str):
     """Score requests as they arrive."""
-    stream = stream_as(spark, log, "predict_requests")
-    return requests.follow_scores(stream, model, output, settings.every).finish()
+    stream = _stream(spark, settings, log, "predict_requests")
+    return requests.follow_scores(stream, model, output, settings.streams).finish()
 
 
 @_command("stream-features", "state", "requests", "output")
 def _stream_features(spark: SparkSession, settings: Settings, state: str, log: str, output: str):
     """Keep the engineered features of requests as they arrive."""
-    fitted, stream = FeatureState.load(spark, state), stream_as(spark, log, "predict_requests")
+    fitted = FeatureState.load(spark, state)
+    stream = _stream(spark, settings, log, "predict_requests")
     return requests.follow_features(
-        stream, fitted.bins, fitted.thresholds, output, settings.every
+        stream, fitted.bins, fitted.thresholds, output, settings.streams
     ).finish()
 
 
@@ -230,29 +278,29 @@ def _stream_features(spark: SparkSession, settings: Settings, state: str, log: s
 def _stream_traffic(spark: SparkSession, settings: Settings, log: str, output: str):
     """Keep daily request counts per caller."""
     return requests.follow_traffic(
-        stream_as(spark, log, "predict_requests"), output, settings.every
+        _stream(spark, settings, log, "predict_requests"), output, settings.streams
     ).finish()
 
 
 @_command("stream-rates", "customers", "output")
 def _stream_rates(spark: SparkSession, settings: Settings, customers: str, output: str):
     """Keep the churn rates current as customer rows arrive."""
-    stream = stream_as(spark, customers, "customer_churn")
-    return monitors.follow_churn_rates(stream, output, settings.every).finish()
+    stream = _stream(spark, settings, customers, "customer_churn")
+    return monitors.follow_churn_rates(stream, output, settings.streams).finish()
 
 
 @_command("stream-confusion", "scores", "output")
 def _stream_confusion(spark: SparkSession, settings: Settings, scores: str, output: str):
     """Keep each run's confusion counts current as scores arrive."""
-    stream = stream_as(spark, scores, "holdout_scores")
-    return monitors.follow_confusion(stream, output, settings.every).finish()
+    stream = _stream(spark, settings, scores, "holdout_scores")
+    return monitors.follow_confusion(stream, output, settings.streams).finish()
 
 
 @_command("stream-metrics", "metrics", "output")
 def _stream_metrics(spark: SparkSession, settings: Settings, metrics: str, output: str):
     """Keep the latest value of every run metric."""
-    stream = stream_as(spark, metrics, "logged_metrics")
-    return monitors.follow_latest_metrics(stream, output, settings.every).finish()
+    stream = _stream(spark, settings, metrics, "logged_metrics")
+    return monitors.follow_latest_metrics(stream, output, settings.streams).finish()
 
 
 def _parser() -> argparse.ArgumentParser:

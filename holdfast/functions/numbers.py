@@ -49,7 +49,9 @@ def _parse_scaled_whole(text: Column) -> Column:
     exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"))
     zeros = before_point + exponent - F.length(signed)
     sign = F.when(text.startswith("-"), "-").otherwise("")
-    moved = F.when(zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int"))))
+    moved = F.when(
+        zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    )
     return F.when(text.rlike(DECIMAL_PATTERN), F.when(digits == "", "0").otherwise(moved))
 
 

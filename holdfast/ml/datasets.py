@@ -1,6 +1,7 @@
 """The train and test sets of the churn model."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import finite
 from holdfast.functions.ratios import training_ratios
 from holdfast.ml.features import ColumnRoles, FeatureState
-from holdfast.operators.sampling import (
-    SEED,
-    TEST_SHARE,
-    balancing_rule,
-    labelled,
-    split_by_key,
-    with_draw,
-)
+from holdfast.operators.sampling import SEED, TEST_SHARE, labelled, mark_balanced, split_by_key
+from holdfast.sources.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -49,6 +44,7 @@ class Holdout:
     state: FeatureState
     train: DataFrame
     test: DataFrame
+    seed: int
 
     @classmethod
     def fit(
@@ -58,10 +54,10 @@ class Holdout:
         test_share: float = TEST_SHARE,
         seed: int = SEED,
     ) -> "Holdout":
-        """Split ``customers`` by key, store the train side with its draws, and fit on that."""
+        """Split ``customers`` by key, and fit the features on the train side."""
         train, test = split_labelled(customers, roles, test_share, seed)
-        drawn = with_draw(train, "balance", seed)
-        return cls(FeatureState.fit(drawn, roles), drawn, test)
+        with cached(train):
+            return cls(FeatureState.fit(train, roles), train, test, seed)
 
     def _is_complete(self) -> Column:
         derived = training_ratios(self.state.spend_fill) | self.state.thresholds.flags()
@@ -70,16 +66,25 @@ class Holdout:
             complete &= finite(derived.get(name, F.col(name))).isNotNull()
         return complete
 
+    @cached_property
+    def _drawn(self) -> DataFrame:
+        complete = self.train.where(self._is_complete())
+        return mark_balanced(complete, self.state.roles.label, self.seed)
+
+    def balanced_rows(self) -> DataFrame:
+        """The complete train rows of the rarer class, and as many of the other."""
+        return self._drawn.where("sampled").drop("sampled")
+
     def marked_rows(self) -> DataFrame:
         """All rows of both sides, with ``sampled`` true for the balanced train set."""
-        complete = self._is_complete()
-        sampled = complete & balancing_rule(self.train.where(complete), self.state.roles.label)
-        train = self.train.select(*self.test.columns, sampled.alias("sampled"))
-        return train.unionByName(self.test.withColumn("sampled", F.lit(False)))
-
-    def matrices(self, balanced: bool = True) -> Matrices:
-        """Both matrices; the train matrix holds the complete rows, undersampled if ``balanced``."""
-        rows = self.train.where(self._is_complete())
-        if balanced:
-            rows = rows.where(balancing_rule(rows, self.state.roles.label))
-        return Matrices(self.state, self.state.matrix(rows), self.state.matrix(self.test))
+        others = self.train.where(~self._is_complete()).union(self.test)
+        return self._drawn.union(others.withColumn("sampled", F.lit(False)))
+
+    def matrices(self) -> Matrices:
+        """The balanced train matrix and the test matrix, with a named column per feature."""
+        return Matrices(self.state, *map(self.state.matrix, (self.balanced_rows(), self.test)))
+
+    def vectors(self, balanced: bool = True) -> Matrices:
+        """Both matrices in sparse form. Unless ``balanced``, all complete train rows are kept."""
+        train = self.balanced_rows() if balanced else self.train.where(self._is_complete())
+        return Matrices(self.state, *map(self.state.vectors, (train, self.test)))

@@ -1,16 +1,17 @@
 """From customer attributes to model input: bins, ratios, flags, z-scores and indicators.
 
-Everything that is learned fits into one small ``FeatureState``. Applying it is a projection with no
-join or shuffle, so a row gets the same features alone, in a batch and in a stream.
+Everything that is learned fits into one ``FeatureState``. Applying it is a projection with no join
+or shuffle, so a row gets the same features alone, in a batch and in a stream.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,6 @@ from holdfast.sources.tables import read_document, small_table, write_document
 
 NUMERIC_FEATURES = (*NUMERIC_ATTRIBUTES, *RATIOS, *FLAGS)
 
-# A matrix has a column per category. This many means that free text or ids were given as a feature.
-MAX_INDICATORS = 10_000
 _MAX_COLUMN_NAME = 48
 
 
@@ -75,23 +74,28 @@ def engineer(
     return with_groups(customers, bins).withColumns({**ratios, **thresholds.flags()})
 
 
-def without_gaps(columns: Iterable[str]) -> Column:
-    """Features as an array. Spark's trees take no gaps, so a gap becomes 0, the train mean."""
-    return F.array(*[F.expr(f"coalesce(`{name}`, 0D)") for name in columns])
+def _assembled(rows: DataFrame, numbers: Sequence[str], indicators: Sequence[str]) -> DataFrame:
+    """Add ``features``, sparse if that is smaller. A gap becomes 0, the train mean."""
+    filled = {f"_filled_{name}": F.coalesce(F.col(name), F.lit(0.0)) for name in numbers}
+    assembler = VectorAssembler(inputCols=[*filled, *indicators], outputCol="features")
+    # The column's metadata would name every indicator in every plan and file.
+    return assembler.transform(rows.withColumns(filled)).withMetadata("features", {}).drop(*filled)
 
 
 def _fit_categories(rows: DataFrame, features: tuple[str, ...]) -> dict[str, list[str]]:
-    if not features:
-        return {}
-    order = [F.col("category") == MISSING_CATEGORY, "category"]
-    found = category_counts(rows, features).orderBy(*order).take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(
-            f"{', '.join(features)} have over {MAX_INDICATORS} categories between them"
-        )
+    """Every category of every feature. They are part of the model, so the driver holds them."""
+    found = category_counts(rows, features).drop("n").collect() if features else []
+    found.sort(key=lambda row: (row.category == MISSING_CATEGORY, row.category))
     return {name: [row.category for row in found if row.feature == name] for name in features}
 
 
+class VectorLayout(NamedTuple):
+    """A feature vector holds ``n_numbers`` numbers, then the indicators of each categorical."""
+
+    n_numbers: int
+    category_counts: tuple[int, ...]
+
+
 @dataclass(frozen=True)
 class FeatureState:
     """All that preparation learns from the train rows."""
@@ -164,25 +168,58 @@ class FeatureState:
         ]
         return F.array_compact(F.array(*names)).cast("array<string>").alias("active")
 
-    def _indicator_values(self) -> Column:
-        def one_hot(name: str) -> Column:
-            known = F.lit(self.categories[name]).cast("array<string>")
-            return F.transform(known, lambda value: (value == category(name)).cast("double"))
+    @property
+    def layout(self) -> VectorLayout:
+        """The shape of the ``features`` vector."""
+        counts = [len(self.categories[name]) for name in self.roles.categorical]
+        return VectorLayout(len(self.roles.numeric), tuple(counts))
 
-        return F.concat(F.array().cast("array<double>"), *map(one_hot, self.roles.categorical))
+    def _with_places(self, prepared: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """Look up each row's place among the categories of each feature; also name the columns.
 
-    def model_input(self) -> Column:
-        """For prepared rows, all features as one array of doubles in matrix order."""
-        return F.concat(without_gaps(self.roles.numeric), self._indicator_values())
+        An unseen value gets the place after the last.
+        """
+        places = {
+            name: f"_place_{name}" for name in self.roles.categorical if self.categories[name]
+        }
+        if not places:
+            return prepared, places
+        # Spark ML takes no empty label, so all get a prefix.
+        labels = {f"_label_{name}": F.concat(F.lit("="), category(name)) for name in places}
+        known = [[f"={value}" for value in self.categories[name]] for name in places]
+        rows = prepared.withColumns(labels)
+        for values, label, place in zip(known, labels, places.values()):
+            rows = StringIndexerModel.from_labels(values, label, place, "keep").transform(rows)
+        return rows.drop(*labels), places
+
+    def with_features(self, prepared: DataFrame) -> DataFrame:
+        """Add the ``features`` vector to prepared rows, at a cost that ignores unset indicators."""
+        rows, places = self._with_places(prepared)
+        vectors = [f"_indicators_{name}" for name in places]
+        if places:
+            # The encoder takes its sizes from the columns' metadata, and reads no rows to fit.
+            encoder = OneHotEncoder(inputCols=list(places.values()), outputCols=vectors)
+            rows = encoder.fit(rows).transform(rows)
+        return _assembled(rows, self.roles.numeric, vectors).drop(*places.values(), *vectors)
+
+    def vectors(self, customers: DataFrame) -> DataFrame:
+        """Labelled customers as a sparse matrix: the key, the ``features`` vector and the label."""
+        rows = self.with_features(self.for_training(customers))
+        return rows.select(self.roles.key, "features", self.roles.label)
 
     def matrix(self, customers: DataFrame) -> DataFrame:
         """Labelled customers as the key, one column per feature, and the label last."""
-        roles = self.roles
-        flags = [
-            F.expr(f"get(_flags, {i}) AS `{item.column}`") for i, item in enumerate(self.indicators)
-        ]
-        prepared = self.for_training(customers).withColumn("_flags", self._indicator_values())
-        return prepared.select(roles.key, *roles.numeric, *flags, roles.label)
+        rows, places = self._with_places(self.for_training(customers))
+        tests = [f"`{places[n]}` = {i}" for n in places for i in range(len(self.categories[n]))]
+        flags = [f"double({test}) AS `{item.column}`" for test, item in zip(tests, self.indicators)]
+        leading = [f"`{name}`" for name in (self.roles.key, *self.roles.numeric)]
+        return rows.selectExpr(*leading, *flags, f"`{self.roles.label}`")
+
+    def with_vector(self, matrix: DataFrame) -> DataFrame:
+        """Add the ``features`` vector to a matrix, unless it is a sparse one that has it."""
+        if "features" in matrix.columns:
+            return matrix
+        return _assembled(matrix, self.roles.numeric, [item.column for item in self.indicators])
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """Every fitted value as a row of ``kind``, ``name`` and ``fitted_value``."""
@@ -197,12 +234,6 @@ class FeatureState:
         ]
         return small_table(spark, entries, "kind string, name string, fitted_value double")
 
-    def agrees_with(self, other: "FeatureState") -> bool:
-        """Whether both states give the same features, up to the order in which sums were taken."""
-        return replace(self, scales={}) == replace(other, scales={}) and all(
-            scale.is_close(other.scales[name]) for name, scale in self.scales.items()
-        )
-
     def to_document(self) -> dict[str, Any]:
         """The state as plain JSON values."""
         return asdict(self)

@@ -1,13 +1,8 @@
-"""Running Spark ML's tree learners efficiently.
-
-They take one Spark job per level of a tree. On large tables each job fills the cluster. On smaller
-ones the time goes into starting jobs, and independent fits then gain by running side by side.
-"""
+"""Fitting a classifier so that only the rows decide the model, and not the cluster's size."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import TypeVar
 
 from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,50 +11,16 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.ml.learners import Forest, Learner
-from holdfast.operators.sampling import class_sizes, class_weight
+from holdfast.ml.boosting import Fit, boost, prior_log_odds
+from holdfast.ml.ensembles import to_spark_model
+from holdfast.ml.features import VectorLayout
+from holdfast.ml.learners import Boosting, Forest, Learner, Tree
+from holdfast.operators.sampling import class_sizes, class_weight, undersample
 from holdfast.schema import CLASSES, LABEL
 from holdfast.session import run_concurrently
-from holdfast.sources.workspace import checkpoint
-
-T = TypeVar("T")
-
-_MOST_FITS_AT_ONCE = 16
-
-# Rows per task: the fewest worth an idle core, the fewest worth a shared one, and the most to hold.
-_ROWS_PER_IDLE_CORE = 5_000
-_ROWS_PER_SHARED_CORE = 50_000
-_MOST_ROWS_PER_TASK = 250_000
-
-
-def _task_count(n_rows: int, cores: int, fits: int) -> int:
-    on_idle_cores = min(n_rows / _ROWS_PER_IDLE_CORE, cores / fits)
-    on_shared_cores = min(n_rows / _ROWS_PER_SHARED_CORE, cores)
-    return math.ceil(max(on_idle_cores, on_shared_cores, n_rows / _MOST_ROWS_PER_TASK, 1))
-
-
-def run_fits(vectors: DataFrame, n_rows: int, fits: Sequence[Callable[[DataFrame], T]]) -> list[T]:
-    """Deal ``vectors`` evenly over the cluster, once, and call each of ``fits`` on them.
+from holdfast.sources.workspace import checkpoint, released_stages
 
-    The rows are checkpointed, since every job of a fit would otherwise ship their whole lineage.
-    The order within a task decides bootstrap samples, so it is fixed by the rows' content.
-    """
-    spark = vectors.sparkSession
-    cores, most = spark.sparkContext.defaultParallelism, min(len(fits), _MOST_FITS_AT_ONCE)
-    tasks = _task_count(n_rows, cores, most)
-    rows = checkpoint(vectors.repartition(tasks).sortWithinPartitions(F.xxhash64(*vectors.columns)))
-    # A fit idles between its jobs, so it takes twice as many tasks as cores to keep them busy.
-    at_once = min(math.ceil(2 * cores / tasks), most)
-    return run_concurrently(spark, [partial(fit, rows) for fit in fits], at_once)
-
-
-def fit_estimator(learner: Learner, sizes: Mapping[int, int], rows: DataFrame) -> Model:
-    """Fit the learner's estimator on ``rows``, whose classes have the given sizes."""
-    estimator = learner.estimator().setLabelCol(LABEL)
-    if learner.is_unbalance:
-        rows = rows.withColumn("weight", class_weight(sizes))
-        estimator.setWeightCol("weight")
-    return estimator.fit(rows)
+_ROWS_PER_TASK = 12_500
 
 
 class PooledVotes(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -76,17 +37,42 @@ class PooledVotes(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
         return dataset.withColumn("probability", shares).drop(*self.getInputCols())
 
 
-def fit_classifier(learner: Learner, vectors: DataFrame) -> Model:
-    """Fit ``learner`` on rows of ``features`` and the label; the model adds ``probability``."""
-    sizes = class_sizes(vectors)
-    if min(sizes.values()) == 0:
-        raise ValueError(f"Training needs complete rows of both classes, but has {sizes}")
+def _fit_estimator(learner: Forest | Tree, sizes: Mapping[int, int], rows: DataFrame) -> Model:
+    estimator = learner.estimator().setLabelCol(LABEL)
+    if learner.is_unbalance:
+        rows = rows.withColumn("weight", class_weight(sizes))
+        estimator.setWeightCol("weight")
+    return estimator.fit(rows)
+
+
+def _fit_deep_trees(learner: Forest | Tree, sizes: Mapping[int, int], vectors: DataFrame) -> Model:
+    """Spark samples by partition and position, so the rows' number and content fix both."""
+    with released_stages():
+        if sum(sizes.values()) > learner.max_rows:
+            vectors = undersample(vectors, LABEL, learner.seed, learner.max_rows)
+            sizes = class_sizes(vectors)
+        content, tasks = F.xxhash64(*vectors.columns), math.ceil(
+            sum(sizes.values()) / _ROWS_PER_TASK
+        )
+        rows = checkpoint(vectors.repartition(tasks, content).sortWithinPartitions(content))
     parts = learner.groves() if isinstance(learner, Forest) else [learner]
-    fits = [partial(fit_estimator, part, sizes) for part in parts]
-    models = run_fits(vectors, sum(sizes.values()), fits)
+    fits = [partial(_fit_estimator, part, sizes, rows) for part in parts]
+    models = run_concurrently(vectors.sparkSession, fits)
     if len(models) == 1:
         return models[0]
     votes = [f"_votes{number}" for number in range(len(models))]
     for grove, name in zip(models, votes):
         grove.setRawPredictionCol(name).setProbabilityCol("").setPredictionCol("")
     return PipelineModel([*models, PooledVotes(votes)])
+
+
+def fit_classifier(learner: Learner, vectors: DataFrame, layout: VectorLayout) -> Model:
+    """Fit ``learner`` on rows of ``features`` and the label; the model adds ``probability``."""
+    sizes = class_sizes(vectors)
+    if min(sizes.values()) == 0:
+        raise ValueError(f"Training needs complete rows of both classes, but has {sizes}")
+    if not isinstance(learner, Boosting):
+        return _fit_deep_trees(learner, sizes, vectors)
+    fit = Fit(learner, sizes)
+    (trees,), (binning,), _ = boost(vectors.withColumn("fold", F.lit(0)), layout, [fit])
+    return to_spark_model(vectors.sparkSession, trees, binning, prior_log_odds(fit))

@@ -1,9 +1,9 @@
-"""The settings of the three kinds of classifier, and the Spark ML estimators they stand for."""
+"""The settings of the three kinds of classifier."""
 
 import random
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
 from holdfast.operators.sampling import SEED
 
@@ -15,8 +15,9 @@ TREES_PER_GROVE = 13
 class Boosting:
     """Gradient-boosted trees. The defaults are those of the production model.
 
-    Spark grows trees level by level and has no leaf budget, so ``num_leaves`` limits the depth:
-    31 leaves allow five levels. ``is_unbalance`` weights the classes to count the same.
+    Trees grow level by level, and in the last level the best splits use up ``num_leaves``.
+    ``lambda_l2`` shrinks the leaf values, and ``is_unbalance`` weights the classes to count the
+    same. Bin edges come from a sample of at most ``bin_rows`` rows; the trees learn from all rows.
     """
 
     learning_rate: float = 0.05
@@ -24,39 +25,37 @@ class Boosting:
     num_leaves: int = 31
     max_depth: int | None = 10
     min_data_in_leaf: int = 20
+    lambda_l2: float = 0.1
     is_unbalance: bool = True
     max_bins: int = 255
+    bin_rows: int = 50_000
     seed: int = SEED
 
     @property
     def depth(self) -> int:
-        """The greatest depth allowed whose full tree has at most ``num_leaves + 1`` leaves."""
-        return min((self.num_leaves + 1).bit_length() - 1, self.max_depth or GREATEST_DEPTH)
+        """The fewest levels that give ``num_leaves`` leaves, unless ``max_depth`` allows fewer."""
+        return min((self.num_leaves - 1).bit_length(), self.max_depth or GREATEST_DEPTH)
 
-    def estimator(self) -> GBTClassifier:
-        """The configured estimator."""
-        return GBTClassifier(
-            stepSize=self.learning_rate,
-            maxIter=self.n_estimators,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_data_in_leaf,
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
+    def on_balanced_rows(self) -> "Boosting":
+        """A form of the settings that is equal for all that give one model on balanced classes."""
+        num_leaves = min(self.num_leaves, 2**self.depth)
+        return replace(self, num_leaves=num_leaves, max_depth=self.depth, is_unbalance=False)
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest of deep Gini trees on bootstrap samples.
 
-    Unpruned trees grow with the data. On large tables, raise ``min_data_in_leaf`` to bound them.
+    Unpruned trees grow with their rows, and the model must fit the driver and every scoring task.
+    Beyond ``max_rows`` labelled rows, it is fitted on a balanced, repeatable draw of that many.
     """
 
     n_estimators: int = 100
     max_depth: int = GREATEST_DEPTH
     min_data_in_leaf: int = 1
     is_unbalance: bool = False
-    max_bins: int = 32
+    max_bins: int = 255
+    max_rows: int = 20_000
     seed: int = SEED
 
     def groves(self) -> list["Forest"]:
@@ -89,12 +88,13 @@ class Forest:
 
 @dataclass(frozen=True)
 class Tree:
-    """A single deep Gini tree, the baseline."""
+    """A single deep Gini tree, the baseline. ``max_rows`` bounds it as it does a ``Forest``."""
 
     max_depth: int = GREATEST_DEPTH
     min_data_in_leaf: int = 1
     is_unbalance: bool = False
     max_bins: int = 255
+    max_rows: int = 100_000
     seed: int = SEED
 
     def estimator(self) -> DecisionTreeClassifier:
@@ -111,4 +111,6 @@ class Tree:
 Learner = Boosting | Forest | Tree
 
 # Boosting before any tuning.
-PLAIN_BOOSTING = Boosting(learning_rate=0.1, n_estimators=100, max_depth=None, is_unbalance=False)
+PLAIN_BOOSTING = Boosting(
+    learning_rate=0.1, n_estimators=100, max_depth=None, lambda_l2=0.0, is_unbalance=False
+)

@@ -5,13 +5,14 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.ml.features import FeatureState, without_gaps
+from holdfast.ml.ensembles import feature_importance, with_contributions
+from holdfast.ml.features import FeatureState
 from holdfast.ml.fitting import fit_classifier
 from holdfast.ml.learners import Learner
 from holdfast.operators.evaluation import predicted_class
@@ -20,13 +21,6 @@ from holdfast.sources.folders import child
 from holdfast.sources.tables import read_document, write_document
 
 
-def with_vector(matrix: DataFrame, state: FeatureState) -> DataFrame:
-    """Add the ``features`` vector to a matrix; the key and the label stay out of it."""
-    return matrix.withColumn(
-        "features", array_to_vector(without_gaps(state.matrix_columns.values()))
-    )
-
-
 def classify(classifier: Model, vectors: DataFrame) -> DataFrame:
     """Replace ``features`` by the ``prediction`` and the ``probability`` of churn."""
     probability = vector_to_array(F.col("probability"))[1]
@@ -53,9 +47,7 @@ class FeatureStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         state = self.state()
-        return state.for_scoring(dataset).withColumn(
-            "features", array_to_vector(state.model_input())
-        )
+        return state.with_features(state.for_scoring(dataset))
 
 
 @dataclass(frozen=True)
@@ -70,7 +62,8 @@ class ChurnModel:
     def fit(cls, learner: Learner, state: FeatureState, matrix: DataFrame) -> "ChurnModel":
         """Train on a matrix that ``state`` made."""
         label = F.col(state.roles.label).alias(LABEL)
-        classifier = fit_classifier(learner, with_vector(matrix, state).select("features", label))
+        vectors = state.with_vector(matrix).select("features", label)
+        classifier = fit_classifier(learner, vectors, state.layout)
         params = {"learner": type(learner).__name__.lower(), **asdict(learner)}
         return cls(state, classifier, params)
 
@@ -85,9 +78,26 @@ class ChurnModel:
     def score_matrix(self, matrix: DataFrame) -> DataFrame:
         """The key, label, ``prediction`` and ``probability`` of each row of a prepared matrix."""
         roles = self.state.roles
-        vectors = with_vector(matrix, self.state).select(roles.key, roles.label, "features")
+        vectors = self.state.with_vector(matrix).select(roles.key, roles.label, "features")
         return classify(self.classifier, vectors)
 
+    def importance(self, spark: SparkSession) -> DataFrame:
+        """For a boosted model: ``feature``, ``n_splits``, ``importance`` and ``rank_no``."""
+        return feature_importance(spark, self.classifier, list(self.state.matrix_columns))
+
+    def explain(self, customers: DataFrame, key: str) -> DataFrame:
+        """For a boosted model: each customer's ``probability``, and its log odds in parts.
+
+        The parts are the ``baseline`` and a column per feature, all its indicators together.
+        """
+        roles, layout = self.state.roles, self.state.layout
+        vectors = FeatureStage(self.state).transform(customers).select(key, "features")
+        widths = [1] * layout.n_numbers + list(layout.category_counts)
+        scored = classify(self.classifier, with_contributions(vectors, self.classifier, widths))
+        names = "baseline", *roles.numeric, *roles.categorical
+        parts = [F.col("contributions")[place].alias(name) for place, name in enumerate(names)]
+        return scored.select(key, "probability", *parts)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model into ``folder``, replacing an earlier one.
 

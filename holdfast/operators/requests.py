@@ -32,12 +32,14 @@ def _with_elements(requests: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit("["), tagged, F.lit(',["end"]]'))
     document = F.col("document")
     is_one_array = F.get(document, 1) == F.array(F.lit("end"))
-    parsed = requests.withColumn("document", F.from_json(wrapped, "array<array<string>>", _STRICT_JSON))
+    parsed = requests.withColumn(
+        "document", F.from_json(wrapped, "array<array<string>>", _STRICT_JSON)
+    )
     return parsed.withColumn("elements", F.when(is_one_array, F.get(document, 0)))
 
 
 def _field_text(record: Column, field: Field) -> Column:
-    """A field of a record without its tag; null unless it is a string, or a number where allowed."""
+    """A field without its tag; null unless it is a string, or a number where allowed."""
     value = record[f"{_STRING_TAG}{field.external}"]
     tags = [_STRING_TAG] if field.sql_type == "string" else [_STRING_TAG, _NUMBER_TAG]
     untagged = [F.when(value.startswith(tag), F.substr(value, F.lit(len(tag) + 1))) for tag in tags]

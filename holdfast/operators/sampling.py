@@ -85,20 +85,30 @@ def split_exactly(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = S
     return drawn.withColumn("side", _side(F.col("_draw") <= last)).drop("_draw")
 
 
-def balancing_rule(drawn: DataFrame, label: str = LABEL) -> Column:
-    """For labelled rows with draws: true for the rarer class and for as many of the other."""
-    draws = _draws_by_class(drawn, label)
-    k = min(draws.sizes.values())
-    if k == 0:
-        return F.lit(False)
-    last = draws.values_at((c, k - 1) for c in CLASSES)
-    return F.col("_draw") <= _per_class(label, {c: last[c, k - 1] for c in CLASSES})
-
+def mark_balanced(
+    rows: DataFrame, label: str = LABEL, seed: int = SEED, max_rows: int | None = None
+) -> DataFrame:
+    """The labelled rows with ``sampled``: true for the rarer class and for as many of the other.
 
-def undersample(rows: DataFrame, label: str = LABEL, seed: int = SEED) -> DataFrame:
-    """Cut the larger class, without replacement, to exactly the size of the smaller."""
-    drawn = with_draw(labelled(rows, label), "balance", seed)
-    return drawn.where(balancing_rule(drawn, label)).drop("_draw")
+    With ``max_rows``, each class gives at most half of that. Only a class that is cut is shuffled.
+    """
+    sizes = class_sizes(rows, label)
+    k = min(*sizes.values(), math.inf if max_rows is None else max_rows // 2)
+    cut = [c for c in CLASSES if 0 < k < sizes[c]]
+    whole = labelled(rows, label).where(~F.col(label).isin(cut)).withColumn("sampled", F.lit(k > 0))
+    if not cut:
+        return whole
+    drawn = with_draw(rows.where(F.col(label).isin(cut)), "balance", seed)
+    last = _draws_by_class(drawn, label).values_at((c, k - 1) for c in cut)
+    sampled = F.col("_draw") <= _per_class(label, {c: last[c, k - 1] for c in cut})
+    return whole.union(drawn.select(*rows.columns, sampled))
+
+
+def undersample(
+    rows: DataFrame, label: str = LABEL, seed: int = SEED, max_rows: int | None = None
+) -> DataFrame:
+    """Cut the classes, without replacement, to exactly the same size; see ``mark_balanced``."""
+    return mark_balanced(rows, label, seed, max_rows).where("sampled").drop("sampled")
 
 
 def undersample_roughly(

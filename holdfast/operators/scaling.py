@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from holdfast.functions.numbers import finite
 from holdfast.operators.summaries import summarize
 from holdfast.sources.tables import read_document, write_document
 
+_PIECES, _PIECE_BITS = 3, 18
+
 
 class Scale(NamedTuple):
     """The centre, spread and range of a column's finite values; all None without any."""
@@ -20,12 +23,6 @@ class Scale(NamedTuple):
     least: float | None
     greatest: float | None
 
-    def is_close(self, other: "Scale") -> bool:
-        """Whether both are the same, up to the order in which their sums were taken."""
-        if None in (*self, *other):
-            return self == other
-        return all(math.isclose(mine, theirs, abs_tol=1e-12) for mine, theirs in zip(self, other))
-
     def z_score(self, value: Column) -> Column:
         """How many deviations ``value`` lies above the mean; null where that is not finite."""
         if self.mean is None or self.deviation is None:
@@ -33,19 +30,44 @@ class Scale(NamedTuple):
         return finite((value - self.mean) / self.deviation)
 
 
+def _exact_sum(fraction: Column) -> Column:
+    """The sum of numbers from 0 to 1, as sums of their 18-bit pieces, which no order can change."""
+    whole = (fraction * 2.0 ** (_PIECES * _PIECE_BITS - 1)).cast("bigint")
+    pieces = [F.shiftright(whole, n * _PIECE_BITS) % 2**_PIECE_BITS for n in range(_PIECES)]
+    return F.array(*map(F.sum, pieces))
+
+
+def _as_fraction(pieces: list[int]) -> Fraction:
+    whole = sum(piece << n * _PIECE_BITS for n, piece in enumerate(pieces))
+    return Fraction(whole, 2 ** (_PIECES * _PIECE_BITS - 1))
+
+
 def fit_scales(rows: DataFrame, columns: tuple[str, ...]) -> dict[str, Scale]:
-    """Fit all ``columns`` in one pass. A constant column gets deviation 1, and so z-scores of 0."""
-    values = F.posexplode(F.array(*[finite(F.col(name)) for name in columns]))
-    summaries = (
-        rows.select(values.alias("index", "value"))
-        .groupBy("index")
-        .agg(finite(F.avg("value")), finite(F.stddev_pop("value")), F.min("value"), F.max("value"))
-    )
+    """Fit all ``columns``. A constant column gets deviation 1, and so z-scores of 0.
+
+    One pass finds the ranges, and another sums the values' places in them as integers. The result
+    is the same to the last bit however the rows are partitioned, and so is all that builds on it.
+    """
+    cells = F.posexplode(F.array(*[finite(F.col(name)) for name in columns]))
+    values = rows.select(cells.alias("index", "value")).where(F.col("value").isNotNull())
+    extremes = values.groupBy("index").agg(F.min("value"), F.max("value")).collect()
     scales = dict.fromkeys(columns, Scale(None, None, None, None))
-    for index, mean, deviation, least, greatest in summaries.collect():
-        if least is not None and (least == greatest or deviation == 0):
-            mean, deviation = least, 1.0
-        scales[columns[index]] = Scale(mean, deviation, least, greatest)
+    for index, least, greatest in extremes:
+        scales[columns[index]] = Scale(least, 1.0, least, greatest)
+    if not extremes:
+        return scales
+    # Halves keep the range of the most extreme doubles finite.
+    starts = [(scale.least or 0.0) / 2 for scale in scales.values()]
+    widths = [(scale.greatest or 0.0) / 2 - start for scale, start in zip(scales.values(), starts)]
+    start, width = F.lit(starts)[F.col("index")], F.lit(widths)[F.col("index")]
+    place = F.try_divide(F.col("value") / 2 - start, width).alias("place")
+    sums = F.count("*"), _exact_sum(F.col("place")), _exact_sum(F.col("place") * F.col("place"))
+    varying = values.where(width > 0).select("index", place)
+    for index, n, *pieces in varying.groupBy("index").agg(*sums).collect():
+        mean, mean_square = [_as_fraction(total) / n for total in pieces]
+        centre = float(2 * (Fraction(starts[index]) + Fraction(widths[index]) * mean))
+        deviation = 2 * math.sqrt(max(mean_square - mean**2, 0)) * widths[index] or 1.0
+        scales[columns[index]] = scales[columns[index]]._replace(mean=centre, deviation=deviation)
     return scales
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.ml.datasets import Holdout, Matrices
 from holdfast.ml.features import ColumnRoles, FeatureState
+from holdfast.operators.correlation import correlate_with_label
 from holdfast.operators.sampling import SEED, TEST_SHARE
 from holdfast.schema import ATTRIBUTES
 from holdfast.session import run_concurrently
@@ -26,14 +27,14 @@ def prepare(
     """
     table = read_input(spark, customers, [roles.key, *ATTRIBUTES, roles.label])
     holdout = Holdout.fit(table, roles, test_share, seed)
-    state, rows = holdout.state, holdout.marked_rows()
+    state, matrices = holdout.state, holdout.matrices()
     writes = [
-        lambda: write_table(state.matrix(rows.where("sampled")), child(output, "train")),
-        lambda: write_table(state.matrix(holdout.test), child(output, "test")),
+        lambda: write_table(matrices.train, child(output, "train")),
+        lambda: write_table(matrices.test, child(output, "test")),
         lambda: state.save(spark, child(output, "state")),
     ]
     run_concurrently(spark, writes)
-    prepared = state.for_training(rows)
+    prepared = state.for_training(holdout.marked_rows())
     return prepared.select(
         roles.key, "side", "sampled", *roles.numeric, state.active(), roles.label
     )
@@ -45,3 +46,12 @@ def read_prepared(spark: SparkSession, prepared: str) -> Matrices:
     columns = [state.roles.key, *state.matrix_columns.values(), state.roles.label]
     train, test = [read_input(spark, child(prepared, side), columns) for side in ("train", "test")]
     return Matrices(state, train, test)
+
+
+def rank_features(spark: SparkSession, prepared: str, output: str) -> DataFrame:
+    """Write ``output/feature_ranking``: the train matrix's features by correlation with churn."""
+    matrices = read_prepared(spark, prepared)
+    state = matrices.state
+    vectors = state.with_vector(matrices.train)
+    ranking = correlate_with_label(vectors, list(state.matrix_columns), state.roles.label)
+    return write_table(ranking, child(output, "feature_ranking"))

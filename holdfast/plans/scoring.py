@@ -29,6 +29,15 @@ def export_predictions(
     return export_csv(scored.select(key, "prediction", "probability"), child(output, "predictions"))
 
 
+def explain_predictions(
+    spark: SparkSession, model_folder: str, customers: str, output: str, key: str = "row_id"
+) -> DataFrame:
+    """Write ``output/explanations``: how far each feature moves each customer's log odds."""
+    rows = read_input(spark, customers, [key, *ATTRIBUTES]).select(key, *ATTRIBUTES)
+    explained = ChurnModel.load(spark, model_folder).explain(spread(rows), key)
+    return write_table(explained, child(output, "explanations"))
+
+
 def publish_alert_list(
     spark: SparkSession,
     model_folder: str,

@@ -14,6 +14,7 @@ from holdfast.session import run_concurrently
 from holdfast.sources.folders import child
 from holdfast.sources.run_store import Run
 from holdfast.sources.tables import small_table, write_table
+from holdfast.sources.workspace import released_stages
 
 CONTENDERS = {"forest": Forest(), "tree": Tree(), "boosted": PLAIN_BOOSTING, "tuned": Boosting()}
 
@@ -23,6 +24,7 @@ _SEARCHED_SETTINGS = {
     "num_leaves": "int",
     "max_depth": "int",
     "min_data_in_leaf": "int",
+    "lambda_l2": "double",
     "is_unbalance": "boolean",
 }
 
@@ -64,8 +66,10 @@ def tune(spark: SparkSession, prepared: str, output: str, search: Search = Searc
     returns the latter.
     """
     matrices = read_prepared(spark, prepared)
-    folded = FoldedMatrix(matrices.state, matrices.train, search.folds, search.seed)
-    trials = sorted(folded.cross_validate(search.candidates()), key=lambda trial: -trial.mean_auc)
+    with released_stages():
+        folded = FoldedMatrix(matrices.state, matrices.train, search.folds, search.seed)
+        trials = folded.cross_validate(search.candidates())
+    trials.sort(key=lambda trial: -trial.mean_auc)
     best = ChurnModel.fit(trials[0].settings, matrices.state, matrices.train)
     best.save(spark, child(output, "model"))
     test_auc = measure_models({"best": best}, matrices.test, output).first().auc

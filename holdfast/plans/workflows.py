@@ -14,20 +14,25 @@ from holdfast.operators.evaluation import AUC_METRIC
 from holdfast.plans.evaluation import evaluate_saved
 from holdfast.plans.exploration import explore
 from holdfast.plans.ingestion import (
+    ALL_CUSTOMERS,
     CUSTOMER_TABLE,
     clean_and_export,
     fetch_customers,
     load_customers,
 )
-from holdfast.plans.preparation import prepare
+from holdfast.plans.preparation import prepare, rank_features, read_prepared
 from holdfast.plans.reporting import run_sql_reports, run_standard_reports
 from holdfast.plans.scoring import export_predictions
 from holdfast.plans.training import CONTENDERS, compare, train, tune
 from holdfast.session import run_concurrently
+from holdfast.sources.csv_files import export_csv, read_export, read_report_folder
 from holdfast.sources.database import Database
 from holdfast.sources.folders import child
 from holdfast.sources.run_store import DEFAULT_EXPERIMENT, Run, RunStore
 from holdfast.sources.tables import write_table
+from holdfast.sources.workspace import released_stages, staging_folder
+
+_PREDICTIONS = "row_id bigint, prediction int, probability double"
 
 
 @dataclass(frozen=True)
@@ -53,40 +58,168 @@ class Outcome:
         )
 
 
+def run_records(store: RunStore) -> DataFrame:
+    """Each item that a run fetched or produced, with how the run ended and its test AUC."""
+    runs = store.runs()
+    measured = store.metrics().where(F.col("metric_name") == AUC_METRIC).join(runs, "run_id")
+    aucs = measured.groupBy(F.col("parent_run_id").alias("run_id")).agg(
+        F.max_by("metric_value", "logged_time").alias("test_auc")
+    )
+    return (
+        store.items()
+        .join(runs.select("run_id", F.col("status").alias("run_status")), "run_id")
+        .join(aucs, "run_id", "left")
+        .select("item", "run_id", "run_status", "status", "n_rows", "test_auc")
+    )
+
+
+def kept_predictions(store: RunStore, run_id: str) -> DataFrame:
+    """The predictions that a run made, whatever later runs have exported."""
+    return read_export(store.spark, store.artifact_folder(run_id, "predictions"), _PREDICTIONS)
+
+
+def _apply(run: Run, model_folder: str, new_customers: str, output: str) -> DataFrame:
+    """Export the predictions, and keep them and their model with the run."""
+    spark = run.store.spark
+    predictions = export_predictions(spark, model_folder, new_customers, output)
+    ChurnModel.load(spark, model_folder).save(spark, run.folder("model"))
+    kept = export_csv(predictions, run.folder("predictions"))
+    run.log_items([("predictions", "ok", kept.count())])
+    return predictions
+
+
 def _test_and_apply(run: Run, model_folder: str, new_customers: str, output: str) -> Outcome:
     spark = run.store.spark
     with run.child("evaluation") as step:
         evaluate_saved(
             spark, model_folder, child(output, "prepared"), child(output, "evaluation"), step
         )
-    return Outcome(run, step, export_predictions(spark, model_folder, new_customers, output))
+    return Outcome(run, step, _apply(run, model_folder, new_customers, output))
+
+
+def _fetched_table(spark: SparkSession, source: Database | str, query: str) -> str:
+    """The location of the query's result. A whole stored table is read where it is."""
+    if isinstance(source, str) and query == ALL_CUSTOMERS:
+        return source
+    folder = staging_folder(spark, "fetched")
+    fetch_customers(spark, source, folder, query)
+    return child(folder, CUSTOMER_TABLE)
+
+
+def _tracked_fetch(run: Run, source: Database | str, query: str) -> str:
+    spark, n_rows = run.store.spark, None
+    try:
+        customers = _fetched_table(spark, source, query)
+        n_rows = spark.read.parquet(customers).count()
+        return customers
+    finally:
+        run.log_items([("fetch", "error" if n_rows is None else "ok", n_rows)])
+
+
+def _tracked_preparation(run: Run, customers: str, prepared: str, roles: ColumnRoles) -> None:
+    with released_stages():
+        prepare(run.store.spark, customers, prepared, roles)
+    matrices = read_prepared(run.store.spark, prepared)
+    run.log_items([("train", "ok", matrices.train.count()), ("test", "ok", matrices.test.count())])
 
 
 def run_all(
     spark: SparkSession,
-    customers: str,
+    source: Database | str,
     new_customers: str,
     output: str,
     learner: Learner = Boosting(),
     roles: ColumnRoles = ColumnRoles(),
     experiment: str = DEFAULT_EXPERIMENT,
     known_experiments: DataFrame | None = None,
+    query: str = ALL_CUSTOMERS,
+    sql_folder: str | None = None,
 ) -> Outcome:
-    """The production run: report, prepare, train, evaluate, and score the new customers.
+    """The production run: fetch, report, prepare, train, evaluate, and score the new customers.
+
+    ``query`` fetches the labelled customers from ``source``, a database or a Parquet table. The
+    reports are the files in ``sql_folder`` or else the standard ones, and see all customers.
 
-    It is tracked in ``output/runs`` with a child run each for training and evaluation, and marked
-    FAILED if a step raises. A rerun is a new run that replaces the other outputs.
+    The run is tracked in ``output/runs`` with a child run each for training and evaluation, and
+    marked FAILED if a step raises; a failed fetch replaces nothing. A rerun is a new run that
+    replaces the other outputs, while each run's model and predictions stay with it.
     """
     prepared, model_folder = child(output, "prepared"), child(output, "model")
-    store = RunStore(spark, child(output, "runs"))
-    with store.start_run("full_run", experiment, known_experiments) as run:
-        run_standard_reports(spark, customers, child(output, "reports"))
-        prepare(spark, customers, prepared, roles)
+    store, reports = RunStore(spark, child(output, "runs")), child(output, "reports")
+    with store.start_run("full_run", experiment, known_experiments) as run, released_stages():
+        fetched = _tracked_fetch(run, source, query)
+        whole = fetched if query == ALL_CUSTOMERS else _fetched_table(spark, source, ALL_CUSTOMERS)
+        if sql_folder is None:
+            edition = run_standard_reports(spark, whole, reports)
+        else:
+            files = read_report_folder(spark, sql_folder)
+            edition = run_sql_reports(files, spark.read.parquet(whole), reports)
+        run.log_items(edition.status().select("report", "status", "n_rows").collect())
+        _tracked_preparation(run, fetched, prepared, roles)
         with run.child("training") as step:
             train(spark, prepared, model_folder, step, learner)
         return _test_and_apply(run, model_folder, new_customers, output)
 
 
+def retrain(
+    store: RunStore,
+    prepared: str,
+    new_customers: str,
+    output: str,
+    learner: Learner = Boosting(),
+    experiment: str = DEFAULT_EXPERIMENT,
+) -> Run:
+    """Train on prepared matrices and score, as a tracked run that keeps its model and predictions.
+
+    It replaces ``output/model`` and ``output/predictions``.
+    """
+    with store.start_run("retraining", experiment) as run:
+        train(store.spark, prepared, child(output, "model"), run, learner)
+        _apply(run, child(output, "model"), new_customers, output)
+    return run
+
+
+def changed_alerts(store: RunStore, earlier_run_id: str, later_run_id: str) -> DataFrame:
+    """For each customer that two runs scored: both probabilities, and the alert's ``change``."""
+
+    def scores(run_id: str, when: str) -> DataFrame:
+        return kept_predictions(store, run_id).toDF("row_id", when, f"{when}_probability")
+
+    earlier, later = F.col("earlier"), F.col("later")
+    change = F.when(later > earlier, "raised").when(later < earlier, "cleared").otherwise("same")
+    both = scores(earlier_run_id, "earlier").join(scores(later_run_id, "later"), "row_id")
+    return both.select(
+        "row_id",
+        F.lit(earlier_run_id).alias("earlier_run_id"),
+        F.lit(later_run_id).alias("later_run_id"),
+        "earlier_probability",
+        "later_probability",
+        change.alias("change"),
+    )
+
+
+def prepare_study(
+    lines: DataFrame,
+    output: str,
+    database: Database | None = None,
+    csv_format: CsvFormat = CsvFormat(),
+) -> DataFrame:
+    """The first half of the study: clean, load and prepare. Returns the published feature ranking.
+
+    The clean rows go through ``database`` if one is given, and otherwise straight into Parquet.
+    """
+    spark = lines.sparkSession
+    with released_stages():
+        clean = clean_and_export(lines, child(output, "extracts"), csv_format)
+        if database is None:
+            write_table(clean, child(output, CUSTOMER_TABLE))
+        else:
+            load_customers(clean, database)
+            fetch_customers(spark, database, output)
+        prepare(spark, child(output, CUSTOMER_TABLE), child(output, "prepared"))
+        return rank_features(spark, child(output, "prepared"), output)
+
+
 def run_study(
     lines: DataFrame,
     report_files: DataFrame,
@@ -98,21 +231,12 @@ def run_study(
     csv_format: CsvFormat = CsvFormat(),
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> Outcome:
-    """The whole study: clean, load, report, explore, prepare, compare, tune, and score.
-
-    The clean rows go through ``database`` if one is given, and otherwise straight into Parquet.
-    """
-    spark = lines.sparkSession
+    """The whole study: ``prepare_study``, then report, explore, compare, tune, and score."""
+    spark, customers = lines.sparkSession, child(output, CUSTOMER_TABLE)
     prepared, tuning = child(output, "prepared"), child(output, "tuning")
     with RunStore(spark, child(output, "runs")).start_run("study", experiment) as run:
-        clean = clean_and_export(lines, child(output, "extracts"), csv_format)
-        customers = child(output, CUSTOMER_TABLE)
-        if database is None:
-            table = write_table(clean, customers)
-        else:
-            load_customers(clean, database)
-            table = fetch_customers(spark, database, output)
-        prepare(spark, customers, prepared)
+        prepare_study(lines, output, database, csv_format)
+        table = spark.read.parquet(customers)
         independent_steps = [
             lambda: run_sql_reports(report_files, table, child(output, "reports")),
             lambda: explore(spark, customers, child(output, "exploration")),

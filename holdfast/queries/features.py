@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from holdfast.ml.datasets import Holdout, split_labelled
 from holdfast.ml.features import NUMERIC_FEATURES, FeatureState
-from holdfast.ml.model import with_vector
 from holdfast.operators import encoding, scaling
 from holdfast.operators.binning import BIN_COLUMNS, TenureBins, with_groups
 from holdfast.operators.correlation import correlate_with_label
@@ -16,7 +15,7 @@ from holdfast.plans.preparation import prepare, read_prepared
 from holdfast.queries import shared_sql as sql
 from holdfast.schema import KEY, NUMERIC_ATTRIBUTES
 from holdfast.sources.tables import read_customers, read_table, table_path, write_table
-from holdfast.sources.workspace import new_folder
+from holdfast.sources.workspace import new_folder, released_stages
 
 
 def _new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +229,8 @@ def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def processed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two written matrices read back: their side, the key, a column per feature, the label."""
     folder = new_folder(spark, "prepared")
-    prepare(spark, table_path(data_dir, "customer_churn"), folder)
+    with released_stages():
+        prepare(spark, table_path(data_dir, "customer_churn"), folder)
     matrices = read_prepared(spark, folder)
     train = matrices.train.select(F.lit("train").alias("side"), "*")
     return train.unionByName(matrices.test.withColumn("side", F.lit("test")))
@@ -238,6 +238,5 @@ def processed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model features ranked by their correlation with churn on the balanced train matrix."""
-    matrices = Holdout.fit(read_customers(spark, data_dir)).matrices()
-    vectors = with_vector(matrices.train, matrices.state)
-    return correlate_with_label(vectors, list(matrices.state.matrix_columns))
+    matrices = Holdout.fit(read_customers(spark, data_dir)).vectors()
+    return correlate_with_label(matrices.train, list(matrices.state.matrix_columns))

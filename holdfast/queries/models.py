@@ -1,16 +1,21 @@
 """Training, tuning and applying churn models. Each query trains the models that it needs."""
 
+from contextlib import suppress
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ml.datasets import Holdout, Matrices
 from holdfast.ml.learners import Boosting, Forest, Learner, Tree
 from holdfast.ml.model import ChurnModel
-from holdfast.ml.tuning import SEARCH_SPACE, FoldedMatrix, Search, loss_curve
+from holdfast.ml.tuning import FoldedMatrix, Search, loss_curve
 from holdfast.operators.evaluation import CELLS, class_report
 from holdfast.plans import scoring, training, workflows
 from holdfast.plans.evaluation import evaluate_saved
 from holdfast.plans.preparation import prepare, read_prepared
+from holdfast.sources.csv_files import write_report_folder
 from holdfast.sources.folders import child
 from holdfast.sources.run_store import RunStore
 from holdfast.sources.tables import (
@@ -21,22 +26,18 @@ from holdfast.sources.tables import (
     stream_table,
     table_path,
 )
-from holdfast.sources.workspace import new_folder, stage
+from holdfast.sources.workspace import new_folder, released_stages, stage
 from holdfast.streaming.requests import follow_scores
 
-# A study tries a few short ensembles; the full search is a job of its own.
-FIRST_SEARCH = Search(
-    {**SEARCH_SPACE, "learning_rate": (0.1, 0.05), "n_estimators": (25, 50, 100)}, draws=6, folds=3
-)
-
 
 def _matrices(spark: SparkSession, data_dir: str, balanced: bool = True) -> Matrices:
-    return Holdout.fit(read_customers(spark, data_dir)).matrices(balanced)
+    return Holdout.fit(read_customers(spark, data_dir)).vectors(balanced)
 
 
 def _prepared_folder(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "churn-model")
-    prepare(spark, table_path(data_dir, "customer_churn"), folder)
+    with released_stages():
+        prepare(spark, table_path(data_dir, "customer_churn"), folder)
     return folder
 
 
@@ -121,15 +122,9 @@ def cross_validate(spark: SparkSession, data_dir: str, learner: Boosting = Boost
 
 
 def random_search(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
-    """Rank 60 random settings by five-fold AUC, then refit, test and save the best.
-
-    Spark's boosting has no L2 penalty, so ``lambda_l2`` is null throughout.
-    """
+    """Rank 60 random settings by five-fold AUC, then refit, test and save the best."""
     folder = _prepared_folder(spark, data_dir)
-    trials = training.tune(spark, folder, child(folder, "tuning"), search)
-    place = trials.columns.index("is_unbalance")
-    penalty = F.lit(None).cast("double").alias("lambda_l2")
-    return trials.select(*trials.columns[:place], penalty, *trials.columns[place:])
+    return training.tune(spark, folder, child(folder, "tuning"), search)
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, learner: Boosting = Boosting()) -> DataFrame:
@@ -168,6 +163,23 @@ def score_with_features(
     return scored.select("row_id", *inputs, "prediction", "probability")
 
 
+def feature_importance(
+    spark: SparkSession, data_dir: str, learner: Boosting = Boosting()
+) -> DataFrame:
+    """All features ranked by their share of the gain in the saved boosted model."""
+    _, folder = _run_training(spark, data_dir, learner)
+    return ChurnModel.load(spark, child(folder, "model")).importance(spark)
+
+
+def explain_predictions(
+    spark: SparkSession, data_dir: str, learner: Boosting = Boosting()
+) -> DataFrame:
+    """Why each new customer is or is not at risk: the log odds, split among the features."""
+    _, folder = _run_training(spark, data_dir, learner)
+    customers = table_path(data_dir, "new_customers")
+    return scoring.explain_predictions(spark, child(folder, "model"), customers, folder)
+
+
 def retention_alert_list(
     spark: SparkSession, data_dir: str, learner: Learner = Boosting()
 ) -> DataFrame:
@@ -204,10 +216,51 @@ def end_to_end(spark: SparkSession, data_dir: str, learner: Learner = Boosting()
     return outcome.traced_predictions()
 
 
+def tracked_query_run(
+    spark: SparkSession, data_dir: str, learner: Learner = Boosting()
+) -> DataFrame:
+    """The records of two full runs with the analysts' SQL folder; the first cannot fetch."""
+    output = new_folder(spark, "tracked-runs")
+    write_report_folder(read_table(spark, data_dir, "report_files"), child(output, "sql"))
+    attempt = partial(
+        workflows.run_all,
+        spark,
+        table_path(data_dir, "customer_churn"),
+        table_path(data_dir, "new_customers"),
+        output,
+        learner,
+        known_experiments=read_table(spark, data_dir, "experiments"),
+        sql_folder=child(output, "sql"),
+    )
+    with suppress(AnalysisException):
+        attempt(query="SELECT * FROM no_such_table")
+    finished = attempt().run
+    name = F.when(F.col("run_id") == finished.run_id, "default").otherwise("broken")
+    return workflows.run_records(finished.store).select(name.alias("attempt"), "*")
+
+
+def compare_run_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    learners: tuple[Learner, Learner] = (Boosting(learning_rate=0.1, n_estimators=100), Boosting()),
+) -> DataFrame:
+    """Which new customers became or stopped being alerts when the model was retrained."""
+    folder, customers = _prepared_folder(spark, data_dir), table_path(data_dir, "new_customers")
+    store = RunStore(spark, child(folder, "runs"))
+    runs = [workflows.retrain(store, folder, customers, folder, learner) for learner in learners]
+    return workflows.changed_alerts(store, *[run.run_id for run in runs])
+
+
+def study_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw extracts to the train matrix, its features ranked by correlation with churn."""
+    lines = read_table(spark, data_dir, "extract_lines")
+    return workflows.prepare_study(lines, new_folder(spark, "study"))
+
+
 def extracts_to_tuned_model(
     spark: SparkSession,
     data_dir: str,
-    search: Search = FIRST_SEARCH,
+    search: Search = Search(),
     contenders: dict[str, Learner] = training.CONTENDERS,
 ) -> DataFrame:
     """The whole study from raw extracts; return the tuned model's scores of the new customers."""

@@ -18,6 +18,7 @@ from holdfast.sources.tables import read_parts, small_table
 logger = logging.getLogger(__name__)
 
 DEFAULT_EXPERIMENT = "retention_main"
+_TABLES = {**SCHEMAS, "run_items": "run_id string, item string, status string, n_rows bigint"}
 
 
 def _now_millis() -> int:
@@ -52,9 +53,17 @@ class RunStore:
         """The history of the metrics that runs logged."""
         return self._entries("logged_metrics")
 
+    def items(self) -> DataFrame:
+        """What runs fetched and produced."""
+        return self._entries("run_items")
+
+    def artifact_folder(self, run_id: str, name: str) -> str:
+        """Where a run keeps a table or model, which no later run replaces."""
+        return child(self.root, "artifacts", run_id, name)
+
     def artifact(self, run_id: str, name: str) -> DataFrame:
         """A table that a run logged."""
-        return self.spark.read.parquet(child(self.root, "artifacts", run_id, name))
+        return self.spark.read.parquet(self.artifact_folder(run_id, name))
 
     def experiment_id(self, name: str, known: DataFrame | None = None) -> int:
         """Find the experiment ``name`` in the store, adopt it from ``known``, or create it.
@@ -94,11 +103,11 @@ class RunStore:
 
     def append(self, table: str, rows: Iterable[Sequence]) -> None:
         """Add a handful of rows to one of the store's tables, as a single file."""
-        entry = small_table(self.spark, rows, SCHEMAS[table]).coalesce(1)
+        entry = small_table(self.spark, rows, _TABLES[table]).coalesce(1)
         entry.write.parquet(child(self.root, table, uuid.uuid4().hex))
 
     def _entries(self, table: str) -> DataFrame:
-        return read_parts(self.spark, child(self.root, table), SCHEMAS[table])
+        return read_parts(self.spark, child(self.root, table), _TABLES[table])
 
 
 @dataclass(frozen=True)
@@ -126,4 +135,12 @@ class Run:
 
     def log_table(self, name: str, rows: DataFrame) -> None:
         """Keep a result with the run, where no later run replaces it."""
-        rows.write.parquet(child(self.store.root, "artifacts", self.run_id, name))
+        rows.write.parquet(self.folder(name))
+
+    def log_items(self, items: Iterable[tuple[str, str, int | None]]) -> None:
+        """Record what was fetched or produced: each item's name, status and number of rows."""
+        self.store.append("run_items", [(self.run_id, *item) for item in items])
+
+    def folder(self, name: str) -> str:
+        """Where to keep something with the run."""
+        return self.store.artifact_folder(self.run_id, name)

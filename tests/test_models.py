@@ -8,20 +8,22 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from holdfast.ml.datasets import Holdout
 from holdfast.ml.learners import Boosting, Forest, Tree
-from holdfast.ml.model import ChurnModel, with_vector
+from holdfast.ml.model import ChurnModel
 from holdfast.ml.tuning import SEARCH_SPACE, FoldedMatrix, Search
 from holdfast.operators.sampling import with_folds
 from holdfast.plans import training
 from holdfast.plans.evaluation import evaluate_saved
 from holdfast.plans.preparation import prepare, read_prepared
-from holdfast.plans.workflows import run_all
-from holdfast.queries import models
+from holdfast.plans.workflows import changed_alerts, kept_predictions, retrain, run_all, run_records
+from holdfast.queries import extracts, features, models
 from holdfast.queries.shared_sql import IS_TEST
 from holdfast.sources.run_store import RunStore
-from holdfast.sources.tables import table_path
+from holdfast.sources.tables import read_customers, table_path
 from tests.support import assert_same_rows, pairwise_auc, sql_rows
 
 SHORT = Boosting(n_estimators=2)
@@ -61,7 +63,7 @@ def test_test_rows_with_gaps_and_odd_values_are_scored(spark, odd_dir):
 
 
 def test_the_leaf_budget_limits_the_depth():
-    assert [Boosting(num_leaves=leaves).depth for leaves in (20, 31, 50, 64)] == [4, 5, 5, 6]
+    assert [Boosting(num_leaves=leaves).depth for leaves in (20, 31, 50, 64)] == [5, 5, 6, 6]
     assert Boosting(num_leaves=1000, max_depth=3).depth == 3
 
 
@@ -69,8 +71,8 @@ def test_a_forest_pools_all_its_trees_and_survives_saving(spark, prepared, tmp_p
     matrices = read_prepared(spark, prepared)
     model = ChurnModel.fit(Forest(n_estimators=15, max_depth=3), matrices.state, matrices.train)
     trees = [tree for grove in model.classifier.stages[:-1] for tree in grove.trees]
-    features = with_vector(matrices.test, matrices.state).first().features
-    expected = fmean(tree.predictProbability(features)[1] for tree in trees)
+    vector = matrices.state.with_vector(matrices.test).first().features
+    expected = fmean(tree.predictProbability(vector)[1] for tree in trees)
     assert len(trees) == 15
     assert model.score_matrix(matrices.test).first().probability == pytest.approx(expected)
     model.save(spark, str(tmp_path))
@@ -87,6 +89,7 @@ def test_training_on_one_class_is_refused(spark, prepared):
 def test_the_default_search_draws_sixty_distinct_settings_repeatably():
     candidates = Search().candidates()
     assert len(set(candidates)) == 60 and candidates == Search().candidates()
+    assert len({settings.on_balanced_rows() for settings in candidates}) == 60
     for name, values in SEARCH_SPACE.items():
         assert {getattr(settings, name) for settings in candidates} == set(values)
 
@@ -221,3 +224,47 @@ def test_the_study_goes_from_extracts_to_scores(spark, small_dir):
         [row[:1] for row in scored], sql_rows("SELECT row_id FROM new_customers", small_dir)
     )
     assert scored[0].run_status == "FINISHED" and scored[0].test_auc > 0.6
+
+
+def test_a_deep_tree_stops_growing_beyond_its_bound(spark, medium_dir):
+    matrices = Holdout.fit(read_customers(spark, medium_dir)).vectors()
+    model = ChurnModel.fit(Tree(max_rows=500), matrices.state, matrices.train)
+    more_rows = matrices.train.union(matrices.test)
+    assert model.classifier.numNodes < 500 < matrices.train.count() / 10
+    assert ChurnModel.fit(Tree(max_rows=500), matrices.state, more_rows).classifier.numNodes < 500
+    scored = model.score_matrix(matrices.test).collect()
+    assert len(scored) == matrices.test.count() and auc_of(scored) >= 0.66
+
+
+def test_runs_keep_their_predictions_and_a_failed_fetch_replaces_nothing(spark, odd_dir, tmp_path):
+    tables = [table_path(odd_dir, name) for name in ("customer_churn", "new_customers")]
+    (tmp_path / "all.sql").write_text("SELECT age FROM customer_churn")
+    (tmp_path / "bad.sql").write_text("SELECT")
+    query, output = "SELECT * FROM customer_churn WHERE customer_id < 200", str(tmp_path / "out")
+    first = run_all(spark, *tables, output, SHORT, query=query, sql_folder=str(tmp_path))
+    store, exported = first.run.store, first.predictions.collect()
+    with pytest.raises(AnalysisException, match="absent"):
+        run_all(spark, *tables, output, SHORT, query="SELECT * FROM absent")
+    assert_same_rows(first.predictions, exported)
+
+    records = {(row.run_status, row.item): row[3:5] for row in run_records(store).collect()}
+    sizes = [len(sql_rows(each, odd_dir)) for each in (query, "FROM customer_churn")]
+    for item, n_rows in zip(("fetch", "all.sql"), sizes):
+        assert records["FINISHED", item] == ("ok", n_rows)
+    assert records["FAILED", "fetch"] == records["FINISHED", "bad.sql"] == ("error", None)
+
+    later = retrain(store, f"{output}/prepared", tables[1], output, Boosting(0.5, 3))
+    assert_same_rows(kept_predictions(store, first.run.run_id), exported)
+    kept_model = ChurnModel.load(spark, first.run.folder("model"))
+    assert kept_model.params["n_estimators"] == SHORT.n_estimators
+    changes = changed_alerts(store, first.run.run_id, later.run_id).collect()
+    assert len(changes) == len(exported)
+    for row in changes:
+        rise = (row.later_probability > 0.5) - (row.earlier_probability > 0.5)
+        assert row.change == ["same", "raised", "cleared"][rise]
+
+
+def test_the_study_ranks_features_as_if_its_clean_rows_were_the_table(spark, small_dir, tmp_path):
+    extracts.clean_extracts(spark, small_dir).write.parquet(table_path(tmp_path, "customer_churn"))
+    expected = features.label_correlation(spark, str(tmp_path))
+    assert_same_rows(models.study_feature_ranking(spark, small_dir), expected)

@@ -4,17 +4,20 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.ml.datasets import Holdout, split_labelled
 from holdfast.ml.features import NUMERIC_FEATURES, ColumnRoles, FeatureState
+from holdfast.ml.learners import Boosting
+from holdfast.ml.model import ChurnModel
 from holdfast.operators.segments import SegmentThresholds
 from holdfast.plans.preparation import prepare, read_prepared
 from holdfast.queries import features
 from holdfast.schema import SCHEMAS
 from holdfast.sources.tables import read_customers, small_table, table_path
-from tests.odd_tables import customer
+from tests.odd_tables import customer, write_rows
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -84,8 +87,8 @@ def test_test_rows_inform_neither_the_state_nor_the_train_matrix(spark, odd_dir,
     train, test = split_labelled(read_customers(spark, odd_dir))
     altered = test.withColumns({"tenure": F.lit(999), "gender": F.lit("New"), "churn": F.lit(1)})
     holdout = Holdout.fit(train.unionByName(altered).drop("side"))
-    assert holdout.state.agrees_with(matrices.state)
-    assert not replace(holdout.state, spend_fill=0.0).agrees_with(matrices.state)
+    assert holdout.state == matrices.state
+    assert replace(holdout.state, spend_fill=0.0) != matrices.state
     assert_same_rows(holdout.matrices().train, matrices.train)
 
 
@@ -116,10 +119,28 @@ def test_the_key_and_the_label_cannot_be_features():
         ColumnRoles(numeric=("age", "churn"))
 
 
-def test_more_categories_than_a_matrix_can_hold_are_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("holdfast.ml.features.MAX_INDICATORS", 5)
-    with pytest.raises(ValueError, match="categories"):
-        FeatureState.fit(read_customers(spark, odd_dir))
+def test_over_ten_thousand_categories_are_prepared_and_scored_in_full(spark, tmp_path):
+    rows = [customer(n, n % 2, subscription_type=f"plan {n}") for n in range(13_000)]
+    rows += [customer(n, 1, subscription_type="zz last") for n in range(100)]
+    source = write_rows(tmp_path / "customers.parquet", "customer_churn", rows)
+    prepared = prepare(spark, source, str(tmp_path)).where("side = 'train'")
+    state = FeatureState.load(spark, str(tmp_path / "state"))
+    train, _ = split_labelled(spark.read.parquet(source))
+    plans = sorted({row.subscription_type for row in train.collect()})
+    assert state.categories["subscription_type"] == plans and len(plans) > 10_000
+    assert prepared.where(F.size("active") != 5).isEmpty()
+    assert len(pq.ParquetDataset(tmp_path / "train").schema) == len(state.matrix_columns) + 2
+
+    model = ChurnModel.fit(Boosting(n_estimators=2), state, state.vectors(train))
+    scored = model.score(train).groupBy("prediction").agg(F.min("subscription_type"))
+    assert dict(scored.collect()) == {0: plans[0], 1: "zz last"}
+
+
+def test_sparse_vectors_equal_those_of_the_written_matrix(spark, odd_dir, odd_job):
+    _, matrices = odd_job
+    sparse = Holdout.fit(read_customers(spark, odd_dir)).vectors().test
+    assembled = matrices.state.with_vector(matrices.test).select(sparse.columns)
+    assert sparse.exceptAll(assembled).isEmpty()
 
 
 def test_thresholds_survive_saving(spark, tmp_path):

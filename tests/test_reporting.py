@@ -201,7 +201,8 @@ def test_a_report_runs_once_and_an_empty_one_publishes_nothing(spark, tmp_path):
     files = {"a.sql": "SELECT sum(counted(id)) FROM range(5)", "b.sql": "SELECT id FROM range(0)"}
     edition = publish(spark, files, tmp_path)
     assert calls.value == 5
-    assert os.listdir(f"{edition.folder}/results") == os.listdir(f"{edition.folder}/charts") == ["a"]
+    for section in ("results", "charts"):
+        assert os.listdir(f"{edition.folder}/{section}") == ["a"]
 
 
 def test_values_that_cannot_be_grouped_are_counted_as_text(spark, tmp_path):

@@ -62,5 +62,7 @@ def test_answers_and_stream_scores_follow_the_parser(spark, model_folder, tmp_pa
     log = write_rows(tmp_path / "log.parquet", "predict_requests", rows)
     answers = answer(spark, model_folder, log, str(tmp_path)).select("status", "n_customers")
     assert_same_rows(answers, [("invalid", 3), *[("invalid", None)] * 3])
-    stream = follow_scores(stream_as(spark, log, "predict_requests"), model_folder, str(tmp_path / "s"))
+    stream = follow_scores(
+        stream_as(spark, log, "predict_requests"), model_folder, str(tmp_path / "s")
+    )
     assert_same_rows(stream.finish().select("request_id", "item_no"), [(0, 2)])

@@ -24,7 +24,14 @@ def tracked(run_id, parent=None, start=0, status="FINISHED", stage="active", exp
 
 
 def test_best_runs(run):
-    logged = [("a", 0.9, 0), ("a", 0.6, 1), ("b", 0.7, 0), ("c", 0.7, 0), ("d", 0.5, 0), ("x", 1.0, 0)]
+    logged = [
+        ("a", 0.9, 0),
+        ("a", 0.6, 1),
+        ("b", 0.7, 0),
+        ("c", 0.7, 0),
+        ("d", 0.5, 0),
+        ("x", 1.0, 0),
+    ]
     found = run(
         runs.best_runs,
         tracked_runs=[
@@ -62,12 +69,18 @@ def test_threshold_sweep(run):
 
 def test_score_calibration(run):
     filled = {1: (1, 0, 0.0, 0.0), 3: (2, 1, 0.3, 0.5), 9: (1, 1, 0.9, 1.0)}
-    expected = [("a", n, (n - 1) / 10, n / 10, *filled.get(n, (0, 0, None, None))) for n in range(1, 11)]
+    expected = [
+        ("a", n, (n - 1) / 10, n / 10, *filled.get(n, (0, 0, None, None))) for n in range(1, 11)
+    ]
     assert_same_rows(run(evaluation.score_calibration, holdout_scores=SCORES), expected)
 
 
 def test_metrics_by_contract(run):
-    stored = [customer(1), customer(1), *[customer(n, contract_length="Monthly") for n in (1, 2, 3)]]
+    stored = [
+        customer(1),
+        customer(1),
+        *[customer(n, contract_length="Monthly") for n in (1, 2, 3)],
+    ]
     found = run(evaluation.metrics_by_contract, holdout_scores=SCORES, customer_churn=stored)
     expected = [("Annual", 1, 1, 1, None), ("Monthly", 3, 2, 1, 0.75), (None, 1, 0, 0, None)]
     assert_same_rows(found.drop("run_id"), expected)
@@ -82,7 +95,11 @@ EXTRACTS = [
 
 def test_extract_audit(run):
     lacking = HEADER.removeprefix("CustomerID,Age,")
-    expected = [("a", 3, 1, 1, 1, "", 1), ("b", 2, 0, 2, 0, "Churn", 1), ("c", 0, 0, 0, 0, lacking, 0)]
+    expected = [
+        ("a", 3, 1, 1, 1, "", 1),
+        ("b", 2, 0, 2, 0, "Churn", 1),
+        ("c", 0, 0, 0, 0, lacking, 0),
+    ]
     assert_same_rows(run(extracts.extract_audit, extract_lines=EXTRACTS), expected)
 
 
@@ -133,7 +150,9 @@ def test_scoring_input_shift(run):
         customer_churn=[customer(1, age=30), customer(2, age=50)],
         new_customers=[new_customer(n, n // 2, age=age) for n, age in enumerate([50, 70, None])],
     )
-    assert_same_rows(found.where("feature = 'age'"), [(0, "age", 2, 2.0, 1), (1, "age", 0, None, 0)])
+    assert_same_rows(
+        found.where("feature = 'age'"), [(0, "age", 2, 2.0, 1), (1, "age", 0, None, 0)]
+    )
 
 
 def test_unseen_categories(run):
