@@ -8,7 +8,7 @@ few trees old, which a small learning rate makes harmless; leaf values are Newto
 ones.
 
 Rows stay on the executors in blocks of bounded size. A pass sums a histogram per block and model,
-adds these up in a tree of shuffles, and chooses the splits there. Only splits reach the driver.
+adds these up in a tree of shuffles, and chooses the splits there. Only splits are collected.
 """
 
 import math
@@ -230,7 +230,7 @@ def prior_log_odds(fit: Fit) -> float:
 
 @dataclass
 class _Growth:
-    """The trees of one fit, as the driver sees them between passes."""
+    """The trees of one fit between passes."""
 
     settings: Boosting
     keep: bool

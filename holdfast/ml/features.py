@@ -83,7 +83,7 @@ def _assembled(rows: DataFrame, numbers: Sequence[str], indicators: Sequence[str
 
 
 def _fit_categories(rows: DataFrame, features: tuple[str, ...]) -> dict[str, list[str]]:
-    """Every category of every feature. They are part of the model, so the driver holds them."""
+    """Every category of every feature. They are collected, being part of the model."""
     found = category_counts(rows, features).drop("n").collect() if features else []
     found.sort(key=lambda row: (row.category == MISSING_CATEGORY, row.category))
     return {name: [row.category for row in found if row.feature == name] for name in features}

@@ -46,7 +46,7 @@ class Boosting:
 class Forest:
     """A random forest of deep Gini trees on bootstrap samples.
 
-    Unpruned trees grow with their rows, and the model must fit the driver and every scoring task.
+    Unpruned trees grow with their rows, and every scoring task has to hold the whole model.
     Beyond ``max_rows`` labelled rows, it is fitted on a balanced, repeatable draw of that many.
     """
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from holdfast.sources.folders import child, qualified, write_bytes
+from holdfast.sources.folders import qualified, write_bytes
 from holdfast.sources.workspace import new_folder
 
 _PACKAGE = Path(__file__).parents[1]
@@ -29,7 +29,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
-        location = child(new_folder(spark, "code"), "holdfast-modules.zip")
+        location = new_folder(spark, "modules") + ".zip"
         write_bytes(spark, location, content.getvalue())
         context.addPyFile(qualified(spark, location))
         _supplied_applications.add(context.applicationId)
