@@ -118,8 +118,8 @@ class _ItemIndex:
         for text in np.flatnonzero(candidates.sizes):
             document = _Document(terms[slice(*words.bounds[text : text + 2])], self.rules.run_words)
             for item in candidates.columns[slice(*candidates.bounds[text : text + 2])]:
-                if verdict := self._verify(document, item):
-                    found.append((text, item, *verdict))
+                if outcome := self._verify(document, item):
+                    found.append((text, item, *outcome))
         texts, items, question, answer, leak = zip(*found) if found else [()] * 5
         return {
             **{name: batch[name].take(np.array(texts, int)) for name in ROW_KEY},

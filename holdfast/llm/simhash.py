@@ -156,11 +156,11 @@ def drop_near_duplicates(
     """``docs`` with one row left of each group: that with the least id, once if it is repeated."""
     rows = _components(docs, shingle_words, max_distance)
     leads = (F.struct(*ROW_KEY) == F.col("leader")).alias("leads")
-    verdicts = rows.groupBy(*ROW_KEY, leads).count()
-    exceptions = stage(verdicts.where(~F.col("leads") | (F.col("count") > 1)), "near-duplicates")
-    judged = attach(docs, exceptions.drop("count"))
-    kept = judged.where(F.col("leads").isNull()).select("doc")
+    counted = rows.groupBy(*ROW_KEY, leads).count()
+    exceptions = stage(counted.where(~F.col("leads") | (F.col("count") > 1)), "near-duplicates")
+    marked = attach(docs, exceptions.drop("count"))
+    kept = marked.where(F.col("leads").isNull()).select("doc")
     if not exceptions.where("leads").isEmpty():
         one = F.min_by("doc", F.to_json("doc")).alias("doc")
-        kept = kept.union(judged.where("leads").groupBy(*ROW_KEY).agg(one).select("doc"))
+        kept = kept.union(marked.where("leads").groupBy(*ROW_KEY).agg(one).select("doc"))
     return kept.select("doc.*")
