@@ -28,12 +28,14 @@ from holdfast.llm.wand import BlockMaxIndex, Bm25, Hits, Queries
 from holdfast.llm.words import Words, places_in
 from holdfast.operators.ranking import top_per_group
 from holdfast.sources.tables import write_table
-from holdfast.sources.workspace import new_folder, stage
+from holdfast.sources.workspace import stage, staging_folder
 
 TOP_K = 10
 SHARD_BYTES = 8 * 2**20
-QUERY_BLOCK_BYTES = 12 * 2**20
 _SHARDS_PER_TASK = 64
+# What a row counts beside its text, so that empty ones fill a shard too.
+_ROW_BYTES = 64
+_HITS = "query bigint, id bigint, score double"
 
 # A shard indexes each distinct text once, and ``members`` lists the ids of its ``copies``. For each
 # term, ``sizes`` gives its number of postings and ``holders`` the documents that these stand for.
@@ -47,7 +49,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[p
     waiting = []
     for batch in batches:
         batch = pa.concat_batches([*waiting, batch]) if waiting else batch
-        *full, rest = chunks(pc.binary_length(batch["text"]).to_numpy() + 64, shard_bytes)
+        *full, rest = chunks(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, shard_bytes)
         yield from (batch[part] for part in full)
         waiting = [batch[rest]]
     yield from waiting
@@ -197,9 +199,10 @@ class _Searcher:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """A sharded inverted index of a corpus, stored as a Parquet table with a row per shard."""
+    """A sharded inverted index of a corpus, stored in ``folder`` with a row per shard."""
 
-    shards: DataFrame
+    spark: SparkSession
+    folder: str
 
     @classmethod
     def build(
@@ -207,20 +210,16 @@ class SearchIndex:
     ) -> "SearchIndex":
         """Index every row of ``docs``. Repeated rows and texts without words count as documents."""
         rows = docs.select(filled_id().alias("id"), readable("text").alias("text"))
-        folder = folder or new_folder(docs.sparkSession, "search-index")
-        return cls(write_table(_sharded(rows, shard_bytes), folder))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "SearchIndex":
-        """Open an index that ``build`` wrote."""
-        return cls(spark.read.schema(_SHARD).parquet(folder))
+        folder = folder or staging_folder(docs.sparkSession, "search-index")
+        write_table(_sharded(rows, shard_bytes), folder)
+        return cls(docs.sparkSession, folder)
 
     def search(
         self,
         queries: DataFrame,
         k: int = TOP_K,
         bm25: Bm25 = Bm25(),
-        block_bytes: int = QUERY_BLOCK_BYTES,
+        block_bytes: int = SHARD_BYTES,
     ) -> DataFrame:
         """For ``queries`` with ``query_id`` and ``text``: ``rank_no``, ``doc_id`` and ``score``.
 
@@ -230,20 +229,7 @@ class SearchIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        lengths = F.zip_with("lengths", "copies", lambda length, n: length.cast("bigint") * n)
-        n_words = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, n: total + n)
-        totals = self.shards.agg(F.count("*"), F.sum(F.size("members")), F.sum(n_words)).first()
-        n_shards, n_docs, n_words = [total or 1 for total in totals]
-        blocks = self._query_blocks(queries, block_bytes)
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        series = max(n_shards / _SHARDS_PER_TASK, 2 * cores / max(blocks.rdd.getNumPartitions(), 1))
-        shards = self.shards.drop("holders").select(F.struct("*").alias("shard"))
-        pairs = shards.coalesce(math.ceil(series)).crossJoin(blocks.hint("shuffle_replicate_nl"))
-        found = map_partitions(
-            pairs.select("number", "corpus_holders", "block", "shard"),
-            _Searcher(bm25, n_docs, n_words / n_docs, k),
-            "query bigint, id bigint, score double",
-        )
+        found = self._search_blocks(self._write_query_blocks(queries, block_bytes), k, bm25)
         return top_per_group(found, ["query"], [F.desc("score"), F.col("id")], k).select(
             original_id("query").alias("query_id"),
             "rank_no",
@@ -251,22 +237,45 @@ class SearchIndex:
             "score",
         )
 
-    def _query_blocks(self, queries: DataFrame, block_bytes: int) -> DataFrame:
-        """The queries in shards of their own, with each term's document frequency in the corpus."""
+    def _write_query_blocks(self, queries: DataFrame, block_bytes: int) -> str:
+        """Store the queries as shards, with each term's document frequency in the corpus."""
         rows = queries.select(filled_id("query_id").alias("id"), readable("text").alias("text"))
         rows = stage(rows, "queries")
-        n_bytes = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
+        n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
         # A little room keeps most partitions from spilling into a second, tiny block.
         dealt = rows.repartition(math.ceil(1.1 * n_bytes / block_bytes))
         blocks = _sharded(dealt, block_bytes).drop("holders").select(F.struct("*").alias("block"))
         blocks = stage(blocks.withColumn("number", F.monotonically_increasing_id()), "query-blocks")
-        frequencies = self.shards.select(F.inline(F.arrays_zip("terms", "holders")))
+        in_shards = F.inline(F.arrays_zip("terms", "holders"))
+        frequencies = self.spark.read.schema(_SHARD).parquet(self.folder).select(in_shards)
         frequencies = frequencies.groupBy("terms").agg(F.sum("holders").alias("n"))
         asked = blocks.select("number", F.posexplode("block.terms").alias("place", "terms"))
         in_order = F.sort_array(F.collect_list(F.struct("place", F.zeroifnull("n").alias("n"))))
         holders = asked.join(frequencies, "terms", "left").groupBy("number")
         holders = holders.agg(in_order["n"].alias("corpus_holders"))
-        folder = new_folder(queries.sparkSession, "weighted-query-blocks")
-        weighted = blocks.join(holders, "number")
-        weighted.write.option("maxRecordsPerFile", 1).parquet(folder)
-        return queries.sparkSession.read.schema(weighted.schema).parquet(folder)
+        folder = staging_folder(self.spark, "weighted-query-blocks")
+        blocks.join(holders, "number").write.option("maxRecordsPerFile", 1).parquet(folder)
+        return folder
+
+    def _search_blocks(self, query_blocks: str, k: int, bm25: Bm25) -> DataFrame:
+        """The best k of each query in each series of shards."""
+        # A row here takes megabytes, so the job has a session that hands tasks one at a time.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+        session.conf.set("spark.sql.parquet.columnarReaderBatchSize", 1)
+        shards = session.read.schema(_SHARD).parquet(self.folder).drop("holders")
+        blocks = session.read.parquet(query_blocks)
+
+        lengths = F.zip_with("lengths", "copies", lambda length, n: length.cast("bigint") * n)
+        n_words = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, n: total + n)
+        totals = shards.agg(F.count("*"), F.sum(F.size("members")), F.sum(n_words)).first()
+        n_shards, n_docs, n_words = [total or 1 for total in totals]
+        cores = session.sparkContext.defaultParallelism
+        series = max(n_shards / _SHARDS_PER_TASK, 2 * cores / max(blocks.rdd.getNumPartitions(), 1))
+        shards = shards.select(F.struct("*").alias("shard")).coalesce(math.ceil(series))
+        pairs = shards.crossJoin(blocks.hint("shuffle_replicate_nl"))
+        searcher = _Searcher(bm25, n_docs, n_words / n_docs, k)
+        tasks = pairs.select("number", "corpus_holders", "block", "shard")
+        folder = staging_folder(self.spark, "search-hits")
+        map_partitions(tasks, searcher, _HITS).write.parquet(folder)
+        return self.spark.read.schema(_HITS).parquet(folder)

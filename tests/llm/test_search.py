@@ -84,7 +84,7 @@ def test_search_equals_brute_force_however_it_is_sharded(spark, tmp_path, shard_
     queries = [*rows[:300:20], *odd_rows()[:7], *rows[-2:], (777, "nowhere0")]
     SearchIndex.build(documents(spark, rows), str(tmp_path), shard_bytes)
     asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
-    found = SearchIndex.load(spark, str(tmp_path)).search(asked, 4, block_bytes=block_bytes)
+    found = SearchIndex(spark, str(tmp_path)).search(asked, 4, block_bytes=block_bytes)
     assert_same_rows(found, brute_force(rows, queries, 4))
 
 
