@@ -36,7 +36,7 @@ from holdfast.sources.code import ship_package
 from holdfast.sources.folders import child
 from holdfast.sources.tables import read_document, small_table, write_document, write_table
 from holdfast.sources.versions import VersionedFolder
-from holdfast.sources.workspace import new_folder, stage
+from holdfast.sources.workspace import stage, staging_folder
 
 # The most filter content that is broadcast at once. More shards take further passes over the keys.
 FILTER_BYTES_PER_PASS = 64 * 2**20
@@ -172,16 +172,14 @@ class LineLedger:
         Returns each row as ``doc``, with its new ``text``, ``n_lines`` before and ``n_dropped``.
         A null or empty text is one empty line, and a text that loses every line becomes empty.
         """
-        suspects = self._suspects(docs)
-        counts = self._read("counts")
+        return self._clean(docs, stage(self.rules.holders(docs), "line-keys"))
+
+    def insert_and_clean(self, docs: DataFrame) -> DataFrame:
+        """``insert`` and then ``clean``. In a new ledger, the keys just stored serve for both."""
+        self.insert(docs)
         if len(self._parts) > 1:
-            counts = Lookup.of(suspects.select("digest").distinct()).prefilter(counts, ["digest"])
-        repeated = self._latest(counts).where(F.col("n_docs") >= self.rules.min_docs)
-        lost = Lookup.of(repeated).join(suspects, ["digest"]).where(F.col("id") != F.col("keeper"))
-        rows = attach(docs, lost.groupBy("id").agg(F.collect_set("digest").alias("lost")), ["id"])
-        outcome = "text string, n_lines bigint, n_dropped bigint"
-        cleaned = per_text(self.rules.drop, outcome, "doc.text", "lost")
-        return rows.select("doc", cleaned.alias("cleaned")).select("doc", "cleaned.*")
+            return self.clean(docs)
+        return self._clean(docs, self._read("references").drop("change"))
 
     def compact(self) -> None:
         """Merge all versions into one, after which the earlier ones are no longer read."""
@@ -274,14 +272,26 @@ class LineLedger:
         rebuilt = repeated.groupBy("shard").applyInArrow(_built_filter, _TABLES["filters"])
         return filters.where("n_bytes IS NOT NULL").union(rebuilt)
 
-    def _suspects(self, docs: DataFrame) -> DataFrame:
-        """The keys of ``docs`` that their shards' filters take for repeated."""
+    def _clean(self, docs: DataFrame, keys: DataFrame) -> DataFrame:
+        suspects = self._suspects(keys)
+        counts = self._read("counts")
+        if len(self._parts) > 1:
+            counts = Lookup.of(suspects.select("digest").distinct()).prefilter(counts, ["digest"])
+        repeated = self._latest(counts).where(F.col("n_docs") >= self.rules.min_docs)
+        lost = Lookup.of(repeated).join(suspects, ["digest"]).where(F.col("id") != F.col("keeper"))
+        rows = attach(docs, lost.groupBy("id").agg(F.collect_set("digest").alias("lost")), ["id"])
+        outcome = "text string, n_lines bigint, n_dropped bigint"
+        cleaned = per_text(self.rules.drop, outcome, "doc.text", "lost")
+        return rows.select("doc", cleaned.alias("cleaned")).select("doc", "cleaned.*")
+
+    def _suspects(self, keys: DataFrame) -> DataFrame:
+        """The ``keys`` that their shards' filters take for repeated."""
         stored = self._read("filters")
         sizes = sorted(stored.select("shard", "n_bytes").collect())
         passes = list(chunks([row.n_bytes for row in sizes], FILTER_BYTES_PER_PASS))
-        keys = self.rules.holders(docs).withColumn("shard", self.rules.shard())
+        keys = keys.withColumn("shard", self.rules.shard())
         if len(passes) > 1:
-            keys = stage(keys.sortWithinPartitions("shard"), "line-keys")
+            keys = stage(keys.sortWithinPartitions("shard"), "line-keys-by-shard")
         found = [small_table(self.spark, [], _HOLDERS)]
         for part in passes:
             in_pass = F.col("shard").isin([row.shard for row in sizes[part]])
@@ -304,6 +314,5 @@ def _newest_counts(counts: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Clean ``docs`` against a new ledger of themselves; see ``LineLedger.clean``."""
-    ledger = LineLedger(docs.sparkSession, new_folder(docs.sparkSession, "line-ledger"), rules)
-    ledger.insert(docs)
-    return ledger.clean(docs)
+    ledger = LineLedger(docs.sparkSession, staging_folder(docs.sparkSession, "line-ledger"), rules)
+    return ledger.insert_and_clean(docs)

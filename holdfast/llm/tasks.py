@@ -38,6 +38,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([pa.array(columns[f.name], f.type) for f in fields], fields)
+        # Spark keeps idle workers, which should not keep the memory of their last task.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

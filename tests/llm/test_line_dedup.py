@@ -57,7 +57,7 @@ def test_odd_rows_equal_brute_force(spark):
 
 def test_false_positives_of_the_filters_drop_nothing(spark, tmp_path, monkeypatch):
     rows = [(n, f"{prose(n, 12)}\n{prose(n % 3, 12)}\n{FOOTER}") for n in range(9)]
-    monkeypatch.setattr(LineLedger, "_suspects", lambda ledger, docs: ledger.rules.holders(docs))
+    monkeypatch.setattr(LineLedger, "_suspects", lambda ledger, keys: keys)
     assert_same_rows(outcome(drop_repeated_lines(documents(spark, rows))), brute_force(rows, rows))
 
 
