@@ -139,7 +139,7 @@ class _ItemIndex:
         both = [first + np.maximum(half - 1, 0), first + np.minimum(half, passages[text] - 1)]
         shape = len(self.vocabulary), int(passages.sum())
         asked = Sparse.counting(np.tile(terms[known], 2), np.concatenate(both), *shape)
-        queries = Queries(asked._replace(values=np.repeat(self.idf, asked.sizes)))
+        queries = Queries(asked, self.idf)
         hits = self.index.above(queries, np.arange(shape[0]), self.rules.min_score_share)
         pairs = owners(passages)[hits.query], self.item_of_piece[hits.doc]
         return Sparse.counting(*pairs, len(passages), len(self.item_ids))

@@ -32,6 +32,7 @@ from holdfast.sources.workspace import stage, staging_folder
 
 TOP_K = 10
 SHARD_BYTES = 8 * 2**20
+QUERY_BLOCK_BYTES = 16 * 2**20
 _SHARDS_PER_TASK = 64
 # What a row counts beside its text, so that empty ones fill a shard too.
 _ROW_BYTES = 64
@@ -189,12 +190,12 @@ class _Searcher:
 
     def _search(self, shard: _Shard, queries: Queries, terms: pa.Array, best: _TopK) -> None:
         index = BlockMaxIndex(self.bm25.impacts(shard.counts, shard.lengths, self.mean_length))
-        found = index.contenders(queries, places_in(terms, shard.terms), best.scores())
+        found = index.contenders(queries, places_in(shard.terms, terms), best.scores())
         best.add(found, shard.members)
 
     def _weighted(self, block: _Shard, holders: pa.ListScalar) -> Queries:
         idf = self.bm25.idf(holders.values.to_numpy(), self.n_docs)
-        return Queries(block.counts._replace(values=np.repeat(idf, block.counts.sizes)))
+        return Queries(block.counts, idf)
 
 
 @dataclass(frozen=True)
@@ -219,7 +220,7 @@ class SearchIndex:
         queries: DataFrame,
         k: int = TOP_K,
         bm25: Bm25 = Bm25(),
-        block_bytes: int = SHARD_BYTES,
+        block_bytes: int = QUERY_BLOCK_BYTES,
     ) -> DataFrame:
         """For ``queries`` with ``query_id`` and ``text``: ``rank_no``, ``doc_id`` and ``score``.
 

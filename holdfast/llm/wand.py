@@ -70,10 +70,12 @@ class Hits(NamedTuple):
 
 
 class Queries:
-    """Weighted queries over a vocabulary of their own, from a matrix of terms by queries."""
+    """Sets of terms, as a matrix of terms by queries, and the weight of each term."""
 
-    def __init__(self, by_term: Sparse) -> None:
+    def __init__(self, by_term: Sparse, weights: np.ndarray) -> None:
         self.by_term, self.by_query, self.count = by_term, by_term.transposed(), by_term.width
+        # The last weight is for the terms that no query has, whose number is -1.
+        self.weights = np.append(weights, 0)
         # The greatest relative error of a query's score in single precision.
         self.margin = (self.by_query.sizes + 8) * 2.0**-23
 
@@ -81,7 +83,7 @@ class Queries:
 class BlockMaxIndex:
     """Posting lists, given as impacts of terms by documents, with their maxima in each block.
 
-    The methods take ``terms``: for each term of the queries, its row in this index or -1.
+    The methods take ``asked``: for each term of this index, its number in the queries or -1.
     """
 
     def __init__(self, postings: Sparse, block_docs: int = BLOCK_DOCS) -> None:
@@ -98,17 +100,17 @@ class BlockMaxIndex:
         self._starts, self._sizes, self._maxima = starts[order], sizes[order], maxima[order]
         self._terms, self._blocks = terms[self._starts], blocks[self._starts]
 
-    def above(self, queries: Queries, terms: np.ndarray, threshold: float) -> Hits:
+    def above(self, queries: Queries, asked: np.ndarray, threshold: float) -> Hits:
         """All pairs that share a term and score at least ``threshold``."""
-        found = Hits.joined(list(self._walk(queries, terms, np.full(queries.count, threshold))))
-        exact = self._rescored(queries, terms, found)
+        found = Hits.joined(list(self._walk(queries, asked, np.full(queries.count, threshold))))
+        exact = self._rescored(queries, asked, found)
         return exact.take(exact.score >= threshold)
 
-    def contenders(self, queries: Queries, terms: np.ndarray, best: np.ndarray) -> Hits:
+    def contenders(self, queries: Queries, asked: np.ndarray, best: np.ndarray) -> Hits:
         """All pairs that can enter or tie the top k, given each query's ``best`` k scores."""
         best, k = best.copy(), best.shape[1]
         thresholds, found = best.min(axis=1), []
-        for hits in self._walk(queries, terms, thresholds):
+        for hits in self._walk(queries, asked, thresholds):
             starts, sizes = runs(hits.query)
             raised = hits.query[starts]
             scores = np.hstack([best[raised], np.zeros((len(raised), sizes.max()))])
@@ -119,12 +121,10 @@ class BlockMaxIndex:
             found.append(hits.take(hits.score >= _needed(queries, thresholds)[hits.query]))
         hits = Hits.joined(found)
         hits = hits.take(hits.score >= _needed(queries, thresholds)[hits.query])
-        return self._rescored(queries, terms, hits)
+        return self._rescored(queries, asked, hits)
 
-    def _walk(self, queries: Queries, terms: np.ndarray, thresholds: np.ndarray) -> Iterator[Hits]:
+    def _walk(self, queries: Queries, asked: np.ndarray, thresholds: np.ndarray) -> Iterator[Hits]:
         """Block by block, the pairs that may reach ``thresholds``, which the caller may raise."""
-        asked = np.full(len(self.postings.bounds) - 1, -1)
-        asked[terms[terms >= 0]] = np.flatnonzero(terms >= 0)
         lag_columns, lag_weights = self._lagging_terms(queries, asked)
         lags = lag_columns[self._terms] >= 0
         lag_maxima = np.zeros((self.n_blocks, lag_weights.shape[1]), np.float32)
@@ -163,7 +163,8 @@ class BlockMaxIndex:
         columns[common] = np.arange(len(common))
         at, sizes = queries.by_term.entries(asked[common])
         weights = np.zeros((queries.count, len(common)), np.float32)
-        weights[queries.by_term.columns[at], owners(sizes)] = queries.by_term.values[at]
+        weights[queries.by_term.columns[at], owners(sizes)] = 1
+        weights *= queries.weights[asked[common]].astype(np.float32)
         return columns, weights
 
     def _lead(
@@ -171,39 +172,38 @@ class BlockMaxIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The queries whose leading maxima cover their ``shortfall``, and their leading scores."""
         at, askers = queries.by_term.entries(query_terms)
-        query, weight = queries.by_term.columns[at].astype(np.intp), queries.by_term.values[at]
-        bounds = np.bincount(
-            query, weight * np.repeat(self._maxima[entries], askers), queries.count
-        )
-        is_live = bounds >= shortfall
-        live, wanted = np.flatnonzero(is_live), np.flatnonzero(is_live[query])
-        first_cells = ((np.cumsum(is_live) - 1) * self.block_docs)[query[wanted]]
-        weight, entry = weight[wanted], owners(askers)[wanted]
-
-        sizes = self._sizes[entries]
-        in_block = ranges(self._starts[entries], sizes)
-        docs, impacts = self.postings.columns[in_block], self.postings.values[in_block]
-        docs, impacts = (docs % self.block_docs).astype(np.intp), impacts.astype(np.float32)
-        starts, sizes, weight = offsets(sizes)[entry], sizes[entry], weight.astype(np.float32)
+        query, weights = queries.by_term.columns.take(at).astype(int), queries.weights[query_terms]
+        maxima = np.repeat(weights * self._maxima[entries], askers)
+        is_live = np.bincount(query, maxima, queries.count) >= shortfall
+        live, wanted = np.flatnonzero(is_live), np.flatnonzero(is_live.take(query))
+        # For each entry, where the score rows of its live queries begin.
+        rows = ((np.cumsum(is_live) - 1) * self.block_docs).take(query.take(wanted))
+        bounds = np.searchsorted(wanted, offsets(askers))
+
+        entry = owners(self._sizes[entries])
+        at = ranges(self._starts[entries], self._sizes[entries])
+        docs = self.postings.columns[at].astype(int) % self.block_docs
+        impacts = (weights[entry] * self.postings.values[at]).astype(np.float32)
+        starts, sizes = bounds[entry], np.diff(bounds)[entry]
         scores = np.zeros(len(live) * self.block_docs, np.float32)
         for part in chunks(sizes, _PRODUCTS_AT_ONCE):
-            at = ranges(starts[part], sizes[part])
-            cells = np.repeat(first_cells[part], sizes[part]) + docs[at]
-            np.add.at(scores, cells, np.repeat(weight[part], sizes[part]) * impacts[at])
+            cells = rows.take(ranges(starts[part], sizes[part]))
+            cells += np.repeat(docs[part], sizes[part])
+            np.add.at(scores, cells, np.repeat(impacts[part], sizes[part]))
         return live, scores.reshape(len(live), self.block_docs)
 
-    def _rescored(self, queries: Queries, terms: np.ndarray, hits: Hits) -> Hits:
+    def _rescored(self, queries: Queries, asked: np.ndarray, hits: Hits) -> Hits:
         """Exact scores, summed in the query's own order so that equal documents tie exactly."""
         hits = hits.take(np.argsort(hits.doc, kind="stable"))
-        # One more than there are terms, for the terms that the index lacks.
-        impacts, scores = np.zeros(len(self.postings.bounds)), np.zeros(len(hits.doc))
+        impacts, scores = np.zeros(len(queries.weights)), np.zeros(len(hits.doc))
         for start, size in zip(*runs(hits.doc)):
             own = slice(*self._by_doc.bounds[hits.doc[start] : hits.doc[start] + 2])
-            impacts[self._by_doc.columns[own]] = self._by_doc.values[own]
+            terms = asked[self._by_doc.columns[own]]
+            impacts[terms] = queries.weights[terms] * self._by_doc.values[own]
             at, sizes = queries.by_query.entries(hits.query[start : start + size])
-            products = queries.by_query.values[at] * impacts[terms[queries.by_query.columns[at]]]
+            products = impacts.take(queries.by_query.columns.take(at))
             scores[start : start + size] = np.add.reduceat(products, offsets(sizes)[:-1])
-            impacts[self._by_doc.columns[own]] = 0
+            impacts[terms] = 0
         return hits._replace(score=scores.round(SCORE_DECIMALS))
 
 

@@ -35,9 +35,9 @@ def shard(request):
     lengths = chance.integers(0, 60, 1500)
     postings = Bm25().impacts(term_counts(chance, lengths), lengths, lengths.mean())
     asked = term_counts(chance, chance.integers(0, 8, 40))
-    asked = asked._replace(values=np.repeat(Bm25.idf(postings.sizes, 1500), asked.sizes))
-    scores = (dense(asked).T @ dense(postings)).round(9)
-    return BlockMaxIndex(postings, block_docs), Queries(asked), scores
+    idf = Bm25.idf(postings.sizes, 1500)
+    scores = ((dense(asked).T > 0) * idf @ dense(postings)).round(9)
+    return BlockMaxIndex(postings, block_docs), Queries(asked, idf), scores
 
 
 def test_all_pairs_above_a_threshold_are_found_and_most_others_skipped(shard):
