@@ -7,7 +7,7 @@ Shuffling each suffix with its window would move the corpus hundreds of times ov
 2. Anchors whose leading bytes occur only once cannot match, and stay where they are.
 3. Sampled splitters range-partition the other suffixes by their leading bytes. Equal suffixes are
    split by position, so a passage in a third of all documents fills many buckets and not one.
-4. Each bucket is sorted by multikey quicksort, and its neighbours' common prefixes give the repeats.
+4. Each bucket is sorted by multikey quicksort, and neighbours' common prefixes give the repeats.
 5. Windows that reach a bucket's first or last suffix are compared across the boundaries, in a
    second and far smaller sort that gets one window of each kind from each bucket.
 
@@ -18,6 +18,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ MIN_BYTES = 200
 BUCKET_SUFFIXES = 100_000
 
 _LEAD_BYTES = 32
+# Equal suffixes share rows, but only so far that buckets with equally many rows weigh alike.
+_PLACES_PER_ROW = 16
 _PLACES = "places array<struct<id bigint, text_hash int, position int>>"
 _SUFFIXES = f"suffix binary, mirrored binary, {_PLACES}"
 _MATCHES = f"{_PLACES}, before int, after int, open_window binary"
@@ -78,7 +81,7 @@ def _is_lone(lone: pa.Array, texts: np.ndarray, numbers: np.ndarray) -> np.ndarr
 
 
 def _suffixes(min_bytes: int, batch: pa.RecordBatch) -> Columns:
-    """The anchors that may match, with the bytes of their windows. Equal ones share a row."""
+    """The anchors that may match, with the bytes of their windows."""
     anchors, numbers = _anchors(batch, min_bytes)
     wanted = ~_is_lone(batch["lone"], anchors.text, numbers)
     text, position, start, end, _ = [column[wanted] for column in anchors]
@@ -88,11 +91,14 @@ def _suffixes(min_bytes: int, batch: pa.RecordBatch) -> Columns:
         alike[content[a:b], content[b:c]].append(row)
     keys = {name: batch[name].take(text) for name in ROW_KEY}
     places = struct_array(**keys, position=(position - bounds[text]).astype(np.int32))
-    order = np.array([row for rows in alike.values() for row in rows], int)
-    sizes = [len(rows) for rows in alike.values()]
+    groups = [
+        (*key, part) for key, rows in alike.items() for part in batched(rows, _PLACES_PER_ROW)
+    ]
+    order = np.array([row for _, _, rows in groups for row in rows], int)
+    sizes = [len(rows) for _, _, rows in groups]
     return {
-        "suffix": [suffix for _, suffix in alike],
-        "mirrored": [context[::-1] for context, _ in alike],
+        "suffix": [suffix for _, suffix, _ in groups],
+        "mirrored": [context[::-1] for context, _, _ in groups],
         "places": pa.ListArray.from_arrays(offsets(sizes), places.take(order)),
     }
 
@@ -187,7 +193,9 @@ def remove_repeats(
         raise ValueError("min_bytes must be positive")
     within = _matches_within_buckets(docs, min_bytes, bucket_suffixes)
     matches = within.union(_matches_across_buckets(within, min_bytes, bucket_suffixes))
-    places = matches.where(F.col("open_window").isNull()).select(F.inline("places"), "before", "after")
+    places = matches.where(F.col("open_window").isNull()).select(
+        F.inline("places"), "before", "after"
+    )
     position = F.col("position").cast("bigint")
     cover = F.shiftleft(position - F.col("before"), 32) + position + F.col("after")
     covers = places.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(cover)).alias("covers"))
