@@ -37,6 +37,14 @@ _SHARDS_PER_TASK = 64
 # What a row counts beside its text, so that empty ones fill a shard too.
 _ROW_BYTES = 64
 _HITS = "query bigint, id bigint, score double"
+# A row of the search job takes megabytes, so the job has a session of its own. It moves one row at
+# a time, and makes each file one partition, which gives every task a single query block.
+_SEARCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "1g",
+}
 
 # A shard indexes each distinct text once, and ``members`` lists the ids of its ``copies``. For each
 # term, ``sizes`` gives its number of postings and ``holders`` the documents that these stand for.
@@ -260,10 +268,9 @@ class SearchIndex:
 
     def _search_blocks(self, query_blocks: str, k: int, bm25: Bm25) -> DataFrame:
         """The best k of each query in each series of shards."""
-        # A row here takes megabytes, so the job has a session that hands tasks one at a time.
         session = self.spark.newSession()
-        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
-        session.conf.set("spark.sql.parquet.columnarReaderBatchSize", 1)
+        for name, value in _SEARCH_SETTINGS.items():
+            session.conf.set(name, value)
         shards = session.read.schema(_SHARD).parquet(self.folder).drop("holders")
         blocks = session.read.parquet(query_blocks)
 
