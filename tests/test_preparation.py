@@ -120,7 +120,8 @@ def test_the_key_and_the_label_cannot_be_features():
 
 
 def test_over_ten_thousand_categories_are_prepared_and_scored_in_full(spark, tmp_path):
-    rows = [customer(n, n % 2, subscription_type=f"plan {n}") for n in range(13_000)]
+    # This customer is on the train side.
+    rows = [customer(1, subscription_type=f"plan {n}") for n in range(10_001)]
     rows += [customer(n, 1, subscription_type="zz last") for n in range(100)]
     source = write_rows(tmp_path / "customers.parquet", "customer_churn", rows)
     prepared = prepare(spark, source, str(tmp_path)).where("side = 'train'")
