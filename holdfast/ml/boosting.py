@@ -17,7 +17,6 @@ from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -138,6 +137,12 @@ class _Step(NamedTuple):
     levels: list[int]
     closing: list[np.ndarray]
 
+    def caught_up(self, margins: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The stored ``margins`` of the rows in ``bins``, with the finished trees added."""
+        for splits, values in self.finished:
+            margins = margins + values.take(find_leaves(splits, bins))
+        return margins
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -166,7 +171,10 @@ class _Pass:
             yield _Tile(number, share, views, margins)
 
     def advanced(self, tile: _Tile) -> _Tile:
-        margins = {index: self._margins(tile, index, step) for index, step in self._steps(tile)}
+        margins = {
+            index: step.caught_up(tile.margins[index], tile.views[self.fits[index].view].bins)
+            for index, step in self._steps(tile)
+        }
         return tile._replace(margins=margins)
 
     def sums(self, tile: _Tile) -> Iterator[tuple[tuple, list[np.ndarray]]]:
@@ -176,8 +184,8 @@ class _Pass:
                 continue
             fit = self.fits[index]
             bins, labels, n_train = tile.views[fit.view]
-            bins, labels = bins[:, :n_train], labels[:n_train]
-            chances = _chances(self._margins(tile, index, step)[:n_train])
+            bins, labels = np.ascontiguousarray(bins[:, :n_train]), labels[:n_train]
+            chances = _chances(step.caught_up(tile.margins[index][:n_train], bins))
             units = (GRADIENT_UNIT * fit.class_weights / fit.class_weights.max())[labels]
             slopes, bends = np.rint(units * [labels - chances, chances * (1 - chances)])
             n_bins = self.binnings[fit.view].starts[-1]
@@ -211,12 +219,6 @@ class _Pass:
     def _steps(self, tile: _Tile) -> Iterator[tuple[int, _Step]]:
         return iter(pickle.loads(self.steps[tile.share]).items())
 
-    def _margins(self, tile: _Tile, index: int, step: _Step) -> np.ndarray:
-        margins, bins = tile.margins[index], tile.views[self.fits[index].view].bins
-        for splits, values in step.finished:
-            margins = margins + values.take(find_leaves(splits, bins))
-        return margins
-
 
 def _chances(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margins, -700)))
@@ -248,6 +250,11 @@ class _Growth:
         closing = [splits for levels, splits, _ in self.open_trees if levels == self.settings.depth]
         return _Step(self.unstored, [t[1] for t in growing], [t[0] for t in growing], closing)
 
+    def storing_step(self) -> _Step:
+        """Hand over the finished trees, which later steps then leave out."""
+        finished, self.unstored = self.unstored, []
+        return _Step(finished, [], [], [])
+
     def record(self, new_levels: list, closed: list) -> None:
         for values, sizes in closed:
             _, splits, gains = self.open_trees.popleft()
@@ -306,23 +313,23 @@ def boost(vectors: DataFrame, layout: VectorLayout, fits: Sequence[Fit]) -> Boos
     tiles = _stored(spark.sparkContext.union(shares))
 
     growths = [_Growth(fit.settings, keep=fit.held_out is None) for fit in fits]
+    n_passes = max(fit.settings.n_estimators + fit.settings.depth for fit in fits)
     try:
-        for number in count(1):
+        for number in range(1, n_passes + 1):
+            earlier = tiles
+            if number % _PASSES_PER_CHECKPOINT == 0:
+                catching_up = work.with_steps([growth.storing_step() for growth in growths])
+                tiles = _stored(tiles.map(catching_up.advanced))
             work = work.with_steps([growth.next_step() for growth in growths])
-            if not any(growth.open_trees for growth in growths):
-                break
             sums = _summed_over_blocks(tiles.flatMap(work.sums), n_blocks, n_shares)
             decisions = sums.map(work.decided).collect()
-            if number % _PASSES_PER_CHECKPOINT == 0:
-                earlier, tiles = tiles, _stored(tiles.map(work.advanced))
-                tiles.count()
+            if tiles is not earlier:
                 earlier.unpersist()
-                for growth in growths:
-                    growth.unstored.clear()
             for index, new_levels, closed in decisions:
                 growths[index].record(new_levels, closed)
     finally:
         tiles.unpersist()
+    work = work.with_steps([growth.storing_step() for growth in growths])
     schema = f"fit int, {LABEL} array<int>, score array<double>"
     scores = spark.createDataFrame(tiles.flatMap(work.held_out_scores), schema, verifySchema=False)
     return Boosted(

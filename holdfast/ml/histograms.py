@@ -15,7 +15,6 @@ import numpy as np
 GRADIENT_UNIT = 2**22
 _COUNT_BITS = 20
 MAX_BLOCK_ROWS = 2**_COUNT_BITS - 1
-_CELLS_AT_ONCE = 2**16
 
 # The columns of a tree's splits. Split ``i`` moves the rows of LEAF whose bin of FEATURE lies from
 # FIRST to LAST into the new leaf ``i + 1``.
@@ -108,16 +107,24 @@ def find_leaves(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
 def gradient_histogram(
     trees: Sequence[np.ndarray], bins: np.ndarray, gradients: np.ndarray, n_bins: int
 ) -> list[np.ndarray]:
-    """The sum of integer ``gradients`` and the count of rows, by leaf of all ``trees`` and bin."""
+    """The sum of integer ``gradients`` and the count of rows, by leaf of all ``trees`` and bin.
+
+    The leaves of every tree add up to the same total, so the rows of a tree's largest leaf are
+    never read: that leaf gets what the others leave over.
+    """
     first_leaves = np.cumsum([0, *[len(splits) + 1 for splits in trees]])
     packed = np.zeros((first_leaves[-1], n_bins), np.int64)
-    at_once = min(max(_CELLS_AT_ONCE // max(len(gradients), 1), 1), len(bins))
-    addends = np.tile((gradients << _COUNT_BITS) + 1, at_once)
-    for first_leaf, splits in zip(first_leaves, trees):
-        origins = (first_leaf + find_leaves(splits, bins)) * n_bins
-        for feature in range(0, len(bins), at_once):
-            cells = (origins + bins[feature : feature + at_once]).ravel()
-            np.add.at(packed.ravel(), cells, addends[: len(cells)])
+    addends, total = (gradients << _COUNT_BITS) + 1, np.zeros(n_bins, np.int64)
+    for feature in bins:
+        np.add.at(total, feature.astype(np.intp), addends)
+    for own, splits in zip(np.split(packed, first_leaves[1:-1]), trees):
+        leaves = find_leaves(splits, bins)
+        largest = int(np.bincount(leaves, minlength=1).argmax())
+        if len(rows := np.flatnonzero(leaves != largest)):
+            origins, their_addends = leaves.take(rows).astype(np.intp) * n_bins, addends.take(rows)
+            for feature in bins.take(rows, axis=1):
+                np.add.at(own.ravel(), origins + feature, their_addends)
+        own[largest] = total - own.sum(axis=0)
     return [packed >> _COUNT_BITS, packed & MAX_BLOCK_ROWS]
 
 
@@ -130,23 +137,30 @@ def best_splits(
     both sides.
     """
 
-    def moved_and_total(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def moved(histogram: np.ndarray) -> np.ndarray:
         below = np.zeros((len(histogram), histogram.shape[1] + 1), np.int64)
         np.cumsum(histogram, axis=1, out=below[:, 1:])
-        moved = below.take(binning.lasts + 1, axis=1)
-        moved -= below[:, :-1]
-        return moved.astype(float), below[:, binning.starts[1], None].astype(float)
-
-    (excess, total), (n_moved, n_rows) = moved_and_total(sums), moved_and_total(counts)
-    excess -= n_moved * (total / np.maximum(n_rows, 1))
+        # A split on a number moves the bins up to its feature's end, and one on a category its own.
+        ends = binning.starts[: len(binning.edges) + 1]
+        found, up_to_end = histogram.astype(float), below[:, ends[1:]].repeat(np.diff(ends), axis=1)
+        found[:, : ends[-1]] = np.subtract(up_to_end, below[:, : ends[-1]], out=up_to_end)
+        found[:, binning.starts[:-1]] = 0
+        return found
+
+    firsts, gains = np.zeros(len(sums), np.intp), np.zeros(len(sums))
+    total, n_rows = [each[:, : binning.starts[1]].sum(axis=1) for each in (sums, counts)]
+    divisible = np.flatnonzero(n_rows >= max(2 * min_rows, 2))
+    total, n_rows = [each[divisible, None].astype(float) for each in (total, n_rows)]
+    excess, n_moved = moved(sums[divisible]), moved(counts[divisible])
+    excess -= n_moved * (total / n_rows)
     pairs = n_moved * (n_rows - n_moved)
     # Both sides have enough rows exactly if their product is at least this large.
-    fewest_pairs = np.maximum(min_rows * np.maximum(n_rows - min_rows, min_rows), 1)
-    excess *= pairs >= fewest_pairs
+    excess *= pairs >= np.maximum(min_rows * (n_rows - min_rows), 1)
     excess *= excess
     excess /= np.maximum(pairs, 1, out=pairs)
-    firsts = excess.argmax(axis=1)
-    return firsts, excess[np.arange(len(firsts)), firsts] * n_rows[:, 0] / GRADIENT_UNIT**2
+    firsts[divisible] = best = excess.argmax(axis=1)
+    gains[divisible] = excess[np.arange(len(best)), best] * n_rows[:, 0] / GRADIENT_UNIT**2
+    return firsts, gains
 
 
 def next_level(

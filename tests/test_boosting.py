@@ -44,6 +44,21 @@ def test_the_best_split_lowers_the_squared_error_most(min_rows):
     assert best_splits(*histogram, binning, min_rows)[1] == pytest.approx([max(gains, default=0)])
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 200])
+def test_histograms_equal_sums_row_by_row(n_rows):
+    chance = np.random.default_rng(n_rows)
+    binning = Binning([np.arange(5) + 0.5], [3])
+    bins = binning.apply(chance.integers(0, 6, (1, n_rows)), chance.integers(0, 4, (1, n_rows)))
+    gradients = chance.integers(-GRADIENT_UNIT, GRADIENT_UNIT, n_rows)
+    splits = np.array([[0, 0, 0, 2, 5], [1, 1, 1, 8, 8]])
+    expected = np.zeros((2, 4, 10), np.int64)
+    for (number, category), gradient in zip(bins.T, gradients):
+        leaf = 0 if number < 2 else 2 if category == 8 else 1
+        for row in (leaf, 3):
+            expected[:, row, [number, category]] += [[gradient], [1]]
+    assert np.array_equal(gradient_histogram([splits, NO_SPLITS], bins, gradients, 10), expected)
+
+
 def test_every_leaf_is_a_newton_step_from_the_trees_before(spark, prepared):
     matrices, settings = read_prepared(spark, prepared), Boosting(0.3, 14, 7, lambda_l2=2.0)
     model = ChurnModel.fit(settings, matrices.state, matrices.train).classifier
