@@ -143,6 +143,31 @@ def test_a_fetch_in_ranges_loses_and_doubles_no_row(spark):
     assert_same_rows(fetched, rows)
 
 
+@pytest.mark.parametrize(
+    "keys",
+    [[*range(299), 2**63 - 1], [*range(100), *[7] * 200], [*range(100), *[None] * 200]],
+    ids=["extreme id", "hot id", "null ids"],
+)
+def test_no_connection_fetches_most_rows(spark, keys):
+    database = Database(connections=6)
+    rows = small_table(spark, list(enumerate(keys)), "n int, id bigint")
+    database.load(rows, "skewed")
+    fetched = database.fetch(spark, "SELECT * FROM skewed", split_by="id")
+    sizes = dict(fetched.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) == 6 and max(sizes.values()) <= 1.5 * len(keys) / 6
+    assert_same_rows(fetched, rows)
+    assert_same_rows(fetched.where("n < 150"), rows.where("n < 150"))
+
+
+def test_a_fetch_that_cannot_be_divided(spark):
+    database = Database()
+    database.load(small_table(spark, [(1, 0.5)] * 20, "id int, spend double"), "alike")
+    assert database.fetch(spark, "SELECT * FROM alike").count() == 20
+    assert database.fetch(spark, "SELECT * FROM alike WHERE id = 2").isEmpty()
+    with pytest.raises(ValueError, match="integer columns"):
+        database.fetch(spark, "SELECT * FROM alike", split_by="spend")
+
+
 def test_fetched_columns_get_the_names_of_the_library(spark, tmp_path):
     Database().load(
         small_table(spark, [(1, 9.5), (2, 0.5)], "CustomerID int, TotalSpend double"), "legacy"
