@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,17 @@ def no_rows(small_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def null_rows(small_dir, tmp_path_factory):
+    """Tables of two rows each, with null in every column."""
+    folder = str(tmp_path_factory.mktemp("null-documents"))
+    for name in REQUIRED_COLUMNS:
+        schema = pq.read_table(table_path(small_dir, name)).schema
+        nulls = pa.table({column.name: pa.nulls(2, column.type) for column in schema})
+        pq.write_table(nulls, table_path(folder, name))
+    return folder
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -116,21 +128,37 @@ def test_held_out_toxicity_is_found_without_its_labels(spark, medium_dir, tmp_pa
     assert sum(row.predicted == row.toxic for row in rows) >= 0.95 * len(rows)
 
 
+PER_DOCUMENT = [
+    queries.line_dedup,
+    queries.toxicity_scores,
+    queries.simhash_groups,
+    queries.secret_spans,
+    queries.language_predictions,
+    queries.repeated_substrings,
+    queries.packed_batches,
+]
+PER_MATCH = [queries.benchmark_leaks, queries.similar_documents]
+
+
 @pytest.mark.parametrize(
-    "query",
-    [
-        queries.similar_documents,
-        queries.warc_roundtrip,
-        queries.secret_spans,
-        queries.language_predictions,
-        queries.repeated_substrings,
-        corpus_pipeline.run,
-    ],
+    "query", [*PER_DOCUMENT, *PER_MATCH, queries.warc_roundtrip, corpus_pipeline.run]
 )
 def test_empty_tables_give_no_rows(spark, no_rows, query):
     assert query(spark, no_rows).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("query", "n_rows"),
+    [
+        *[(query, 2) for query in (*PER_DOCUMENT, queries.warc_roundtrip)],
+        *[(query, 0) for query in PER_MATCH],
+        (corpus_pipeline.run, 1),
+    ],
+)
+def test_rows_of_nothing_but_nulls_keep_their_null_id(spark, null_rows, query, n_rows):
+    assert [row[0] for row in query(spark, null_rows).collect()] == [None] * n_rows
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     footer, item = prose("footer", 15), " ".join(f"riddle{n}" for n in range(30))
     # The abusive words are made up for the test.
