@@ -51,9 +51,8 @@ def _fit_deep_trees(learner: Forest | Tree, sizes: Mapping[int, int], vectors: D
         if sum(sizes.values()) > learner.max_rows:
             vectors = undersample(vectors, LABEL, learner.seed, learner.max_rows)
             sizes = class_sizes(vectors)
-        content, tasks = F.xxhash64(*vectors.columns), math.ceil(
-            sum(sizes.values()) / _ROWS_PER_TASK
-        )
+        content = F.xxhash64(*vectors.columns)
+        tasks = math.ceil(sum(sizes.values()) / _ROWS_PER_TASK)
         rows = checkpoint(vectors.repartition(tasks, content).sortWithinPartitions(content))
     parts = learner.groves() if isinstance(learner, Forest) else [learner]
     fits = [partial(_fit_estimator, part, sizes, rows) for part in parts]

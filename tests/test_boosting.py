@@ -5,7 +5,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 
 from holdfast.ml.datasets import Holdout
 from holdfast.ml.histograms import (
@@ -17,7 +17,7 @@ from holdfast.ml.histograms import (
 )
 from holdfast.ml.learners import Boosting, Forest, Tree
 from holdfast.ml.model import ChurnModel
-from holdfast.ml.tuning import loss_curve
+from holdfast.ml.tuning import FoldedMatrix, loss_curve
 from holdfast.plans.preparation import read_prepared
 from holdfast.queries import models
 from holdfast.sources.tables import read_customers, read_table
@@ -76,6 +76,17 @@ def test_every_leaf_is_a_newton_step_from_the_trees_before(spark, prepared):
     assert [row.probability[1] for row in rows] == pytest.approx(1 / (1 + np.exp(-margins)), 1e-5)
 
 
+def test_checkpoints_and_lost_cached_blocks_change_no_fold_score(spark, prepared, monkeypatch):
+    matrices = read_prepared(spark, prepared)
+    folded = FoldedMatrix(matrices.state, matrices.train, folds=2)
+    candidates = [Boosting(0.3, 5, 4), Boosting(0.1, 2, 7)]
+    undisturbed = folded.cross_validate(candidates)
+    monkeypatch.setattr("holdfast.ml.boosting._PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr("holdfast.ml.boosting.BLOCK_ROWS", folded.n_rows // 2)
+    monkeypatch.setattr(RDD, "persist", lambda rows, level: rows)
+    assert folded.cross_validate(candidates) == undisturbed
+
+
 def test_cores_and_partitions_change_no_probability(spark, large_dir, monkeypatch):
     def probabilities(cores, partitions, block_rows):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
