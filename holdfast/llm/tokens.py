@@ -1,9 +1,11 @@
 """Token counts and token ids from a published tokenizer file."""
 
 import base64
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +17,20 @@ from holdfast.llm.tasks import per_text
 # How text is cut before byte-level BPE, for rank files, which do not say so themselves.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# That pattern keeps a backtracking state for each blank in a row, and a million overflow its stack.
+MAX_BLANK_RUN = 2**16
+_LONG_BLANK_RUN = re.compile(rf"\s(?<!\s\s)\s{{{MAX_BLANK_RUN},}}")
+
 Encoder = Callable[[str], Sequence[int]]
 
 
+def _cut_blank_runs(text: str) -> list[str]:
+    """All of ``text``, in pieces that have at most ``MAX_BLANK_RUN`` blanks in a row."""
+    runs = (run.span() for run in _LONG_BLANK_RUN.finditer(text))
+    cuts = [cut for start, end in runs for cut in range(start + MAX_BLANK_RUN, end, MAX_BLANK_RUN)]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def _rank_file_encoder(content: bytes) -> Encoder:
     import tiktoken
 
@@ -26,7 +39,13 @@ def _rank_file_encoder(content: bytes) -> Encoder:
     encoding = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    return encoding.encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) <= MAX_BLANK_RUN:
+            return encoding.encode_ordinary(text)
+        return list(chain.from_iterable(map(encoding.encode_ordinary, _cut_blank_runs(text))))
+
+    return encode
 
 
 def _json_encoder(content: bytes) -> Encoder:
@@ -62,7 +81,8 @@ def _encoder(suffix: str, content: bytes) -> Encoder:
 class Tokenizer:
     """The content of a tokenizer file, which travels to the executors with the job.
 
-    Texts get no special tokens, and the strings of special tokens are ordinary text.
+    Texts get no special tokens, and the strings of special tokens are ordinary text. A rank file
+    encodes a run of more than ``MAX_BLANK_RUN`` blanks in pieces of that length.
     """
 
     suffix: str

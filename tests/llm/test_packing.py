@@ -1,5 +1,6 @@
 """Length buckets against trying all boundaries, and batches against the tokens that went in."""
 
+import base64
 import os
 from collections import Counter
 from itertools import combinations
@@ -62,6 +63,15 @@ def test_other_tokenizer_formats_are_read(name):
     assert len(ids) > 8 and len(none) == 0
 
 
+@pytest.mark.parametrize("blank", [" ", "\r\n", "\u3000"], ids=["spaces", "line ends", "wide"])
+def test_a_million_blanks_in_a_row_are_all_encoded(blank):
+    tokenizer, text = load_tokenizer(), f"before{blank * 1_100_000}between{blank * 70_000}"
+    pairs = map(bytes.split, tokenizer.content.splitlines())
+    spelling = {int(rank): base64.b64decode(token) for token, rank in pairs}
+    (ids,) = tokenizer.encode(pa.array([text]))
+    assert b"".join(map(spelling.get, ids.tolist())) == text.encode()
+
+
 def test_a_budget_below_the_longest_sequence_is_refused():
     with pytest.raises(ValueError, match="budget"):
         Packing(max_length=10, token_budget=9)
