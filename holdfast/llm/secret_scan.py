@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,9 @@ _KEY_ALPHABETS = (
 )
 _STEPS_PER_LOGIT = 32
 _FINDING = ("before", "value", "after")
-_SPANS = "array<struct<kind string, start bigint, end bigint, probability double>>"
+_SPANS = (
+    "array<struct<kind string, start bigint, end bigint, secret_start bigint, probability double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -79,30 +82,41 @@ class SecretTraining:
     seed: int = 42
 
 
-def _spans(text: str) -> list[tuple[int, int, int]]:
-    """The start, kind number and end of each rule match, and of each candidate beside them."""
+class _Span(NamedTuple):
+    """A match with its place in ``KINDS``; the secret itself runs from ``secret_start`` on."""
+
+    start: int
+    kind: int
+    end: int
+    secret_start: int
+
+
+def _spans(text: str) -> list[_Span]:
+    """Each rule match, and each candidate beside them, in order."""
     ruled, covered = [], bytearray(len(text))
     for kind, (pattern, group, least) in enumerate(RULES.values()):
-        for start, end in (match.span(group) for match in pattern.finditer(text)):
+        for match in pattern.finditer(text):
+            start, end = match.span(group)
             if end - start >= least:
-                ruled.append((start, kind, end))
+                ruled.append(_Span(match.start(), kind, end, start))
                 covered[start:end] = b"\1" * (end - start)
     candidates = [
         match.span(match.lastindex)
         for match in _CANDIDATE.finditer(text)
         if match[1] or _NOT_A_WORD.search(match[2])
     ]
-    others = [(start, len(RULES), end) for start, end in candidates if 1 not in covered[start:end]]
-    return sorted(ruled + others)
+    others = [(start, end) for start, end in candidates if 1 not in covered[start:end]]
+    return sorted(ruled + [_Span(start, len(RULES), end, start) for start, end in others])
 
 
-def _findings(texts: pa.Array) -> Iterator[tuple[int, tuple[int, int, int], tuple[str, str, str]]]:
+def _findings(texts: pa.Array) -> Iterator[tuple[int, _Span, tuple[str, str, str]]]:
     """The text's number, the span, and the string in its context, for all spans of ``texts``."""
     for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_SIGN).to_numpy(False)):
         text = texts[row].as_py()
-        for start, kind, end in _spans(text):
+        for span in _spans(text):
+            start, end = span.secret_start, span.end
             before, after = text[max(start - BEFORE, 0) : start], text[end : end + AFTER]
-            yield row, (start, kind, end), (before, text[start:end], after)
+            yield row, span, (before, text[start:end], after)
 
 
 def rule_labelled_findings(docs: DataFrame) -> DataFrame:
@@ -112,7 +126,7 @@ def rule_labelled_findings(docs: DataFrame) -> DataFrame:
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        rows = [(*parts, span[1] < len(RULES)) for _, span, parts in _findings(batch["text"])]
+        rows = [(*parts, span.kind < len(RULES)) for _, span, parts in _findings(batch["text"])]
         return dict(zip([*_FINDING, "is_secret"], zip(*rows) if rows else [()] * 4))
 
     schema = "before string, value string, after string, is_secret boolean"
@@ -223,9 +237,9 @@ class SecretScanner:
     def spans(self, text: Column | str) -> Column:
         """The secrets in a text, ordered by ``start`` and then as in ``KINDS``.
 
-        Offsets are code points with the end exclusive, and cover the secret without the name that
-        it is assigned to. ``probability`` is the network's, or null without one. A null or empty
-        text has no spans.
+        Offsets are code points with the end exclusive. A span covers the whole match, including any
+        name that the secret is assigned to; the secret itself begins at ``secret_start``.
+        ``probability`` is the network's, or null without one. A null or empty text has no spans.
         """
         return per_text(self._scan, _SPANS, text)
 
@@ -235,9 +249,9 @@ class SecretScanner:
         if self.network:
             logits = self.network.logits([parts for _, _, parts in findings])
             chances = sigmoid(self.slope * logits + self.intercept).tolist()
-        for (row, (start, kind, end), _), chance in zip(findings, chances):
+        for (row, (start, kind, end, secret_start), _), chance in zip(findings, chances):
             if kind < len(RULES) or chance is not None and chance >= self.threshold:
-                spans[row].append((KINDS[kind], start, end, chance))
+                spans[row].append((KINDS[kind], start, end, secret_start, chance))
         return spans
 
     def save(self, spark: SparkSession, location: str) -> None:
@@ -255,16 +269,16 @@ class SecretScanner:
 
 
 def redacted(text: Column | str, spans: Column | str, mask: str = "[SECRET]") -> Column:
-    """``text`` with ``mask`` in place of each run of overlapping ``spans``; empty for null."""
+    """``text`` with ``mask`` for each run of overlapping secrets in ``spans``; empty for null."""
 
     def replace(texts: pa.Array, found: pa.Array) -> list[str]:
         results = []
         for whole, own_spans in zip(texts.to_pylist(), found.to_pylist()):
             pieces, done = [], 0
-            for span in own_spans or ():
-                if span["start"] >= done:
-                    pieces += [whole[done : span["start"]], mask]
-                done = max(done, span["end"])
+            for start, end in sorted((s["secret_start"], s["end"]) for s in own_spans or ()):
+                if start >= done:
+                    pieces += [whole[done:start], mask]
+                done = max(done, end)
             results.append("".join([*pieces, whole[done:]]))
         return results
 

@@ -103,7 +103,7 @@ def test_rule_spans_equal_plain_matching_and_all_stay(spark, medium_dir):
     found = {row.doc_id: row for row in queries.secret_spans(spark, medium_dir).collect()}
     for doc_id, text in table(medium_dir, "documents", "doc_id", "text"):
         by_kind = [
-            [(kind, *m.span(1)) for m in re.finditer(pattern, text) if len(m[1]) >= least]
+            [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[1]) >= least]
             for kind, (pattern, least) in rules.items()
         ]
         spans = ["{}:{}:{}".format(*span) for span in sorted(sum(by_kind, []), key=lambda s: s[1])]

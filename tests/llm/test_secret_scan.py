@@ -23,10 +23,10 @@ def scan(spark, scanner, texts):
 
 def test_the_rules_give_spans_in_code_points(spark):
     expected = {
-        f"\U0001f600 API_Key' : \"{HEX}\"": [("assign", 14, 46), ("hex", 14, 46)],
+        f"\U0001f600 API_Key' : \"{HEX}\"": [("assign", 2, 46), ("hex", 14, 46)],
         f"x{ACCESS} {ACCESS[:-1]}": [("access", 1, 21)],
-        "secret=short passwd=longer": [("assign", 20, 26)],
-        "token=token=abc": [("assign", 6, 15)],
+        "secret=short passwd=longer": [("assign", 13, 26)],
+        "token=token=abc": [("assign", 0, 15)],
         "token:token :abcdefg": [],
         "toKen=abcdefg": [],
         f"{'a' * 23} {'f' * 24}": [("hex", 24, 48)],
