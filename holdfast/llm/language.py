@@ -45,13 +45,15 @@ class LanguageTraining:
     """Settings of the fit.
 
     It uses at most ``max_docs`` labelled documents, shared equally among the languages, and from
-    each a run of up to ``words_per_doc`` words at a hashed place. A language's lexicon is its
-    ``lexicon_words`` commonest words there. Each of the ``epochs`` splices the runs anew, in pieces
-    of ``mean_run`` words on average.
+    each a run of up to ``words_per_doc`` words at a hashed place. Words of over ``max_word_length``
+    characters stay out of this sample, which bounds its bytes; prediction reads them all the same.
+    A language's lexicon is its ``lexicon_words`` commonest words there. Each of the ``epochs``
+    splices the runs anew, in pieces of ``mean_run`` words on average.
     """
 
     max_docs: int = 4000
     words_per_doc: int = 80
+    max_word_length: int = 256
     lexicon_words: int = 500
     mean_run: int = 15
     epochs: int = 2
@@ -119,7 +121,8 @@ def _training_runs(docs: DataFrame, training: LanguageTraining) -> pa.Table:
 
     def excerpts(batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])
-        kept = _has_letter(words)
+        fits = pc.utf8_length(words.vocabulary).to_numpy() <= training.max_word_length
+        kept = _has_letter(words) & fits[words.ids]
         counts = np.bincount(words.texts[kept], minlength=batch.num_rows)
         sizes = np.minimum(counts, training.words_per_doc)
         draws = scramble(batch["draw"].to_numpy().view(np.uint64)).view(np.int64)
