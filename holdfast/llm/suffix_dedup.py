@@ -4,7 +4,8 @@ Every byte goes that is covered by a window of ``min_bytes`` which also starts s
 Shuffling each suffix with its window would move the corpus hundreds of times over, so:
 
 1. Each window chooses an anchor suffix by its own content; equal windows choose alike.
-2. Anchors whose leading bytes occur only once cannot match, and stay where they are.
+2. Anchors whose leading bytes occur only once cannot match, and stay where they are. A periodic
+   stretch repeats itself, so it is settled on the spot and only its first period goes on.
 3. Sampled splitters range-partition the other suffixes by their leading bytes. Equal suffixes are
    split by position, so a passage in a third of all documents fills many buckets and not one.
 4. Each bucket is sorted by multikey quicksort, and neighbours' common prefixes give the repeats.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import offsets, ranges, runs, string_bytes, struct_array
 from holdfast.llm.corpus import ROW_KEY, attach, row_key
-from holdfast.llm.suffix_sort import Anchors, find_anchors, match_windows
+from holdfast.llm.suffix_sort import Anchors, find_anchors, find_echoes, match_windows
 from holdfast.llm.tasks import Columns, map_partitions, map_texts, per_text
 from holdfast.sources.workspace import stage
 
@@ -39,19 +40,26 @@ _LEAD_BYTES = 32
 # Equal suffixes share rows, but only so far that buckets with equally many rows weigh alike.
 _PLACES_PER_ROW = 16
 _PLACES = "places array<struct<id bigint, text_hash int, position int>>"
-_SUFFIXES = f"suffix binary, mirrored binary, {_PLACES}"
+_SUFFIXES = f"suffix binary, mirrored binary, {_PLACES}, periodic_bytes int"
 _MATCHES = f"{_PLACES}, before int, after int, open_window binary"
 
 
-def _anchors(batch: pa.RecordBatch, min_bytes: int) -> tuple[Anchors, np.ndarray]:
-    """The anchors of a batch, and the number of each within its text."""
+def _anchors(batch: pa.RecordBatch, min_bytes: int) -> tuple[Anchors, np.ndarray, np.ndarray]:
+    """The anchors of a batch without their echoes, and the number of each within its text.
+
+    The last array tells where each anchor's periodic stretch ends; it is 0 if there is none.
+    """
     anchors = find_anchors(batch["text"], min_bytes, min(_LEAD_BYTES, math.ceil(min_bytes / 2)))
+    kept = np.flatnonzero(~find_echoes(batch["text"], anchors))
+    last_echo = np.append(kept, len(anchors.end))[1:] - 1
+    periodic_ends = anchors.end[last_echo] * (last_echo > kept)
+    anchors = Anchors(*[column[kept] for column in anchors])
     _, sizes = runs(anchors.text)
-    return anchors, ranges(np.zeros_like(sizes), sizes)
+    return anchors, ranges(np.zeros_like(sizes), sizes), periodic_ends
 
 
 def _leads(min_bytes: int, batch: pa.RecordBatch) -> Columns:
-    anchors, numbers = _anchors(batch, min_bytes)
+    anchors, numbers, _ = _anchors(batch, min_bytes)
     keys = {name: batch[name].take(anchors.text) for name in ROW_KEY}
     return {"lead": anchors.lead, **keys, "number": numbers}
 
@@ -81,25 +89,30 @@ def _is_lone(lone: pa.Array, texts: np.ndarray, numbers: np.ndarray) -> np.ndarr
 
 
 def _suffixes(min_bytes: int, batch: pa.RecordBatch) -> Columns:
-    """The anchors that may match, with the bytes of their windows."""
-    anchors, numbers = _anchors(batch, min_bytes)
-    wanted = ~_is_lone(batch["lone"], anchors.text, numbers)
+    """The anchors that may match, with the bytes of their windows.
+
+    ``periodic_bytes`` is how far a periodic stretch reaches from the anchor on, or 0.
+    """
+    anchors, numbers, periodic_ends = _anchors(batch, min_bytes)
+    wanted = ~_is_lone(batch["lone"], anchors.text, numbers) | (periodic_ends > 0)
     text, position, start, end, _ = [column[wanted] for column in anchors]
+    periodic = np.maximum(periodic_ends[wanted] - position, 0).tolist()
     content, bounds = string_bytes(batch["text"])
     content, alike = content.tobytes(), defaultdict(list)
     for row, (a, b, c) in enumerate(zip(start.tolist(), position.tolist(), end.tolist())):
-        alike[content[a:b], content[b:c]].append(row)
+        alike[content[a:b], content[b:c], periodic[row]].append(row)
     keys = {name: batch[name].take(text) for name in ROW_KEY}
     places = struct_array(**keys, position=(position - bounds[text]).astype(np.int32))
     groups = [
         (*key, part) for key, rows in alike.items() for part in batched(rows, _PLACES_PER_ROW)
     ]
-    order = np.array([row for _, _, rows in groups for row in rows], int)
-    sizes = [len(rows) for _, _, rows in groups]
+    order = np.array([row for *_, rows in groups for row in rows], int)
+    sizes = [len(rows) for *_, rows in groups]
     return {
-        "suffix": [suffix for _, suffix, _ in groups],
-        "mirrored": [context[::-1] for context, _, _ in groups],
+        "suffix": [suffix for _, suffix, _, _ in groups],
+        "mirrored": [context[::-1] for context, _, _, _ in groups],
         "places": pa.ListArray.from_arrays(offsets(sizes), places.take(order)),
+        "periodic_bytes": [n_bytes for _, _, n_bytes, _ in groups],
     }
 
 
@@ -107,10 +120,14 @@ def _sorted_bucket(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     """The repeats within a bucket, then the windows that are open at its ends."""
     if not (bucket := list(batches)):
         return
-    suffixes, mirrored, places = pa.concat_batches(bucket).columns
+    suffixes, mirrored, places, periodic = pa.concat_batches(bucket).columns
     bucket.clear()
     copies = pc.list_value_length(places).to_numpy()
+    periodic = periodic.to_numpy()
+    # The echoes of a periodic anchor are further copies of it.
+    copies = copies + (periodic > 0)
     before, after, open_windows = match_windows(suffixes, mirrored, copies, min_bytes)
+    after = np.maximum(after, periodic)
     rows = np.flatnonzero(after)
     yield {
         "places": places.take(rows),
@@ -152,6 +169,7 @@ def _matches_across_buckets(within: DataFrame, min_bytes: int, bucket_suffixes:
         F.col("open_window").alias("suffix"),
         F.lit(b"").alias("mirrored"),
         F.array(place.withField("position", place.position - F.col("before"))).alias("places"),
+        F.lit(0).alias("periodic_bytes"),
     )
     buckets = windows.repartitionByRange(_buckets(windows, bucket_suffixes), "suffix")
     return _matches(buckets, min_bytes)

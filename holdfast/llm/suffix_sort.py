@@ -10,6 +10,8 @@ from holdfast.llm.arrays import offsets, owners, ranges, runs, scramble, string_
 
 _WORD = 8
 _WINDOWS_AT_ONCE = 2**15
+# Fewer evenly spaced anchors than this cost less to sort than to check for a period.
+_LEAST_STREAK = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,6 +75,26 @@ def find_anchors(texts: pa.Array, window: int, lead_bytes: int) -> Anchors:
     )
 
 
+def find_echoes(texts: pa.Array, anchors: Anchors) -> np.ndarray:
+    """Whether each anchor lies in a periodic stretch and only repeats the windows before it.
+
+    Such a stretch has an anchor per period, which is one per byte in a run of one character.
+    """
+    content, _ = string_bytes(texts)
+    alike = (anchors.lead[1:] == anchors.lead[:-1]) & (anchors.text[1:] == anchors.text[:-1])
+    periods, echoes = np.zeros_like(anchors.start), np.zeros(len(anchors.start), bool)
+    periods[1:] = np.diff(anchors.start) * alike
+    firsts, sizes = runs(periods)
+    promising = (sizes >= _LEAST_STREAK) & (periods[firsts] > 0)
+    for first, size in zip(firsts[promising], sizes[promising]):
+        streak, period = slice(first, first + size), periods[first]
+        starts, ends = anchors.start[streak], anchors.end[streak]
+        stretch = content[starts[0] - period : ends[-1]]
+        breaks = starts[0] + np.flatnonzero(stretch[period:] != stretch[:-period])
+        echoes[streak] = np.searchsorted(breaks, starts) == np.searchsorted(breaks, ends)
+    return echoes
+
+
 def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
     """The order that sorts the rows of ``keys`` (Bentley and Sedgewick, SODA 1997).
 

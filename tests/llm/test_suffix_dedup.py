@@ -4,12 +4,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm.suffix_dedup import remove_repeats
-from holdfast.llm.suffix_sort import multikey_quicksort
+from holdfast.llm.suffix_sort import find_anchors, find_echoes, multikey_quicksort
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -50,6 +51,31 @@ def test_passages_around_the_limit_equal_brute_force(spark, bucket_suffixes):
     assert_same_rows(found, brute_force(rows, 200))
 
 
+@pytest.mark.parametrize("period", [" ", "ab", "漢", prose("period", 10)], ids=range(4))
+def test_a_periodic_text_leaves_few_anchors_however_long(period):
+    texts = pa.array([f"<{period * (1_000_000 // len(period))}>"])
+    assert np.count_nonzero(~find_echoes(texts, find_anchors(texts, 200, 32))) < 10
+
+
+@pytest.mark.parametrize("min_bytes", [12, 200])
+def test_periodic_stretches_equal_brute_force(spark, min_bytes):
+    draw = random.Random(0)
+
+    def stretch(period, length):
+        return (period * length)[draw.randrange(len(period)) :][:length]
+
+    rows = []
+    for n in range(60):
+        period = "".join(draw.choices("abcdefghij", k=draw.randint(1, draw.choice([3, min_bytes]))))
+        long = [stretch(period, min_bytes + draw.randrange(20 * len(period))) for _ in range(2)]
+        # The short stretch repeats, if at all, only through the long ones.
+        short = stretch(period, min_bytes + draw.randint(-1, 1))
+        rows += [(2 * n, f"{n}<{draw.choice(['', '!']).join(long)}>{n}"), (2 * n + 1, short)]
+    rows += [(200, "z" * 5000), (201, "y" * 900), (201, "y" * 900), (202, "x" * 700 + "w" * 700)]
+    found = remove_repeats(documents(spark, rows), min_bytes, 100)
+    assert_same_rows(found, brute_force(rows, min_bytes))
+
+
 @pytest.mark.parametrize("min_bytes", [1, 19])
 def test_texts_of_two_letters_equal_brute_force(spark, min_bytes):
     draw = random.Random(0)
