@@ -180,17 +180,24 @@ def _buckets(suffixes: DataFrame, bucket_suffixes: int) -> int:
     return max(math.ceil(suffixes.count() / bucket_suffixes), cores)
 
 
-def _cut(texts: pa.Array, covers: pa.Array) -> list[tuple]:
-    """Merge each text's sorted, overlapping covers into spans, and cut those out."""
-    results = []
-    for text, packed in zip(texts.cast(pa.binary()).to_pylist(), covers):
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each text's sorted, overlapping covers as the packed ``edges`` of its far fewer spans."""
+    for batch in batches:
         edges = []
-        if packed.is_valid:
-            starts, ends = np.divmod(packed.values.to_numpy(), 2**32)
+        for covers in batch["covers"]:
+            starts, ends = np.divmod(covers.values.to_numpy(), 2**32)
             ends = np.maximum.accumulate(ends)
             gaps = starts[1:] > ends[:-1]
-            edges = np.stack([starts[np.append(True, gaps)], ends[np.append(gaps, True)]], axis=1)
-            edges = edges.ravel().tolist()
+            spans = np.stack([starts[np.append(True, gaps)], ends[np.append(gaps, True)]], axis=1)
+            edges.append(spans.astype("<u4").tobytes())
+        yield {**{name: batch[name] for name in ROW_KEY}, "edges": edges}
+
+
+def _cut(texts: pa.Array, packed_edges: pa.Array) -> list[tuple]:
+    """Each text's length and spans, and the bytes outside those."""
+    results = []
+    for text, packed in zip(texts.cast(pa.binary()).to_pylist(), packed_edges.to_pylist()):
+        edges = np.frombuffer(packed or b"", "<u4").tolist()
         kept = b"".join(text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)]))
         results.append((len(text), list(zip(edges[::2], edges[1::2])), kept))
     return results
@@ -217,6 +224,7 @@ def remove_repeats(
     position = F.col("position").cast("bigint")
     cover = F.shiftleft(position - F.col("before"), 32) + position + F.col("after")
     covers = places.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(cover)).alias("covers"))
+    spans = map_partitions(covers, _merged, "id bigint, text_hash int, edges binary")
     outcome = "n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
-    cut = per_text(_cut, outcome, "doc.text", "covers").alias("cut")
-    return attach(docs, covers).select("doc.doc_id", cut).select("doc_id", "cut.*")
+    cut = per_text(_cut, outcome, "doc.text", "edges").alias("cut")
+    return attach(docs, spans).select("doc.doc_id", cut).select("doc_id", "cut.*")
