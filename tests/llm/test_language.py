@@ -72,3 +72,11 @@ def test_odd_rows_have_defined_results(spark, model):
     assert model.languages == list(LETTERS) and found[long_text].lang == "cc"
     assert [found.pop(text) for text in letterless] == [("und", 0.0, [])] * 4
     assert all(each.lang in LETTERS and 0 < each.score <= 1 for each in found.values())
+
+
+def test_a_giant_word_is_not_learned_from_but_is_labelled(spark):
+    giant = LETTERS["aa"] * 50_000
+    rows = [(1, speech("aa", 1), "aa"), (2, giant, "bb")]
+    model = LanguageModel.fit(small_table(spark, rows, "doc_id bigint, text string, lang string"))
+    assert model.languages == ["aa"]
+    assert identify(spark, model, [(1, giant)])[giant].segments == [(0, len(giant), "aa")]
