@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import Sparse, ranges, runs, struct_array
+from holdfast.llm.arrays import Sparse, runs, struct_array
 from holdfast.llm.corpus import balanced_sample
 from holdfast.llm.lexicon import MAX_EDITS, MAX_TERM_LENGTH, TermTrie
 from holdfast.llm.logistic import fit_logistic, sigmoid
@@ -35,7 +35,7 @@ _STEM_LENGTHS = range(3, 9)
 # The share of its term's severity that a misspelling starts with, and the documents that is worth.
 _SEVERITY_PER_EDIT = 0.85
 _PRIOR_DOCS = 2
-# Further uses of a word or stem in one text are no new evidence.
+# In learning a stem, one toxic text vouches for this many of the words that begin with it.
 _USES_PER_TEXT = 3
 _N_FEATURES = 4
 
@@ -93,8 +93,8 @@ def _evidence(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features of each text, and its numbers of abusive and of quoted hits.
 
-    A word counts with its few most abusive uses, and not again when it merely repeats itself. The
-    features are the total of the evidence, its density, and the two strongest hits.
+    Every hit counts, repeats included. The features are the total of the evidence, its density,
+    and the two strongest hits.
     """
     words = Words.of(texts)
     severities = lexicon.severities(words.vocabulary)
@@ -103,13 +103,9 @@ def _evidence(
     meant = context.scores(words, hits)
     n_hits, n_abusive = [np.bincount(t, minlength=len(texts)) for t in (text, text[meant >= 0.5])]
 
-    is_echo = (hits > words.bounds[text]) & (words.ids[hits - 1] == word)
-    strength = severities[word] * meant * ~is_echo
-    order = np.lexsort([-strength, word, text])
-    starts, sizes = runs(text[order], word[order])
-    counted = order[ranges(starts, np.minimum(sizes, _USES_PER_TEXT))]
-    counted = counted[np.lexsort([-strength[counted], text[counted]])]
-    text, strength = text[counted], strength[counted]
+    strength = severities[word] * meant
+    order = np.lexsort([-strength, text])
+    text, strength = text[order], strength[order]
     starts, sizes = runs(text)
     features = np.zeros((len(texts), _N_FEATURES))
     total = np.bincount(text, strength**2, len(texts))

@@ -80,6 +80,19 @@ def test_odd_rows_pass_and_the_end_of_a_long_text_is_read(spark, model):
     assert_same_rows(model.drop_toxic(docs), documents(spark, odd_rows()))
 
 
+@pytest.mark.parametrize("gap", [0, 250], ids=["in a row", "spread out"])
+def test_every_use_of_one_insult_counts_in_a_long_text(spark, model, gap):
+    def text(uses):
+        abuse = " ".join(f"grubnik {prose(n, gap)}" for n in range(uses))
+        return f"{abuse} {prose(1, 51_000 - uses * (gap + 1))}"
+
+    docs = documents(spark, [(uses, text(uses)) for uses in (0, 3, 20, 200)], 1)
+    assessed = sorted(docs.select("doc_id", model.assess("text")).collect())
+    none, few, more, many = [found.score for _, found in assessed]
+    assert none < few < more < many
+    assert none < THRESHOLD <= many
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, odd_rows()[:4], 1)
     model = ToxicityModel.fit(docs, small_table(spark, [], "doc_id bigint, toxic int"))
