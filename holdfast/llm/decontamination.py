@@ -3,7 +3,8 @@
 The items form an inverted index, and every passage of every document is a query. Passages overlap
 by half and items are indexed in pieces of that half, so a copied piece lies whole in some passage.
 Block-max WAND retrieves all pieces that reach a share of the score they would give themselves. For
-those, runs of shared words decide whether the question, the answer or both have leaked.
+those, runs of shared words decide whether the question, the answer or a piece has leaked. A long
+verbatim run can be too small a share of its piece to be retrieved, so these are looked up by hash.
 
 Documents are scanned where they lie. The index travels to them, in shards of bounded size
 that all weigh terms by the statistics of the whole benchmark.
@@ -37,7 +38,9 @@ class LeakRules:
     A passage has ``2 * piece_words`` words, and retrieves the pieces that get ``min_score_share``
     of their own BM25 score. A question or answer has leaked if runs of ``run_words`` words found in
     the document cover ``min_overlap`` of it. Short ones are commonplace on their own: they need
-    ``min_words_alone`` words unless the whole item is there.
+    ``min_words_alone`` words unless the whole item is there. Failing that, an excerpt has leaked if
+    a piece is covered to ``min_overlap`` and by that many words, or if the document has any
+    ``verbatim_words`` words of the item in a row.
     """
 
     piece_words: int = 64
@@ -46,6 +49,7 @@ class LeakRules:
     min_overlap: float = 0.7
     min_words_alone: int = 8
     bm25: Bm25 = Bm25()
+    verbatim_words: int = 13
 
 
 def as_completions(benchmark: DataFrame) -> DataFrame:
@@ -66,6 +70,13 @@ def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def _runs_within(words: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The hash of each run of words that lies in one of their ``texts``, and that text."""
+    hashes, last = _run_hashes(words, length), texts[length - 1 :]
+    whole = texts[: len(hashes)] == last
+    return hashes[whole], last[whole]
+
+
 class _Document:
     """A document's words, by their numbers in the items' vocabulary."""
 
@@ -74,14 +85,16 @@ class _Document:
 
     def overlap(self, part: np.ndarray) -> float | None:
         """The share of a question or answer that shared runs cover; None if it has no words."""
-        if not len(part):
-            return None
+        return float(self.covered(part).mean()) if len(part) else None
+
+    def covered(self, part: np.ndarray) -> np.ndarray:
+        """Whether each word of ``part``, which is not empty, lies in a shared run."""
         length = min(self._run_words, len(part))
         if length not in self._runs:
             self._runs[length] = np.sort(_run_hashes(self._words, length))
         own, wanted = self._runs[length], _run_hashes(part, length)
         shared = np.searchsorted(own, wanted, "right") > np.searchsorted(own, wanted)
-        return float(np.convolve(shared, np.ones(length, bool)).mean())
+        return np.convolve(shared, np.ones(length, bool))
 
 
 class _ItemIndex:
@@ -109,16 +122,25 @@ class _ItemIndex:
         self.index = BlockMaxIndex(
             impacts._replace(values=impacts.values / own_scores[counts.columns])
         )
+        self.piece_bounds, self.piece_sizes = offsets(pieces), np.bincount(piece)
+
+        hashes, holder = _runs_within(words.ids, item, rules.verbatim_words)
+        self.long_runs, run = np.unique(hashes, return_inverse=True)
+        self.items_of_run = Sparse.counting(run, holder, len(self.long_runs), len(lengths))
 
     def leaks(self, batch: pa.RecordBatch) -> Columns:
         """The items that have leaked into the documents of ``batch``."""
         words = Words.of(batch["text"])
         terms = places_in(words.vocabulary, self.vocabulary)[words.ids]
-        candidates, found = self._retrieve(words, terms), []
-        for text in np.flatnonzero(candidates.sizes):
+        retrieved, copied, found = self._retrieve(words, terms), self._copied(words, terms), []
+        for text in np.flatnonzero(retrieved.sizes + copied.sizes):
             document = _Document(terms[slice(*words.bounds[text : text + 2])], self.rules.run_words)
-            for item in candidates.columns[slice(*candidates.bounds[text : text + 2])]:
-                if outcome := self._verify(document, item):
+            similar, verbatim = [
+                set(each.columns[slice(*each.bounds[text : text + 2])])
+                for each in (retrieved, copied)
+            ]
+            for item in sorted(similar | verbatim):
+                if outcome := self._verify(document, item, item in verbatim):
                     found.append((text, item, *outcome))
         texts, items, question, answer, leak = zip(*found) if found else [()] * 5
         return {
@@ -144,16 +166,37 @@ class _ItemIndex:
         pairs = owners(passages)[hits.query], self.item_of_piece[hits.doc]
         return Sparse.counting(*pairs, len(passages), len(self.item_ids))
 
-    def _verify(self, document: _Document, item: int) -> tuple | None:
+    def _copied(self, words: Words, terms: np.ndarray) -> Sparse:
+        """For each text, the items with which it shares a long verbatim run."""
+        hashes, text = _runs_within(terms, words.texts, self.rules.verbatim_words)
+        run, n_texts = np.searchsorted(self.long_runs, hashes), len(words.counts)
+        shared = np.flatnonzero(run < len(self.long_runs))
+        shared = shared[self.long_runs[run[shared]] == hashes[shared]]
+        held = Sparse.counting(text[shared], run[shared], n_texts, len(self.long_runs))
+        entries, sizes = self.items_of_run.entries(held.columns)
+        pairs = np.repeat(owners(held.sizes), sizes), self.items_of_run.columns[entries]
+        return Sparse.counting(*pairs, n_texts, len(self.item_ids))
+
+    def _has_piece(self, document: _Document, item: int) -> bool:
+        """Whether shared runs cover enough of any one piece of the item."""
+        covered = document.covered(self.words[slice(*self.part_bounds[[2 * item, 2 * item + 2]])])
+        sizes = self.piece_sizes[slice(*self.piece_bounds[item : item + 2])]
+        n_words = np.bincount(owners(sizes), covered)
+        enough = n_words / sizes >= self.rules.min_overlap
+        return bool((enough & (n_words >= self.rules.min_words_alone)).any())
+
+    def _verify(self, document: _Document, item: int, is_copied: bool) -> tuple | None:
         """The overlap of the item's question and answer, and what has leaked, if anything."""
         start, middle, end = self.part_bounds[2 * item : 2 * item + 3]
         parts = {"question": self.words[start:middle], "answer": self.words[middle:end]}
         overlaps = {name: document.overlap(part) for name, part in parts.items()}
         leaked = [name for name in parts if (overlaps[name] or 0) >= self.rules.min_overlap]
         n_words = sum(len(parts[name]) for name in leaked)
-        if n_words < min(self.rules.min_words_alone, end - start):
-            return None
-        return *overlaps.values(), "_and_".join(leaked)
+        if n_words >= min(self.rules.min_words_alone, end - start):
+            return *overlaps.values(), "_and_".join(leaked)
+        if is_copied or self._has_piece(document, item):
+            return *overlaps.values(), "excerpt"
+        return None
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
@@ -196,9 +239,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     """A row for each item (``item_id``, ``question``, ``answer``) in each row of ``docs``.
 
     Returns ``doc_id``, ``item_id``, ``question_overlap``, ``answer_overlap`` and ``leak``, which is
-    'question', 'answer' or 'question_and_answer'. Case and punctuation do not count. A null or
-    empty question or answer has a null overlap, an item without words never leaks, and a repeated
-    item counts once.
+    'question', 'answer', 'question_and_answer' or, for a lesser part, 'excerpt'. Case and
+    punctuation do not count. A null or empty question or answer has a null overlap, an item without
+    words never leaks, and a repeated item counts once.
     """
     leaks = _leaks(docs, items, rules)
     return leaks.select(original_id("id").alias("doc_id"), *leaks.columns[len(ROW_KEY) :])

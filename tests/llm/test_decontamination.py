@@ -49,6 +49,20 @@ def test_leaks_are_found_wherever_they_lie(spark, items, monkeypatch, index_byte
     assert_same_rows(found, [(n, item_id, leak) for n, (_, item_id, leak) in enumerate(cases)])
 
 
+def test_excerpts_of_an_item_are_leaks(spark, items):
+    short, long = " ".join(ITEMS[7]).split(), ITEMS[200][0].split()
+    edited = ["changed" if n % 10 == 0 else word for n, word in enumerate(long[100:300])]
+    cases = [(short[:17], 7), (short[17:30], 7), (long[:350], 200), (long[58:71], 200)]
+    cases += [(edited, 200)]
+    leaked = [(n, within(" ".join(words))) for n, (words, _) in enumerate(cases)]
+    # Twelve words are too few, even if the next document goes on from them.
+    clean = [(10, " ".join(long[58:70])), (11, " ".join(long[70:82]))]
+    docs = documents(spark, leaked + clean, 1)
+    found = find_leaks(docs, items).select("doc_id", "item_id", "leak")
+    assert_same_rows(found, [(n, item_id, "excerpt") for n, (_, item_id) in enumerate(cases)])
+    assert_same_rows(drop_contaminated(docs, items), documents(spark, clean))
+
+
 def test_only_the_contaminated_rows_go(spark, items):
     docs = documents(spark, [*odd_rows(), (9005, ITEMS[0][0]), (None, ITEMS[0][0])])
     assert_same_rows(drop_contaminated(docs, items), documents(spark, odd_rows()))
