@@ -44,7 +44,7 @@ KINDS = (*RULES, LEARNED)
 
 # Candidates are values given to any name, and long strings that are not plain words.
 _CANDIDATE = re.compile(
-    r"""[:=] *["']?([A-Za-z0-9+_][A-Za-z0-9+/_.!@#$%^&*-]{5,}=*)"""
+    r"""(?<=[:=]) *["']?([A-Za-z0-9+_][A-Za-z0-9+/_.!@#$%^&*-]{5,}=*)"""
     r"|(?<![A-Za-z0-9+/_.-])([A-Za-z0-9+/_.-]{12,}=*)"
 )
 _NOT_A_WORD = re.compile("[0-9]|[a-z][A-Z]")
@@ -83,30 +83,40 @@ class SecretTraining:
 
 
 class _Span(NamedTuple):
-    """A match with its place in ``KINDS``; the secret itself runs from ``secret_start`` on."""
+    """A match with its place in ``KINDS``; the secret itself runs from ``secret_start`` on.
+
+    ``is_secret`` is true for a rule's match and for the whole of a value that begins as an assigned
+    secret. It is None for any other candidate that the rules match in part.
+    """
 
     start: int
     kind: int
     end: int
     secret_start: int
+    is_secret: bool | None
 
 
 def _spans(text: str) -> list[_Span]:
-    """Each rule match, and each candidate beside them, in order."""
+    """Each rule match, and each candidate that they do not cover whole, in order."""
     ruled, covered = [], bytearray(len(text))
     for kind, (pattern, group, least) in enumerate(RULES.values()):
         for match in pattern.finditer(text):
             start, end = match.span(group)
             if end - start >= least:
-                ruled.append(_Span(match.start(), kind, end, start))
+                ruled.append(_Span(match.start(), kind, end, start, True))
                 covered[start:end] = b"\1" * (end - start)
     candidates = [
         match.span(match.lastindex)
         for match in _CANDIDATE.finditer(text)
         if match[1] or _NOT_A_WORD.search(match[2])
     ]
-    others = [(start, end) for start, end in candidates if 1 not in covered[start:end]]
-    return sorted(ruled + [_Span(start, len(RULES), end, start) for start, end in others])
+    assigned = {span.secret_start for span in ruled if KINDS[span.kind] == "assign"}
+    others = []
+    for start, end in candidates:
+        if 0 in covered[start:end]:
+            is_secret = start in assigned or (None if 1 in covered[start:end] else False)
+            others.append(_Span(start, len(RULES), end, start, is_secret))
+    return sorted(ruled + others)
 
 
 def _findings(texts: pa.Array) -> Iterator[tuple[int, _Span, tuple[str, str, str]]]:
@@ -123,10 +133,11 @@ def rule_labelled_findings(docs: DataFrame) -> DataFrame:
     """Every candidate in ``docs`` as ``before``, ``value``, ``after`` and ``is_secret``.
 
     The rules give the labels, which makes a first training set; correct them where they are wrong.
+    A candidate that they match in part is never labelled harmless: if in doubt, its label is null.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        rows = [(*parts, span.kind < len(RULES)) for _, span, parts in _findings(batch["text"])]
+        rows = [(*parts, span.is_secret) for _, span, parts in _findings(batch["text"])]
         return dict(zip([*_FINDING, "is_secret"], zip(*rows) if rows else [()] * 4))
 
     schema = "before string, value string, after string, is_secret boolean"
@@ -240,6 +251,7 @@ class SecretScanner:
         Offsets are code points with the end exclusive. A span covers the whole match, including any
         name that the secret is assigned to; the secret itself begins at ``secret_start``.
         ``probability`` is the network's, or null without one. A null or empty text has no spans.
+        An assigned secret that goes on beyond its rule's alphabet always gets a 'learned' span too.
         """
         return per_text(self._scan, _SPANS, text)
 
@@ -249,8 +261,8 @@ class SecretScanner:
         if self.network:
             logits = self.network.logits([parts for _, _, parts in findings])
             chances = sigmoid(self.slope * logits + self.intercept).tolist()
-        for (row, (start, kind, end, secret_start), _), chance in zip(findings, chances):
-            if kind < len(RULES) or chance is not None and chance >= self.threshold:
+        for (row, (start, kind, end, secret_start, is_secret), _), chance in zip(findings, chances):
+            if is_secret or chance is not None and chance >= self.threshold:
                 spans[row].append((KINDS[kind], start, end, secret_start, chance))
         return spans
 

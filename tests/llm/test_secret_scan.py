@@ -43,6 +43,27 @@ def test_overlapping_spans_are_masked_once(spark):
     assert [row[0] for row in masked.collect()] == ["é token=#, #.", ""]
 
 
+@pytest.mark.parametrize(("threshold", "key"), [(0.0, "#"), (1.0, "Zq#Xy7")])
+def test_a_secret_may_outrun_its_rule(spark, threshold, key):
+    expected = {
+        "password=Summer24!xK9#pq ok": "password=# ok",
+        "database_password=Summer24!xK9#pq ok": "database_password=# ok",
+        f"use Zq{HEX}Xy7 now": f"use {key} now",
+    }
+    scanner = SecretScanner(CharNetwork.untrained(np.random.default_rng(0)), threshold=threshold)
+    masked = redacted("text", scanner.spans("text"), "#")
+    docs = documents(spark, enumerate(expected), 1)
+    assert dict(docs.select("text", masked).collect()) == expected
+    assert scan(spark, scanner, [HEX]) == {HEX: [("hex", 0, 32)]}
+
+
+def test_a_partly_matched_candidate_is_not_labelled_harmless(spark):
+    docs = documents(spark, [(1, f"password=Summer24!xK9#pq colour=purple Zq{HEX}")], 1)
+    labels = dict(rule_labelled_findings(docs).select("value", "is_secret").collect())
+    secrets = dict.fromkeys(["Summer24", "Summer24!xK9#pq", HEX], True)
+    assert labels == {**secrets, f"Zq{HEX}": None, "purple": False}
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     network = CharNetwork.untrained(chance, np.float64)
