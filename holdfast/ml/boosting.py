@@ -44,8 +44,9 @@ from holdfast.session import run_concurrently
 from holdfast.sources.code import ship_package
 from holdfast.sources.workspace import checkpoint
 
-# None of these three changes a model.
+# None of these four changes a model.
 BLOCK_ROWS = 100_000
+_ROWS_WORTH_A_TASK = 10_000
 _BLOCKS_PER_SUM = 32
 _PASSES_PER_CHECKPOINT = 10
 
@@ -280,6 +281,12 @@ def _summed_over_blocks(sums: RDD, n_blocks: int, n_shares: int) -> RDD:
     return sums
 
 
+def _block_count(n_rows: int, n_fits: int, cores: int) -> int:
+    """Enough blocks to bound their size, and to give work to the cores that the fits leave idle."""
+    for_cores = min(math.ceil(cores / n_fits), n_rows // _ROWS_WORTH_A_TASK)
+    return max(math.ceil(n_rows / BLOCK_ROWS), for_cores)
+
+
 def _stored(tiles: RDD) -> RDD:
     """Keep ``tiles`` in memory, and in the shared folder once a job has computed them."""
     tiles.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
@@ -302,11 +309,12 @@ def boost(vectors: DataFrame, layout: VectorLayout, fits: Sequence[Fit]) -> Boos
     spark = vectors.sparkSession
     ship_package(spark)
     rows = vectors.select(F.unwrap_udt("features").alias("features"), LABEL, "fold")
-    n_blocks = math.ceil(rows.count() / BLOCK_ROWS)
+    cores = spark.sparkContext.defaultParallelism
+    n_blocks = _block_count(rows.count(), len(fits), cores)
     rows = checkpoint(rows.repartition(n_blocks))
     views = {fit.view: partial(_fit_binning, rows, layout, fit) for fit in fits}
     binnings = dict(zip(views, run_concurrently(spark, views.values())))
-    n_shares = min(math.ceil(spark.sparkContext.defaultParallelism / n_blocks), len(fits))
+    n_shares = min(math.ceil(cores / n_blocks), len(fits))
     work = _Pass(fits, binnings, n_shares)
     blocks = rows.mapInArrow(partial(_pack_block, layout), "block binary").rdd
     shares = [blocks.mapPartitionsWithIndex(partial(work.first_tiles, n)) for n in range(n_shares)]

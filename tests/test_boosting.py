@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark import RDD, SparkContext
 
+from holdfast.ml.boosting import _summed_over_blocks
 from holdfast.ml.datasets import Holdout
 from holdfast.ml.histograms import (
     GRADIENT_UNIT,
@@ -87,6 +88,24 @@ def test_checkpoints_and_lost_cached_blocks_change_no_fold_score(spark, prepared
     assert folded.cross_validate(candidates) == undisturbed
 
 
+def test_a_single_fit_uses_every_core_and_gives_the_same_model(spark, prepared, monkeypatch):
+    matrices, tasks = read_prepared(spark, prepared), []
+    train = matrices.train.crossJoin(spark.range(45_000 // matrices.train.count())).drop("id")
+
+    def counted(sums, *sizes):
+        tasks.append(sums.getNumPartitions())
+        return _summed_over_blocks(sums, *sizes)
+
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = ChurnModel.fit(Boosting(0.3, 2, 4), matrices.state, train)
+        assert tasks[-1] == cores
+        return sorted(model.score_matrix(matrices.test).collect())
+
+    monkeypatch.setattr("holdfast.ml.boosting._summed_over_blocks", counted)
+    assert scores(4) == scores(1)
+
+
 def test_cores_and_partitions_change_no_probability(spark, large_dir, monkeypatch):
     def probabilities(cores, partitions, block_rows):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
