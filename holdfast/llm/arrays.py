@@ -1,6 +1,7 @@
 """Array helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -72,6 +73,20 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+class Lists:
+    """Lists of indices laid end to end, which are copied whole rather than one by one."""
+
+    def __init__(self, bounds: np.ndarray, numbers: np.ndarray) -> None:
+        numbers = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+        content, cuts = numbers.tobytes(), (bounds * numbers.itemsize).tolist()
+        self._lists = np.array([content[start:end] for start, end in pairwise(cuts)], object)
+        self.sizes, self._type = np.diff(bounds), numbers.dtype
+
+    def joined(self, chosen: np.ndarray) -> np.ndarray:
+        """The ``chosen`` lists end to end."""
+        return np.frombuffer(b"".join(self._lists[chosen].tolist()), self._type).astype(np.intp)
+
+
 class Sparse(NamedTuple):
     """A sparse matrix by rows: row ``i`` has the entries ``bounds[i]:bounds[i + 1]``."""
 

@@ -5,9 +5,10 @@ query's threshold; such a document is a *pivot*. The block-max form (Ding and Su
 takes the bounds from the block that the document lies in. Here blocks are ranges of documents, so
 that many queries can move through the shard in step, as array operations. At each block:
 
-1. A query whose terms' block maxima stay below its threshold skips the block unread.
-2. The cursors of rare terms lead and read their postings. Those of common terms lag and count with
-   their block maxima. Documents whose sum reaches the threshold are the pivots.
+1. A query whose terms' block maxima stay below its threshold skips the block unread. Where this
+   test costs more than it saves, as with very long queries, it rests for some blocks.
+2. The cursors of rare terms lead and read their postings. Those of terms that are common in this
+   block lag and count with their maxima. Documents whose sum reaches the threshold are the pivots.
 3. Only queries with a pivot move their lagging cursors up, and top-k thresholds rise.
 
 These steps run in single precision with a margin for rounding, and what survives is scored once
@@ -20,16 +21,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-from holdfast.llm.arrays import Sparse, chunks, offsets, owners, ranges, runs
+from holdfast.llm.arrays import Lists, Sparse, chunks, offsets, owners, ranges, runs
 
 BLOCK_DOCS = 128
 SCORE_DECIMALS = 9
 
-# A term lags if it joins this share of all pairs of a query and a document: from there on, a
-# matrix product costs less than following its postings.
-_COMMON_SHARE = 0.002
-_MAX_LAGGING_CELLS = 2**22
+# A term lags if it joins this share of all pairs of a query and a block's document: from there on,
+# a matrix product costs less than following its postings.
+_COMMON_SHARE = 0.004
+_MAX_LAGGING_CELLS = 2**24
 _PRODUCTS_AT_ONCE = 2**16
+# What it costs to add a block maximum to a bound, and to set up a score, against adding a posting.
+_POSTINGS_PER_MAXIMUM = 3
+_SCORES_PER_POSTING = 4
+_RESTING_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -78,6 +83,15 @@ class Queries:
         self.weights = np.append(weights, 0)
         # The greatest relative error of a query's score in single precision.
         self.margin = (self.by_query.sizes + 8) * 2.0**-23
+        self.askers = Lists(by_term.bounds, by_term.columns)
+        # The terms that can lag have a row each in ``asks``, which marks their queries.
+        common = np.flatnonzero(self.askers.sizes > _COMMON_SHARE * self.count)
+        room = _MAX_LAGGING_CELLS // max(self.count, 1)
+        common = common[np.argsort(-self.askers.sizes[common])[:room]]
+        self.lag_rows = np.full(len(weights), -1)
+        self.lag_rows[common] = np.arange(len(common))
+        self.asks = np.zeros((len(common), self.count), np.uint8)
+        self.asks[owners(self.askers.sizes[common]), self.askers.joined(common)] = 1
 
 
 class BlockMaxIndex:
@@ -125,72 +139,79 @@ class BlockMaxIndex:
 
     def _walk(self, queries: Queries, asked: np.ndarray, thresholds: np.ndarray) -> Iterator[Hits]:
         """Block by block, the pairs that may reach ``thresholds``, which the caller may raise."""
-        lag_columns, lag_weights = self._lagging_terms(queries, asked)
-        lags = lag_columns[self._terms] >= 0
-        lag_maxima = np.zeros((self.n_blocks, lag_weights.shape[1]), np.float32)
-        lag_maxima[self._blocks[lags], lag_columns[self._terms[lags]]] = self._maxima[lags]
-        leads = ~lags & (asked[self._terms] >= 0)
-        per_block = zip(self._by_block(leads), self._by_block(lags), lag_maxima @ lag_weights.T)
-
-        for block, (leading, lagging, lag_bounds) in enumerate(per_block):
+        next_test = 0
+        for block, entries in enumerate(self._by_block(asked[self._terms] >= 0)):
+            terms = asked[self._terms[entries]]
+            weights, n_askers = queries.weights[terms], queries.askers.sizes[terms]
+            maxima, pairs = weights * self._maxima[entries], n_askers * self._sizes[entries]
+            n_docs = min(self.block_docs, self.postings.width - block * self.block_docs)
+            lags = (pairs > _COMMON_SHARE * queries.count * n_docs) & (queries.lag_rows[terms] >= 0)
+            asks, leads = queries.asks[queries.lag_rows[terms[lags]]], ~lags
             needed = _needed(queries, thresholds)
-            shortfall = needed - lag_bounds
-            live, scores = self._lead(queries, asked[self._terms[leading]], leading, shortfall)
-            pivots = scores >= shortfall[live, None].astype(np.float32)
-            rows, docs = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
+            shortfall = needed - np.einsum("t,tq->q", maxima[lags].astype(np.float32), asks)
+
+            live, askers, lists = np.arange(queries.count), queries.askers, terms[leads]
+            if block >= next_test:
+                live, askers = _reaching(askers, lists, maxima[leads], shortfall)
+                lists = np.arange(len(lists))
+                saved = pairs[leads].sum() - askers.sizes @ self._sizes[entries[leads]]
+                saved += (queries.count - len(live)) * n_docs // _SCORES_PER_POSTING
+                if saved < _POSTINGS_PER_MAXIMUM * n_askers[leads].sum() and thresholds.any():
+                    next_test = block + _RESTING_BLOCKS
+            scores = np.zeros((n_docs, len(live)), np.float32)
+            self._lead(entries[leads], weights[leads], askers, lists, scores)
+            shortfall = shortfall[live].astype(np.float32)
+            with_pivot = np.flatnonzero(scores.max(axis=0) >= shortfall)
+            live, scores = live[with_pivot], scores.take(with_pivot, axis=1)
+            pivots = scores >= shortfall[with_pivot]
             self.n_pivots += np.count_nonzero(pivots)
-            at, sizes = ranges(self._starts[lagging], self._sizes[lagging]), self._sizes[lagging]
-            impacts = np.zeros((self.block_docs, lag_weights.shape[1]), np.float32)
-            columns = np.repeat(lag_columns[self._terms[lagging]], sizes)
-            impacts[self.postings.columns[at] % self.block_docs, columns] = self.postings.values[at]
-            live = live[rows]
-            scores = scores[rows].take(docs, axis=1) + lag_weights[live] @ impacts[docs].T
-            cells = np.flatnonzero(scores >= needed[live, None].astype(np.float32))
+
+            docs = np.flatnonzero(pivots.any(axis=1))
+            entry, doc, values = self._read(entries[lags], weights[lags])
+            impacts = np.zeros((n_docs, len(asks)), np.float32)
+            impacts[doc, entry] = values
+            scores = scores[docs]
+            scores += impacts[docs] @ asks.take(live, axis=1).astype(np.float32)
+            cells = np.flatnonzero(scores >= needed[live].astype(np.float32))
             if len(cells):
-                row, doc = np.divmod(cells, len(docs))
-                yield Hits(live[row], block * self.block_docs + docs[doc], scores.ravel()[cells])
+                cells = cells[np.argsort(cells % len(live), kind="stable")]
+                doc, query = np.divmod(cells, len(live))
+                yield Hits(live[query], block * self.block_docs + docs[doc], scores.ravel()[cells])
 
     def _by_block(self, chosen: np.ndarray) -> list[np.ndarray]:
         sizes = np.bincount(self._blocks[chosen], minlength=self.n_blocks)
-        return np.split(np.flatnonzero(chosen), offsets(sizes)[1:-1])
-
-    def _lagging_terms(self, queries: Queries, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's column among the lagging ones or -1, and the queries' weights for those."""
-        pairs = np.append(queries.by_term.sizes, 0)[asked] * self.postings.sizes
-        common = np.flatnonzero(pairs > _COMMON_SHARE * queries.count * self.postings.width)
-        common = common[np.argsort(-pairs[common])[: _MAX_LAGGING_CELLS // max(queries.count, 1)]]
-        columns = np.full(len(asked), -1)
-        columns[common] = np.arange(len(common))
-        at, sizes = queries.by_term.entries(asked[common])
-        weights = np.zeros((queries.count, len(common)), np.float32)
-        weights[queries.by_term.columns[at], owners(sizes)] = 1
-        weights *= queries.weights[asked[common]].astype(np.float32)
-        return columns, weights
+        return np.split(np.flatnonzero(chosen), offsets(sizes)[1:])[:-1]
+
+    def _read(self, entries: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each posting of ``entries``: its entry, its place in the block, and its score."""
+        sizes = self._sizes[entries]
+        entry, at = owners(sizes), ranges(self._starts[entries], sizes)
+        docs = self.postings.columns[at] % self.block_docs
+        return entry, docs, (weights[entry] * self.postings.values[at]).astype(np.float32)
 
     def _lead(
-        self, queries: Queries, query_terms: np.ndarray, entries: np.ndarray, shortfall: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The queries whose leading maxima cover their ``shortfall``, and their leading scores."""
-        at, askers = queries.by_term.entries(query_terms)
-        query, weights = queries.by_term.columns.take(at).astype(int), queries.weights[query_terms]
-        maxima = np.repeat(weights * self._maxima[entries], askers)
-        is_live = np.bincount(query, maxima, queries.count) >= shortfall
-        live, wanted = np.flatnonzero(is_live), np.flatnonzero(is_live.take(query))
-        # For each entry, where the score rows of its live queries begin.
-        rows = ((np.cumsum(is_live) - 1) * self.block_docs).take(query.take(wanted))
-        bounds = np.searchsorted(wanted, offsets(askers))
-
-        entry = owners(self._sizes[entries])
-        at = ranges(self._starts[entries], self._sizes[entries])
-        docs = self.postings.columns[at].astype(int) % self.block_docs
-        impacts = (weights[entry] * self.postings.values[at]).astype(np.float32)
-        starts, sizes = bounds[entry], np.diff(bounds)[entry]
-        scores = np.zeros(len(live) * self.block_docs, np.float32)
-        for part in chunks(sizes, _PRODUCTS_AT_ONCE):
-            cells = rows.take(ranges(starts[part], sizes[part]))
-            cells += np.repeat(docs[part], sizes[part])
-            np.add.at(scores, cells, np.repeat(impacts[part], sizes[part]))
-        return live, scores.reshape(len(live), self.block_docs)
+        self,
+        entries: np.ndarray,
+        weights: np.ndarray,
+        askers: Lists,
+        lists: np.ndarray,
+        scores: np.ndarray,
+    ) -> None:
+        """Add ``entries`` to the ``scores`` of the queries in their ``lists`` of ``askers``.
+
+        One document is scored at a time, so that its row stays in the processor's cache.
+        """
+        entry, docs, impacts = self._read(entries, weights)
+        order = np.argsort(docs.astype(np.min_scalar_type(self.block_docs)), kind="stable")
+        lists, docs, impacts = lists[entry[order]], docs[order], impacts[order]
+        sizes, firsts = askers.sizes[lists], np.searchsorted(docs, np.arange(len(scores) + 1))
+        bounds = offsets(sizes)[firsts]
+        for part in chunks(np.diff(bounds), _PRODUCTS_AT_ONCE):
+            own = slice(firsts[part.start], firsts[part.stop])
+            columns, products = askers.joined(lists[own]), np.repeat(impacts[own], sizes[own])
+            cuts = (bounds[part.start : part.stop + 1] - bounds[part.start]).tolist()
+            for row, start, end in zip(scores[part], cuts, cuts[1:]):
+                np.add.at(row, columns[start:end], products[start:end])
 
     def _rescored(self, queries: Queries, asked: np.ndarray, hits: Hits) -> Hits:
         """Exact scores, summed in the query's own order so that equal documents tie exactly."""
@@ -207,6 +228,17 @@ class BlockMaxIndex:
         return hits._replace(score=scores.round(SCORE_DECIMALS))
 
 
+def _reaching(
+    askers: Lists, terms: np.ndarray, maxima: np.ndarray, shortfall: np.ndarray
+) -> tuple[np.ndarray, Lists]:
+    """The queries whose ``maxima`` cover their ``shortfall``, and each term's askers among them."""
+    query, sizes = askers.joined(terms), askers.sizes[terms]
+    is_live = np.bincount(query, np.repeat(maxima, sizes), len(shortfall)) >= shortfall
+    wanted = np.flatnonzero(is_live.take(query))
+    places = (np.cumsum(is_live) - 1).take(query.take(wanted))
+    return np.flatnonzero(is_live), Lists(np.searchsorted(wanted, offsets(sizes)), places)
+
+
 def _needed(queries: Queries, thresholds: np.ndarray) -> np.ndarray:
     """The least single-precision score whose exact value may reach the threshold."""
     return np.maximum((thresholds - 10.0**-SCORE_DECIMALS) * (1 - queries.margin), 1e-30)

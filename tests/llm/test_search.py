@@ -4,12 +4,14 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
 from holdfast.llm.arrays import Sparse, owners
-from holdfast.llm.search import SearchIndex
-from holdfast.llm.wand import BlockMaxIndex, Bm25, Queries
+from holdfast.llm.search import SearchIndex, _term_counts
+from holdfast.llm.wand import BlockMaxIndex, Bm25, Queries, _reaching
+from holdfast.llm.words import Words
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -58,6 +60,33 @@ def test_the_contenders_hold_the_top_k_with_all_ties(shard):
     assert index.n_pivots < scores.size
 
 
+def test_long_queries_keep_their_top_k_while_the_block_test_rests(monkeypatch):
+    chance, tested = np.random.default_rng(3), []
+    lengths = chance.integers(200, 400, 640)
+    postings = Bm25().impacts(term_counts(chance, lengths), lengths, lengths.mean())
+    asked, idf = term_counts(chance, lengths[:30]), Bm25.idf(postings.sizes, 640)
+    scores = ((dense(asked).T > 0) * idf @ dense(postings)).round(9)
+    monkeypatch.setattr("holdfast.llm.wand._reaching", lambda *a: tested.append(1) or _reaching(*a))
+    index = BlockMaxIndex(postings, 32)
+    hits = index.contenders(Queries(asked, idf), np.arange(N_TERMS), np.zeros((30, 3)))
+    wanted = scores >= np.sort(scores)[:, [-3]]
+    assert set(zip(hits.query, hits.doc)) >= set(zip(*np.nonzero(wanted)))
+    assert hits.score == pytest.approx(scores[hits.query, hits.doc])
+    assert 0 < len(tested) < index.n_blocks / 4
+
+
+def test_texts_are_split_a_few_at_a_time_and_give_the_same_counts(monkeypatch):
+    texts = pa.array([" " * 3000, *[prose(n, 1 + n) for n in range(60)], ""])
+    terms, counts, lengths = _term_counts(texts)
+    split, sizes = Words.of, []
+    monkeypatch.setattr(Words, "of", lambda some: sizes.append(len(some)) or split(some))
+    monkeypatch.setattr("holdfast.llm.search._BYTES_SPLIT_AT_ONCE", 2000)
+    piecewise = _term_counts(texts)
+    assert len(sizes) > 2 and sum(sizes) == len(texts)
+    assert piecewise[0] == terms and np.array_equal(piecewise[2], lengths)
+    assert all(map(np.array_equal, piecewise[1], counts))
+
+
 def brute_force(rows, queries, k):
     def words(text):
         return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
