@@ -1,13 +1,16 @@
 """Boosting against plain computations, model quality, and independence of the cluster."""
 
 import math
+from pathlib import Path
 from statistics import fmean
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark import RDD, SparkContext
+from pyspark.sql import functions as F
 
-from holdfast.ml.boosting import _summed_over_blocks
+from holdfast.ml.boosting import Fit, _summed_over_blocks, boost
 from holdfast.ml.datasets import Holdout
 from holdfast.ml.histograms import (
     GRADIENT_UNIT,
@@ -106,6 +109,19 @@ def test_a_single_fit_uses_every_core_and_gives_the_same_model(spark, prepared,
     assert scores(4) == scores(1)
 
 
+def test_cross_validation_checkpoints_only_the_bins_and_only_once(spark, prepared):
+    matrices = read_prepared(spark, prepared)
+    folded = FoldedMatrix(matrices.state, matrices.train, folds=2)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*"))
+    rows = matrices.state.with_vector(matrices.train).withColumn("fold", F.col("customer_id") % 2)
+    fits = [Fit(Boosting(0.3, 20, 2), folded.class_sizes[0], fold) for fold in (0, 1)]
+    boosted = boost(rows, matrices.state.layout, fits)
+    (written,) = set(folder.glob("rdd-*")) - before
+    assert sum(part.stat().st_size for part in written.iterdir()) < 50 * folded.n_rows
+    assert boosted.held_out.count() == folded.n_rows
+
+
 def test_cores_and_partitions_change_no_probability(spark, large_dir, monkeypatch):
     def probabilities(cores, partitions, block_rows):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
