@@ -63,6 +63,35 @@ def test_histograms_equal_sums_row_by_row(n_rows):
     assert np.array_equal(gradient_histogram([splits, NO_SPLITS], bins, gradients, 10), expected)
 
 
+@pytest.mark.parametrize(("n_categories", "n_bytes"), [(5, 1), (255, 1), (300, 2)])
+@pytest.mark.parametrize("n_rows", [0, 300, 40_000])
+def test_bundles_and_shared_cells_change_no_histogram(n_rows, n_categories, n_bytes):
+    chance, sizes = np.random.default_rng(n_rows), [200, 2, 100, 3, 7, 1, n_categories + 1]
+    binning = Binning([np.arange(size - 1) + 0.5 for size in sizes[:-1]], [n_categories])
+    within = np.array([chance.integers(0, size, n_rows) for size in sizes])
+    bins, whole = binning.apply(within[:-1], within[-1:]), within + binning.starts[:-1, None]
+    gradients = chance.integers(-GRADIENT_UNIT, GRADIENT_UNIT, n_rows)
+    trees, expected = [], []
+    for n_splits in (0, 1, 3, 7, 15, 300):
+        splits, leaves = [], np.zeros(n_rows, int)
+        for number, feature in enumerate(chance.choice([0, 1, 2, 3, 4, 6], n_splits)):
+            first = binning.starts[feature] + chance.integers(1, sizes[feature])
+            leaf, last = chance.integers(number + 1), binning.lasts[first]
+            leaves[(leaves == leaf) & (whole[feature] >= first) & (whole[feature] <= last)] += (
+                number + 1 - leaf
+            )
+            splits.append((number, leaf, feature, first, last))
+        sums = np.zeros((2, n_splits + 1, binning.starts[-1]), np.int64)
+        for own in whole:
+            np.add.at(sums[0], (leaves, own), gradients)
+            np.add.at(sums[1], (leaves, own), 1)
+        trees.append(np.array(splits, np.int32).reshape(-1, 5))
+        expected.append(sums)
+    assert bins.itemsize == n_bytes and len(binning.bundles) <= 4
+    found = gradient_histogram(trees, bins, gradients, binning.starts[-1], binning.bundles)
+    assert np.array_equal(found, np.hstack(expected))
+
+
 def test_every_leaf_is_a_newton_step_from_the_trees_before(spark, prepared):
     matrices, settings = read_prepared(spark, prepared), Boosting(0.3, 14, 7, lambda_l2=2.0)
     model = ChurnModel.fit(settings, matrices.state, matrices.train).classifier
