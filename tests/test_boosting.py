@@ -151,6 +151,36 @@ def test_cross_validation_checkpoints_only_the_bins_and_only_once(spark, prepare
     assert boosted.held_out.count() == folded.n_rows
 
 
+def test_a_search_shuffles_no_histogram_and_caches_few_fits_at_once(spark, prepared, monkeypatch):
+    matrices, cached_fits = read_prepared(spark, prepared), []
+    folded = FoldedMatrix(matrices.state, matrices.train, folds=2)
+    candidates = [Boosting(0.3, 1, 2), Boosting(0.3, 6, 2), Boosting(0.1, 2, 4)]
+    together, persist = folded.cross_validate(candidates), RDD.persist
+
+    def counted(tiles, level):
+        cached_fits.append(tiles.map(lambda tile: len(tile.margins)).max())
+        return persist(tiles, level)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr("holdfast.ml.boosting.BLOCK_ROWS", folded.n_rows // 3)
+    monkeypatch.setattr("holdfast.ml.boosting._MARGINS_PER_SHARE", folded.n_rows)
+    monkeypatch.setattr(RDD, "persist", counted)
+    monkeypatch.delattr(RDD, "reduceByKey")
+    assert folded.cross_validate(candidates) == together
+    assert max(cached_fits) == 1
+
+
+def test_histograms_that_are_shuffled_give_the_same_fold_scores(spark, prepared, monkeypatch):
+    matrices, candidates = read_prepared(spark, prepared), [Boosting(0.3, 2, 4)]
+    folded = FoldedMatrix(matrices.state, matrices.train, folds=2)
+    unshuffled = folded.cross_validate(candidates)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    monkeypatch.setattr("holdfast.ml.boosting._ROWS_WORTH_A_TASK", 10)
+    monkeypatch.setattr("holdfast.ml.boosting._BLOCKS_PER_SUM", 2)
+    monkeypatch.setattr("holdfast.ml.boosting._SUMS_COLLECTED", 1)
+    assert folded.cross_validate(candidates) == unshuffled
+
+
 def test_cores_and_partitions_change_no_probability(spark, large_dir, monkeypatch):
     def probabilities(cores, partitions, block_rows):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
