@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 from pyspark import RDD, SparkContext
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from holdfast.ml.boosting import Fit, _summed_over_blocks, boost
@@ -243,6 +244,16 @@ def test_importance_covers_all_features_and_splits(spark, production):
     assert next(name for name in shares if "contract" in name) == "contract_length_Monthly"
 
 
+def test_a_forest_scores_tree_by_tree_exactly_as_spark_does(spark, prepared, monkeypatch):
+    matrices = read_prepared(spark, prepared)
+    model = ChurnModel.fit(Forest(15, max_depth=6), matrices.state, matrices.train)
+    by_spark = model.classifier.transform(matrices.state.with_vector(matrices.test)).collect()
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", None)
+    monkeypatch.setattr("holdfast.ml.forests._VALUES_AT_ONCE", 1000)
+    scored = model.score_matrix(matrices.test).select("customer_id", "probability").collect()
+    assert sorted(scored) == sorted((row.customer_id, row.probability[1]) for row in by_spark)
+
+
 def test_the_weighted_model_at_its_default_settings(spark, small_dir):
     scored = models.train_weighted(spark, small_dir).collect()
     assert pairwise_auc((row.churn, row.probability) for row in scored) >= 0.78
