@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.ml.datasets import Holdout
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.joins import Lookup
 from holdfast.queries import (
@@ -17,7 +18,7 @@ from holdfast.queries import (
     runs,
     sampling,
 )
-from holdfast.sources.tables import read_table, spread
+from holdfast.sources.tables import read_customers, read_table, spread
 
 
 @pytest.fixture
@@ -29,6 +30,22 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def longest_method(configure, plan_of):
+    """The bytes of a plan's longest generated method; the JVM compiles up to 8,000."""
+    configure("spark.sql.adaptive.enabled", "false")
+
+    def measure(rows):
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))))
+
+    return measure
+
+
+@pytest.fixture(scope="module")
+def holdout(spark, odd_dir):
+    return Holdout.fit(read_customers(spark, odd_dir))
+
+
 def test_a_report_reads_only_its_columns_and_aggregates_before_the_shuffle(
     spark, small_dir, plan_of
 ):
@@ -105,3 +122,8 @@ def test_a_scan_of_many_files_is_not_shuffled(spark, tmp_path):
     spark.range(0, 1000, 1, n_files).write.parquet(str(tmp_path / "t"))
     scan = spark.read.parquet(str(tmp_path / "t"))
     assert spread(scan) is scan
+
+
+def test_matrices_are_made_by_code_that_the_jvm_compiles(holdout, longest_method):
+    matrices = holdout.matrices()
+    assert max(longest_method(matrices.train), longest_method(matrices.test)) <= 8000
