@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.ml.datasets import Holdout
+from holdfast.ml.learners import Boosting
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.joins import Lookup
 from holdfast.queries import (
     evaluation,
     extracts,
     features,
+    models,
     profiles,
     reports,
     requests,
@@ -127,3 +129,7 @@ def test_a_scan_of_many_files_is_not_shuffled(spark, tmp_path):
 def test_matrices_are_made_by_code_that_the_jvm_compiles(holdout, longest_method):
     matrices = holdout.matrices()
     assert max(longest_method(matrices.train), longest_method(matrices.test)) <= 8000
+
+
+def test_scoring_twice_stays_in_code_that_the_jvm_compiles(spark, odd_dir, longest_method):
+    assert longest_method(models.model_roundtrip(spark, odd_dir, Boosting(n_estimators=1))) <= 8000

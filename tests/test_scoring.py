@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import DenseVector
 
 from holdfast.ml.datasets import Holdout
 from holdfast.ml.learners import Boosting
-from holdfast.ml.model import ChurnModel
+from holdfast.ml.model import ChurnModel, FeatureStage
 from holdfast.plans import scoring
 from holdfast.queries import models
 from holdfast.queries.features import SCORING_FEATURES_SQL
@@ -123,3 +124,20 @@ def test_the_reasons_of_refused_requests_are_kept(spark, odd_dir, model_folder,
     scoring.answer(spark, model_folder, table_path(odd_dir, "predict_requests"), str(tmp_path))
     reasons = spark.read.parquet(str(tmp_path / "rejected"))
     assert_matches_sql(reasons, f"FROM ({VALIDATED_RECORDS_SQL}) WHERE errors <> ''", odd_dir)
+
+
+def test_trees_read_dense_vectors_and_score_as_from_sparse_ones(
+    spark, odd_dir, odd_model, monkeypatch
+):
+    customers, seen = read_table(spark, odd_dir, "new_customers"), set()
+    transform = odd_model.classifier.transform
+    from_sparse = transform(FeatureStage(odd_model.state).transform(customers)).collect()
+
+    def watched(vectors):
+        seen.update(type(row.features) for row in vectors.collect())
+        return transform(vectors)
+
+    monkeypatch.setattr(odd_model.classifier, "transform", watched)
+    scored = odd_model.score(customers).select("row_id", "probability").collect()
+    assert seen == {DenseVector}
+    assert sorted(scored) == sorted((row.row_id, row.probability[1]) for row in from_sparse)
