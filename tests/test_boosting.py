@@ -274,3 +274,20 @@ def test_the_full_search(spark, small_dir):
     trials = models.random_search(spark, small_dir).orderBy("rank_no").collect()
     assert [(row.rank_no, len(row.fold_aucs)) for row in trials] == [(n + 1, 5) for n in range(60)]
     assert min(trials[0].mean_auc, trials[0].test_auc) >= 0.78
+
+
+def test_named_columns_are_binned_without_vectors_into_the_same_model(spark, odd_dir, monkeypatch):
+    matrices, sent = Holdout.fit(read_customers(spark, odd_dir)).matrices(), []
+    map_in_arrow = type(matrices.train).mapInArrow
+
+    def watched(rows, *arguments):
+        sent.append("features" in rows.columns)
+        return map_in_arrow(rows, *arguments)
+
+    def scores(train):
+        model = ChurnModel.fit(Boosting(0.3, 3, min_data_in_leaf=2), matrices.state, train)
+        return sorted(model.score_matrix(matrices.test).collect())
+
+    monkeypatch.setattr(type(matrices.train), "mapInArrow", watched)
+    assert scores(matrices.train) == scores(matrices.state.with_vector(matrices.train))
+    assert sent == [False, True]
