@@ -101,3 +101,19 @@ def test_an_empty_table_gives_no_rows(spark, empty_dir, query):
 def test_a_test_share_outside_the_unit_interval_is_refused(rows, split):
     with pytest.raises(ValueError, match="test_share"):
         split(rows, test_share=20)
+
+
+@pytest.mark.parametrize("max_rows", [2, 100, 1400])
+def test_a_bounded_draw_shuffles_few_rows_and_picks_the_same(rows, monkeypatch, max_rows):
+    marked, shuffled = sampling.mark_balanced(rows, max_rows=max_rows), []
+    with_draw = sampling.with_draw
+
+    def watched(own, *arguments):
+        shuffled.append(own.distinct().count())
+        return with_draw(own, *arguments)
+
+    monkeypatch.setattr(sampling, "with_draw", watched)
+    drawn = sampling.undersample(rows, max_rows=max_rows)
+    assert_same_rows(drawn, marked.where("sampled").drop("sampled"))
+    cut_classes = marked.where("NOT sampled").select("churn").distinct().count()
+    assert max(shuffled) <= cut_classes * (max_rows // 2 + 2)
