@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 from pyspark import RDD, SparkContext
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from holdfast.ml.boosting import Fit, _summed_over_blocks, boost
@@ -291,3 +291,18 @@ def test_named_columns_are_binned_without_vectors_into_the_same_model(spark, odd
     monkeypatch.setattr(type(matrices.train), "mapInArrow", watched)
     assert scores(matrices.train) == scores(matrices.state.with_vector(matrices.train))
     assert sent == [False, True]
+
+
+@pytest.mark.parametrize(("num_leaves", "min_rows"), [(31, 10**6), (31, 1), (200, 1)])
+def test_contributions_add_up_for_trees_of_any_size_from_one_walk_in_spark(
+    spark, prepared, odd_dir, monkeypatch, num_leaves, min_rows
+):
+    matrices = read_prepared(spark, prepared)
+    settings = Boosting(0.3, 3, num_leaves, min_data_in_leaf=min_rows)
+    model = ChurnModel.fit(settings, matrices.state, matrices.train)
+    monkeypatch.setattr(GBTClassificationModel, "setLeafCol", None)
+    customers = read_table(spark, odd_dir, "new_customers")
+    explained = model.explain(customers, "row_id").collect()
+    assert len(explained) == customers.count()
+    for _, probability, *parts in explained:
+        assert 1 / (1 + math.exp(-sum(parts))) == pytest.approx(probability, abs=1e-12)
