@@ -133,3 +133,8 @@ def test_matrices_are_made_by_code_that_the_jvm_compiles(holdout, longest_method
 
 def test_scoring_twice_stays_in_code_that_the_jvm_compiles(spark, odd_dir, longest_method):
     assert longest_method(models.model_roundtrip(spark, odd_dir, Boosting(n_estimators=1))) <= 8000
+
+
+def test_unbalanced_vectors_are_made_by_code_that_the_jvm_compiles(holdout, longest_method):
+    matrices = holdout.vectors(balanced=False)
+    assert max(longest_method(matrices.train), longest_method(matrices.test)) <= 8000
