@@ -306,3 +306,16 @@ def test_contributions_add_up_for_trees_of_any_size_from_one_walk_in_spark(
     assert len(explained) == customers.count()
     for _, probability, *parts in explained:
         assert 1 / (1 + math.exp(-sum(parts))) == pytest.approx(probability, abs=1e-12)
+
+
+def test_losses_summed_in_batches_equal_sparks_row_by_row(spark, odd_dir, configure, monkeypatch):
+    matrices = Holdout.fit(read_customers(spark, odd_dir)).vectors()
+    model = ChurnModel.fit(Boosting(0.3, 4, min_data_in_leaf=2), matrices.state, matrices.train)
+    doubled = [
+        model.classifier.evaluateEachIteration(matrix.withColumn("weight", F.lit(1.0)))
+        for matrix in (matrices.train, matrices.test)
+    ]
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(GBTClassificationModel, "evaluateEachIteration", None)
+    curve = loss_curve(model, matrices).select("train_loss", "test_loss").collect()
+    assert 2 * np.array(curve).T == pytest.approx(np.array(doubled), rel=1e-12)
