@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import DenseVector
 
 from holdfast.ml.datasets import Holdout
@@ -141,3 +142,17 @@ def test_trees_read_dense_vectors_and_score_as_from_sparse_ones(
     scored = odd_model.score(customers).select("row_id", "probability").collect()
     assert seen == {DenseVector}
     assert sorted(scored) == sorted((row.row_id, row.probability[1]) for row in from_sparse)
+
+
+def test_customers_are_scored_without_assembling_sparse_vectors(
+    spark, odd_dir, odd_model, monkeypatch
+):
+    customers, state = read_table(spark, odd_dir, "new_customers"), odd_model.state
+    assembled = odd_model.classifier.transform(FeatureStage(state).transform(customers)).collect()
+    monkeypatch.setattr(VectorAssembler, "transform", None)
+    direct = state.with_tree_features(state.for_scoring(customers)).collect()
+    assert sorted((row.row_id, *row.features.toArray()) for row in direct) == sorted(
+        (row.row_id, *row.features.toArray()) for row in assembled
+    )
+    scored = odd_model.score(customers).select("row_id", "probability").collect()
+    assert sorted(scored) == sorted((row.row_id, row.probability[1]) for row in assembled)
