@@ -156,3 +156,12 @@ def test_customers_are_scored_without_assembling_sparse_vectors(
     )
     scored = odd_model.score(customers).select("row_id", "probability").collect()
     assert sorted(scored) == sorted((row.row_id, row.probability[1]) for row in assembled)
+
+
+def test_a_matrix_is_scored_without_assembling_sparse_vectors(
+    spark, odd_dir, odd_model, monkeypatch
+):
+    matrix = odd_model.state.matrix(read_customers(spark, odd_dir))
+    expected = Counter(odd_model.score_matrix(odd_model.state.with_vector(matrix)).collect())
+    monkeypatch.setattr(VectorAssembler, "transform", None)
+    assert Counter(odd_model.score_matrix(matrix).collect()) == expected
