@@ -319,3 +319,19 @@ def test_losses_summed_in_batches_equal_sparks_row_by_row(spark, odd_dir, config
     monkeypatch.setattr(GBTClassificationModel, "evaluateEachIteration", None)
     curve = loss_curve(model, matrices).select("train_loss", "test_loss").collect()
     assert 2 * np.array(curve).T == pytest.approx(np.array(doubled), rel=1e-12)
+
+
+def test_only_the_rows_drawn_for_bin_edges_get_a_vector(spark, prepared):
+    matrices, built = read_prepared(spark, prepared), spark.sparkContext.accumulator(0)
+    state, n_rows = matrices.state, matrices.train.count()
+    gaps = matrices.train.withColumn("age", F.when(F.col("customer_id") % 3 > 0, F.col("age")))
+    rows = state.with_vector(state.with_compact_form(gaps)).withColumn("fold", F.lit(0))
+    fit = Fit(Boosting(n_estimators=0, bin_rows=n_rows // 10), dict.fromkeys((0, 1), n_rows // 2))
+
+    def edges(vectors):
+        (binning,) = boost(vectors, state.layout, [fit]).binnings
+        return [each.tolist() for each in binning.edges]
+
+    counted = F.udf(lambda vector: built.add(1) or vector, rows.schema["features"].dataType)
+    assert edges(rows.withColumn("features", counted("features"))) == edges(rows.drop("compact"))
+    assert 0 < built.value < n_rows / 2
