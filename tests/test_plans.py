@@ -9,6 +9,7 @@ from holdfast.ml.datasets import Holdout
 from holdfast.ml.learners import Boosting
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.joins import Lookup
+from holdfast.operators.sampling import with_draw
 from holdfast.queries import (
     evaluation,
     extracts,
@@ -21,6 +22,7 @@ from holdfast.queries import (
     sampling,
 )
 from holdfast.sources.tables import read_customers, read_table, spread
+from holdfast.sources.workspace import stage
 
 
 @pytest.fixture
@@ -138,3 +140,21 @@ def test_scoring_twice_stays_in_code_that_the_jvm_compiles(spark, odd_dir, longe
 def test_unbalanced_vectors_are_made_by_code_that_the_jvm_compiles(holdout, longest_method):
     matrices = holdout.vectors(balanced=False)
     assert max(longest_method(matrices.train), longest_method(matrices.test)) <= 8000
+
+
+@pytest.mark.parametrize("n_copies", [7, 8, 30])
+def test_a_draw_counts_identical_rows_only_once(spark, plan_of, monkeypatch, n_copies):
+    plans = []
+
+    def watched(rows, purpose):
+        plans.append(plan_of(rows))
+        return stage(rows, purpose)
+
+    monkeypatch.setattr("holdfast.operators.sampling.stage", watched)
+    rows = spark.range(3 * n_copies).select((F.col("id") % 3).alias("kind"))
+    in_one_chunk = sorted(with_draw(rows, "split", 1).collect())
+    plans.clear()
+    monkeypatch.setattr("holdfast.operators.sampling.COPIES_PER_CHUNK", 7)
+    assert sorted(with_draw(rows, "split", 1).collect()) == in_one_chunk
+    assert len(set(in_one_chunk)) == 3 * n_copies
+    assert "".join(plans).count("partial_count") == 1
