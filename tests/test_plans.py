@@ -10,6 +10,7 @@ from holdfast.ml.learners import Boosting
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.joins import Lookup
 from holdfast.operators.sampling import with_draw
+from holdfast.plans.preparation import prepare
 from holdfast.queries import (
     evaluation,
     extracts,
@@ -21,7 +22,7 @@ from holdfast.queries import (
     runs,
     sampling,
 )
-from holdfast.sources.tables import read_customers, read_table, spread
+from holdfast.sources.tables import read_customers, read_table, spread, table_path
 from holdfast.sources.workspace import stage
 
 
@@ -158,3 +159,18 @@ def test_a_draw_counts_identical_rows_only_once(spark, plan_of, monkeypatch, n_c
     assert sorted(with_draw(rows, "split", 1).collect()) == in_one_chunk
     assert len(set(in_one_chunk)) == 3 * n_copies
     assert "".join(plans).count("partial_count") == 1
+
+
+def test_preparation_splits_off_the_train_side_only_once(
+    spark, small_dir, plan_of, monkeypatch, tmp_path
+):
+    plans = []
+
+    def watched(rows, location):
+        if location.endswith("/train"):
+            plans.append(plan_of(rows))
+
+    monkeypatch.setattr("holdfast.plans.preparation.write_table", watched)
+    result = prepare(spark, table_path(small_dir, "customer_churn"), str(tmp_path))
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    assert "InMemoryTableScan" not in plan_of(result)
