@@ -11,7 +11,7 @@ from pyspark import RDD, SparkContext
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import functions as F
 
-from holdfast.ml.boosting import Fit, _summed_over_blocks, boost
+from holdfast.ml.boosting import Fit, _Pass, _Step, _summed_over_blocks, _Tile, _View, boost
 from holdfast.ml.datasets import Holdout
 from holdfast.ml.histograms import (
     GRADIENT_UNIT,
@@ -335,3 +335,22 @@ def test_only_the_rows_drawn_for_bin_edges_get_a_vector(spark, prepared):
     counted = F.udf(lambda vector: built.add(1) or vector, rows.schema["features"].dataType)
     assert edges(rows.withColumn("features", counted("features"))) == edges(rows.drop("compact"))
     assert 0 < built.value < n_rows / 2
+
+
+def test_fits_on_the_same_rows_answer_each_question_once():
+    asked = []
+
+    class WatchedBins(np.ndarray):
+        def __getitem__(self, feature):
+            asked.append(feature)
+            return np.asarray(self)[feature]
+
+    bins = np.array([[0, 1, 1], [3, 2, 3]], np.uint8).view(WatchedBins)
+    tree = np.array([[0, 0, 0, 1, 1], [1, 1, 1, 3, 3]]), np.array([1.0, 2.0, 4.0])
+    fits = [Fit(Boosting(rate), {0: 1, 1: 2}) for rate in (0.1, 0.2, 0.3)]
+    steps = dict.fromkeys(range(len(fits)), _Step([tree, tree], [], [], []))
+    views = {fits[0].view: _View(bins, np.array([0, 1, 1]))}
+    work = _Pass(fits, {}, 1, 1, 3).with_steps(steps)
+    (tile,) = work.advanced(0, [_Tile(views, dict.fromkeys(steps, np.zeros(3)))])
+    assert [margins.tolist() for margins in tile.margins.values()] == [[2, 4, 8]] * len(fits)
+    assert asked == [0, 1]
