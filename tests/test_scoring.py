@@ -165,3 +165,19 @@ def test_a_matrix_is_scored_without_assembling_sparse_vectors(
     expected = Counter(odd_model.score_matrix(odd_model.state.with_vector(matrix)).collect())
     monkeypatch.setattr(VectorAssembler, "transform", None)
     assert Counter(odd_model.score_matrix(matrix).collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "learner", [Boosting(0.3, 19, 40, min_data_in_leaf=1), Boosting(0.3, 1, 2, None, 10**6)]
+)
+def test_bulk_scores_equal_spark_mls_to_the_last_bit(spark, odd_dir, learner, monkeypatch):
+    matrices = Holdout.fit(read_customers(spark, odd_dir)).matrices()
+    model = ChurnModel.fit(learner, matrices.state, matrices.train)
+    customers = read_table(spark, odd_dir, "new_customers")
+    scores = Counter(model.score(customers).select(*RESULT).collect())
+    held_out = Counter(model.score_matrix(model.state.with_vector(matrices.test)).collect())
+    columns = model.score(customers).dtypes
+    monkeypatch.setattr(model.classifier, "transform", None)
+    assert Counter(model.score_matrix(matrices.test).collect()) == held_out
+    in_bulk = model.score(customers, in_bulk=True)
+    assert in_bulk.dtypes == columns and Counter(in_bulk.select(*RESULT).collect()) == scores
