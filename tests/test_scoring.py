@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import DenseVector
 
@@ -181,3 +182,15 @@ def test_bulk_scores_equal_spark_mls_to_the_last_bit(spark, odd_dir, learner, mo
     assert Counter(model.score_matrix(matrices.test).collect()) == held_out
     in_bulk = model.score(customers, in_bulk=True)
     assert in_bulk.dtypes == columns and Counter(in_bulk.select(*RESULT).collect()) == scores
+
+
+def test_requests_are_scored_in_bulk(
+    spark, odd_dir, odd_model, record_scores, tmp_path, monkeypatch
+):
+    odd_model.save(spark, folder := str(tmp_path / "model"))
+    monkeypatch.setattr(GBTClassificationModel, "transform", None)
+    answers = scoring.answer(spark, folder, table_path(odd_dir, "predict_requests"), str(tmp_path))
+    accepted = answers.where("status = 'ok'").select("request_id", "probabilities").collect()
+    assert accepted
+    for request_id, chances in accepted:
+        assert chances == [row.probability for row in record_scores if row.request_id == request_id]
